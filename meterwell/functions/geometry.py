@@ -75,7 +75,8 @@ def _ring_moments(ring: Column, ring_index: Column) -> Column:
 
     def oriented(sums: Column) -> Column:
         sign = F.signum(sums.area) * F.when(ring_index == 0, 1).otherwise(-1)
-        return _moments(sign * sums.area, sign * (sums.x + sums.area * apex.x), sign * (sums.y + sums.area * apex.y))
+        x, y = sums.x + sums.area * apex.x, sums.y + sums.area * apex.y
+        return F.when(sums.area == 0, _no_moments()).otherwise(_moments(sign * sums.area, sign * x, sign * y))
 
     return F.aggregate(
         F.transform(ring, triangle),

@@ -12,9 +12,28 @@ from meterwell.scratch import checkpoint
 # Partial sums are added up this many at a time, however many partitions there are.
 FAN_IN = 64
 
+# Singular values below this share of the largest do not count towards a design's rank.
+RANK_TOLERANCE = 1e-6
+
+
+def gram(stack: np.ndarray) -> np.ndarray:
+    """The cross-products of the columns, over all rows of all blocks."""
+    rows = stack.reshape(-1, stack.shape[-1])
+    return rows.T @ rows
+
+
+def principal_axes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The squared singular values of a design that count towards its rank, and their directions."""
+    squares, axes = np.linalg.eigh(products)
+    kept = squares > RANK_TOLERANCE**2 * squares.max()
+    return squares[kept], axes[:, kept]
+
 
 class EntityBlocks:
-    """Each entity's rows as one small matrix, stored once for a fit that passes over them many times."""
+    """Each entity's rows as one small matrix, stored once for a fit that passes over them many times.
+
+    A panel has one row per entity and period, so the calendar bounds a block's size.
+    """
 
     def __init__(self, panel: DataFrame, entity: str, columns: Sequence[str]):
         row = F.array(*(F.col(name).cast("double") for name in columns))
@@ -28,7 +47,7 @@ class EntityBlocks:
         A stack has the shape (entities, rows, columns); shorter blocks are padded with rows of zeros.
         """
         width = self.width
-        shapes = [np.shape(part) for part in statistics(np.zeros((1, 1, width)))]
+        shapes = [np.shape(part) for part in statistics(np.ones((1, 1, width)))]
         ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
 
         def of_batch(batch: pa.RecordBatch) -> np.ndarray:

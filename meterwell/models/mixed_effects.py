@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterwell.models.blocks import EntityBlocks
+from meterwell.models.blocks import EntityBlocks, gram, principal_axes
 
 # Every step tries all these dampings and lengths in a single pass, and keeps the best.
 DAMPINGS = (1e-3, 3e-2, 1.0)
@@ -24,8 +24,6 @@ STEP_LENGTHS = (0.25, 1.0, 2.0, 6.0)
 # gives up before their spread passes this many residual deviations.
 MAX_SPREAD = 300.0
 
-RANK_TOLERANCE = 1e-6
-
 
 @dataclass(frozen=True)
 class MixedFit:
@@ -106,16 +104,15 @@ def fit_mixed_effects(
 
 def _prepare(blocks: EntityBlocks, random: list[int]) -> _Design:
     """Centre and decorrelate the columns, dropping directions in which they do not vary."""
-    (raw,) = blocks.sum(lambda stack: [_gram(stack)])
+    (raw,) = blocks.sum(lambda stack: [gram(stack)])
     rows = raw[0, 0]
     centring = np.eye(blocks.width)
     centring[0, 1:] = -raw[0, 1:] / max(rows, 1)
-    (centred,) = blocks.sum(lambda stack: [_gram(stack @ centring)])
+    (centred,) = blocks.sum(lambda stack: [gram(stack @ centring)])
 
-    def decorrelating(gram: np.ndarray) -> np.ndarray:
-        squares, axes = np.linalg.eigh(gram)
-        kept = squares > RANK_TOLERANCE**2 * squares.max()
-        return axes[:, kept] * np.sqrt(rows / squares[kept])
+    def decorrelating(products: np.ndarray) -> np.ndarray:
+        squares, axes = principal_axes(products)
+        return axes * np.sqrt(rows / squares)
 
     fixed = centring[:, :-1] @ decorrelating(centred[:-1, :-1])
     if rows <= fixed.shape[1] or not centred[-1, -1] > 0:
@@ -133,13 +130,13 @@ def _evaluate(blocks: EntityBlocks, design: _Design, factors: list[np.ndarray])
 
     def statistics(stack: np.ndarray) -> tuple[list, list]:
         whitened = [design.whiten(stack, factor) for factor in factors]
-        return [_gram(columns) for columns, _, _ in whitened], [log_det for _, _, log_det in whitened]
+        return [gram(columns) for columns, _, _ in whitened], [log_det for _, _, log_det in whitened]
 
     points = []
-    for factor, gram, log_det in zip(factors, *blocks.sum(statistics), strict=True):
-        root = np.linalg.cholesky(gram[:-1, :-1])
-        to_residual = np.append(-np.linalg.solve(gram[:-1, :-1], gram[:-1, -1]), 1)
-        variance = max(to_residual @ gram @ to_residual, np.finfo(float).eps * gram[-1, -1]) / design.freedom
+    for factor, products, log_det in zip(factors, *blocks.sum(statistics), strict=True):
+        root = np.linalg.cholesky(products[:-1, :-1])
+        to_residual = np.append(-np.linalg.solve(products[:-1, :-1], products[:-1, -1]), 1)
+        variance = max(to_residual @ products @ to_residual, np.finfo(float).eps * products[-1, -1]) / design.freedom
         deviance = log_det + 2 * np.log(np.diag(root)).sum() + design.freedom * np.log(variance)
         points.append(_Point(deviance, factor, to_residual, root, variance))
     return points
@@ -189,8 +186,3 @@ def _derivatives(blocks: EntityBlocks, design: _Design, point: _Point) -> tuple[
     coupling = coupling.swapaxes(1, 2).reshape(size**2, width**2)
     hessian = within_entities.swapaxes(1, 2).reshape(size**2, size**2) - coupling @ coupling.T
     return information - explained, hessian, information
-
-
-def _gram(stack: np.ndarray) -> np.ndarray:
-    rows = stack.reshape(-1, stack.shape[-1])
-    return rows.T @ rows

@@ -75,7 +75,9 @@ def _ranking() -> Column:
 
 
 def _untried_neighbours(tried: DataFrame, keys: list[str], max_orders: Mapping[str, int]) -> DataFrame:
-    progress = tried.groupBy(*keys).agg(F.min(_ranking()).alias("best"), F.collect_list(F.struct(*MAX_ORDERS)).alias("seen"))
+    progress = tried.groupBy(*keys).agg(
+        F.min(_ranking()).alias("best"), F.collect_list(F.struct(*MAX_ORDERS)).alias("seen")
+    )
     neighbours = F.array(
         *(
             _candidate(*(F.col("best")[name] + (step if name == moved else 0) for name in MAX_ORDERS))

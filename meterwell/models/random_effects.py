@@ -1,8 +1,7 @@
 """Panel regression with a random effect per entity, after Swamy and Arora (1972).
 
-One Spark aggregation sums the cross-products of the entity means and of the deviations from them. The
-variance components and the coefficients all follow from those small matrices, whose size depends on
-the number of terms and years but not on the number of entities. Robust errors take one more pass.
+Each pass has Spark sum cross-products over the entities: one pass for the variance components, one for
+the coefficients and, on request, one for their errors. Only matrices sized by the number of terms come back.
 """
 
 from collections.abc import Sequence
@@ -10,105 +9,86 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# Singular values below this share of the largest do not count towards a design's rank.
-RANK_TOLERANCE = 1e-6
+from meterwell.models.blocks import EntityBlocks, gram, principal_axes
 
 
-@dataclass(frozen=True)
-class Variances:
+class Variances(NamedTuple):
     """``degenerate`` tells that a variance was set to 0 for lack of degrees of freedom."""
 
     observations: int
     entities: int
     residual: float
     entity: float
+    entity_share: float | None
     degenerate: bool
 
-    @property
-    def entity_share(self) -> float | None:
-        both = self.entity + self.residual
-        return self.entity / both if both else None
-
-    def mean_weight(self, rows):
-        """What remains of an entity's mean after quasi-demeaning, for a number or a column of its rows."""
-        ratio = self.entity / self.residual if self.residual else 0.0
-        return (rows * ratio + 1) ** -0.5
-
 
 @dataclass(frozen=True)
 class RandomEffectsFit:
     variances: Variances
     coefficients: dict[str, float]
-    _inverse_gram: np.ndarray
-    _parts: DataFrame
+    inverse_gram: np.ndarray
+    blocks: EntityBlocks
 
     def robust_errors(self) -> dict[str, float]:
         """White's standard errors of the coefficients, unclustered and without small-sample correction."""
-        weight = self.variances.mean_weight(F.col("rows"))
-        row = F.zip_with("deviation", "mean", lambda deviation, mean: deviation + weight * mean)
-        signed = F.lit([-value for value in self.coefficients.values()] + [1.0])
-        residual = F.aggregate(F.zip_with("row", signed, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-        scores = (
-            self._parts.select(row.alias("row"))
-            .withColumn("residual", residual)
-            .select(F.lit(0).alias("label"), F.transform("row", lambda x: x * F.col("residual")).alias("vector"))
-        )
-        width = len(self.coefficients)
-        meat = sum(_cross_products(scores, width + 1).values(), np.zeros((width + 1, width + 1)))[:-1, :-1]
-        variances = np.diag(self._inverse_gram @ meat @ self._inverse_gram)
-        return dict(zip(self.coefficients, np.sqrt(variances.clip(0)).tolist(), strict=True))
+        variances, inverse_gram, coefficients = self.variances, self.inverse_gram, list(self.coefficients.values())
+
+        def squared_influence(stack: np.ndarray) -> list[np.ndarray]:
+            rows = _quasi_demeaned(stack, variances)
+            design, target = rows[..., :-1], rows[..., -1]
+            influence = design @ inverse_gram * (target - design @ coefficients)[..., None]
+            return [(influence**2).sum(axis=(0, 1))]
+
+        (squares,) = self.blocks.sum(squared_influence)
+        return dict(zip(self.coefficients, np.sqrt(squares).tolist(), strict=True))
 
 
 def fit_random_effects(panel: DataFrame, entity: str, target: str, terms: Sequence[str]) -> RandomEffectsFit:
-    """Fit the rows that have a target. The first term must be a constant column of ones.
+    """Fit the rows that have a target. The first term must be a column of ones.
 
     A rank-deficient design gets the solution of smallest norm.
     """
-    columns = [*terms, target]
-    same_entity = Window.partitionBy(entity)
-    parts = (
-        panel.where(F.isnotnull(target))
-        .select(
-            F.count("*").over(same_entity).alias("rows"),
-            F.array(*(F.avg(name).over(same_entity) for name in columns)).alias("mean"),
-            F.array(*columns).alias("row"),
-        )
-        .withColumn("deviation", F.zip_with("row", "mean", lambda value, mean: value - mean))
-    )
-
-    # Label 0 gathers the deviations. Means are gathered by their entity's row count, which fixes their weight.
-    def labelled(label: Column, vector: str) -> Column:
-        return F.struct(label.cast("bigint").alias("label"), F.col(vector).alias("vector"))
-
-    vectors = parts.select(F.inline(F.array(labelled(F.lit(0), "deviation"), labelled(F.col("rows"), "mean"))))
-    of_means = _cross_products(vectors, len(columns))
-    of_deviations = of_means.pop(0, np.zeros((len(columns), len(columns))))
-
-    variances = _variance_components(of_deviations, of_means)
-    solution = _solve(sum((variances.mean_weight(rows) ** 2 * gram for rows, gram in of_means.items()), of_deviations))
+    blocks = EntityBlocks(panel.dropna(subset=[target]), entity, [*terms, target])
+    variances = _variance_components(blocks)
+    solution = _solve(*blocks.sum(lambda stack: [gram(_quasi_demeaned(stack, variances))]))
     coefficients = dict(zip(terms, solution.coefficients.tolist(), strict=True))
-    return RandomEffectsFit(variances, coefficients, solution.inverse_gram, parts)
+    return RandomEffectsFit(variances, coefficients, solution.inverse_gram, blocks)
+
+
+def _entity_means(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The column of ones, which is 0 on padding, with each entity's number of rows and its means."""
+    is_row = stack[..., :1]
+    sizes = is_row.sum(axis=1, keepdims=True)
+    return is_row, sizes, stack.sum(axis=1, keepdims=True) / sizes
+
+
+def _quasi_demeaned(stack: np.ndarray, variances: Variances) -> np.ndarray:
+    """Take away as much of each entity's means as leaves its errors uncorrelated."""
+    is_row, sizes, means = _entity_means(stack)
+    ratio = variances.entity / variances.residual if variances.residual else 0.0
+    return stack - is_row * means * (1 - (sizes * ratio + 1) ** -0.5)
 
 
-def _variance_components(of_deviations: np.ndarray, of_means: dict[int, np.ndarray]) -> Variances:
-    # The constant's square counts rows, and each entity's mean was summed once per row.
-    entities_with = {rows: int(gram[0, 0]) // rows for rows, gram in of_means.items()}
-    entities = sum(entities_with.values())
-    observations = sum(rows * count for rows, count in entities_with.items())
+def _variance_components(blocks: EntityBlocks) -> Variances:
+    def statistics(stack: np.ndarray) -> list:
+        is_row, sizes, means = _entity_means(stack)
+        return [gram(stack - is_row * means), gram(means), [sizes.sum(), len(stack), (1 / sizes).sum()]]
 
-    within = _solve(of_deviations)
-    between = _solve(sum((gram / rows for rows, gram in of_means.items()), np.zeros_like(of_deviations)))
+    of_deviations, of_means, counts = blocks.sum(statistics)
+    observations, entities, inverse_sizes = counts.tolist()
+    within, between = _solve(of_deviations), _solve(of_means)
     within_freedom, between_freedom = observations - entities - within.rank, entities - between.rank
 
     residual = within.unexplained / within_freedom if within_freedom > 0 else 0.0
     entity = 0.0
     if between_freedom > 0:
-        harmonic_rows = entities / sum(count / rows for rows, count in entities_with.items())
-        entity = max(0.0, between.unexplained / between_freedom - residual / harmonic_rows)
-    return Variances(observations, entities, residual, entity, min(within_freedom, between_freedom) <= 0)
+        entity = max(0.0, between.unexplained / between_freedom - residual * inverse_sizes / entities)
+    share = entity / (entity + residual) if entity + residual else None
+    degenerate = min(within_freedom, between_freedom) <= 0
+    return Variances(int(observations), int(entities), residual, entity, share, degenerate)
 
 
 class _Solution(NamedTuple):
@@ -118,21 +98,10 @@ class _Solution(NamedTuple):
     rank: int
 
 
-def _solve(gram: np.ndarray) -> _Solution:
+def _solve(products: np.ndarray) -> _Solution:
     """Least squares of the last column on the others, from their cross-products."""
-    squares, axes = np.linalg.eigh(gram[:-1, :-1])
-    kept = squares > RANK_TOLERANCE**2 * squares.max()
-    inverse = axes[:, kept] / squares[kept] @ axes[:, kept].T
-    coefficients = inverse @ gram[:-1, -1]
-    signed = np.append(-coefficients, 1)
-    return _Solution(coefficients, inverse, max(0.0, float(signed @ gram @ signed)), int(kept.sum()))
-
-
-def _cross_products(vectors: DataFrame, width: int) -> dict[int, np.ndarray]:
-    """For each ``label``, the sum over its rows of ``vector`` times its own transpose."""
-    line = F.array(*(F.sum(F.col("col") * F.col("vector")[index]) for index in range(width)))
-    lines = vectors.select("*", F.posexplode("vector")).groupBy("label", "pos").agg(line).collect()
-    grams: dict[int, np.ndarray] = {}
-    for label, position, values in lines:
-        grams.setdefault(label, np.empty((width, width)))[position] = values
-    return grams
+    squares, axes = principal_axes(products[:-1, :-1])
+    inverse = axes / squares @ axes.T
+    coefficients = inverse @ products[:-1, -1]
+    to_residual = np.append(-coefficients, 1)
+    return _Solution(coefficients, inverse, max(0.0, float(to_residual @ products @ to_residual)), len(squares))

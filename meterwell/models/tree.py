@@ -1,0 +1,49 @@
+"""One least-squares regression tree on binned, pre-aggregated cells, as grown inside a task."""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+
+def grow_tree(
+    bins: np.ndarray, rows: np.ndarray, totals: np.ndarray, min_leaf: int, depths: Sequence[int]
+) -> np.ndarray:
+    """Each cell's prediction at each of ``depths``, from a tree that is grown a whole level at a time.
+
+    ``bins`` has a row per feature and a column per cell; ``totals`` are the cells' summed labels. Cells
+    with 0 ``rows`` are carried along without shaping the tree, so the tree itself need not be kept.
+    """
+    predictions = np.zeros((len(depths), len(rows)))
+    cell, node = np.arange(len(rows)), np.zeros(len(rows), dtype=int)
+    widths = bins.max(axis=1) + 1
+    for depth in range(max(depths) + 1):
+        left_rows, left_totals = (_sums_up_to_each_bin(values, bins, widths, node) for values in (rows, totals))
+        means = left_totals[-1] / np.maximum(left_rows[-1], 1)
+        for index in np.flatnonzero(np.array(depths) >= depth):
+            predictions[index, cell] = means[node]
+
+        right_rows = left_rows[-1] - left_rows
+        allowed = (left_rows >= min_leaf) & (right_rows >= min_leaf)
+        surplus = left_totals - left_rows * means
+        gain = np.divide(surplus**2, left_rows * right_rows, out=np.zeros_like(surplus), where=allowed)
+        best, splits = gain.argmax(axis=0), gain.max(axis=0) > 0
+        if not splits.any():
+            break
+
+        feature = np.repeat(np.arange(len(widths)), widths)[best]
+        threshold = best - (widths.cumsum() - widths)[feature]
+        goes_right = bins[feature[node], np.arange(len(node))] > threshold[node]
+        goes_on = splits[node]
+        node = (2 * (splits.cumsum() - 1)[node] + goes_right)[goes_on]
+        cell, bins, rows, totals = cell[goes_on], bins.compress(goes_on, axis=1), rows[goes_on], totals[goes_on]
+    return predictions
+
+
+def _sums_up_to_each_bin(values: np.ndarray, bins: np.ndarray, widths: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """A row per possible split, feature after feature, and a column per node."""
+    nodes = node.max() + 1
+    sums = []
+    for codes, width in zip(bins, widths, strict=True):
+        histogram = np.bincount(codes * nodes + node, values, width * nodes)
+        sums.append(histogram.reshape(width, nodes).cumsum(axis=0))
+    return np.concatenate(sums)

@@ -1,31 +1,44 @@
-"""Joins that need more care than ``DataFrame.join`` takes by itself."""
+"""Joins of a large table to a much smaller one.
+
+The small side is broadcast only after a check of its size, and the large side then stays where it is.
+Beyond that size both are shuffled. If one key may hold much of the large side, the key is salted with a
+hash of its ``spread_by`` column, and adaptive execution splits whatever is still too large.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.scratch import measured_checkpoint
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# This many keys or narrow summary rows make a broadcast of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str, salts: int = 32
 ) -> DataFrame:
-    """Inner or left join of facts to a much smaller lookup, where one key may hold much of the facts.
+    """Inner or left join to a stored lookup, whose size Spark knows from its files."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return facts.join(F.broadcast(lookup), key, how)
+    return _with_salt(facts, spread_by, salts).join(_per_salt(lookup, salts), [key, "_salt"], how).drop("_salt")
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str, salts: int = 8
+) -> DataFrame:
+    """Join one summary row per group back onto the groups' rows; null keys match.
 
-    A lookup that is small enough is broadcast, and the facts stay where they are. Otherwise the key is
-    salted with a hash of the facts' ``spread_by`` column, which spreads a hot key over ``salts``
-    partitions; adaptive execution splits those further if they are still too large.
+    Spark can only guess at the size of an aggregate, so the summary is computed and counted first.
     """
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    summary, size = measured_checkpoint(summary, rows=F.count("*"))
+    if size["rows"] <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(summary), keys, how)
+    salted = join_null_safe(_with_salt(rows, spread_by, salts), _per_salt(summary, salts), [*keys, "_salt"], how)
+    return salted.drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,3 +46,36 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+@dataclass(frozen=True)
+class KeyedBatch:
+    """Checkpointed rows with distinct keys, for finding the same keys in a table that may be far larger."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    measures: dict
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], **aggregates: Column) -> "KeyedBatch":
+        bounds = {f"min_{key}": F.min(key) for key in keys} | {f"max_{key}": F.max(key) for key in keys}
+        rows, measures = measured_checkpoint(df, rows=F.count("*"), **bounds, **aggregates)
+        return cls(rows, keys, measures)
+
+    def __len__(self) -> int:
+        return self.measures["rows"]
+
+    def matches_in(self, table: DataFrame) -> DataFrame:
+        """The table's rows with one of these keys. The keys' ranges let Parquet skip most of a sorted table."""
+        for key in self.keys:
+            table = table.where(F.col(key).between(self.measures[f"min_{key}"], self.measures[f"max_{key}"]))
+        wanted = self.rows.select(*self.keys)
+        return table.join(F.broadcast(wanted) if len(self) <= MAX_BROADCAST_ROWS else wanted, [*self.keys], "left_semi")
+
+
+def _with_salt(large: DataFrame, spread_by: str, salts: int) -> DataFrame:
+    return large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+
+
+def _per_salt(small: DataFrame, salts: int) -> DataFrame:
+    return small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

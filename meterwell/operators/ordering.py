@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import ColumnOrName
-from meterwell.operators.joins import join_null_safe
+from meterwell.operators.joins import join_null_safe, join_summary
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -52,7 +52,7 @@ def with_position(df: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[s
             F.sum("_rows").over(Window.partitionBy(*group)).alias("group_rows"),
         )
     )
-    placed = join_null_safe(blocks, offsets, [*group, BLOCK])
+    placed = join_summary(blocks, offsets, [*group, BLOCK], spread_by=_ROW)
     return placed.select(*df.columns, (F.col(_ROW) + F.col("_offset")).alias("position"), "group_rows")
 
 

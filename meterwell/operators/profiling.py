@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.distributions import normal_density
-from meterwell.functions.numeric import finite, is_finite
-from meterwell.operators.joins import join_null_safe
+from meterwell.functions.numeric import is_finite
+from meterwell.operators.joins import join_summary
 from meterwell.operators.outliers import DEFAULT_FENCES
-from meterwell.operators.quantiles import QUARTILES, exact_quantiles, tally
+from meterwell.operators.quantiles import QUARTILES, exact_quantiles, named_quartiles, tally
 
 
 def completeness(df: DataFrame, measures: Sequence[str], stages: Mapping[str, Column] | None = None) -> DataFrame:
@@ -38,32 +38,42 @@ def completeness(df: DataFrame, measures: Sequence[str], stages: Mapping[str, Co
 
 
 def describe(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each group's finite values."""
-    known = finite(value).cast("double")
-    moments = df.groupBy(*keys).agg(
-        F.count(known).alias("n"),
-        F.avg(known).alias("mean"),
-        F.stddev_samp(known).alias("std"),
-        F.min(known).alias("minimum"),
-        F.max(known).alias("maximum"),
+    """Count, mean, sample deviation, extremes and exact quartiles of each group that has finite values."""
+    x, weight = F.col("value"), F.col("weight")
+    n = F.sum(weight)
+    # The median lies within a deviation of the mean, so squares taken around it lose no precision.
+    offset = x - F.col("median")
+    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / n
+    return (
+        _tally_with_quartiles(df, keys, value)
+        .groupBy(*keys)
+        .agg(
+            n.alias("n"),
+            (F.sum(weight * x) / n).alias("mean"),
+            F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
+            F.min(x).alias("minimum"),
+            *(F.first(name).alias(name) for name in QUARTILES),
+            F.max(x).alias("maximum"),
+        )
     )
-    quartiles = exact_quantiles(tally(df, keys, value), keys)
-    summary = join_null_safe(moments, quartiles, keys, "left")
-    return summary.select(*keys, "n", "mean", "std", "minimum", *QUARTILES, "maximum")
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Box-plot figures of groups of any size. The whiskers are the outermost values within the fences."""
-    tallied = tally(df, keys, value)
-    return _box_figures(join_null_safe(tallied, exact_quantiles(tallied, keys), keys), keys)
+    return _box_figures(_tally_with_quartiles(df, keys, value), keys)
 
 
 def small_group_box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """:func:`box_stats` in a single pass, for groups of bounded size such as the days of one series."""
-    values = _finite_values(df, keys, value).withColumn("weight", F.lit(1))
     quartiles = F.percentile("value", list(QUARTILES.values())).over(Window.partitionBy(*keys))
-    named = {name: F.col("_quartiles")[index] for index, name in enumerate(QUARTILES)}
-    return _box_figures(values.withColumn("_quartiles", quartiles).withColumns(named), keys)
+    values = _finite_values(df, keys, value).withColumns({"weight": F.lit(1), "quantiles": quartiles})
+    return _box_figures(values.withColumns(named_quartiles(F.col("quantiles"))), keys)
+
+
+def _tally_with_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    tallied = tally(df, keys, value)
+    quartiles = exact_quantiles(tallied, keys, list(QUARTILES.values()))
+    return join_summary(tallied, quartiles, keys, spread_by="value").withColumns(named_quartiles(F.col("quantiles")))
 
 
 def _box_figures(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,7 +97,7 @@ def distribution(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> D
     """
     values = _finite_values(df, keys, value)
     shapes = values.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in _shape().items()))
-    return _histogram(join_null_safe(values, shapes, keys), keys, bins)
+    return _histogram(join_summary(values, shapes, keys, spread_by="value"), keys, bins)
 
 
 def small_group_distribution(df: DataFrame, keys: Sequence[str], value: str, bins: int) -> DataFrame:

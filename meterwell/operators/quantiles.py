@@ -5,13 +5,13 @@ first, the counts are sorted into blocks across the cluster, and only the few bl
 rank are looked into.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import is_finite
-from meterwell.operators.joins import join_null_safe
+from meterwell.operators.joins import join_summary
 from meterwell.operators.ordering import BLOCK, earlier_blocks, sorted_blocks
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -27,34 +27,44 @@ def tally(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return sorted_blocks(counted, [*keys, "value"])
 
 
-def exact_quantiles(tallied: DataFrame, keys: Sequence[str], levels: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """One row per group of a :func:`tally`, with a column per level.
+def exact_quantiles(tallied: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """One row per group of a :func:`tally`, with the array of its ``quantiles`` at the given levels.
 
     The quantile at level p is interpolated linearly at rank (n - 1) p, counted from 0.
     """
-    before, n = F.col("_before"), F.col("_n")
-    spans = (
+    ranks = F.col("_ranks")
+
+    def holds_a_rank(rows_up_to: Column, rows: Column) -> Column:
+        return F.exists(ranks, lambda rank: (rank > rows_up_to - rows - 1) & (rank < rows_up_to))
+
+    group_rows = F.sum("_rows").over(Window.partitionBy(*keys))
+    wanted_blocks = (
         tallied.groupBy(*keys, BLOCK)
         .agg(F.sum("weight").alias("_rows"))
-        .withColumns(
-            {
-                "_before": F.zeroifnull(F.sum("_rows").over(earlier_blocks(keys))),
-                "_n": F.sum("_rows").over(Window.partitionBy(*keys)),
-            }
-        )
+        .withColumns({"_before": F.zeroifnull(F.sum("_rows").over(earlier_blocks(keys))), "_n": group_rows})
+        .withColumn("_ranks", F.transform(F.lit(list(levels)), lambda level: (F.col("_n") - 1) * level))
+        .where(holds_a_rank(F.col("_before") + F.col("_rows"), F.col("_rows")))
+    )
+    up_to = F.col("_before") + F.sum("weight").over(Window.partitionBy(*keys, BLOCK).orderBy("value"))
+    # At most two values per level are left to be gathered.
+    neighbours = (
+        join_summary(tallied, wanted_blocks, [*keys, BLOCK], spread_by="value")
+        .withColumn("up_to", up_to)
+        .where(holds_a_rank(F.col("up_to"), F.col("weight")))
+        .groupBy(*keys, "_ranks")
+        .agg(F.sort_array(F.collect_list(F.struct("up_to", "value"))).alias("_values"))
     )
-    ranks = F.array(*((n - 1) * level for level in levels.values()))
-    wanted = spans.where(F.exists(ranks, lambda rank: (rank > before - 1) & (rank < before + F.col("_rows"))))
-
-    up_to_here = F.sum("weight").over(Window.partitionBy(*keys, BLOCK).orderBy("value"))
-    ranked = join_null_safe(tallied, wanted, [*keys, BLOCK]).withColumn("_up_to", before + up_to_here)
 
     def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("_up_to") > rank, F.col("value")))
+        return F.get(F.filter("_values", lambda entry: entry.up_to > rank), 0).value
 
-    def quantile(level: float) -> Column:
-        rank = (n - 1) * level
+    def quantile(rank: Column) -> Column:
         low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
-        return low + (high - low) * (rank - F.floor(rank))
+        return low + (high - low) * (rank % 1)
+
+    return neighbours.select(*keys, F.transform(ranks, quantile).alias("quantiles"))
+
 
-    return ranked.groupBy(*keys, "_n").agg(*(quantile(level).alias(name) for name, level in levels.items())).drop("_n")
+def named_quartiles(quantiles: Column) -> dict[str, Column]:
+    """An array of the values at the ``QUARTILES`` levels, as columns by name."""
+    return {name: quantiles[index].alias(name) for index, name in enumerate(QUARTILES)}

@@ -17,7 +17,10 @@ def straight_line(y: ColumnOrName, x: ColumnOrName) -> list[Column]:
     """Aggregates ``slope`` and ``intercept`` over the rows with a ``y``; null with under two distinct ``x``."""
     x = F.when(as_column(y).isNotNull(), as_column(x))
     varies = F.min(x) < F.max(x)
-    return [F.when(varies, F.regr_slope(y, x)).alias("slope"), F.when(varies, F.regr_intercept(y, x)).alias("intercept")]
+    return [
+        F.when(varies, F.regr_slope(y, x)).alias("slope"),
+        F.when(varies, F.regr_intercept(y, x)).alias("intercept"),
+    ]
 
 
 def ols_with_category(df: DataFrame, keys: Sequence[str], y: str, x: str, category: str) -> DataFrame:

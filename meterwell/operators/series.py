@@ -156,6 +156,7 @@ def _apply(
     def in_time_order(rows: pd.DataFrame) -> pd.DataFrame:
         return function(rows.sort_values(series.time, ignore_index=True))
 
-    # The work is bound by CPU, not bytes: a fixed count keeps adaptive execution from merging the tasks.
-    spread = df.repartition(shuffle_partitions(df.sparkSession), *series.keys)
+    # The work is bound by CPU, not bytes, so a fixed count keeps adaptive execution from merging the tasks.
+    # It must differ from the default, or Spark takes an earlier shuffle on the same keys in its place.
+    spread = df.repartition(2 * shuffle_partitions(df.sparkSession), *series.keys)
     return spread.groupBy(*series.keys).applyInPandas(in_time_order, schema)

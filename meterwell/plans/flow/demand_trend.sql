@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT station_id, month_end, (row_number() OVER (PARTITION BY station_id ORDER BY month_end) - 1)::INT AS step, volume
+    SELECT station_id, month_end,
+           (row_number() OVER (PARTITION BY station_id ORDER BY month_end) - 1)::INT AS step, volume
     FROM ${flow_monthly_volume}
 ),
 lines AS (

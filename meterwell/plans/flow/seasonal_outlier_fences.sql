@@ -1,6 +1,7 @@
 WITH days AS (SELECT station_id, day, volume, dayofyear(day) AS season FROM ${flow_daily_volume}),
 quartiles AS (
-    SELECT station_id, season, quantile_cont(volume, 0.25) AS q1, quantile_cont(volume, 0.75) AS q3 FROM days GROUP BY ALL
+    SELECT station_id, season, quantile_cont(volume, 0.25) AS q1, quantile_cont(volume, 0.75) AS q3
+    FROM days GROUP BY ALL
 ),
 fences AS (
     SELECT *, avg(q1 - 1.5 * (q3 - q1)) OVER recent AS fence_low, avg(q3 + 1.5 * (q3 - q1)) OVER recent AS fence_high

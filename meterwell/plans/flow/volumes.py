@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwell.functions.calendar import calendar_parts, utc_day
+from meterwell.functions.calendar import SECONDS_PER_DAY, calendar_parts, utc_day
 from meterwell.functions.numeric import finite
 from meterwell.functions.parsing import parse_utc_time
 from meterwell.operators.series import Series, resample_daily, resample_monthly
@@ -41,6 +41,17 @@ def daily_volume(samples: DataFrame, first_day: date = FIRST_DAY, last_day: date
     return resample_daily(dated, DAILY, in_period).withColumn("volume", F.col("volume") / SAMPLES_PER_HOUR)
 
 
+def condensed(samples: DataFrame) -> DataFrame:
+    """At most two summed samples per station and day, which give the same daily volumes for any period.
+
+    Midnight samples stay apart from the day's others because a period ends at midnight.
+    """
+    at_midnight = F.unix_seconds("sample_time") % SECONDS_PER_DAY == 0
+    groups = samples.groupBy("station_id", utc_day("sample_time").alias("_day"), at_midnight.alias("_at_midnight"))
+    summed = groups.agg(F.min("sample_time").alias("sample_time"), F.sum("demand_m3").alias("demand_m3"))
+    return summed.drop("_day", "_at_midnight")
+
+
 def run_flow_ingest(spark: SparkSession, log_path: str, output_path: str, dialect: Dialect = PIPE_LOG) -> JobResult:
     """Store flow logs as Parquet in one pass: ``time_valid=true`` is the usable table, the rest lies beside it."""
     samples, seen = watch(

@@ -11,10 +11,10 @@ from meterwell.models.sarima import FITTED, Sarima, bounds
 from meterwell.operators.decomposition import decompose_stl
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.series import continued, difference, resample_monthly, undifference
-from meterwell.plans.flow.cleaning import REFILLED_LAST_DAY, refill_outliers
-from meterwell.plans.flow.features import monthly_features
-from meterwell.plans.flow.volumes import DAILY, MONTHLY, daily_volume, parse_samples, typed_flow_samples
-from meterwell.plans.flow.weather import WEATHER_MEASURES
+from meterwell.plans.flow.cleaning import REFILLED_LAST_DAY, mask_outliers, refill_outliers
+from meterwell.plans.flow.features import model_months, monthly_features
+from meterwell.plans.flow.volumes import DAILY, MONTHLY, condensed, daily_volume, parse_samples, typed_flow_samples
+from meterwell.plans.flow.weather import WEATHER_MEASURES, weather_monthly
 from meterwell.reporting import JobResult, report, set_aside
 from meterwell.scratch import checkpoint, scratch_path
 from meterwell.sources.delimited import PIPE_LOG, Dialect, read_raw_table
@@ -114,8 +114,10 @@ def demand_forecast_exog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_yearly_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both forecasts against actual supply, per station and year; ``total_error`` is positive for too much."""
-    plain = rebuild_levels(predict_detrended(typed_flow_samples(spark, data_dir))).drop("trend")
-    with_regressors = rebuild_levels(predict_with_regressors(monthly_features(spark, data_dir)))
+    samples = checkpoint(condensed(typed_flow_samples(spark, data_dir)))
+    plain = rebuild_levels(predict_detrended(samples)).drop("trend")
+    features = model_months(mask_outliers(daily_volume(samples)), weather_monthly(spark, data_dir))
+    with_regressors = rebuild_levels(predict_with_regressors(features))
     scores = accuracy("actual", "forecast")
     return (
         plain.withColumn("model", F.lit("sarima"))

@@ -72,6 +72,7 @@ class Panel:
     """One row per class, region and year, with its ``split``, its ``target`` and a column per term."""
 
     rows: DataFrame
+    unscaled: DataFrame
     scaler: Scaler
 
     @classmethod
@@ -81,7 +82,8 @@ class Panel:
         scaler = Scaler.fit(labelled.where(F.col("split") == "train"), INDICATORS)
         features = split_between_within(scaler.transform(labelled), ["region", "split"], INDICATORS)
         targets = volumes.withColumnRenamed("volume", "target")
-        return cls(checkpoint(for_each_class(features).join(targets, ["customer_class", "region", "year"], "left")), scaler)
+        rows = for_each_class(features).join(targets, ["customer_class", "region", "year"], "left")
+        return cls(checkpoint(rows), labelled, scaler)
 
     def part(self, split: str, customer_class: str | None = None) -> DataFrame:
         rows = self.rows.where(F.col("split") == split)

@@ -27,10 +27,9 @@ def class_prediction(fits: Mapping[str, RandomEffectsFit]) -> Column:
 
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexplained consumption, split into variance between regions and variance within them."""
-    variances = {name: fit.variances for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()}
     return literal_table(
         spark,
-        [(name, v.observations, v.entities, v.residual, v.entity, v.entity_share, v.degenerate) for name, v in variances.items()],
+        [(name, *fit.variances) for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()],
         "customer_class string, observations bigint, regions bigint, residual_variance double, "
         "region_variance double, region_share double, degenerate boolean",
     )

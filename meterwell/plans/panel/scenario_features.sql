@@ -8,7 +8,8 @@ levels AS (SELECT region, feature, avg(value) AS region_mean FROM history GROUP
 SELECT scenario, region, year, feature,
        value * CASE feature
            WHEN 'population' THEN if(year = 2020, 1.02, 1) * if(scenario = 0, 1, 1.157)
-           WHEN 'places_to_eat' THEN if(year BETWEEN 2020 AND if(scenario = 0, 2020, 2022), 1.3, 1) * if(scenario = 0, 1, 1.39)
+           WHEN 'places_to_eat' THEN if(year BETWEEN 2020 AND if(scenario = 0, 2020, 2022), 1.3, 1)
+                                     * if(scenario = 0, 1, 1.39)
            ELSE 1 END AS adjusted,
        (adjusted - mean) / spread AS scaled, (region_mean - mean) / spread AS x_between, scaled - x_between AS x_within
 FROM indicators JOIN scales USING (feature) LEFT JOIN levels USING (region, feature)

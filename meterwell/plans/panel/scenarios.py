@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterwell.operators.panel import Multiplier, Scaler, apply_multipliers, split_around_history
+from meterwell.operators.panel import Multiplier, Scaler, apply_multipliers, between, split_around_history
 from meterwell.plans.panel.dataset import CLASS_FEATURES, REFIT, Panel, feature_parts, for_each_class
 from meterwell.plans.panel.fits import class_prediction, fit_classes
 from meterwell.plans.panel.targets import HISTORY_YEARS, class_volumes, in_modelled_regions, indicator_history
@@ -85,8 +85,8 @@ def scenario_forecast(spark: SparkSession, data_dir: str, scenarios: Mapping[int
         F.try_divide(str(number), F.col("share") if scenario.gross_up else F.lit(1)).alias(f"scenario_{number}")
         for number, scenario in scenarios.items()
     )
-    supply = _supply_and_share(volumes, supply_sheet_read(spark, data_dir))
-    return _with_totals(supply.join(metered, _CLASS_YEAR, "left").select(*_CLASS_YEAR, "actual", "prior_forecast", *forecasts))
+    outlook = _supply_and_share(volumes, supply_sheet_read(spark, data_dir)).join(metered, _CLASS_YEAR, "left")
+    return _with_totals(outlook.select(*_CLASS_YEAR, "actual", "prior_forecast", *forecasts))
 
 
 def _adjusted_outlook(spark: SparkSession, data_dir: str, scenarios: Mapping[int, Scenario]) -> DataFrame:
@@ -102,12 +102,11 @@ def _on_history_scale(outlook: DataFrame, history: DataFrame, scaler: Scaler) ->
 def _forecast_regions(
     spark: SparkSession, data_dir: str, volumes: DataFrame, scenarios: Mapping[int, Scenario]
 ) -> DataFrame:
-    history = checkpoint(indicator_history(spark, data_dir))
-    panel = Panel.build(history, volumes, REFIT)
-    outlook = _on_history_scale(_adjusted_outlook(spark, data_dir, scenarios), history, panel.scaler)
+    panel = Panel.build(indicator_history(spark, data_dir), volumes, REFIT)
+    outlook = _on_history_scale(_adjusted_outlook(spark, data_dir, scenarios), panel.unscaled, panel.scaler)
+    with_history = outlook.where(F.isnotnull(between("population")))
     predicted = class_prediction(fit_classes(panel)).alias("predicted")
-    forecast = for_each_class(outlook).select("scenario", "customer_class", "region", "year", predicted)
-    return forecast.join(history, "region", "left_semi").select(*forecast.columns)
+    return for_each_class(with_history).select("scenario", "customer_class", "region", "year", predicted)
 
 
 def _supply_and_share(volumes: DataFrame, sheet_lines: DataFrame) -> DataFrame:

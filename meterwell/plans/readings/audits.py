@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import finite, is_finite, total
 from meterwell.operators.intervals import has_dates
-from meterwell.operators.joins import join_lookup
+from meterwell.operators.joins import join_lookup, join_summary
 from meterwell.operators.ordering import count_before, last_known_before, max_before, with_position, with_running
 from meterwell.plans.readings.yearly import yearly_object_consumption
 from meterwell.scratch import checkpoint
@@ -29,13 +29,13 @@ def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_reading_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dated readings of the objects in the overlap audit, with the days each shares with earlier ones."""
-    suspects = _overbooked_years(spark, data_dir).select("object_id")
-    readings = checkpoint(
+    suspects = _overbooked_years(spark, data_dir).select("object_id").distinct()
+    dated = (
         read_table(spark, data_dir, "meter_readings")
         .where(has_dates())
-        .join(suspects, "object_id", "left_semi")
         .select("reading_id", "object_id", "start_date", "end_date", finite("volume").alias("volume"))
     )
+    readings = checkpoint(join_summary(dated, suspects, ["object_id"], "left_semi", spread_by="reading_id"))
     traced = with_running(
         readings, ["object_id"], ["start_date", "end_date", "reading_id"], {"covered_until": max_before("end_date")}
     )

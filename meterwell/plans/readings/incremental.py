@@ -11,28 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.intervals import has_dates
+from meterwell.operators.joins import KeyedBatch
 from meterwell.plans.readings import yearly
 from meterwell.plans.readings.rules import with_region
-from meterwell.reporting import JobResult, count_where, report
-from meterwell.scratch import checkpoint
+from meterwell.reporting import JobResult, report
+from meterwell.scratch import measured_checkpoint
 from meterwell.sources.store import Change, Store, StoredTable
 
-LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date")
+LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", sorted_by="processed_id")
 YEARLY_SUMS = StoredTable(
     "object_years",
     "object_id string, year int, " + ", ".join(f"{name} {kind}" for name, kind in yearly.MEASURES.items()),
+    sorted_by="year",
     key=("object_id", "year"),
 )
 OBJECTS = StoredTable(
     "objects",
     "object_id string, "
     + ", ".join(f"{name} struct<reading_id: bigint, value: {kind}>" for name, kind in yearly.ATTRIBUTES.items()),
+    sorted_by="object_id",
     key=("object_id",),
 )
 
-# Up to this many new ids, some tens of megabytes, are broadcast to pick their readings from the export.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def load_readings(store: Store, offered: DataFrame, postcodes: DataFrame, run_date: date) -> JobResult:
     """Bring the store up to date with the offered readings; a store that does not exist yet is created."""
@@ -60,23 +60,16 @@ def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run
     if fresh is None:
         return {"new_readings": 0, "null_dates": 0, "unmapped_readings": 0}
 
-    fresh = checkpoint(fresh)
-    usable = yearly.usable_readings(fresh, postcodes)
-    change.merge(YEARLY_SUMS, yearly.yearly_sums(usable), yearly.summed_measures())
-    change.merge(OBJECTS, yearly.first_attributes(usable), yearly.earliest_attributes())
-
-    counts = count_where(
+    located, counts = measured_checkpoint(
         with_region(fresh, postcodes, "left"),
-        readings=F.lit(True),
-        no_start=F.isnull("start_date"),
-        no_end=F.isnull("end_date"),
-        unmapped=has_dates() & F.isnull("region"),
+        new_readings=F.count("*"),
+        null_dates=F.count_if(F.isnull("start_date")) + F.count_if(F.isnull("end_date")),
+        unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
     )
-    return {
-        "new_readings": counts["readings"],
-        "null_dates": counts["no_start"] + counts["no_end"],
-        "unmapped_readings": counts["unmapped"],
-    }
+    usable = located.where(yearly.is_usable())
+    change.merge(YEARLY_SUMS, yearly.yearly_sums(usable), yearly.summed_measures())
+    change.merge(OBJECTS, yearly.first_attributes(usable), yearly.earliest_attributes())
+    return counts
 
 
 def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> DataFrame | None:
@@ -84,17 +77,16 @@ def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> D
 
     Exports mostly repeat what was loaded before, so only the id column is compared with the ledger.
     """
-    is_full_load = change.is_blank(LEDGER)
-    known = change.read(LEDGER).select(F.col("processed_id").alias("reading_id"))
-    deliveries = offered.groupBy("reading_id").agg(F.count("*").alias("copies"))
-    unseen = checkpoint(deliveries if is_full_load else deliveries.join(known, "reading_id", "left_anti"))
-    id_count, most_copies = unseen.agg(F.count("*"), F.max("copies")).first()
-    if not id_count:
+    key = ["reading_id"]
+    new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
+    if offered_ids and not change.is_blank(LEDGER):
+        # An anti join with the whole ledger would shuffle all of it, however few readings are offered.
+        known = offered_ids.matches_in(change.read(LEDGER).select(F.col("processed_id").alias("reading_id")))
+        new_ids = KeyedBatch.of(offered_ids.rows.join(known, key, "left_anti"), key)
+    if not new_ids:
         return None
 
-    new_ids = unseen.select("reading_id")
-    change.write(LEDGER, new_ids.toDF("processed_id").withColumn("date_processed", F.lit(run_date)))
-    if not is_full_load:
-        new_ids = F.broadcast(new_ids) if id_count <= MAX_BROADCAST_IDS else new_ids
-        offered = offered.join(new_ids, "reading_id", "left_semi")
-    return offered.dropDuplicates(["reading_id"]) if most_copies > 1 else offered
+    entries = new_ids.rows.select(F.col("reading_id").alias("processed_id"), F.lit(run_date).alias("date_processed"))
+    change.write(LEDGER, entries)
+    fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
+    return fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh

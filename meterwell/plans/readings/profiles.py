@@ -7,9 +7,9 @@ from meterwell.functions.numeric import is_finite
 from meterwell.operators.intervals import daily_rate, period_days
 from meterwell.operators.ordering import with_position
 from meterwell.operators.profiling import completeness, describe
-from meterwell.operators.quantiles import QUARTILES
+from meterwell.operators.quantiles import QUARTILES, named_quartiles
 from meterwell.plans.readings.rules import with_region
-from meterwell.sources.tables import read_table
+from meterwell.sources.tables import literal_table, read_table
 
 
 def readings_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,11 +23,9 @@ def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "volume", period_days().alias("period_days"), daily_rate().alias("avg_day")
     )
     hotels = read_table(spark, data_dir, "hotels").select("rooms", "beds")
-    # A null value per measure keeps the measures of an empty table in the result.
-    values = spark.range(1).select(F.explode(F.lit(readings.columns + hotels.columns)).alias("measure"))
-    for table in (readings, hotels):
-        values = values.unionByName(table.unpivot([], None, "measure", "value"), allowMissingColumns=True)
-    return describe(values, ["measure"], "value")
+    values = readings.unpivot([], None, "measure", "value").unionByName(hotels.unpivot([], None, "measure", "value"))
+    measures = literal_table(spark, zip(readings.columns + hotels.columns), "measure string")
+    return measures.join(describe(values, ["measure"], "value"), "measure", "left").fillna(0, ["n"])
 
 
 def readings_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,17 +56,22 @@ def approx_rate_quartiles(spark: SparkSession, data_dir: str, rank_error: float
         .agg(
             F.count("*").alias("readings"),
             F.min("rate").alias("minimum"),
-            *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
+            *named_quartiles(quartiles).values(),
             F.max("rate").alias("maximum"),
         )
     )
 
 
-def approx_object_counts(spark: SparkSession, data_dir: str, relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct objects per region and year, without shuffling the object ids themselves."""
+def approx_object_counts(spark: SparkSession, data_dir: str, log2_entries: int = 13) -> DataFrame:
+    """Estimated distinct objects per region and year, without shuffling the object ids themselves.
+
+    A theta sketch keeps at most ``2 ** log2_entries`` hashes. It is exact and small for fewer objects
+    than that; beyond, the default errs by about 1%, whatever the order or number of the readings.
+    """
     readings = read_table(spark, data_dir, "meter_readings").where(F.isnotnull("object_id") & F.isnotnull("end_date"))
+    objects = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("object_id"), log2_entries))
     return (
         with_region(readings, read_table(spark, data_dir, "postcode_regions"))
         .groupBy("region", F.year("end_date").alias("year"))
-        .agg(F.count("*").alias("readings"), F.approx_count_distinct("object_id", relative_error).alias("objects"))
+        .agg(F.count("*").alias("readings"), objects.alias("objects"))
     )

@@ -1,9 +1,9 @@
-WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM meter_readings) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+WITH counted AS (
+    SELECT {'total_rows': count(*), 'present': count(COLUMNS(*)),
+            'zeros': count(CASE WHEN try_cast(COLUMNS(*)::VARCHAR AS DOUBLE) = 0 THEN 1 END)} AS "\0"
+    FROM (SELECT * REPLACE (CASE WHEN NOT isnan(volume) THEN volume END AS volume) FROM meter_readings)
 )
-SELECT column_name, count(*) AS total_rows,
-       count(*) FILTER (cell IS NULL OR (column_name = 'volume' AND isnan(try_cast(cell AS DOUBLE)))) AS "nulls",
-       count(*) FILTER (column_name IN ('volume', 'postcode') AND try_cast(cell AS DOUBLE) = 0) AS zeros,
-       round_even(10000 * (total_rows - "nulls") / total_rows, 0) / 100 AS percent_present
-FROM cells
-GROUP BY column_name
+SELECT column_name, counts.total_rows, counts.total_rows - counts.present AS "nulls",
+       if(column_name IN ('volume', 'postcode'), counts.zeros, 0) AS zeros,
+       round_even(10000 * counts.present / nullif(counts.total_rows, 0), 0) / 100 AS percent_present
+FROM counted UNPIVOT (counts FOR column_name IN (COLUMNS(*)))

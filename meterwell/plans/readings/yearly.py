@@ -12,8 +12,8 @@ from meterwell.functions.numeric import total
 from meterwell.operators.intervals import DayCount, Grain, allocate, daily_rate, has_dates
 from meterwell.plans.readings.rules import with_region
 from meterwell.plans.scope import ANONYMISED_REGION, FIRST_DAY
-from meterwell.reporting import JobResult, count_where, report
-from meterwell.scratch import checkpoint
+from meterwell.reporting import JobResult, report
+from meterwell.scratch import measured_checkpoint
 from meterwell.sources.delimited import COMMA, Dialect, read_readings_export, write_result_csv
 from meterwell.sources.lookups import POSTCODE_LOOKUP
 from meterwell.sources.tables import read_table
@@ -28,9 +28,9 @@ ATTRIBUTES = {
 }
 
 
-def usable_readings(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """Readings with an object, both dates and a region, whatever their type or volume."""
-    return with_region(readings.where(F.col("object_id").isNotNull() & has_dates()), postcodes)
+def is_usable() -> Column:
+    """A reading needs an object, both dates and a region, whatever its type or volume."""
+    return F.isnotnull("object_id") & has_dates() & F.isnotnull("region")
 
 
 def summed_measures() -> list[Column]:
@@ -64,7 +64,7 @@ def with_attributes(sums: DataFrame, attributes: DataFrame) -> DataFrame:
 
 def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     """One row per object and year from 2010, with the object's first known attributes by ``reading_id``."""
-    usable = usable_readings(readings, postcodes)
+    usable = with_region(readings, postcodes).where(is_usable())
     return with_attributes(yearly_sums(usable), first_attributes(usable))
 
 
@@ -72,9 +72,12 @@ def run_yearly_consumption(
     spark: SparkSession, export_path: str, lookup_path: str, output_path: str, dialect: Dialect = COMMA
 ) -> JobResult:
     """Turn a full readings export into the object-year table, written as CSV."""
-    readings = checkpoint(read_readings_export(spark, export_path, dialect))
+    readings, dropped = measured_checkpoint(
+        read_readings_export(spark, export_path, dialect),
+        null_start_dates=F.count_if(F.isnull("start_date")),
+        null_end_dates=F.count_if(F.isnull("end_date")),
+    )
     stored = write_result_csv(object_years(readings, POSTCODE_LOOKUP.load(spark, lookup_path)), output_path)
-    dropped = count_where(readings, null_start_dates=F.isnull("start_date"), null_end_dates=F.isnull("end_date"))
     return report("yearly consumption", stored, dropped)
 
 

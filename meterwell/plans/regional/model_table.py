@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterwell.plans.readings.yearly import yearly_object_consumption
 from meterwell.plans.regional.hotels import hotel_capacity
 from meterwell.plans.regional.indicators import regional_features
-from meterwell.plans.regional.rentals import count_reviews, placed_listings
+from meterwell.plans.regional.rentals import review_counts
 from meterwell.plans.scope import BASE_SCENARIO, FIRST_DAY, LAST_DAY, OBJECT_TYPES
 from meterwell.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def region_year_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("objects"), F.sum("consumption").alias("consumption"))
     )
     reviews = (
-        count_reviews(read_table(spark, data_dir, "rental_reviews"), placed_listings(spark, data_dir))
+        review_counts(spark, data_dir)
         .groupBy("region", F.year("review_date").alias("year"))
         .agg(F.sum("reviews").alias("reviews"))
     )

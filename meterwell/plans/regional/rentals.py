@@ -34,17 +34,16 @@ def placed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_listings(read_table(spark, data_dir, "rental_listings"), neighbourhoods)
 
 
-def _in_period(reviews: DataFrame) -> DataFrame:
-    return reviews.where(F.col("review_date") >= FIRST_DAY)
+def count_by_listing(reviews: DataFrame) -> DataFrame:
+    """The ``reviews`` per listing and date from 2010; even the most popular listing has one row a day."""
+    in_period = reviews.where(F.col("review_date") >= FIRST_DAY)
+    return in_period.groupBy("listing_id", "review_date").agg(F.count("*").alias("reviews"))
 
 
-def count_reviews(reviews: DataFrame, placed: DataFrame) -> DataFrame:
-    """The number of ``reviews`` for each ``review_date`` and ``region`` that has any.
-
-    Listings are too many to copy for salting, so a very popular one is left to Spark's skew join.
-    """
-    located = _in_period(reviews).join(placed.where(F.isnotnull("region")), "listing_id")
-    return located.groupBy("review_date", "region").agg(F.count("*").alias("reviews"))
+def count_by_region(listing_days: DataFrame, placed: DataFrame) -> DataFrame:
+    """The ``reviews`` for each ``review_date`` and ``region`` that has any."""
+    located = listing_days.join(placed.where(F.isnotnull("region")), "listing_id")
+    return located.groupBy("review_date", "region").agg(F.sum("reviews").alias("reviews"))
 
 
 def with_quiet_days(counts: DataFrame) -> DataFrame:
@@ -63,9 +62,9 @@ def with_quiet_days(counts: DataFrame) -> DataFrame:
     return counts.unionByName(quiet.withColumn("reviews", F.lit(0)))
 
 
-def find_unmatched(reviews: DataFrame, placed: DataFrame) -> DataFrame:
+def find_unmatched(listing_days: DataFrame, placed: DataFrame) -> DataFrame:
     """Listings that are unknown or cannot be placed, with their ``reviews``; those without an id form one row."""
-    reviewed = _in_period(reviews).groupBy("listing_id").agg(F.count("*").alias("reviews"))
+    reviewed = listing_days.groupBy("listing_id").agg(F.sum("reviews").alias("reviews"))
     return (
         placed.join(reviewed, "listing_id", "full")
         .where(F.isnull("region"))
@@ -90,11 +89,11 @@ def run_daily_reviews(
     spark: SparkSession, reviews_path: str, listings_path: str, lookup_path: str, output_dir: str
 ) -> JobResult:
     """Count the reviews in CSV deliveries per day and region, and list what could not be placed."""
-    reviews = read_raw_table(spark, reviews_path, "rental_reviews")
+    listing_days = checkpoint(count_by_listing(read_raw_table(spark, reviews_path, "rental_reviews")))
     listings = read_raw_table(spark, listings_path, "rental_listings", COMMA.with_line_breaks())
     placed = checkpoint(place_listings(listings, NEIGHBOURHOOD_LOOKUP.load(spark, lookup_path)))
-    counted = checkpoint(count_reviews(reviews, placed))
-    unmatched = checkpoint(find_unmatched(reviews, placed))
+    counted = checkpoint(count_by_region(listing_days, placed))
+    unmatched = checkpoint(find_unmatched(listing_days, placed))
 
     no_region = F.col("reason") == "no_region"
     neighbourhoods = unmatched.where(no_region).groupBy("neighbourhood").agg(F.count("*").alias("listings"))
@@ -111,13 +110,20 @@ def run_daily_reviews(
     return report("daily reviews", stored, lost.first().asDict() | kept.first().asDict())
 
 
+def _listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_by_listing(read_table(spark, data_dir, "rental_reviews"))
+
+
+def review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return count_by_region(_listing_days(spark, data_dir), placed_listings(spark, data_dir))
+
+
 def daily_reviews_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per day and region, with zeros for quiet regions; dates without any review are absent."""
-    counted = count_reviews(read_table(spark, data_dir, "rental_reviews"), placed_listings(spark, data_dir))
-    return with_quiet_days(checkpoint(counted))
+    return with_quiet_days(checkpoint(review_counts(spark, data_dir)))
 
 
 def unmatched_rental_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose reviews cannot be placed in a region, and why."""
-    unmatched = find_unmatched(read_table(spark, data_dir, "rental_reviews"), placed_listings(spark, data_dir))
+    unmatched = find_unmatched(_listing_days(spark, data_dir), placed_listings(spark, data_dir))
     return unmatched.where(F.isnotnull("listing_id"))

@@ -5,12 +5,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.operators.joins import join_summary
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.profiling import distribution
 from meterwell.operators.regression import ols_with_category, straight_line
 from meterwell.operators.splits import split_random
 from meterwell.plans.supply.sheets import supply_sheet_read
-from meterwell.scratch import checkpoint
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -23,30 +23,33 @@ def _demand_in(split: str) -> Column:
     return F.when(F.col("split") == split, F.col("demand"))
 
 
-def _fitted_lines(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    lines = _demand_lines(spark, data_dir).select("region", "line_no", "year", "demand")
-    drawn = split_random(lines, ["line_no"], TEST_SHARE, seed, keys=["region"])
+def _fitted_lines(lines: DataFrame, seed: int) -> DataFrame:
+    drawn = split_random(lines.select("region", "line_no", "year", "demand"), ["line_no"], TEST_SHARE, seed, ["region"])
     fits = drawn.groupBy("region").agg(*straight_line(_demand_in("train"), "year"))
-    return checkpoint(
-        drawn.join(fits, "region")
+    return (
+        join_summary(drawn, fits, ["region"], spread_by="line_no")
         .withColumn("predicted", F.col("intercept") + F.col("slope") * F.col("year"))
         .withColumn("residual", F.col("demand") - F.col("predicted"))
     )
 
 
-def baseline_forecast(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
-    """A line of yearly demand on year per sheet, scored on a seeded random fifth of its lines."""
-    fitted = _fitted_lines(spark, data_dir, seed)
+def baseline_forecast(spark: SparkSession, data_dir: str, seed: int = 1, actuals_only: bool = False) -> DataFrame:
+    """A line of yearly demand on year per sheet, scored on a seeded random fifth of its lines.
+
+    The sheets' earlier forecasts count as data too, unless ``actuals_only`` is set.
+    """
+    lines = _demand_lines(spark, data_dir)
+    fitted = _fitted_lines(lines.where(F.col("kind") == "actual") if actuals_only else lines, seed)
     train, test = (accuracy(_demand_in(split), "predicted") for split in ("train", "test"))
     scores = fitted.groupBy("region").agg(
         test["mae"], test["rmse"], train["r2"].alias("r2_train"), test["r2"].alias("r2_test")
     )
-    return fitted.join(scores, "region")
+    return join_summary(fitted, scores, ["region"], spread_by="line_no")
 
 
 def baseline_residual_distribution(spark: SparkSession, data_dir: str, seed: int = 1, bins: int = 10) -> DataFrame:
     """A histogram of each sheet's residuals around its baseline, to see whether they look normal."""
-    histogram = distribution(_fitted_lines(spark, data_dir, seed), ["region"], "residual", bins)
+    histogram = distribution(_fitted_lines(_demand_lines(spark, data_dir), seed), ["region"], "residual", bins)
     return histogram.withColumnRenamed("count", "lines")
 
 

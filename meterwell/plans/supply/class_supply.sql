@@ -4,5 +4,6 @@ WITH latest AS (
 )
 SELECT customer_class, year, sum(volume) FILTER (kind = 'actual') AS actual,
        sum(volume) FILTER (kind = 'forecast') AS prior_forecast
-FROM (SELECT kind, year, unnest(['HB', 'ZB']) AS customer_class, unnest([households, businesses])::DOUBLE AS volume FROM latest)
+FROM (SELECT kind, year, unnest(['HB', 'ZB']) AS customer_class, unnest([households, businesses])::DOUBLE AS volume
+      FROM latest)
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH split AS (
     FROM supply_sheets
 ),
 typed AS (
-    SELECT *, list_transform(cells, lambda cell: try_cast(regexp_extract(cell, '^ *(-?\d{1,18})(\.\d+)? *$', 1) AS BIGINT)) AS numbers
+    SELECT *, list_transform(cells, lambda cell:
+                  try_cast(regexp_extract(cell, '^ *(-?\d{1,18})(\.\d+)? *$', 1) AS BIGINT)) AS numbers
     FROM split
 )
 SELECT region, line_no, cells[2] AS line_type,

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from meterwell.sources.tables import write_table
+
 log = logging.getLogger("meterwell")
 
 
@@ -39,7 +41,7 @@ def watch(df: DataFrame, **conditions: Column) -> tuple[DataFrame, Observation]:
 def set_aside(rows: DataFrame, path: str) -> int:
     """Store rows that a job could not use, so that someone can look into them, and count them."""
     watched, observation = watch(rows, rows=F.lit(True))
-    watched.write.mode("overwrite").parquet(path)
+    write_table(watched, path)
     count = observation.get["rows"]
     if count:
         log.warning("%d rows set aside in %s", count, path)

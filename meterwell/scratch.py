@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,12 +21,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, subject: str | None = None) -> str:
+    """A path in the shared folder: a new one each time, or with a ``subject`` always the same for it."""
+    suffix = uuid.uuid5(uuid.NAMESPACE_URL, subject) if subject else uuid.uuid4()
+    return f"{shared_folder(spark)}/{label}-{suffix.hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it without its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def measured_checkpoint(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`checkpoint`, along with named aggregates of the rows that are taken in the same pass."""
+    observation = Observation()
+    stored = checkpoint(df.observe(observation, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return stored, observation.get

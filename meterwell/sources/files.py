@@ -1,12 +1,19 @@
-"""Small metadata files on whichever Hadoop file system holds a path."""
+"""File system checks and small metadata files, on whichever Hadoop file system holds a path."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in an output folder: shards, partition folders, markers and checksums.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
+
+
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +22,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` holds anything but Spark's output, so that a mistyped output path wipes nothing else."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        written_by_spark = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(_SPARK_OUTPUT))
+        if len(written_by_spark) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not the result of an earlier run")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

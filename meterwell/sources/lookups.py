@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterwell.sources.tables import write_table
+
 
 class DuplicateKeyError(ValueError):
     """A lookup holds a key twice, so joining it would double the rows with that key."""
@@ -17,7 +19,7 @@ class Lookup:
     schema: str
 
     def save(self, entries: DataFrame, path: str) -> None:
-        entries.to(StructType.fromDDL(self.schema)).write.mode("overwrite").parquet(path)
+        write_table(entries.to(StructType.fromDDL(self.schema)), path)
 
     def load(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the lookup and check its keys, since lookups get edited by hand."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterwell.scratch import checkpoint
+from meterwell.operators.joins import KeyedBatch
 from meterwell.sources import files
 
 # The place of a row's folder among its table's folders; the highest holds the newest rows.
@@ -25,10 +25,14 @@ _LAYER = "_layer"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. With a ``key``, a row replaces earlier rows that have the same key."""
+    """A table of a store. With a ``key``, a row replaces earlier rows that have the same key.
+
+    A rewrite sorts the table on ``sorted_by``, best the column of which a batch touches a narrow range.
+    """
 
     name: str
     schema: str
+    sorted_by: str
     key: tuple[str, ...] = ()
 
 
@@ -101,13 +105,15 @@ class Snapshot:
         """Whether nothing was written to the table since it was created or cleared."""
         return not self._folders(table)
 
-    def read(self, table: StoredTable, matching: DataFrame | None = None) -> DataFrame:
-        """The table's current rows; only those whose key occurs in ``matching``, if that is given."""
-        paths = [f"{self.store.root}/{folder}" for folder in self._folders(table)]
-        rows = self.store.spark.read.schema(f"{table.schema}, {_LAYER} int").parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, list(table.key), "left_semi")
-        if table.key and len(paths) > 1:
+    def read(self, table: StoredTable) -> DataFrame:
+        return self._newest(table, self._layers(table))
+
+    def _layers(self, table: StoredTable) -> DataFrame:
+        paths = (f"{self.store.root}/{folder}" for folder in self._folders(table))
+        return self.store.spark.read.schema(f"{table.schema}, {_LAYER} int").parquet(*paths)
+
+    def _newest(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        if table.key and len(self._folders(table)) > 1:
             newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_LAYER))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.drop(_LAYER, "_age")
@@ -126,15 +132,15 @@ class Change(Snapshot):
         if len(self._folders(table)) >= self.store.max_folders:
             current = self.read(table)
             self.clear(table)
-            self._add_folder(table, current)
+            self._add_folder(table, current.orderBy(table.sorted_by, *table.key))
         return self._add_folder(table, rows)
 
     def merge(self, table: StoredTable, increments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Fold ``increments``, one per key, into the stored rows with ``aggregates``; return the changed rows."""
         if not self.is_blank(table):
-            increments = checkpoint(increments)
-            affected = increments.unionByName(self.read(table, matching=increments))
-            increments = affected.groupBy(*table.key).agg(*aggregates)
+            batch = KeyedBatch.of(increments, table.key)
+            touched = self._newest(table, batch.matches_in(self._layers(table)))
+            increments = batch.rows.unionByName(touched).groupBy(*table.key).agg(*aggregates)
         return self.write(table, increments)
 
     def clear(self, table: StoredTable) -> None:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterwell.sources.files import check_replaceable
+
 # The yearly statistics of a region, in the column order of the indicator table.
 INDICATORS = (
     "population",
@@ -66,6 +68,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite the whole Parquet table at ``path`` and return it as stored."""
+    check_replaceable(df.sparkSession, path)
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

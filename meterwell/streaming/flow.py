@@ -18,13 +18,17 @@ STATION_DAY = ("station_id", "day")
 STATION_DAYS = StoredTable(
     "station_days",
     "station_id bigint, day date, samples bigint, volume double, last_sample timestamp_ltz",
+    sorted_by="day",
     key=STATION_DAY,
 )
-FENCES = StoredTable("fences", "station_id bigint, day_of_year int, fence_low double, fence_high double")
+FENCES = StoredTable(
+    "fences", "station_id bigint, day_of_year int, fence_low double, fence_high double", sorted_by="station_id"
+)
 # A withdrawn alert stays in the table with a null direction.
 ALERTS = StoredTable(
     "alerts",
     "station_id bigint, day date, volume double, fence_low double, fence_high double, direction string",
+    sorted_by="day",
     key=STATION_DAY,
 )
 

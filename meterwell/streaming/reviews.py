@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwell.plans.regional.rentals import count_reviews
+from meterwell.plans.regional.rentals import count_by_listing, count_by_region
 from meterwell.scratch import checkpoint
 from meterwell.sources.store import Change, Store, StoredTable
 from meterwell.streaming.runner import Inbox, follow
 
 REVIEW_COUNTS = StoredTable(
-    "review_counts", "review_date date, region string, reviews bigint", key=("review_date", "region")
+    "review_counts",
+    "review_date date, region string, reviews bigint",
+    sorted_by="review_date",
+    key=("review_date", "region"),
 )
 
 
@@ -19,6 +22,7 @@ def follow_reviews(inbox: Inbox, store: Store, placed_listings: DataFrame) -> St
     regions = checkpoint(placed_listings.select("listing_id", "region"))
 
     def apply(change: Change, reviews: DataFrame) -> None:
-        change.merge(REVIEW_COUNTS, count_reviews(reviews, regions), [F.sum("reviews").alias("reviews")])
+        counts = count_by_region(count_by_listing(reviews), regions)
+        change.merge(REVIEW_COUNTS, counts, [F.sum("reviews").alias("reviews")])
 
     return follow(inbox, "rental_reviews", store, apply)

@@ -8,5 +8,6 @@ fences AS (
 )
 SELECT station_id, day, volume, fence_low, fence_high,
        CASE WHEN volume < fence_low - 1e-6 THEN 'low' WHEN volume > fence_high + 1e-6 THEN 'high' END AS direction
-FROM (SELECT *, dayofyear(day) AS season FROM ${station_days} WHERE year(day) >= 2019) JOIN fences USING (station_id, season)
+FROM (SELECT *, dayofyear(day) AS season FROM ${station_days} WHERE year(day) >= 2019)
+JOIN fences USING (station_id, season)
 WHERE direction IS NOT NULL

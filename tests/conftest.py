@@ -4,6 +4,7 @@ from functools import cache
 import pytest
 
 from meterwell.catalog import REPORTS
+from meterwell.operators import joins
 from meterwell.session import build_session
 from tests.rough import write_rough_copy
 
@@ -39,8 +40,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
+def like_a_cluster(configure, monkeypatch):
     """Treat small inputs as large ones: nothing is broadcast by size and partitions are not merged."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
@@ -72,4 +74,7 @@ def result(spark):
     def computed(name: str, data_dir: str):
         return REPORTS[name](spark, data_dir).toArrow()
 
-    return lambda name, data_dir, *order: computed(name, data_dir).to_pandas().sort_values(list(order), ignore_index=True)
+    def sorted_frame(name: str, data_dir: str, *order: str):
+        return computed(name, data_dir).to_pandas().sort_values(list(order), ignore_index=True)
+
+    return sorted_frame

@@ -34,7 +34,12 @@ CELLS = ["1e3", "NaN", "+5", "5.", ".5", " -7 ", "\t7", "1,5", "1.5", "٣"]
 
 ODD_VALUES = {
     "meter_readings": {"city": TEXTS, "estimated": TEXTS, "volume": NUMBERS, "start_date": DATES, "end_date": DATES},
-    "object_snapshot": {"status": TEXTS, "yearly_volume": NUMBERS, "type_since": DATE_TEXTS, "reference_end": DATE_TEXTS},
+    "object_snapshot": {
+        "status": TEXTS,
+        "yearly_volume": NUMBERS,
+        "type_since": DATE_TEXTS,
+        "reference_end": DATE_TEXTS,
+    },
     "flow_samples": {
         "data_status": TEXTS,
         "demand_m3": NUMBERS,

@@ -54,7 +54,8 @@ def test_baselines_are_fitted_on_train_lines_and_scored_on_the_rest(result, tabl
 
 
 def test_residual_histograms_count_every_line(result, sample_tables):
-    residuals = result("baseline_forecast", sample_tables, "region").dropna(subset="residual").groupby("region").residual
+    fitted = result("baseline_forecast", sample_tables, "region").dropna(subset="residual")
+    residuals = fitted.groupby("region").residual
     found = result("baseline_residual_distribution", sample_tables, "region", "bin")
     assert list(found.lines) == [count for _, values in residuals for count in np.histogram(values, 10)[0]]
 

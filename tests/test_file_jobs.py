@@ -28,7 +28,7 @@ from meterwell.plans.regional.rentals import run_neighbourhood_lookup
 from meterwell.plans.supply.sheets import run_sheet_ingest
 from meterwell.sources.delimited import COMMA, PIPE_LOG, SEMICOLON, write_delimited
 from meterwell.sources.lookups import POSTCODE_LOOKUP, DuplicateKeyError
-from meterwell.sources.tables import INDICATORS, literal_table
+from meterwell.sources.tables import INDICATORS, literal_table, write_table
 from tests.rough import TEXTS
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -40,6 +40,33 @@ EXPORT = """\
 3,4,shop,2018-01-01,2018-01-01,N,0,,Town,KZB
 """
 
+LATER_READINGS = """\
+4,5,barn,,,N,1,1000,,HHB
+5,6,barn,2018-01-01,2018-01-02,N,1,7,,HHB
+"""
+
+LISTINGS = """\
+id,neighbourhood,latitude,longitude,description
+1,Quay,52,4,"two
+lines"
+2,Park,52,4,
+3,quay,52,4,
+4,Park,,4,
+"""
+
+REVIEWS = """\
+listing_id,date
+1,2015-01-01
+1,2015-01-01
+2,2015-01-03
+1,2009-12-31
+1,
+3,2015-01-02
+4,2015-01-02
+9,2015-01-02
+,2015-01-02
+"""
+
 REGIONS = [
     {
         "region": "North",
@@ -71,7 +98,10 @@ def reading(number: int, start: date, end: date, volume: float) -> dict:
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    readings = [reading(1, date(2018, 7, 1), date(2019, 7, 1), 365), reading(2, date(2012, 3, 11), date(2012, 3, 1), 10)]
+    readings = [
+        reading(1, date(2018, 7, 1), date(2019, 7, 1), 365),
+        reading(2, date(2012, 3, 11), date(2012, 3, 1), 10),
+    ]
     return write_tables(tmp_path_factory.mktemp("tables"), service_regions=REGIONS, meter_readings=readings)
 
 
@@ -115,24 +145,30 @@ def test_a_malformed_export_fails_the_job(spark, tmp_path, output):
 
 def test_the_yearly_job_overwrites_its_result(spark, tmp_path, store_dir, output):
     write(Path(output, "part-stale.csv"), "left by an earlier run")
-    job = run_yearly_consumption(spark, write(tmp_path / "export.csv", EXPORT), f"{store_dir}/lookups/postcodes", output)
+    export = write(tmp_path / "export.csv", EXPORT)
+    job = run_yearly_consumption(spark, export, f"{store_dir}/lookups/postcodes", output)
     assert job.counts == {"null_start_dates": 1, "null_end_dates": 0}
     attributes = ("N", 1000, ' Town, "old" ', "HHB", "North")
     assert rows_of(job.table) == [("house", 2018, 1, 183, 183, *attributes), ("house", 2019, 1, 181, 181, *attributes)]
 
 
+@pytest.mark.parametrize("save", [write_table, write_delimited])
+def test_overwriting_refuses_to_wipe_other_files(spark, tmp_path, save):
+    notes = write(tmp_path / "notes.txt", "keep")
+    for path in (notes, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            save(spark.range(1), path)
+    assert Path(notes).read_text() == "keep"
+
+
 def test_the_cleaning_run_reports_and_skips_known_readings(spark, tmp_path, store_dir):
     write(tmp_path / "readings/export.csv", EXPORT)
-    write(
-        tmp_path / "listings/listings.csv",
-        'id,neighbourhood,latitude,longitude,description\n1,Quay,52,4,"two\nlines"\n2,Park,52,4,\n3,quay,52,4,\n4,Park,,4,\n',
-    )
+    write(tmp_path / "listings/listings.csv", LISTINGS)
     with pytest.raises(AnalysisException, match="reviews"):
         run_cleaning(spark, str(tmp_path), store_dir)
 
-    reviews = ["1,2015-01-01", "1,2015-01-01", "2,2015-01-03", "1,2009-12-31", "1,", *(f"{n},2015-01-02" for n in (3, 4, 9, ""))]
-    write(tmp_path / "reviews/reviews.csv", "\n".join(["listing_id,date", *reviews]))
-    write(tmp_path / "readings/later.csv", EXPORT + "4,5,barn,,,N,1,1000,,HHB\n5,6,barn,2018-01-01,2018-01-02,N,1,7,,HHB\n")
+    write(tmp_path / "reviews/reviews.csv", REVIEWS)
+    write(tmp_path / "readings/later.csv", EXPORT + LATER_READINGS)
     assert dict(run_cleaning(spark, str(tmp_path), store_dir).table.collect()) == {
         "new_readings": 2,
         "null_dates": 2,
@@ -144,7 +180,8 @@ def test_the_cleaning_run_reports_and_skips_known_readings(spark, tmp_path, stor
         "review_dates": 2,
         "review_regions": 2,
     }
-    matrix = [(day.day, region, count) for day, region, count in rows_of(spark.read.parquet(f"{store_dir}/reviews/daily_reviews"))]
+    stored = rows_of(spark.read.parquet(f"{store_dir}/reviews/daily_reviews"))
+    matrix = [(day.day, region, count) for day, region, count in stored]
     assert matrix == [(1, "North", 2), (1, "South", 0), (3, "North", 0), (3, "South", 1)]
     assert rows_of(spark.read.parquet(f"{store_dir}/reviews/unmapped_neighbourhoods")) == [("quay", 1)]
     unmatched = rows_of(spark.read.parquet(f"{store_dir}/reviews/unmatched_reviews"), "listing_id", "reason")
@@ -191,11 +228,13 @@ def test_unreadable_snapshot_dates_are_counted(spark, tmp_path, output):
     lines = [",".join("abcdefghi"), "a,,active,1,,2019-12-31,31-12-2019,,2015-06-07", "b,ENG,,1,5,,,,unknown"]
     job = run_snapshot_cleaning(spark, write(tmp_path / "snapshot.csv", "\n".join(lines)), output)
     assert list(job.counts.values()) == [0, 1, 0, 1]
-    assert rows_of(job.table) == [("a", None, "active", 1, 0, date(2019, 12, 31), None, None, date(2015, 6, 7), 2015, 6, 7)]
+    dates = (date(2019, 12, 31), None, None, date(2015, 6, 7))
+    assert rows_of(job.table) == [("a", None, "active", 1, 0, *dates, 2015, 6, 7)]
 
 
 def test_indicator_cells_are_summed(spark, tmp_path, output):
-    rows = [("region", "year", "scenario", *INDICATORS), ("North", 2015, 0, " 1.5", *["."] * 12), ("North", 2015, 0, *[2] * 13)]
+    header = ("region", "year", "scenario", *INDICATORS)
+    rows = [header, ("North", 2015, 0, " 1.5", *["."] * 12), ("North", 2015, 0, *[2] * 13)]
     path = write(tmp_path / "indicators.csv", "\n".join(";".join(map(str, row)) for row in rows))
     assert rows_of(run_regional_features(spark, path, output).table) == [(0, "North", 2015, 3.5, *[2] * 12)]
 
@@ -229,7 +268,8 @@ def test_the_forecast_job_lists_stations_that_are_too_short(spark, tmp_path, out
 
 
 def test_sheet_files_are_read_line_by_line(spark, tmp_path, output):
-    text = '\N{BYTE ORDER MARK}"Outlook; draft"\r\n\r\n;type;year\r\n;levering/rekening;2018.0;7;#REF!\r\n;"a;prog";2019\r\n'
+    preamble = '\N{BYTE ORDER MARK}"Outlook; draft"\r\n\r\n;type;year\r\n'
+    text = preamble + ';levering/rekening;2018.0;7;#REF!\r\n;"a;prog";2019\r\n'
     write(tmp_path / "sheets/North + East.csv", text)
     assert rows_of(run_sheet_ingest(spark, str(tmp_path / "sheets"), output).table) == [
         ("North + East", 4, "levering/rekening", "actual", 2018, 7, None, None),
@@ -258,7 +298,8 @@ def test_boundary_files_of_both_layers_make_the_catalog(spark, tmp_path, data_di
 
     ingest = run_boundary_ingest(spark, str(folder), output, collections)
     assert ingest.counts == {"unreadable_features": 1}
-    assert rows_of(ingest.table, "feature_id", "district_code", "points") == [(1, None, 5), (2, None, 5), (3, "W1", 5), (4, "W2", 5)]
+    sizes = rows_of(ingest.table, "feature_id", "district_code", "points")
+    assert sizes == [(1, None, 5), (2, None, 5), (3, "W1", 5), (4, "W2", 5)]
     catalog = run_region_catalog(spark, data_dir, str(folder), output, collections).table
     origin = pytest.approx(0, abs=1e-6)
     assert rows_of(catalog) == [(1, "Village", 40, origin, origin), (3, "North", None, origin, origin)]

@@ -96,9 +96,8 @@ def test_every_fit_is_stationary_and_invertible(values):
 
 def test_unfit_series_get_a_status_and_the_others_go_on(spark):
     good = list(simulate(40, ar=0, ma=0.5))
-    table = series_table(
-        spark, good=[None, *good, None], flat=[0.0] * 40 + [None], short=[1.0, None], empty=[None], wild=[*good, math.inf]
-    )
+    unfit = {"short": [1.0, None], "empty": [None], "wild": [*good, math.inf]}
+    table = series_table(spark, good=[None, *good, None], flat=[0.0] * 40 + [None], **unfit)
     model = Sarima(Order(0, 0, 1, 0, 1, 0), min_observations=30)
     statuses = {"good": "fitted", "flat": "fitted", "short": "too_short", "empty": "too_short", "wild": "failed"}
     predictions = frame_of(model.predict(table, SERIES), "key", "step").groupby("key")
@@ -155,7 +154,8 @@ def test_yearly_errors_sum_up_both_forecasts(result, sample_tables):
         forecasts = result(name, sample_tables, *STATION_MONTH)
         for key, rows in forecasts.groupby(["station_id", forecasts.month_end.map(lambda day: day.year)]):
             error, totals = rows.forecast - rows.actual, (rows.actual.sum(), rows.forecast.sum())
-            expected.append((*key, len(rows), *totals, error.sum() / totals[0], error.abs().mean(), (error**2).mean() ** 0.5))
+            scores = error.sum() / totals[0], error.abs().mean(), (error**2).mean() ** 0.5
+            expected.append((*key, len(rows), *totals, *scores))
     found = result("forecast_yearly_error", sample_tables, "model", "station_id", "year")
     assert_allclose(found.drop(columns="model"), expected)
 
@@ -177,7 +177,8 @@ def test_one_step_predictions_beat_last_year_and_keep_their_bounds(result, sampl
 
 
 def test_residual_statistics_follow_their_formulas(result, sample_tables):
-    train_months = result("sarimax_coefficients", sample_tables, "station_id").groupby("station_id").train_months.first()
+    coefficients = result("sarimax_coefficients", sample_tables, "station_id")
+    train_months = coefficients.groupby("station_id").train_months.first()
     tests = result("residual_tests", sample_tables, "station_id").set_index("station_id")
     histograms = result("residual_distribution", sample_tables, "station_id", "bin").groupby("station_id")
     for station, rows in result("residual_diagnostics", sample_tables, *STATION_MONTH).groupby("station_id"):

@@ -13,8 +13,9 @@ from meterwell.operators import ordering, profiling
 from meterwell.operators.joins import join_lookup, join_null_safe
 from meterwell.operators.quantiles import exact_quantiles, tally
 from meterwell.operators.splits import split_by_time, split_ordered, split_random, with_expanding_folds
+from meterwell.plans.readings.profiles import measure_summary
 from meterwell.sources.tables import literal_table
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, write_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -82,28 +83,26 @@ def test_running_aggregates_equal_a_loop(table, rows, min_hot_rows):
 
 
 def test_quantiles_equal_numpy(table, rows):
-    levels = {"lowest": 0.0, "low": 0.1, "middle": 0.5, "high": 0.75, "highest": 1.0}
-    found = {key: values for key, *values in exact_quantiles(tally(table, ["key"], "value"), ["key"], levels).collect()}
+    levels = [0.0, 0.1, 0.5, 0.75, 1.0]
+    found = dict(exact_quantiles(tally(table, ["key"], "value"), ["key"], levels).collect())
     groups = {}
     for _, key, _, value, _ in rows:
         if value is not None and math.isfinite(value):
             groups.setdefault(key, []).append(value)
-    assert found == {key: pytest.approx(np.quantile(values, list(levels.values()))) for key, values in groups.items()}
+    assert found == {key: pytest.approx(np.quantile(values, levels)) for key, values in groups.items()}
 
 
 def test_profiles_agree_with_their_small_group_versions(table):
-    assert_same_rows(profiling.box_stats(table, ["key"], "value"), profiling.small_group_box_stats(table, ["key"], "value"))
-    assert_same_rows(
-        profiling.distribution(table, ["key"], "value", 5), profiling.small_group_distribution(table, ["key"], "value", 5)
-    )
+    grouped = (table, ["key"], "value")
+    assert_same_rows(profiling.box_stats(*grouped), profiling.small_group_box_stats(*grouped))
+    assert_same_rows(profiling.distribution(*grouped, 5), profiling.small_group_distribution(*grouped, 5))
 
 
-def test_a_group_without_values_is_still_described(spark):
-    values = literal_table(spark, [("none", math.nan), ("one", 4.0)], "key string, value double")
-    assert rows_of(profiling.describe(values, ["key"], "value")) == [
-        ("none", 0, *[None] * 7),
-        ("one", 1, 4, None, 4, 4, 4, 4, 4),
-    ]
+def test_a_measure_without_values_is_still_described(spark, tmp_path):
+    data_dir = write_tables(tmp_path, meter_readings=[{"reading_id": 1, "volume": math.nan}], hotels=[{"rooms": 4}])
+    found = {measure: figures for measure, *figures in measure_summary(spark, data_dir).collect()}
+    assert found.pop("rooms") == [1, 4, None, 4, 4, 4, 4, 4]
+    assert found == {measure: [0, *[None] * 7] for measure in ("volume", "period_days", "avg_day", "beds")}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

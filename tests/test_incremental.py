@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterwell.definitions import definition
+from meterwell.operators import joins
 from meterwell.plans.flow.volumes import flow_daily_volume
 from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
 from meterwell.plans.regional.rentals import placed_listings
@@ -20,7 +21,7 @@ from meterwell.streaming.reviews import REVIEW_COUNTS, follow_reviews
 from meterwell.streaming.runner import Inbox
 from tests.support import assert_same_rows, rows_of, run_sql
 
-TOTALS = StoredTable("totals", "name string, amount bigint", key=("name",))
+TOTALS = StoredTable("totals", "name string, amount bigint", sorted_by="name", key=("name",))
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
 
 
@@ -91,10 +92,15 @@ def test_a_writer_that_was_overtaken_fails(spark, store):
     assert rows_of(store.read(TOTALS)) == [("fast", 1)]
 
 
-def test_loads_take_each_id_once(store, load):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+@pytest.mark.usefixtures("like_a_cluster")
+def test_loads_take_each_id_once(store, load, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    assert load() == 0
     assert load((5, 2018, 10, None), (6, 2018, 20, "Later"), (6, 2018, 20, "Later")) == 2
     assert load((6, 2018, 999, "Changed"), (1, 2012, 30, "Earlier"), run_date=TUESDAY) == 1
-    assert rows_of(stored_consumption(store), "year", "consumption", "city") == [(2012, 30, "Earlier"), (2018, 30, "Earlier")]
+    years = rows_of(stored_consumption(store), "year", "consumption", "city")
+    assert years == [(2012, 30, "Earlier"), (2018, 30, "Earlier")]
     assert rows_of(store.read(LEDGER)) == [(1, TUESDAY), (5, MONDAY), (6, MONDAY)]
 
     before = sorted(Path(store.root).rglob("*"))

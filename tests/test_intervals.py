@@ -98,5 +98,6 @@ def test_daily_totals_equal_adding_up_every_day(spark):
 
 def test_ranges_expand_across_chunks(spark):
     rows = [("a", 10, 7), ("b", 0, 3), ("c", 5, 0), ("d", 5, -2), ("e", None, 2), ("f", 5, None)]
-    numbers = expand_ranges(literal_table(spark, rows, "name string, start bigint, length int"), "start", "length", "n", 3)
+    ranges = literal_table(spark, rows, "name string, start bigint, length int")
+    numbers = expand_ranges(ranges, "start", "length", "n", chunk=3)
     assert rows_of(numbers) == [("a", n) for n in range(10, 17)] + [("b", n) for n in range(3)]

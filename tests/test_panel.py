@@ -127,7 +127,8 @@ def test_hold_out_errors_and_their_summary(result, sample_tables):
 
         mse, total = (error**2).mean(), test.target.sum()
         sums = [error.count(), total, total - error.sum(), error.sum(), error.sum() / total]
-        assert_allclose(metrics.loc[name], [*sums, error.abs().mean(), mse, mse**0.5, 1 - mse / test.target.var(ddof=0)])
+        scores = [error.abs().mean(), mse, mse**0.5, 1 - mse / test.target.var(ddof=0)]
+        assert_allclose(metrics.loc[name], [*sums, *scores])
 
 
 def test_scenarios_are_forecast_by_a_refit_on_all_history(result, tables):
@@ -195,7 +196,8 @@ def test_block_sums_are_combined_in_stages(spark, monkeypatch):
 def test_the_household_mixed_model_maximises_the_restricted_likelihood(result, tables, sample_tables):
     fit = result("mixed_effects_fit", tables, "kind", "term")
     estimate = fit.set_index(["kind", "term"]).estimate
-    covariance = np.array([[estimate["covariance", ":".join(sorted([a, b]))] for a in RANDOM_TERMS] for b in RANDOM_TERMS])
+    pairs = estimate["covariance"]
+    covariance = np.array([[pairs[":".join(sorted([a, b]))] for a in RANDOM_TERMS] for b in RANDOM_TERMS])
     variance = estimate["residual", "variance"]
     assert len(fit) == 89
     assert np.linalg.eigvalsh(covariance).min() > -1e-12 * covariance.max()

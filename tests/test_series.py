@@ -74,7 +74,8 @@ def test_trimming_leaves_leading_gaps_and_repeats_trailing_values(series):
     spiky = series(a=[90, 1, 2, 3, 1, -70, 3, 2, 1, 2, 3, 80], flat=[5, 5], unknown=[None])
     trimmed = trim_outliers(spiky, SERIES, F.lit(1), refill_each_pass=False)
     assert in_order(trimmed, "cleaned") == [None, 1, 2, 3, 1, 2, 3, 2, 1, 2, 3, 3, 5, 5, None]
-    assert set(rows_of(trimmed, "key", "passes", "converged")) == {("a", 1, True), ("flat", 0, True), ("unknown", 0, True)}
+    outcomes = set(rows_of(trimmed, "key", "passes", "converged"))
+    assert outcomes == {("a", 1, True), ("flat", 0, True), ("unknown", 0, True)}
 
 
 def test_refilling_needs_a_limit(series):
@@ -171,7 +172,8 @@ def test_stl_equals_separate_weighted_fits(result, sample_tables):
             level = pd.Series(cycles).rolling(12).mean().rolling(12).mean().rolling(3).mean().dropna().to_numpy()
             seasonal = cycles[12:-12] - slow_loess(level, 13, range(n))
             trend = slow_loess(y - seasonal, 23, range(n))
-        assert_allclose(station[["trend", "seasonal", "residual"]].T, [trend, seasonal, y - trend - seasonal], atol=1e-6)
+        expected = [trend, seasonal, y - trend - seasonal]
+        assert_allclose(station[["trend", "seasonal", "residual"]].T, expected, atol=1e-6)
 
 
 def test_constant_and_empty_series_have_no_autocorrelation(series):
@@ -191,7 +193,7 @@ def test_partial_autocorrelation_solves_the_yule_walker_equations(result, tables
 
 def slow_dickey_fuller(y: np.ndarray) -> tuple[int, int, float]:
     def regress(lags, first):
-        x = np.array([[1, y[t - 1], *(y[t - j] - y[t - j - 1] for j in range(1, lags + 1))] for t in range(first, len(y))])
+        x = np.array([[1, y[t - 1], *np.diff(y[t - lags - 1 : t])] for t in range(first, len(y))])
         beta, (ssr,), *_ = np.linalg.lstsq(x, np.diff(y)[first - 1 :])
         error = math.sqrt(ssr / (len(x) - lags - 2)) * np.linalg.norm(np.linalg.pinv(x)[1])
         return len(x) * math.log(ssr) + 2 * lags, len(x), beta[1] / error
