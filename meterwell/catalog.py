@@ -69,6 +69,7 @@ _REPORTS = (
     cleaning.seasonal_outlier_fences,
     cleaning.trim_interpolate,
     cleaning.trim_mask,
+    cleaning.cleaned_demand_fences,
     weather.weather_monthly,
     features.monthly_features,
     analysis.seasonal_profiles,
@@ -77,6 +78,7 @@ _REPORTS = (
     analysis.demand_trend,
     analysis.demand_differencing,
     analysis.decompose_classical,
+    analysis.decompose_cleaned,
     analysis.demand_acf,
     analysis.demand_pacf,
     analysis.demand_adf_test,
@@ -85,6 +87,7 @@ _REPORTS = (
     demand.demand_forecast_exog,
     demand.forecast_yearly_error,
     diagnostics.decompose_stl,
+    diagnostics.training_adf_test,
     diagnostics.sarima_order_search,
     diagnostics.sarimax_coefficients,
     diagnostics.one_step_predictions,

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from meterwell.operators import decomposition
 from meterwell.operators.correlation import autocorrelation, partial_autocorrelation
 from meterwell.operators.profiling import small_group_box_stats, small_group_distribution
-from meterwell.operators.series import Series, add_future_months, continued, difference, rolling_stats, undifference
+from meterwell.operators.series import (
+    Series,
+    add_future_months,
+    continued,
+    difference,
+    resample_monthly,
+    rolling_stats,
+    undifference,
+)
 from meterwell.operators.unit_root import adf_test
-from meterwell.plans.flow.volumes import MONTHLY, flow_daily_volume, flow_monthly_volume
+from meterwell.plans.flow.cleaning import trim_mask
+from meterwell.plans.flow.volumes import DAILY, MONTHLY, flow_daily_volume, flow_monthly_volume
 
 MONTHS_PER_YEAR = 12
 
@@ -20,9 +29,11 @@ def _months(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_monthly_volume(spark, data_dir).select("station_id", "month_end", "volume")
 
 
-def _levels_and_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    months = _months(spark, data_dir).withColumns({"level": F.col("volume"), "difference": difference(MONTHLY)})
-    return months.unpivot(["station_id", "month_end"], ["level", "difference"], "series", "value")
+def levels_and_changes(months: DataFrame) -> DataFrame:
+    """Stack both series with a generator which, unlike ``unpivot``, keeps the partitioning by station."""
+    both = F.create_map(F.lit("level"), "volume", F.lit("difference"), "change")
+    changed = months.withColumn("change", difference(MONTHLY))
+    return changed.select("station_id", "month_end", F.explode(both).alias("series", "value"))
 
 
 def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +98,25 @@ def decompose_classical(spark: SparkSession, data_dir: str) -> DataFrame:
     return decomposition.decompose_classical(_months(spark, data_dir), MONTHLY, MONTHS_PER_YEAR)
 
 
+def decompose_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classical decomposition after outliers are masked, so that outages and bursts do not bend the season."""
+    months = resample_monthly(trim_mask(spark, data_dir), DAILY)
+    return decomposition.decompose_classical(months, MONTHLY, MONTHS_PER_YEAR)
+
+
 def demand_acf(spark: SparkSession, data_dir: str, max_lag: int = 36) -> DataFrame:
     """Autocorrelation of monthly demand and of its changes."""
-    return autocorrelation(_levels_and_changes(spark, data_dir), LEVELS_AND_CHANGES, max_lag)
+    return autocorrelation(levels_and_changes(_months(spark, data_dir)), LEVELS_AND_CHANGES, max_lag)
 
 
 def demand_pacf(spark: SparkSession, data_dir: str, max_lag: int = 36) -> DataFrame:
     """Partial autocorrelation of monthly demand and of its changes, for choosing model orders."""
-    return partial_autocorrelation(_levels_and_changes(spark, data_dir), LEVELS_AND_CHANGES, max_lag)
+    return partial_autocorrelation(levels_and_changes(_months(spark, data_dir)), LEVELS_AND_CHANGES, max_lag)
 
 
 def demand_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-root tests of monthly demand and of its changes, to tell whether differencing is needed."""
-    return adf_test(_levels_and_changes(spark, data_dir), LEVELS_AND_CHANGES)
+    return adf_test(levels_and_changes(_months(spark, data_dir)), LEVELS_AND_CHANGES)
 
 
 def demand_distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:

@@ -57,3 +57,10 @@ def trim_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
 def trim_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily demand cleaned by masking seasonal outliers until none remains, then interpolating once."""
     return mask_outliers(flow_daily_volume(spark, data_dir))
+
+
+def cleaned_demand_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Masked and interpolated daily demand between the fences it ended with, to judge how hard it was trimmed."""
+    days = trim_mask(spark, data_dir).withColumn("kept", F.when(~F.col("trimmed"), F.col("volume")))
+    fenced = flag_outliers(days, DAILY.of("kept"), F.dayofyear("day"))
+    return fenced.select("station_id", "day", "volume", "trimmed", "fence_low", "fence_high")

@@ -10,6 +10,8 @@ from meterwell.operators import decomposition
 from meterwell.operators.diagnostics import white_noise_statistics, with_normal_quantile
 from meterwell.operators.profiling import small_group_distribution
 from meterwell.operators.series import difference, resample_monthly
+from meterwell.operators.unit_root import adf_test
+from meterwell.plans.flow.analysis import LEVELS_AND_CHANGES, levels_and_changes
 from meterwell.plans.flow.cleaning import trim_mask
 from meterwell.plans.flow.features import monthly_features
 from meterwell.plans.flow.volumes import DAILY, MONTHLY
@@ -50,6 +52,11 @@ def decompose_stl(spark: SparkSession, data_dir: str) -> DataFrame:
     return decomposition.decompose_stl(_training_months(spark, data_dir), MONTHLY)
 
 
+def training_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-root tests of the cleaned training months and of their changes, which the models take to be stationary."""
+    return adf_test(levels_and_changes(_training_months(spark, data_dir)), LEVELS_AND_CHANGES)
+
+
 def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal ARIMA orders tried for each station's monthly changes, with the best by AIC marked."""
     return search_orders(_training_months(spark, data_dir).withColumn("change", difference(MONTHLY)), CHANGES)

@@ -83,24 +83,29 @@ def test_refilling_needs_a_limit(series):
         trim_outliers(series(a=[1]), SERIES, F.lit(1), refill_each_pass=True)
 
 
+def slow_fences(days: list[date], values: np.ndarray) -> np.ndarray:
+    """Each day's low and high fence."""
+    seasons, known = [day.timetuple().tm_yday for day in days], {}
+    for season, value in zip(seasons, values, strict=True):
+        if not math.isnan(value):
+            known.setdefault(season, []).append(value)
+    quartiles = {season: np.quantile(group, [0.25, 0.75]) for season, group in known.items()}
+    raw = {season: np.array([q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)]) for season, (q1, q3) in quartiles.items()}
+    smoothed = {}
+    for season in set(seasons):
+        recent = [raw[other] for other in range(season - 2, season + 1) if other in raw]
+        smoothed[season] = sum(recent) / len(recent) if recent else [math.nan] * 2
+    return np.array([smoothed[season] for season in seasons])
+
+
 def slow_trim(days: list[date], raw: np.ndarray, refill: bool) -> tuple[np.ndarray, np.ndarray, int]:
     def filled(values):
         return pd.Series(values).interpolate().to_numpy(copy=True)
 
-    seasons = np.array([day.timetuple().tm_yday for day in days])
-    members = {season: np.flatnonzero(seasons == season) for season in set(seasons)}
     values, trimmed, passes = raw.copy(), np.zeros(len(raw), bool), 0
     while not (refill and passes == 20):
-        fences = {}
-        for season, indices in members.items():
-            if known := [value for value in values[indices] if not math.isnan(value)]:
-                q1, q3 = np.quantile(known, [0.25, 0.75])
-                fences[season] = np.array([q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)])
-        flagged = np.zeros(len(raw), bool)
-        for season in fences:
-            recent = [fences[other] for other in range(season - 2, season + 1) if other in fences]
-            low, high = sum(recent) / len(recent)
-            flagged[members[season]] = (values[members[season]] < low - 1e-6) | (values[members[season]] > high + 1e-6)
+        low, high = slow_fences(days, values).T
+        flagged = (values < low - 1e-6) | (values > high + 1e-6)
         if not flagged.any():
             break
         passes, trimmed, values = passes + 1, trimmed | flagged, np.where(flagged, np.nan, values)
@@ -124,6 +129,27 @@ def test_trimming_equals_a_plain_loop(result, tables, name, refill):
         assert not refill or set(station.converged) == {passes < 20}
 
 
+def test_no_kept_day_lies_outside_the_final_fences(result, tables):
+    found = result("cleaned_demand_fences", tables, "station_id", "day")
+    assert_allclose(found.volume, result("trim_mask", tables, "station_id", "day").volume)
+    assert (found.trimmed | found.volume.between(found.fence_low - 1e-6, found.fence_high + 1e-6)).all()
+    for _, station in found.groupby("station_id"):
+        expected = slow_fences(list(station.day), station.volume.mask(station.trimmed).to_numpy())
+        assert_allclose(station[["fence_low", "fence_high"]], expected, atol=1e-9)
+
+
+def test_the_cleaned_decomposition_equals_rolling_means(result, tables):
+    parts = result("decompose_cleaned", tables, "station_id", "month_end").groupby("station_id")
+    months = result("monthly_features", tables, "station_id", "month_end").groupby("station_id")
+    assert set(parts.groups) == {station for station, rows in months if len(rows) >= 24}
+    for station, rows in parts:
+        volume = months.get_group(station).volume
+        trend = volume.rolling(12).mean().rolling(2).mean().shift(-6)
+        season = (volume - trend).groupby(np.arange(len(volume)) % 12).transform("mean")
+        season -= season[:12].mean()
+        assert_allclose(rows.loc[:, "volume":].T, [volume, trend, season, volume - trend - season], atol=1e-9)
+
+
 def test_monthly_features_sum_the_cleaned_days(result, tables):
     key = ["station_id", "month_end"]
     days = result("flow_calendar_features", tables, "station_id", "day").rename(columns={"is_holiday": "holidays"})
@@ -203,14 +229,17 @@ def slow_dickey_fuller(y: np.ndarray) -> tuple[int, int, float]:
     return best, *regress(best, best + 1)[1:]
 
 
-def test_unit_root_statistics_equal_separate_regressions(result, tables):
+@pytest.mark.parametrize(
+    ("name", "months"), [("demand_adf_test", "flow_monthly_volume"), ("training_adf_test", "decompose_stl")]
+)
+def test_unit_root_statistics_equal_separate_regressions(result, tables, name, months):
     expected = [
         slow_dickey_fuller(values)
-        for _, station in result("flow_monthly_volume", tables, "station_id", "month_end").groupby("station_id")
+        for _, station in result(months, tables, "station_id", "month_end").groupby("station_id")
         for values in (np.diff(station.volume), station.volume.to_numpy())
         if len(values) >= 24
     ]
-    found = result("demand_adf_test", tables, "station_id", "series")
+    found = result(name, tables, "station_id", "series")
     assert_allclose(found[["used_lag", "observations", "statistic"]], expected, rtol=1e-9)
 
 
