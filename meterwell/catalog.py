@@ -123,6 +123,7 @@ JOBS: dict[str, Callable] = {
     "clean": run_cleaning,
     "reset-ledger": incremental.reset_ledger,
     "build-postcodes": postcodes.run_postcode_lookup,
+    "import-postcodes": postcodes.run_postcode_import,
     "build-neighbourhoods": rentals.run_neighbourhood_lookup,
     "ingest-readings": ingest.run_readings_ingest,
     "ingest-flow": volumes.run_flow_ingest,

@@ -1,6 +1,8 @@
-"""Sums of matrix statistics over the entities of a panel, computed on the executors."""
+"""Matrix statistics over the entities of a panel, computed and combined on the executors."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,24 +11,17 @@ from pyspark.sql import functions as F
 
 from meterwell.scratch import checkpoint
 
-# Partial sums are added up this many at a time, however many partitions there are.
+# Partial results are combined about this many at a time, however many partitions there are.
 FAN_IN = 64
 
 # Singular values below this share of the largest do not count towards a design's rank.
 RANK_TOLERANCE = 1e-6
 
+Statistics = Sequence[np.ndarray]
 
-def gram(stack: np.ndarray) -> np.ndarray:
-    """The cross-products of the columns, over all rows of all blocks."""
-    rows = stack.reshape(-1, stack.shape[-1])
-    return rows.T @ rows
 
-
-def principal_axes(products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The squared singular values of a design that count towards its rank, and their directions."""
-    squares, axes = np.linalg.eigh(products)
-    kept = squares > RANK_TOLERANCE**2 * squares.max()
-    return squares[kept], axes[:, kept]
+def add(left: Statistics, right: Statistics) -> Statistics:
+    return [np.add(a, b) for a, b in zip(left, right, strict=True)]
 
 
 class EntityBlocks:
@@ -36,29 +31,34 @@ class EntityBlocks:
     """
 
     def __init__(self, panel: DataFrame, entity: str, columns: Sequence[str]):
-        row = F.array(*(F.col(name).cast("double") for name in columns))
+        row = F.array(*columns).cast("array<double>")
         self.width = len(columns)
         self._blocks = checkpoint(panel.groupBy(entity).agg(F.collect_list(row).alias("block")).select("block"))
         self._partitions = self._blocks.rdd.getNumPartitions()
 
-    def sum(self, statistics: Callable[[np.ndarray], Sequence[np.ndarray]]) -> list[np.ndarray]:
-        """Add up the arrays that ``statistics`` gives for each stack of blocks.
+    def aggregate(
+        self,
+        statistics: Callable[[np.ndarray], Statistics],
+        combine: Callable[[Statistics, Statistics], Statistics] = add,
+    ) -> Statistics:
+        """Take ``statistics`` of each stack of blocks and ``combine`` them, in one pass.
 
         A stack has the shape (entities, rows, columns); shorter blocks are padded with rows of zeros.
         """
         width = self.width
-        shapes = [np.shape(part) for part in statistics(np.ones((1, 1, width)))]
-        ends = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
 
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return np.concatenate([np.ravel(part) for part in statistics(_stack(batch["block"], width))], dtype=float)
+        def of_blocks(batch: pa.RecordBatch) -> Statistics:
+            return statistics(_stack(batch["block"], width))
+
+        def of_partials(batch: pa.RecordBatch) -> Statistics:
+            return reduce(combine, map(pickle.loads, batch["partial"].to_pylist()))
 
-        partials, partitions = self._blocks.mapInArrow(_summing(of_batch), "partial binary"), self._partitions
+        partials, partitions = _one_per_partition(self._blocks, of_blocks, combine), self._partitions
         while partitions > FAN_IN:
             partitions = -(-partitions // FAN_IN)
-            partials = partials.repartition(partitions).mapInArrow(_summing(_add_partials), "partial binary")
-        total = sum((np.frombuffer(row.partial) for row in partials.collect()), np.zeros(ends[-1]))
-        return [part.reshape(shape) for part, shape in zip(np.split(total, ends[:-1]), shapes, strict=True)]
+            partials = _one_per_partition(partials.repartition(partitions), of_partials, combine)
+        of_nothing = statistics(np.empty((0, 1, width)))
+        return reduce(combine, (pickle.loads(row.partial) for row in partials.collect()), of_nothing)
 
 
 def _stack(blocks: pa.ListArray, width: int) -> np.ndarray:
@@ -68,14 +68,10 @@ def _stack(blocks: pa.ListArray, width: int) -> np.ndarray:
     return stack
 
 
-def _add_partials(batch: pa.RecordBatch) -> np.ndarray:
-    return sum(np.frombuffer(partial) for partial in batch["partial"].to_pylist())
-
-
-def _summing(of_batch: Callable[[pa.RecordBatch], np.ndarray]) -> Callable:
-    def one_per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(of_batch(batch) for batch in batches if batch.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"partial": [total.tobytes()]})
+def _one_per_partition(df: DataFrame, of_batch: Callable, combine: Callable) -> DataFrame:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = map(of_batch, batches)
+        if first := next(results, None):
+            yield pa.record_batch({"partial": [pickle.dumps(reduce(combine, results, first))]})
 
-    return one_per_partition
+    return df.mapInArrow(summarise, "partial binary")

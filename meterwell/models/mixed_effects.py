@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterwell.models.blocks import EntityBlocks, gram, principal_axes
+from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics
 
 # Every step tries all these dampings and lengths in a single pass, and keeps the best.
 DAMPINGS = (1e-3, 3e-2, 1.0)
@@ -104,15 +104,16 @@ def fit_mixed_effects(
 
 def _prepare(blocks: EntityBlocks, random: list[int]) -> _Design:
     """Centre and decorrelate the columns, dropping directions in which they do not vary."""
-    (raw,) = blocks.sum(lambda stack: [gram(stack)])
+    (raw,) = blocks.aggregate(lambda stack: [_gram(stack)])
     rows = raw[0, 0]
     centring = np.eye(blocks.width)
     centring[0, 1:] = -raw[0, 1:] / max(rows, 1)
-    (centred,) = blocks.sum(lambda stack: [gram(stack @ centring)])
+    (centred,) = blocks.aggregate(lambda stack: [_gram(stack @ centring)])
 
     def decorrelating(products: np.ndarray) -> np.ndarray:
-        squares, axes = principal_axes(products)
-        return axes * np.sqrt(rows / squares)
+        squares, axes = np.linalg.eigh(products)
+        kept = squares > RANK_TOLERANCE**2 * squares.max()
+        return axes[:, kept] * np.sqrt(rows / squares[kept])
 
     fixed = centring[:, :-1] @ decorrelating(centred[:-1, :-1])
     if rows <= fixed.shape[1] or not centred[-1, -1] > 0:
@@ -128,12 +129,12 @@ def _prepare(blocks: EntityBlocks, random: list[int]) -> _Design:
 def _evaluate(blocks: EntityBlocks, design: _Design, factors: list[np.ndarray]) -> list[_Point]:
     """The restricted deviance at each factor, with the fixed effects and the variance profiled out."""
 
-    def statistics(stack: np.ndarray) -> tuple[list, list]:
+    def statistics(stack: np.ndarray) -> Statistics:
         whitened = [design.whiten(stack, factor) for factor in factors]
-        return [gram(columns) for columns, _, _ in whitened], [log_det for _, _, log_det in whitened]
+        return [_gram(columns) for columns, _, _ in whitened], [log_det for _, _, log_det in whitened]
 
     points = []
-    for factor, products, log_det in zip(factors, *blocks.sum(statistics), strict=True):
+    for factor, products, log_det in zip(factors, *blocks.aggregate(statistics), strict=True):
         root = np.linalg.cholesky(products[:-1, :-1])
         to_residual = np.append(-np.linalg.solve(products[:-1, :-1], products[:-1, -1]), 1)
         variance = max(to_residual @ products @ to_residual, np.finfo(float).eps * products[-1, -1]) / design.freedom
@@ -169,7 +170,7 @@ def _derivatives(blocks: EntityBlocks, design: _Design, point: _Point) -> tuple[
     normalising[:-1, :-1] = np.linalg.inv(point.gram_root).T
     normalising[:, -1] = point.to_residual / np.sqrt(point.variance)
 
-    def statistics(stack: np.ndarray) -> list[np.ndarray]:
+    def statistics(stack: np.ndarray) -> Statistics:
         fixed, random, _ = design.whiten(stack, point.factor)
         information, scores = random.mT @ random, random.mT @ fixed @ normalising
         explained = scores @ scores.mT
@@ -180,9 +181,14 @@ def _derivatives(blocks: EntityBlocks, design: _Design, point: _Point) -> tuple[
             np.tensordot(scores, scores, axes=(0, 0)),
         ]
 
-    information, explained, within_entities, coupling = blocks.sum(statistics)
+    information, explained, within_entities, coupling = blocks.aggregate(statistics)
     # Entities are coupled through the fixed effects and the residual variance that they share.
     coupling[:, -1, :, -1] /= np.sqrt(design.freedom)
     coupling = coupling.swapaxes(1, 2).reshape(size**2, width**2)
     hessian = within_entities.swapaxes(1, 2).reshape(size**2, size**2) - coupling @ coupling.T
     return information - explained, hessian, information
+
+
+def _gram(stack: np.ndarray) -> np.ndarray:
+    rows = stack.reshape(-1, stack.shape[-1])
+    return rows.T @ rows

@@ -1,7 +1,9 @@
 """Panel regression with a random effect per entity, after Swamy and Arora (1972).
 
-Each pass has Spark sum cross-products over the entities: one pass for the variance components, one for
-the coefficients and, on request, one for their errors. Only matrices sized by the number of terms come back.
+Spark passes over the entities once for the variance components, once for the coefficients and, on request,
+once for their errors. Each task reduces its rows to the triangle of their QR factorisation, and triangles
+merge in the same way, so only matrices sized by the number of terms come back. Unlike summed
+cross-products, this stays precise when the features are nearly collinear, as regional totals tend to be.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterwell.models.blocks import EntityBlocks, gram, principal_axes
+from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics
 
 
 class Variances(NamedTuple):
@@ -36,13 +38,13 @@ class RandomEffectsFit:
         """White's standard errors of the coefficients, unclustered and without small-sample correction."""
         variances, inverse_gram, coefficients = self.variances, self.inverse_gram, list(self.coefficients.values())
 
-        def squared_influence(stack: np.ndarray) -> list[np.ndarray]:
+        def squared_influence(stack: np.ndarray) -> Statistics:
             rows = _quasi_demeaned(stack, variances)
             design, target = rows[..., :-1], rows[..., -1]
             influence = design @ inverse_gram * (target - design @ coefficients)[..., None]
             return [(influence**2).sum(axis=(0, 1))]
 
-        (squares,) = self.blocks.sum(squared_influence)
+        (squares,) = self.blocks.aggregate(squared_influence)
         return dict(zip(self.coefficients, np.sqrt(squares).tolist(), strict=True))
 
 
@@ -53,7 +55,8 @@ def fit_random_effects(panel: DataFrame, entity: str, target: str, terms: Sequen
     """
     blocks = EntityBlocks(panel.dropna(subset=[target]), entity, [*terms, target])
     variances = _variance_components(blocks)
-    solution = _solve(*blocks.sum(lambda stack: [gram(_quasi_demeaned(stack, variances))]))
+    (triangle,) = blocks.aggregate(lambda stack: [_triangle(_quasi_demeaned(stack, variances))], _merge_triangles)
+    solution = _solve(triangle)
     coefficients = dict(zip(terms, solution.coefficients.tolist(), strict=True))
     return RandomEffectsFit(variances, coefficients, solution.inverse_gram, blocks)
 
@@ -73,11 +76,15 @@ def _quasi_demeaned(stack: np.ndarray, variances: Variances) -> np.ndarray:
 
 
 def _variance_components(blocks: EntityBlocks) -> Variances:
-    def statistics(stack: np.ndarray) -> list:
+    def statistics(stack: np.ndarray) -> Statistics:
         is_row, sizes, means = _entity_means(stack)
-        return [gram(stack - is_row * means), gram(means), [sizes.sum(), len(stack), (1 / sizes).sum()]]
+        counts = np.array([sizes.sum(), len(stack), (1 / sizes).sum()])
+        return [counts, _triangle(stack - is_row * means), _triangle(means)]
 
-    of_deviations, of_means, counts = blocks.sum(statistics)
+    def combine(left: Statistics, right: Statistics) -> Statistics:
+        return [left[0] + right[0], *_merge_triangles(left[1:], right[1:])]
+
+    counts, of_deviations, of_means = blocks.aggregate(statistics, combine)
     observations, entities, inverse_sizes = counts.tolist()
     within, between = _solve(of_deviations), _solve(of_means)
     within_freedom, between_freedom = observations - entities - within.rank, entities - between.rank
@@ -98,10 +105,17 @@ class _Solution(NamedTuple):
     rank: int
 
 
-def _solve(products: np.ndarray) -> _Solution:
-    """Least squares of the last column on the others, from their cross-products."""
-    squares, axes = principal_axes(products[:-1, :-1])
-    inverse = axes / squares @ axes.T
-    coefficients = inverse @ products[:-1, -1]
-    to_residual = np.append(-coefficients, 1)
-    return _Solution(coefficients, inverse, max(0.0, float(to_residual @ products @ to_residual)), len(squares))
+def _solve(triangle: np.ndarray) -> _Solution:
+    """Least squares of the last column on the others."""
+    design, target = triangle[:, :-1], triangle[:, -1]
+    coefficients, _, rank, _ = np.linalg.lstsq(design, target, rcond=RANK_TOLERANCE)
+    inverse = np.linalg.pinv(design, rtol=RANK_TOLERANCE)
+    return _Solution(coefficients, inverse @ inverse.T, float(((target - design @ coefficients) ** 2).sum()), int(rank))
+
+
+def _triangle(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.qr(rows.reshape(-1, rows.shape[-1]), mode="r")
+
+
+def _merge_triangles(left: Statistics, right: Statistics) -> Statistics:
+    return [_triangle(np.vstack(pair)) for pair in zip(left, right, strict=True)]

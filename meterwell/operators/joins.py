@@ -58,7 +58,8 @@ class KeyedBatch:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], **aggregates: Column) -> "KeyedBatch":
-        bounds = {f"min_{key}": F.min(key) for key in keys} | {f"max_{key}": F.max(key) for key in keys}
+        # Bounds travel as text, because very early dates do not survive the trip through Python's types.
+        bounds = {f"range_of_{key}": F.array(F.min(key), F.max(key)).cast("array<string>") for key in keys}
         rows, measures = measured_checkpoint(df, rows=F.count("*"), **bounds, **aggregates)
         return cls(rows, keys, measures)
 
@@ -68,7 +69,8 @@ class KeyedBatch:
     def matches_in(self, table: DataFrame) -> DataFrame:
         """The table's rows with one of these keys. The keys' ranges let Parquet skip most of a sorted table."""
         for key in self.keys:
-            table = table.where(F.col(key).between(self.measures[f"min_{key}"], self.measures[f"max_{key}"]))
+            low, high = (F.lit(end).cast(table.schema[key].dataType) for end in self.measures[f"range_of_{key}"])
+            table = table.where(F.col(key).between(low, high))
         wanted = self.rows.select(*self.keys)
         return table.join(F.broadcast(wanted) if len(self) <= MAX_BROADCAST_ROWS else wanted, [*self.keys], "left_semi")
 

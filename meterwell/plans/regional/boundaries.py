@@ -10,8 +10,6 @@ from meterwell.scratch import checkpoint
 from meterwell.sources.geojson import parse_features, read_feature_collections, read_feature_lines
 from meterwell.sources.tables import read_table, write_table
 
-LAYERS = ("municipalities", "districts")
-
 # Our column names, and the Dutch property names that the boundary files use for them.
 PROPERTIES = {
     "municipality": "gemeentenaam",
@@ -26,13 +24,6 @@ LAND = "NEE"
 BOROUGH_PREFIX = "Stadsdeel "
 
 
-def read_layers(spark: SparkSession, boundaries_dir: str, collections: bool = False) -> DataFrame:
-    """Read the GeoJSON files of both layer folders as one table: a feature per line, or whole collections."""
-    read = read_feature_collections if collections else read_feature_lines
-    first, second = (read(spark, f"{boundaries_dir}/{layer}").withColumn("layer", F.lit(layer)) for layer in LAYERS)
-    return first.unionByName(second)
-
-
 def parse_boundaries(features: DataFrame) -> DataFrame:
     """Type the features' properties and outlines; a property that a layer lacks is null."""
     parsed = parse_features(features, list(PROPERTIES.values()))
@@ -84,7 +75,10 @@ def with_centroids(outlines: DataFrame) -> DataFrame:
 def run_boundary_ingest(
     spark: SparkSession, boundaries_dir: str, output_dir: str, collections: bool = False
 ) -> JobResult:
-    """Store the readable features of both layers as one typed table, and set the others aside."""
+    """Store the readable boundary features as one typed table, and set the others aside.
+
+    ``boundaries_dir`` holds the GeoJSON files in the folders ``layer=municipalities`` and ``layer=districts``.
+    """
     readable, counts = _read_usable(spark, boundaries_dir, output_dir, collections)
     return report("boundary ingest", describe_boundaries(write_table(readable, f"{output_dir}/boundaries")), counts)
 
@@ -102,7 +96,9 @@ def run_region_catalog(
 def _read_usable(
     spark: SparkSession, boundaries_dir: str, output_dir: str, collections: bool
 ) -> tuple[DataFrame, dict[str, int]]:
-    parsed = checkpoint(parse_boundaries(read_layers(spark, boundaries_dir, collections)))
+    """Read all layers as one table, from files with a feature per line or from whole collections."""
+    read = read_feature_collections if collections else read_feature_lines
+    parsed = checkpoint(parse_boundaries(read(spark, boundaries_dir)))
     unreadable = parsed.where(~F.col("readable")).select("layer", "feature_json")
     counts = {"unreadable_features": set_aside(unreadable, f"{output_dir}/unreadable_features")}
     return parsed.where("readable").drop("readable", "feature_json"), counts

@@ -1,10 +1,10 @@
-"""The lookup from postcode to region, built from the postcode ranges of the regions."""
+"""The lookup from postcode to region, built from the regions' postcode ranges or taken as edited by hand."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.intervals import expand_ranges
-from meterwell.reporting import JobResult, report, set_aside
+from meterwell.reporting import JobResult, count_where, report, set_aside
 from meterwell.scratch import checkpoint, scratch_path
 from meterwell.sources.lookups import POSTCODE_LOOKUP
 from meterwell.sources.tables import read_table
@@ -38,6 +38,13 @@ def run_postcode_lookup(spark: SparkSession, data_dir: str, lookup_dir: str) ->
     return report("postcode lookup", settled, counts)
 
 
+def run_postcode_import(spark: SparkSession, data_dir: str, lookup_dir: str) -> JobResult:
+    """Store the hand-edited postcode table, in which contested postcodes are settled, as the lookup."""
+    path = f"{lookup_dir}/postcodes"
+    stored = POSTCODE_LOOKUP.save(read_table(spark, data_dir, "postcode_regions"), path)
+    return report("postcode import", stored, count_where(stored, postcodes=F.lit(True), no_region=F.isnull("region")))
+
+
 def postcode_lookup_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new postcode lookup and show every claim, rejecting postcodes that several regions claim."""
     return run_postcode_lookup(spark, data_dir, scratch_path(spark, "lookups")).table

@@ -80,8 +80,7 @@ def find_unmatched(listing_days: DataFrame, placed: DataFrame) -> DataFrame:
 def run_neighbourhood_lookup(spark: SparkSession, data_dir: str, lookup_dir: str) -> JobResult:
     """Store the lookup from neighbourhood to region in ``lookup_dir``."""
     path = f"{lookup_dir}/neighbourhoods"
-    NEIGHBOURHOOD_LOOKUP.save(neighbourhood_regions(read_table(spark, data_dir, "service_regions")), path)
-    stored = NEIGHBOURHOOD_LOOKUP.load(spark, path)
+    stored = NEIGHBOURHOOD_LOOKUP.save(neighbourhood_regions(read_table(spark, data_dir, "service_regions")), path)
     return report("neighbourhood lookup", stored, {"neighbourhoods": stored.count()})
 
 

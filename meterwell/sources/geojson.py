@@ -1,4 +1,4 @@
-"""GeoJSON features with polygon outlines."""
+"""GeoJSON features with polygon outlines, in files under a folder ``layer=<name>`` per map layer."""
 
 from collections.abc import Sequence
 
@@ -10,11 +10,11 @@ _STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_feature_lines(spark: SparkSession, path: str, id_member: str = "id") -> DataFrame:
-    """Read newline-delimited GeoJSON as ``feature_id`` and ``feature_json``.
+    """Read newline-delimited GeoJSON as ``feature_id``, ``layer`` and ``feature_json``.
 
     Such files split over tasks, and a damaged line costs only its own feature.
     """
-    return _with_id(spark.read.text(path).select(F.col("value").alias("feature_json")), id_member)
+    return _with_id(spark.read.schema("feature_json string, layer string").text(path), id_member)
 
 
 def read_feature_collections(spark: SparkSession, path: str, id_member: str = "id") -> DataFrame:
@@ -22,9 +22,9 @@ def read_feature_collections(spark: SparkSession, path: str, id_member: str = "i
 
     A document that cannot be parsed comes back as one unreadable feature.
     """
-    documents = spark.read.json(path, schema="features array<string>", multiLine=True)
+    documents = spark.read.json(path, schema="features array<string>, layer string", multiLine=True)
     features = F.coalesce("features", F.array(F.lit(None).cast("string")))
-    return _with_id(documents.select(F.explode(features).alias("feature_json")), id_member)
+    return _with_id(documents.select("layer", F.explode(features).alias("feature_json")), id_member)
 
 
 def parse_features(features: DataFrame, properties: Sequence[str]) -> DataFrame:
@@ -56,4 +56,4 @@ def parse_features(features: DataFrame, properties: Sequence[str]) -> DataFrame:
 
 def _with_id(features: DataFrame, id_member: str) -> DataFrame:
     feature_id = F.get_json_object("feature_json", f"$.{id_member}").try_cast("bigint")
-    return features.select(feature_id.alias("feature_id"), "feature_json")
+    return features.select(feature_id.alias("feature_id"), "layer", "feature_json")

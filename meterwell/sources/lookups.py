@@ -18,8 +18,8 @@ class Lookup:
     key: str
     schema: str
 
-    def save(self, entries: DataFrame, path: str) -> None:
-        write_table(entries.to(StructType.fromDDL(self.schema)), path)
+    def save(self, entries: DataFrame, path: str) -> DataFrame:
+        return write_table(entries.to(StructType.fromDDL(self.schema)), path)
 
     def load(self, spark: SparkSession, path: str) -> DataFrame:
         """Read the lookup and check its keys, since lookups get edited by hand."""

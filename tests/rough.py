@@ -30,6 +30,8 @@ TEXTS = ["", " ", " padded ", 'say "so", then', "two\nlines", "a;b|c", "back\\sl
 NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -0.0, -250.0]
 DATES = [date(2012, 12, 31), date(2013, 1, 1), date(2016, 2, 29), date(2009, 12, 31), date(2015, 3, 31)]
 DATE_TEXTS = ["2015", "2015-1-5", "2015-02-30", " 2015-01-05", "2015-01-05 ", "2015-01-05\n", "2015-01-05T00:00"]
+TIME_TEXTS = ["2015-01-05T24:00:00Z", "2015-01-05T10:00:60Z", "2015-01-05 10:00:00Z"]
+FAR_TIMES = ["0001-01-01T00:00:00Z", "1582-10-10T12:00:00Z", "9999-12-31T23:59:59Z"]
 CELLS = ["1e3", "NaN", "+5", "5.", ".5", " -7 ", "\t7", "1,5", "1.5", "٣"]
 
 ODD_VALUES = {
@@ -43,7 +45,7 @@ ODD_VALUES = {
     "flow_samples": {
         "data_status": TEXTS,
         "demand_m3": NUMBERS,
-        "datetime_utc": [*DATE_TEXTS, "2015-01-05T24:00:00Z", "2015-01-05T10:00:60Z", "2015-01-05 10:00:00Z"],
+        "datetime_utc": [*DATE_TEXTS, *TIME_TEXTS, *FAR_TIMES],
     },
     "weather_days": {"weather_date": DATE_TEXTS, "temperature": CELLS},
     "region_indicators": {"unemployment": CELLS},

@@ -23,7 +23,7 @@ from meterwell.plans.readings.segments import run_segment_consumption
 from meterwell.plans.readings.yearly import run_yearly_consumption
 from meterwell.plans.regional.boundaries import run_boundary_ingest, run_region_catalog
 from meterwell.plans.regional.indicators import run_regional_features
-from meterwell.plans.regional.postcodes import run_postcode_lookup
+from meterwell.plans.regional.postcodes import run_postcode_import, run_postcode_lookup
 from meterwell.plans.regional.rentals import run_neighbourhood_lookup
 from meterwell.plans.supply.sheets import run_sheet_ingest
 from meterwell.sources.delimited import COMMA, PIPE_LOG, SEMICOLON, write_delimited
@@ -102,13 +102,15 @@ def data_dir(tmp_path_factory):
         reading(1, date(2018, 7, 1), date(2019, 7, 1), 365),
         reading(2, date(2012, 3, 11), date(2012, 3, 1), 10),
     ]
-    return write_tables(tmp_path_factory.mktemp("tables"), service_regions=REGIONS, meter_readings=readings)
+    postcodes = [{"postcode": 1000, "region": "North"}, {"postcode": 7}]
+    folder = tmp_path_factory.mktemp("tables")
+    return write_tables(folder, service_regions=REGIONS, meter_readings=readings, postcode_regions=postcodes)
 
 
 @pytest.fixture(scope="module")
 def store_dir(spark, data_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("store"))
-    run_postcode_lookup(spark, data_dir, f"{folder}/lookups")
+    run_postcode_import(spark, data_dir, f"{folder}/lookups")
     run_neighbourhood_lookup(spark, data_dir, f"{folder}/lookups")
     return folder
 
@@ -293,8 +295,8 @@ def test_boundary_files_of_both_layers_make_the_catalog(spark, tmp_path, data_di
     folder = tmp_path / "boundaries"
     for layer, features in layers.items():
         whole = json.dumps({"type": "FeatureCollection", "features": features}, indent=1)
-        write(folder / layer / "good.json", whole if collections else "\n".join(map(json.dumps, features)))
-    write(folder / "districts/cut.json", '{"features": [{"type": "Feat')
+        write(folder / f"layer={layer}/good.json", whole if collections else "\n".join(map(json.dumps, features)))
+    write(folder / "layer=districts/cut.json", '{"features": [{"type": "Feat')
 
     ingest = run_boundary_ingest(spark, str(folder), output, collections)
     assert ingest.counts == {"unreadable_features": 1}

@@ -99,6 +99,16 @@ def test_random_effects_with_collinear_terms_and_few_regions(spark, regions):
     assert_allclose(list(fit.robust_errors().values()), expected["std_error"], atol=1e-9)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_random_effects_stay_precise_when_nearly_collinear(spark):
+    panel, terms = made_up_panel(200, 3, 0), ["const", "x", "copy"]
+    panel["copy"] += 1e-5 * np.random.default_rng(1).normal(size=len(panel))
+    expected = direct_random_effects(panel, terms)
+    fit = fit_random_effects(spark.createDataFrame(panel), "region", "target", terms)
+    assert_allclose(list(fit.coefficients.values()), expected["estimate"], rtol=1e-8)
+    assert_allclose(list(fit.robust_errors().values()), expected["std_error"], rtol=1e-8)
+
+
 @pytest.mark.parametrize("customer_class", CLASS_FEATURES)
 def test_the_class_models_equal_a_direct_solution(result, tables, customer_class):
     terms = class_terms(customer_class)
@@ -189,8 +199,8 @@ def test_block_sums_are_combined_in_stages(spark, monkeypatch):
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     panel = made_up_panel(50, 1, 1)
     stored = blocks.EntityBlocks(spark.createDataFrame(panel), "region", ["const", "x"])
-    totals, squared_sizes = stored.sum(lambda stack: [stack.sum(axis=(0, 1)), (stack[..., 0].sum(axis=1) ** 2).sum()])
-    assert_allclose([*totals, squared_sizes], [len(panel), panel.x.sum(), (panel.region.value_counts() ** 2).sum()])
+    totals, squares = stored.aggregate(lambda stack: [stack.sum(axis=(0, 1)), (stack[..., 0].sum(axis=1) ** 2).sum()])
+    assert_allclose([*totals, squares], [len(panel), panel.x.sum(), (panel.region.value_counts() ** 2).sum()])
 
 
 def test_the_household_mixed_model_maximises_the_restricted_likelihood(result, tables, sample_tables):

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from meterwell.catalog import REPORTS
+from meterwell.operators.joins import KeyedBatch
 from meterwell.scratch import checkpoint, shared_folder
-from tests.support import physical_plan
+from meterwell.sources.tables import write_table
+from tests.support import physical_plan, rows_of
 
 
 @pytest.fixture
@@ -67,6 +69,13 @@ def test_raw_text_is_parsed_once(plan, name, parser):
     assert plan(name).count(parser) == 1
 
 
+def test_a_batch_narrows_the_scan_to_the_range_of_its_keys(spark, tmp_path):
+    table = write_table(spark.range(100), str(tmp_path / "ids"))
+    matches = KeyedBatch.of(spark.range(40, 50, 3), ["id"]).matches_in(table)
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,49)" in physical_plan(matches)
+    assert rows_of(matches) == [(40,), (43,), (46,), (49,)]
+
+
 def test_checkpoints_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
