@@ -1,4 +1,4 @@
-"""All reports and jobs by name, as the command line offers them."""
+"""All reports, jobs and streams by name, as the command line offers them."""
 
 from collections.abc import Callable
 
@@ -21,6 +21,9 @@ from meterwell.plans.readings import (
 )
 from meterwell.plans.regional import boundaries, hotels, indicators, model_table, postcodes, rentals
 from meterwell.plans.supply import baseline, sheets
+from meterwell.streaming.consumption import follow_readings
+from meterwell.streaming.flow import follow_flow, follow_flow_alerts
+from meterwell.streaming.reviews import follow_reviews
 
 _REPORTS = (
     ingest.classified_readings,
@@ -139,3 +142,10 @@ JOBS: dict[str, Callable] = {
     "weather": weather.run_weather_monthly,
     "forecast": demand.run_demand_forecast,
 }
+
+STREAMS: dict[str, Callable] = {
+    "readings": follow_readings,
+    "reviews": follow_reviews,
+    "flow": follow_flow,
+    "alerts": follow_flow_alerts,
+}

@@ -1,107 +1,94 @@
-"""The command line: ``python -m meterwell --help``."""
+"""The command line: ``python -m meterwell --help``.
+
+Every command is a function that takes the session first. Its required parameters become arguments, and
+those with a plain default become options.
+"""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
-from meterwell.catalog import JOBS, REPORTS
-from meterwell.plans.flow.volumes import flow_daily_volume
-from meterwell.plans.regional.rentals import placed_listings
+from meterwell.catalog import JOBS, REPORTS, STREAMS
 from meterwell.session import build_session
-from meterwell.sources.delimited import write_result_csv
+from meterwell.sources.delimited import Dialect, write_result_csv
 from meterwell.sources.store import Store
-from meterwell.sources.tables import read_table, write_table
-from meterwell.streaming.consumption import follow_readings
-from meterwell.streaming.flow import FENCES, follow_flow, follow_flow_alerts, learn_fences
-from meterwell.streaming.reviews import follow_reviews
+from meterwell.sources.tables import write_table
 from meterwell.streaming.runner import Inbox
 
 WRITERS = {"parquet": write_table, "csv": write_result_csv}
+OPTION_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        print("\n".join(f"{name:32}{_summary(report)}" for name, report in REPORTS.items()))
-        return
+    options = vars(_parser().parse_args(argv))
+    command, function = options.pop("command"), options.pop("function")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterwell").setLevel(logging.INFO)
-    arguments.run(build_session(), arguments)
+    spark = build_session()
+
+    if command == "report":
+        output, write = options.pop("output"), WRITERS[options.pop("format")]
+        result = function(spark, **options)
+        if output:
+            write(result, output)
+        else:
+            result.show(truncate=False)
+    elif command == "stream":
+        inbox = Inbox(options.pop("inbox_dir"), options.pop("files_per_batch"), options.pop("interval"))
+        store = Store(spark, options.pop("store_dir"))
+        function(inbox, store, **options).awaitTermination()
+    else:
+        function(spark, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
+    for_reports = argparse.ArgumentParser(add_help=False)
+    for_reports.add_argument("--output", help="folder for the result; without it the first rows are shown")
+    for_reports.add_argument("--format", choices=WRITERS, default="parquet")
+
+    for_streams = argparse.ArgumentParser(add_help=False)
+    for_streams.add_argument("inbox_dir")
+    for_streams.add_argument("store_dir")
+    for_streams.add_argument("--files-per-batch", type=int)
+    for_streams.add_argument("--interval", help="keep watching at this interval, such as '5 minutes'")
+
     parser = argparse.ArgumentParser(prog="meterwell", description="Consumption analytics and demand forecasts.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("list", help="List the reports.")
-
     report = commands.add_parser("report", help="Compute a report from the input tables.")
-    report.add_argument("name", choices=REPORTS, metavar="name")
-    report.add_argument("data_dir")
-    report.add_argument("--output", help="folder to overwrite with the result; without it the first rows are shown")
-    report.add_argument("--format", choices=WRITERS, default="parquet")
-    report.set_defaults(run=_run_report)
-
     stream = commands.add_parser("stream", help="Keep a stored table current from files that arrive in a folder.")
-    stream.add_argument("kind", choices=("readings", "reviews", "flow", "alerts"))
-    for name in ("data_dir", "inbox_dir", "store_dir"):
-        stream.add_argument(name)
-    stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--interval", help="keep watching at this interval, such as '5 minutes'")
-    stream.set_defaults(run=_run_stream)
-
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
-        for path in _paths(job):
-            command.add_argument(path)
-        if "dialect" in inspect.signature(job).parameters:
-            command.add_argument("--line-breaks", action="store_true", help="quoted cells may hold line breaks")
-        if "collections" in inspect.signature(job).parameters:
-            command.add_argument("--collections", action="store_true", help="each file is a FeatureCollection")
-        command.set_defaults(run=_run_job, line_breaks=False, collections=False)
+    _add_commands(report.add_subparsers(required=True, metavar="name"), REPORTS, for_reports)
+    _add_commands(stream.add_subparsers(required=True, metavar="name"), STREAMS, for_streams)
+    _add_commands(commands, JOBS)
     return parser
 
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
-
-
-def _paths(job: Callable) -> list[str]:
-    """A job's required arguments after the session, which are all paths."""
-    _, *parameters = inspect.signature(job).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-
-
-def _run_report(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = REPORTS[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        WRITERS[arguments.format](result, arguments.output)
-    else:
-        result.show(truncate=False)
-
-
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, options = JOBS[arguments.command], {}
-    if arguments.line_breaks:
-        options["dialect"] = inspect.signature(job).parameters["dialect"].default.with_line_breaks()
-    if arguments.collections:
-        options["collections"] = True
-    job(spark, *(getattr(arguments, path) for path in _paths(job)), **options)
-
-
-def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    inbox = Inbox(arguments.inbox_dir, arguments.files_per_batch, arguments.interval)
-    store, data_dir = Store(spark, arguments.store_dir), arguments.data_dir
-    if arguments.kind == "readings":
-        query = follow_readings(inbox, store, read_table(spark, data_dir, "postcode_regions"))
-    elif arguments.kind == "reviews":
-        query = follow_reviews(inbox, store, placed_listings(spark, data_dir))
-    elif arguments.kind == "flow":
-        query = follow_flow(inbox, store)
-    else:
-        if store.snapshot().is_blank(FENCES):
-            learn_fences(store, flow_daily_volume(spark, data_dir))
-        query = follow_flow_alerts(inbox, store)
-    query.awaitTermination()
+def _add_commands(commands, functions: Mapping[str, Callable], *parents: argparse.ArgumentParser) -> None:
+    for name, function in functions.items():
+        description = inspect.getdoc(function).replace("``", "")
+        command = commands.add_parser(name, parents=parents, help=description.splitlines()[0], description=description)
+        command.set_defaults(function=function)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name not in ("spark", "inbox", "store"):
+                _add_parameter(command, parameter)
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
+    option = f"--{name.replace('_', '-')}"
+    if default is parameter.empty:
+        command.add_argument(name)
+    elif default is False:
+        command.add_argument(option, action="store_true")
+    elif isinstance(default, Dialect):
+        command.add_argument(
+            "--line-breaks",
+            dest=name,
+            action="store_const",
+            const=default.with_line_breaks(),
+            default=default,
+            help="quoted cells may hold line breaks",
+        )
+    elif type(default) in OPTION_PARSERS:
+        command.add_argument(option, type=OPTION_PARSERS[type(default)], default=default, help=f"default: {default}")

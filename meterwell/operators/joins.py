@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterwell.scratch import measured_checkpoint
 
 # This many keys or narrow summary rows make a broadcast of some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 200_000
 
 
 def join_lookup(
@@ -66,13 +66,24 @@ class KeyedBatch:
     def __len__(self) -> int:
         return self.measures["rows"]
 
-    def matches_in(self, table: DataFrame) -> DataFrame:
-        """The table's rows with one of these keys. The keys' ranges let Parquet skip most of a sorted table."""
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Drop as many rows with other keys as is possible without a shuffle.
+
+        The keys' ranges let Parquet skip most of a sorted table, and few enough keys are broadcast.
+        """
         for key in self.keys:
             low, high = (F.lit(end).cast(table.schema[key].dataType) for end in self.measures[f"range_of_{key}"])
             table = table.where(F.col(key).between(low, high))
-        wanted = self.rows.select(*self.keys)
-        return table.join(F.broadcast(wanted) if len(self) <= MAX_BROADCAST_ROWS else wanted, [*self.keys], "left_semi")
+        return table.join(F.broadcast(self.rows), [*self.keys], "left_semi") if self._is_small else table
+
+    def matches_in(self, table: DataFrame) -> DataFrame:
+        """Exactly the table's rows with one of these keys."""
+        narrowed = self.narrow(table)
+        return narrowed if self._is_small else narrowed.join(self.rows, [*self.keys], "left_semi")
+
+    @property
+    def _is_small(self) -> bool:
+        return len(self) <= MAX_BROADCAST_ROWS
 
 
 def _with_salt(large: DataFrame, spread_by: str, salts: int) -> DataFrame:

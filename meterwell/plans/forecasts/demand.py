@@ -10,7 +10,7 @@ from meterwell.models.arima import Order
 from meterwell.models.sarima import FITTED, Sarima, bounds
 from meterwell.operators.decomposition import decompose_stl
 from meterwell.operators.metrics import accuracy
-from meterwell.operators.series import continued, difference, resample_monthly, undifference
+from meterwell.operators.series import add_future_months, continued, difference, resample_monthly, undifference
 from meterwell.plans.flow.cleaning import REFILLED_LAST_DAY, mask_outliers, refill_outliers
 from meterwell.plans.flow.features import model_months, monthly_features
 from meterwell.plans.flow.volumes import DAILY, MONTHLY, condensed, daily_volume, parse_samples, typed_flow_samples
@@ -20,11 +20,11 @@ from meterwell.scratch import checkpoint, scratch_path
 from meterwell.sources.delimited import PIPE_LOG, Dialect, read_raw_table
 from meterwell.sources.tables import write_table
 
-LAST_TRAINING_DAY = date(2018, 12, 31)
+LAST_TRAINING_YEAR = 2018
 MIN_TRAINING_MONTHS = 48
 
-# The trend is continued with its slope over this many last months of training.
-TREND_MONTHS = 24
+# The trend is continued with its slope over this many last years of training.
+TREND_YEARS = 2
 
 DETRENDED_MODEL = Sarima(Order(0, 0, 3, 0, 1, 1), min_observations=MIN_TRAINING_MONTHS - 1)
 REGRESSION_MODEL = Sarima(
@@ -38,15 +38,22 @@ LEVELS = MONTHLY.of("level")
 CHANGES = MONTHLY.of("change")
 
 
-def in_training() -> Column:
-    return F.col("month_end") <= LAST_TRAINING_DAY
+def in_training(last_year: int = LAST_TRAINING_YEAR) -> Column:
+    return F.year("month_end") <= last_year
 
 
-def predict_detrended(samples: DataFrame) -> DataFrame:
+def predict_detrended(
+    samples: DataFrame,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    last_day: date = REFILLED_LAST_DAY,
+    months_ahead: int = 0,
+) -> DataFrame:
     """Clean the flow, take its smooth ``trend`` out of the training months, and predict the rest's changes."""
-    days = refill_outliers(daily_volume(samples, last_day=REFILLED_LAST_DAY))
-    months = resample_monthly(days, DAILY).withColumn("level", F.when(in_training(), F.col("volume")))
-    is_recent = F.col("month_end") > F.add_months(F.lit(LAST_TRAINING_DAY), -TREND_MONTHS)
+    days = refill_outliers(daily_volume(samples, last_day=last_day))
+    months = add_future_months(resample_monthly(days, DAILY), MONTHLY, months_ahead).withColumn(
+        "level", F.when(in_training(last_training_year), F.col("volume"))
+    )
+    is_recent = F.year("month_end") > last_training_year - TREND_YEARS
     recent_slope = F.regr_slope(F.when(is_recent, F.col("trend")), "step").over(MONTHLY.whole)
     detrended = (
         decompose_stl(months, LEVELS)
@@ -78,7 +85,7 @@ def rebuild_levels(predictions: DataFrame) -> DataFrame:
     return (
         predictions.where(F.col("status") == FITTED)
         .withColumn("last_level", F.last("level", ignorenulls=True).over(MONTHLY.so_far))
-        .where(~in_training())
+        .where(F.isnull("level"))
         .withColumn("forecast", level + F.col("trend") if trend else level)
         .select("station_id", "month_end", F.col("volume").alias("actual"), "y_hat", "y_hat_se", *trend, "forecast")
         .withColumns(bounds("forecast"))
@@ -91,9 +98,21 @@ def set_aside_unfitted(fits: DataFrame, path: str | None = None) -> int:
     return set_aside(skipped, path or scratch_path(fits.sparkSession, "skipped_stations"))
 
 
-def run_demand_forecast(spark: SparkSession, log_path: str, output_dir: str, dialect: Dialect = PIPE_LOG) -> JobResult:
-    """From flow log files to a stored forecast, with the stations that got none listed beside it."""
-    predictions = checkpoint(predict_detrended(parse_samples(read_raw_table(spark, log_path, "flow_samples", dialect))))
+def run_demand_forecast(
+    spark: SparkSession,
+    log_path: str,
+    output_dir: str,
+    dialect: Dialect = PIPE_LOG,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    last_day: date = REFILLED_LAST_DAY,
+    months_ahead: int = 0,
+) -> JobResult:
+    """From flow log files to a stored forecast, with the stations that got none listed beside it.
+
+    The forecast covers a station's months after the training years, and ``months_ahead`` beyond its last.
+    """
+    samples = parse_samples(read_raw_table(spark, log_path, "flow_samples", dialect))
+    predictions = checkpoint(predict_detrended(samples, last_training_year, last_day, months_ahead))
     counts = {"skipped_stations": set_aside_unfitted(predictions, f"{output_dir}/skipped_stations")}
     return report("demand forecast", write_table(rebuild_levels(predictions), f"{output_dir}/forecast"), counts)
 

@@ -81,7 +81,7 @@ def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> D
     new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
     if offered_ids and not change.is_blank(LEDGER):
         # An anti join with the whole ledger would shuffle all of it, however few readings are offered.
-        known = offered_ids.matches_in(change.read(LEDGER).select(F.col("processed_id").alias("reading_id")))
+        known = offered_ids.narrow(change.read(LEDGER).select(F.col("processed_id").alias("reading_id")))
         new_ids = KeyedBatch.of(offered_ids.rows.join(known, key, "left_anti"), key)
     if not new_ids:
         return None

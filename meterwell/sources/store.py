@@ -106,18 +106,13 @@ class Snapshot:
         return not self._folders(table)
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self._newest(table, self._layers(table))
+        rows = self._layers(table)
+        return (_newest(rows, table.key) if table.key and len(self._folders(table)) > 1 else rows).drop(_LAYER)
 
     def _layers(self, table: StoredTable) -> DataFrame:
         paths = (f"{self.store.root}/{folder}" for folder in self._folders(table))
         return self.store.spark.read.schema(f"{table.schema}, {_LAYER} int").parquet(*paths)
 
-    def _newest(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        if table.key and len(self._folders(table)) > 1:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc(_LAYER))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.drop(_LAYER, "_age")
-
     def _folders(self, table: StoredTable) -> list[str]:
         return self.manifest.folders.get(table.name, [])
 
@@ -137,11 +132,13 @@ class Change(Snapshot):
 
     def merge(self, table: StoredTable, increments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Fold ``increments``, one per key, into the stored rows with ``aggregates``; return the changed rows."""
-        if not self.is_blank(table):
-            batch = KeyedBatch.of(increments, table.key)
-            touched = self._newest(table, batch.matches_in(self._layers(table)))
-            increments = batch.rows.unionByName(touched).groupBy(*table.key).agg(*aggregates)
-        return self.write(table, increments)
+        if self.is_blank(table):
+            return self.write(table, increments)
+        batch, top = KeyedBatch.of(increments, table.key), len(self._folders(table))
+        stacked = batch.rows.withColumn(_LAYER, F.lit(top)).unionByName(batch.narrow(self._layers(table)))
+        # Where a key has an increment, its two newest rows are that increment and the stored total.
+        merged = _newest(stacked, table.key, 2).groupBy(*table.key).agg(*aggregates, F.max(_LAYER).alias(_LAYER))
+        return self.write(table, merged.where(F.col(_LAYER) == top))
 
     def clear(self, table: StoredTable) -> None:
         self._set_folders(table, [])
@@ -165,3 +162,8 @@ class Change(Snapshot):
     def _set_folders(self, table: StoredTable, folders: list[str]) -> None:
         self.manifest.folders[table.name] = folders
         self.modified = True
+
+
+def _newest(rows: DataFrame, key: Sequence[str], count: int = 1) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_LAYER)))
+    return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")

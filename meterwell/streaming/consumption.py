@@ -7,14 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterwell.plans.readings.incremental import merge_readings
 from meterwell.sources.store import Change, Store
+from meterwell.sources.tables import read_table
 from meterwell.streaming.runner import Inbox, follow
 
 
-def follow_readings(inbox: Inbox, store: Store, postcodes: DataFrame) -> StreamingQuery:
-    """Count each reading once, when its id first arrives; ``stored_consumption`` reads the result.
+def follow_readings(inbox: Inbox, store: Store, data_dir: str) -> StreamingQuery:
+    """Keep the object-year table current, counting each reading once, when its id first arrives.
 
-    The ids seen so far are kept in the same ledger that batch loads use, so both can feed one store in turn.
+    ``stored_consumption`` reads the result. The ids seen so far are kept in the same ledger that batch
+    loads use, so both can feed one store in turn.
     """
+    postcodes = read_table(store.spark, data_dir, "postcode_regions")
 
     def apply(change: Change, readings: DataFrame) -> None:
         merge_readings(change, readings, postcodes, date.today())

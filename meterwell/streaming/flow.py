@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterwell.functions.calendar import utc_day
 from meterwell.operators.outliers import DEFAULT_FENCES
 from meterwell.plans.flow.cleaning import flag_unusual_days
-from meterwell.plans.flow.volumes import SAMPLES_PER_HOUR, parse_samples
+from meterwell.plans.flow.volumes import SAMPLES_PER_HOUR, flow_daily_volume, parse_samples
 from meterwell.sources.store import Change, Snapshot, Store, StoredTable
 from meterwell.streaming.runner import Inbox, follow
 
@@ -37,7 +37,7 @@ FIRST_WATCHED_DAY = date(2019, 1, 1)
 
 
 def follow_flow(inbox: Inbox, store: Store) -> StreamingQuery:
-    """Add arriving samples, however late, to the daily totals in ``STATION_DAYS``."""
+    """Keep each station's daily totals current, however late its samples arrive."""
     return follow(inbox, "flow_samples", store, lambda change, log: _merge_days(change, _day_totals(log)))
 
 
@@ -52,10 +52,13 @@ def learn_fences(store: Store, days: DataFrame, before: date = FIRST_WATCHED_DAY
         change.write(FENCES, fences)
 
 
-def follow_flow_alerts(inbox: Inbox, store: Store, since: date = FIRST_WATCHED_DAY) -> StreamingQuery:
-    """Raise an alert while a day's total lies outside its stored fences, and withdraw it if it returns."""
+def follow_flow_alerts(inbox: Inbox, store: Store, data_dir: str, since: date = FIRST_WATCHED_DAY) -> StreamingQuery:
+    """Raise an alert while a day's total lies outside its stored fences, and withdraw it if it returns.
+
+    A store without fences first learns them from the flow samples in ``data_dir``.
+    """
     if store.snapshot().is_blank(FENCES):
-        raise ValueError(f"{store.root} holds no fences; call learn_fences first.")
+        learn_fences(store, flow_daily_volume(store.spark, data_dir), since)
 
     def apply(change: Change, log: DataFrame) -> None:
         changed = _merge_days(change, _day_totals(log).where(utc_day("last_sample") >= since))

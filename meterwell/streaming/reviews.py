@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterwell.plans.regional.rentals import count_by_listing, count_by_region
+from meterwell.plans.regional.rentals import count_by_listing, count_by_region, placed_listings
 from meterwell.scratch import checkpoint
 from meterwell.sources.store import Change, Store, StoredTable
 from meterwell.streaming.runner import Inbox, follow
@@ -17,9 +17,9 @@ REVIEW_COUNTS = StoredTable(
 )
 
 
-def follow_reviews(inbox: Inbox, store: Store, placed_listings: DataFrame) -> StreamingQuery:
-    """Add arriving reviews to ``REVIEW_COUNTS``. The listings are taken as they are when the stream starts."""
-    regions = checkpoint(placed_listings.select("listing_id", "region"))
+def follow_reviews(inbox: Inbox, store: Store, data_dir: str) -> StreamingQuery:
+    """Keep the review counts per day and region current, with the listings as they are at the start."""
+    regions = checkpoint(placed_listings(store.spark, data_dir).select("listing_id", "region"))
 
     def apply(change: Change, reviews: DataFrame) -> None:
         counts = count_by_region(count_by_listing(reviews), regions)

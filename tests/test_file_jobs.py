@@ -2,6 +2,7 @@
 
 import json
 import math
+from calendar import monthrange
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from meterwell.plans.flow.weather import run_weather_monthly
 from meterwell.plans.forecasts.demand import run_demand_forecast
 from meterwell.plans.readings.allocation import conserving_allocation
 from meterwell.plans.readings.daily import run_daily_rates
+from meterwell.plans.readings.incremental import LEDGER
 from meterwell.plans.readings.ingest import run_readings_ingest
 from meterwell.plans.readings.register import run_snapshot_cleaning
 from meterwell.plans.readings.segments import run_segment_consumption
@@ -28,7 +30,8 @@ from meterwell.plans.regional.rentals import run_neighbourhood_lookup
 from meterwell.plans.supply.sheets import run_sheet_ingest
 from meterwell.sources.delimited import COMMA, PIPE_LOG, SEMICOLON, write_delimited
 from meterwell.sources.lookups import POSTCODE_LOOKUP, DuplicateKeyError
-from meterwell.sources.tables import INDICATORS, literal_table, write_table
+from meterwell.sources.store import Store
+from meterwell.sources.tables import INDICATORS, literal_table, read_table, write_table
 from tests.rough import TEXTS
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -259,14 +262,17 @@ def test_flow_logs_keep_unreadable_samples_apart(spark, tmp_path, output):
     assert rows_of(spark.read.parquet(f"{output}/time_valid=true"), "demand_m3") == [(None,), (5.5,)]
 
 
-def test_the_forecast_job_lists_stations_that_are_too_short(spark, tmp_path, output):
+@pytest.mark.parametrize(("year", "options"), [(2019, {}), (2020, {"last_training_year": 2019, "months_ahead": 12})])
+def test_the_forecast_job_lists_stations_that_are_too_short(spark, tmp_path, output, year, options):
     days = [date(2013, 1, 1) + timedelta(offset) for offset in range(7 * 365 + 1)]
     lines = [f"{station}|{day}T06:00:00Z|600|valid" for station, own in ((1, days), (2, days[-800:])) for day in own]
-    job = run_demand_forecast(spark, write(tmp_path / "flow.txt", "\n".join(lines)), output)
+    job = run_demand_forecast(spark, write(tmp_path / "flow.txt", "\n".join(lines)), output, **options)
     assert rows_of(spark.read.parquet(f"{output}/skipped_stations")) == [(2, "too_short")]
     forecasts = rows_of(job.table, "month_end", "forecast")
-    assert [value for _, value in forecasts] == pytest.approx([10 * month.day for month, _ in forecasts], rel=0.02)
-    assert len(forecasts) == 12
+    assert [(month.year, month.month) for month, _ in forecasts] == [(year, month) for month in range(1, 13)]
+    # Without regressors the model cannot know of a leap day, so it forecasts an ordinary year.
+    ordinary_year = [10 * monthrange(2019, month)[1] for month in range(1, 13)]
+    assert [value for _, value in forecasts] == pytest.approx(ordinary_year, rel=0.02)
 
 
 def test_sheet_files_are_read_line_by_line(spark, tmp_path, output):
@@ -308,14 +314,28 @@ def test_boundary_files_of_both_layers_make_the_catalog(spark, tmp_path, data_di
     assert spark.read.parquet(f"{output}/outlines").count() == 2
 
 
-def test_the_command_line_runs_reports_and_jobs(spark, tmp_path, data_dir, output, capsys, monkeypatch):
+@pytest.fixture
+def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
+    return lambda *arguments: cli.main([str(argument) for argument in arguments])
+
+
+def test_the_command_line_lists_and_runs_reports(spark, command_line, data_dir, output, capsys):
+    with pytest.raises(SystemExit):
+        command_line("report", "--help")
+    assert set(capsys.readouterr().out.split()) >= set(REPORTS)
 
-    cli.main(["report", "dimension_grid", data_dir, "--output", output, "--format", "csv"])
-    assert spark.read.csv(output, header=True).count() == 110
+    command_line("report", "extreme_readings", data_dir, "--count", 1, "--output", output, "--format", "csv")
+    assert rows_of(spark.read.csv(output, header=True), "side", "reading_id") == [("highest", "1"), ("lowest", "2")]
 
+
+def test_the_command_line_runs_jobs(spark, command_line, tmp_path, output):
     export = write(tmp_path / "export.csv", EXPORT.replace(" Town, ", "Town\n"))
-    cli.main(["ingest-readings", export, output, "--line-breaks"])
+    command_line("ingest-readings", export, output, "--line-breaks")
     assert spark.read.parquet(output).count() == 4
+
+
+def test_the_command_line_runs_streams(spark, command_line, data_dir, output):
+    write_table(read_table(spark, data_dir, "meter_readings"), f"{output}/inbox")
+    command_line("stream", "readings", f"{output}/inbox", f"{output}/store", data_dir)
+    assert rows_of(Store(spark, f"{output}/store").read(LEDGER), "processed_id") == [(1,), (2,)]

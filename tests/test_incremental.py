@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from meterwell.definitions import definition
 from meterwell.operators import joins
-from meterwell.plans.flow.volumes import flow_daily_volume
 from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
-from meterwell.plans.regional.rentals import placed_listings
 from meterwell.sources import files
 from meterwell.sources.store import Store, StoredTable
 from meterwell.sources.tables import SCHEMAS, literal_table, read_table
@@ -130,14 +128,14 @@ def test_streamed_readings_equal_a_full_load(spark, rough_tables, inbox, store):
     readings = read_table(spark, rough_tables, "meter_readings")
     deliver(inbox, readings.sample(0.3, seed=1))
     deliver(inbox, readings, 2)
-    follow_readings(inbox, store, read_table(spark, rough_tables, "postcode_regions")).awaitTermination()
+    follow_readings(inbox, store, rough_tables).awaitTermination()
     assert store.manifest().last_batch == 2
     assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), rough_tables))
 
 
 def test_streamed_reviews_equal_a_full_count(spark, rough_tables, inbox, store):
     deliver(inbox, read_table(spark, rough_tables, "rental_reviews"), 3)
-    follow_reviews(inbox, store, placed_listings(spark, rough_tables)).awaitTermination()
+    follow_reviews(inbox, store, rough_tables).awaitTermination()
     assert_same_rows(store.read(REVIEW_COUNTS), run_sql(definition("review_counts"), rough_tables))
 
 
@@ -153,20 +151,14 @@ def test_a_stopped_flow_stream_resumes_exactly(spark, rough_tables, inbox, store
 
 def test_streamed_alerts_equal_those_of_the_final_totals(spark, rough_tables, inbox, store):
     deliver(inbox, read_table(spark, rough_tables, "flow_samples"), 2)
-    learn_fences(store, flow_daily_volume(spark, rough_tables))
-    follow_flow_alerts(inbox, store).awaitTermination()
+    follow_flow_alerts(inbox, store, rough_tables).awaitTermination()
     assert_same_rows(standing_alerts(store.snapshot()), run_sql(definition("standing_alerts"), rough_tables))
 
 
-def test_late_samples_withdraw_and_change_an_alert(spark, inbox, store):
+def test_late_samples_withdraw_and_change_an_alert(spark, small_tables, inbox, store):
     history = [(1, date(2018, 1, 1) + timedelta(offset), 2.0) for offset in range(10)]
     learn_fences(store, literal_table(spark, history, "station_id bigint, day date, volume double"))
     for expected in ([(MONDAY, 1, "low")], [], [(MONDAY, 3, "high")]):
         deliver(inbox, flow_log(spark, (MONDAY, 60), (date(2020, 6, 1), 6000)))
-        follow_flow_alerts(inbox, store).awaitTermination()
+        follow_flow_alerts(inbox, store, small_tables).awaitTermination()
         assert rows_of(standing_alerts(store.snapshot()), "day", "volume", "direction") == expected
-
-
-def test_alerts_need_fences(inbox, store):
-    with pytest.raises(ValueError, match="no fences"):
-        follow_flow_alerts(inbox, store)
