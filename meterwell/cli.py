@@ -9,6 +9,7 @@ import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import get_args
 
 from meterwell.catalog import JOBS, REPORTS, STREAMS
 from meterwell.session import build_session
@@ -81,6 +82,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(name)
     elif default is False:
         command.add_argument(option, action="store_true")
+    elif default is None:
+        command.add_argument(option, type=OPTION_PARSERS[get_args(parameter.annotation)[0]])
     elif isinstance(default, Dialect):
         command.add_argument(
             "--line-breaks",

@@ -143,8 +143,10 @@ def _in_blocks(
             for name, running in columns.items()
         ),
     )
+    one_per_task = blocks.repartitionById(shuffle_partitions(df.sparkSession), BLOCK)
+    within_blocks = _in_windows(one_per_task, [*keys, BLOCK], order, columns)
     # Hot keys and blocks each number at most one per shuffle partition, which bounds the summaries.
-    joined = join_null_safe(_in_windows(blocks, [*keys, BLOCK], order, columns), F.broadcast(carried), [*keys, BLOCK])
+    joined = join_null_safe(within_blocks, F.broadcast(carried), [*keys, BLOCK])
     return joined.select(
         *df.columns,
         *(running.combine(F.col(f"_earlier_{name}"), F.col(name)).alias(name) for name, running in columns.items()),

@@ -92,8 +92,8 @@ def rebuild_levels(predictions: DataFrame) -> DataFrame:
     )
 
 
-def set_aside_unfitted(fits: DataFrame, path: str | None = None) -> int:
-    """List the stations that were too short or could not be fitted, and count them."""
+def set_aside_unfitted(fits: DataFrame, path: str | None) -> int:
+    """List the stations that were too short or could not be fitted, in the shared folder if no path is given."""
     skipped = fits.where(F.col("status") != FITTED).select("station_id", "status").distinct()
     return set_aside(skipped, path or scratch_path(fits.sparkSession, "skipped_stations"))
 
@@ -117,17 +117,17 @@ def run_demand_forecast(
     return report("demand forecast", write_table(rebuild_levels(predictions), f"{output_dir}/forecast"), counts)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
     """Each station's monthly demand after the training years, from its own past alone."""
     predictions = checkpoint(predict_detrended(typed_flow_samples(spark, data_dir)))
-    set_aside_unfitted(predictions)
+    set_aside_unfitted(predictions, skipped_path)
     return rebuild_levels(predictions)
 
 
-def demand_forecast_exog(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_forecast_exog(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
     """Each station's monthly demand after the training years, given the calendar and the weather."""
     predictions = checkpoint(predict_with_regressors(monthly_features(spark, data_dir)))
-    set_aside_unfitted(predictions)
+    set_aside_unfitted(predictions, skipped_path)
     return rebuild_levels(predictions)
 
 

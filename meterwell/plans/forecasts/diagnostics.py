@@ -62,13 +62,13 @@ def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_orders(_training_months(spark, data_dir).withColumn("change", difference(MONTHLY)), CHANGES)
 
 
-def sarimax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarimax_coefficients(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
     """The coefficient table of each station's model with calendar and weather regressors.
 
     The weekday counts add up to the month's length, so those eight effects have no errors of their own.
     """
     fits = checkpoint(REGRESSION_MODEL.coefficients(regression_inputs(monthly_features(spark, data_dir)), CHANGES))
-    set_aside_unfitted(fits)
+    set_aside_unfitted(fits, skipped_path)
     return fits.where(F.col("status") != TOO_SHORT).select(
         "station_id", "term", (F.col("observations") + 1).alias("train_months"), "estimate", "std_error", "z"
     )

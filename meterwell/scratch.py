@@ -1,7 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of an executor."""
 
+import atexit
+import posixpath
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -9,18 +12,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out: on a cluster, a temporary folder of one machine
-    would be invisible to the others.
+    Only a local session may leave the setting out. It then gets a temporary folder that goes when the
+    program ends; on a cluster, such a folder would be invisible to the other machines.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not configured or posixpath.normpath(urlparse(configured).path) in current):
+        return current
+    if not configured:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="meterwell-"))
+        configured = _temporary_folder()
+    context.setCheckpointDir(configured)
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="meterwell-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def scratch_path(spark: SparkSession, label: str, subject: str | None = None) -> str:
     """A path in the shared folder: a new one each time, or with a ``subject`` always the same for it."""
     suffix = uuid.uuid5(uuid.NAMESPACE_URL, subject) if subject else uuid.uuid4()

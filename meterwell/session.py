@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark drop a checkpoint's files once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs and streams repeat more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

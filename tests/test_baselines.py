@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.support import write_tables
+from meterwell.plans.supply.baseline import baseline_forecast
+from tests.support import rows_of, write_tables
 
 # Each sheet's lines as (type, year, demand), made up to be degenerate in different ways.
 AWKWARD_SHEETS = {
@@ -53,6 +54,13 @@ def test_baselines_are_fitted_on_train_lines_and_scored_on_the_rest(result, tabl
         assert_allclose(sheet[["slope", "intercept", "mae", "rmse", "r2_train", "r2_test"]], [scores] * len(sheet))
 
 
+def test_a_baseline_can_leave_out_the_earlier_forecasts(spark, result, small_tables):
+    lines = result("supply_sheet_read", small_tables, "region", "line_no").dropna(subset="demand")
+    actuals = lines[lines.kind == "actual"]
+    found = rows_of(baseline_forecast(spark, small_tables, actuals_only=True), "region", "line_no")
+    assert found == list(zip(actuals.region, actuals.line_no, strict=True))
+
+
 def test_residual_histograms_count_every_line(result, sample_tables):
     fitted = result("baseline_forecast", sample_tables, "region").dropna(subset="residual")
     residuals = fitted.groupby("region").residual
