@@ -26,6 +26,7 @@ def web_mercator(position: Column) -> Column:
 
 
 def project_outline(outline: ColumnOrName) -> Column:
+    """Apply :func:`web_mercator` to every position of an outline."""
     return F.transform(outline, lambda rings: F.transform(rings, lambda ring: F.transform(ring, web_mercator)))
 
 

@@ -27,7 +27,9 @@ MAX_SPREAD = 300.0
 
 @dataclass(frozen=True)
 class MixedFit:
-    fixed: dict[str, float]
+    """The fixed terms' ``coefficients``, and the ``covariance`` of each ordered pair of random terms."""
+
+    coefficients: dict[str, float]
     covariance: dict[tuple[str, str], float]
     residual_variance: float
     converged: bool

@@ -29,6 +29,8 @@ class Variances(NamedTuple):
 
 @dataclass(frozen=True)
 class RandomEffectsFit:
+    """A fitted model. It keeps its training blocks, so errors cost a pass only when they are asked for."""
+
     variances: Variances
     coefficients: dict[str, float]
     inverse_gram: np.ndarray

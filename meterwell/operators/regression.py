@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.distributions import student_two_sided
 from meterwell.functions.numeric import ColumnOrName, as_column
+from meterwell.operators.joins import join_summary
 from meterwell.scratch import checkpoint
 
 # A fit that leaves no more than this share of the variation unexplained counts as perfect.
@@ -48,8 +49,8 @@ def ols_with_category(df: DataFrame, keys: Sequence[str], y: str, x: str, catego
             F.max(y).alias("max_y"),
         )
     )
-    models = checkpoint(_common_slope(cells, keys, category))
-    terms = cells.join(models, keys).select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
+    fitted = join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
+    terms = fitted.select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
     t_value = F.try_divide("estimate", "std_error")
     return terms.select(
         *keys,
@@ -73,7 +74,7 @@ def _common_slope(cells: DataFrame, keys: list[str], category: str) -> DataFrame
     variation = F.sum(F.col("syy") + rows * (mean_y - F.col("grand_mean")) ** 2)
     freedom = F.sum(rows) - F.count("*") - 1
     return (
-        cells.join(grand_means, keys)
+        join_summary(cells, grand_means, keys, spread_by=category)
         .groupBy(*keys)
         .agg(
             F.sum(rows).alias("n"),

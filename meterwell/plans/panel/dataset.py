@@ -37,7 +37,7 @@ CLASS_FEATURES = {
 HOLD_OUT = {"train": (2011, 2017), "test": (2018, 2018)}
 REFIT = {"train": HISTORY_YEARS}
 
-CONSTANT = "const"
+CONSTANT, TIME = "const", "time"
 
 
 def class_terms(customer_class: str) -> list[str]:
@@ -45,10 +45,9 @@ def class_terms(customer_class: str) -> list[str]:
 
 
 def for_each_class(region_years: DataFrame) -> DataFrame:
-    """Repeat each row per ``customer_class``, with the constant term added."""
-    return region_years.select("*", F.explode(F.lit(list(CLASS_FEATURES))).alias("customer_class")).withColumn(
-        CONSTANT, F.lit(1.0)
-    )
+    """Repeat each row per ``customer_class``, with the constant and time terms added."""
+    repeated = region_years.select("*", F.explode(F.lit(list(CLASS_FEATURES))).alias("customer_class"))
+    return repeated.withColumns({CONSTANT: F.lit(1.0), TIME: F.col("year")})
 
 
 def per_class(expressions: Mapping[str, Column]) -> Column:
@@ -91,6 +90,7 @@ class Panel:
 
 
 def hold_out_panel(spark: SparkSession, data_dir: str) -> Panel:
+    """The panel with the last year of history held out for testing."""
     return Panel.build(indicator_history(spark, data_dir), class_volumes(spark, data_dir), HOLD_OUT)
 
 

@@ -1,7 +1,5 @@
 """The random-effects model of each customer class, and its accuracy on the held-out year."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,27 +7,35 @@ from meterwell.models.random_effects import RandomEffectsFit, fit_random_effects
 from meterwell.operators.metrics import accuracy, row_errors
 from meterwell.operators.panel import linear_prediction
 from meterwell.plans.panel.dataset import CLASS_FEATURES, Panel, class_terms, hold_out_panel, per_class
+from meterwell.plans.panel.mixed import fit_mixed
 from meterwell.sources.tables import literal_table
 
 
-def fit_classes(panel: Panel) -> dict[str, RandomEffectsFit]:
-    """Fit each class to its own target, on the panel's train years."""
-    return {
-        name: fit_random_effects(panel.part("train", name), "region", "target", class_terms(name))
-        for name in CLASS_FEATURES
-    }
+def fit_random(panel: Panel, customer_class: str) -> RandomEffectsFit:
+    """Fit a class's random-effects model to its own target, on the panel's train years."""
+    return fit_random_effects(panel.part("train", customer_class), "region", "target", class_terms(customer_class))
+
+
+ESTIMATORS = {"random_effects": fit_random, "mixed_effects": fit_mixed}
+DEFAULT_ESTIMATOR = "random_effects"
 
 
-def class_prediction(fits: Mapping[str, RandomEffectsFit]) -> Column:
-    """The prediction by the row's class. No region effect is added, so any region can be predicted."""
-    return per_class({name: linear_prediction(fit.coefficients) for name, fit in fits.items()})
+def class_prediction(panel: Panel, estimator: str) -> Column:
+    """Fit every class and predict by the row's own. No region effect is added, so any region can be predicted."""
+    fit = ESTIMATORS[estimator]
+    return per_class({name: linear_prediction(fit(panel, name).coefficients) for name in CLASS_FEATURES})
+
+
+def _fit_classes(spark: SparkSession, data_dir: str) -> dict[str, RandomEffectsFit]:
+    panel = hold_out_panel(spark, data_dir)
+    return {name: fit_random(panel, name) for name in CLASS_FEATURES}
 
 
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexplained consumption, split into variance between regions and variance within them."""
     return literal_table(
         spark,
-        [(name, *fit.variances) for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()],
+        [(name, *fit.variances) for name, fit in _fit_classes(spark, data_dir).items()],
         "customer_class string, observations bigint, regions bigint, residual_variance double, "
         "region_variance double, region_share double, degenerate boolean",
     )
@@ -39,23 +45,23 @@ def random_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of both classes' models, with heteroskedasticity-robust errors."""
     rows = [
         (name, term, fit.coefficients[term], error)
-        for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()
+        for name, fit in _fit_classes(spark, data_dir).items()
         for term, error in fit.robust_errors().items()
     ]
     table = literal_table(spark, rows, "customer_class string, term string, estimate double, std_error double")
     return table.withColumn("t_value", F.try_divide("estimate", "std_error"))
 
 
-def panel_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_holdout_errors(spark: SparkSession, data_dir: str, estimator: str = DEFAULT_ESTIMATOR) -> DataFrame:
     """Each region's predicted consumption in the held-out year, with its error."""
     panel = hold_out_panel(spark, data_dir)
-    predicted = class_prediction(fit_classes(panel)).alias("predicted")
+    predicted = class_prediction(panel, estimator).alias("predicted")
     scored = panel.part("test").select("customer_class", "region", F.col("target").alias("actual"), predicted)
     return scored.withColumns(row_errors("actual", "predicted"))
 
 
-def panel_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_holdout_metrics(spark: SparkSession, data_dir: str, estimator: str = DEFAULT_ESTIMATOR) -> DataFrame:
     """The accuracy in the held-out year, summed up per customer class."""
-    measured = panel_holdout_errors(spark, data_dir).where(F.isnotnull("actual"))
+    measured = panel_holdout_errors(spark, data_dir, estimator).where(F.isnotnull("actual"))
     scores = accuracy("actual", "predicted").values()
     return measured.groupBy("customer_class").agg(F.count("*").alias("regions"), *scores)

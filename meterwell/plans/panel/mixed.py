@@ -1,4 +1,4 @@
-"""The household model with a random intercept and random within slopes per region."""
+"""The mixed model, with a time trend and with a random intercept and random within slopes per region."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,27 +6,30 @@ from pyspark.sql import functions as F
 from meterwell.models.mixed_effects import MixedFit, fit_mixed_effects
 from meterwell.operators.metrics import accuracy, row_errors
 from meterwell.operators.panel import linear_prediction, within
-from meterwell.plans.panel.dataset import CLASS_FEATURES, CONSTANT, Panel, class_terms, hold_out_panel
+from meterwell.plans.panel.dataset import CLASS_FEATURES, CONSTANT, TIME, Panel, class_terms, hold_out_panel
 from meterwell.plans.panel.targets import HOUSEHOLDS
 from meterwell.sources.tables import literal_table
 
-FIXED_TERMS = (*class_terms(HOUSEHOLDS), "time")
-RANDOM_TERMS = (CONSTANT, *map(within, CLASS_FEATURES[HOUSEHOLDS]))
 
+def fixed_terms(customer_class: str) -> list[str]:
+    return [*class_terms(customer_class), TIME]
 
-def _households(panel: Panel, split: str) -> DataFrame:
-    return panel.part(split, HOUSEHOLDS).withColumn("time", F.col("year"))
 
+def random_terms(customer_class: str) -> list[str]:
+    return [CONSTANT, *map(within, CLASS_FEATURES[customer_class])]
 
-def fit_households(panel: Panel) -> MixedFit:
-    return fit_mixed_effects(_households(panel, "train"), "region", "target", FIXED_TERMS, RANDOM_TERMS)
+
+def fit_mixed(panel: Panel, customer_class: str) -> MixedFit:
+    """Fit a class's mixed model on the panel's train years."""
+    train = panel.part("train", customer_class)
+    return fit_mixed_effects(train, "region", "target", fixed_terms(customer_class), random_terms(customer_class))
 
 
 def mixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed effects, the covariances of the random ones, and the residual variance."""
-    fit = fit_households(hold_out_panel(spark, data_dir))
+    """The household model's fixed effects, the covariances of its random ones, and its residual variance."""
+    fit = fit_mixed(hold_out_panel(spark, data_dir), HOUSEHOLDS)
     rows = [
-        *(("fixed", term, estimate) for term, estimate in fit.fixed.items()),
+        *(("fixed", term, estimate) for term, estimate in fit.coefficients.items()),
         *(("covariance", f"{a}:{b}", estimate) for (a, b), estimate in fit.covariance.items() if a <= b),
         ("residual", "variance", fit.residual_variance),
     ]
@@ -35,10 +38,10 @@ def mixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_effects_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's prediction for the held-out year from the fixed effects alone, with the overall errors."""
+    """Household consumption in the held-out year, predicted from the fixed effects alone, with its errors."""
     panel = hold_out_panel(spark, data_dir)
-    predicted = linear_prediction(fit_households(panel).fixed).alias("predicted")
-    scored = _households(panel, "test").select("region", F.col("target").alias("actual"), predicted)
+    predicted = linear_prediction(fit_mixed(panel, HOUSEHOLDS).coefficients).alias("predicted")
+    scored = panel.part("test", HOUSEHOLDS).select("region", F.col("target").alias("actual"), predicted)
     scores = accuracy("actual", "predicted")
     overall = scored.agg(F.struct(scores["rmse"], scores["total_rel_error"])).scalar()
     rows = scored.withColumns(row_errors("actual", "predicted"))

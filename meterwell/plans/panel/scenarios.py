@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterwell.operators.panel import Multiplier, Scaler, apply_multipliers, between, split_around_history
 from meterwell.plans.panel.dataset import CLASS_FEATURES, REFIT, Panel, feature_parts, for_each_class
-from meterwell.plans.panel.fits import class_prediction, fit_classes
+from meterwell.plans.panel.fits import DEFAULT_ESTIMATOR, class_prediction
 from meterwell.plans.panel.targets import HISTORY_YEARS, class_volumes, in_modelled_regions, indicator_history
 from meterwell.plans.regional.indicators import regional_features
 from meterwell.plans.supply.sheets import class_supply, supply_sheet_read
@@ -59,10 +59,13 @@ def scenario_features(spark: SparkSession, data_dir: str, scenarios: Mapping[int
 
 
 def scenario_region_forecast(
-    spark: SparkSession, data_dir: str, scenarios: Mapping[int, Scenario] = SCENARIOS
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Mapping[int, Scenario] = SCENARIOS,
+    estimator: str = DEFAULT_ESTIMATOR,
 ) -> DataFrame:
     """Metered consumption per scenario, class, region and year, from models refitted on all history."""
-    return _forecast_regions(spark, data_dir, class_volumes(spark, data_dir), scenarios)
+    return _forecast_regions(spark, data_dir, class_volumes(spark, data_dir), scenarios, estimator)
 
 
 def metered_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +75,16 @@ def metered_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def scenario_forecast(spark: SparkSession, data_dir: str, scenarios: Mapping[int, Scenario] = SCENARIOS) -> DataFrame:
+def scenario_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    scenarios: Mapping[int, Scenario] = SCENARIOS,
+    estimator: str = DEFAULT_ESTIMATOR,
+) -> DataFrame:
     """Actual supply, the earlier forecast and every scenario per year, for households, businesses and both."""
     volumes = checkpoint(class_volumes(spark, data_dir))
     metered = (
-        _forecast_regions(spark, data_dir, volumes, scenarios)
+        _forecast_regions(spark, data_dir, volumes, scenarios, estimator)
         .groupBy(*_CLASS_YEAR)
         .pivot("scenario", list(scenarios))
         .sum("predicted")
@@ -100,12 +108,12 @@ def _on_history_scale(outlook: DataFrame, history: DataFrame, scaler: Scaler) ->
 
 
 def _forecast_regions(
-    spark: SparkSession, data_dir: str, volumes: DataFrame, scenarios: Mapping[int, Scenario]
+    spark: SparkSession, data_dir: str, volumes: DataFrame, scenarios: Mapping[int, Scenario], estimator: str
 ) -> DataFrame:
     panel = Panel.build(indicator_history(spark, data_dir), volumes, REFIT)
     outlook = _on_history_scale(_adjusted_outlook(spark, data_dir, scenarios), panel.unscaled, panel.scaler)
     with_history = outlook.where(F.isnotnull(between("population")))
-    predicted = class_prediction(fit_classes(panel)).alias("predicted")
+    predicted = class_prediction(panel, estimator).alias("predicted")
     return for_each_class(with_history).select("scenario", "customer_class", "region", "year", predicted)
 
 

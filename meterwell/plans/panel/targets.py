@@ -17,6 +17,7 @@ HISTORY_YEARS = (2011, 2018)
 
 
 def in_modelled_regions(df: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the rows of the regions that the panel models include."""
     return df.join(read_table(df.sparkSession, data_dir, "service_regions").where("modelled"), "region", "left_semi")
 
 

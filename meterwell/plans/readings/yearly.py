@@ -57,6 +57,7 @@ def first_attributes(usable: DataFrame) -> DataFrame:
 
 
 def with_attributes(sums: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Put the two halves of the table together."""
     # Every object has attributes; Spark drops a left join, unlike an inner one, when none is asked for.
     joined = sums.join(attributes, "object_id", "left")
     return joined.select("object_id", "year", *MEASURES, *(F.col(name).value.alias(name) for name in ATTRIBUTES))

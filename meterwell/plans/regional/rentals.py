@@ -114,6 +114,7 @@ def _listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per day and region, without rows for quiet days."""
     return count_by_region(_listing_days(spark, data_dir), placed_listings(spark, data_dir))
 
 

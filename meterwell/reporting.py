@@ -14,6 +14,8 @@ log = logging.getLogger("meterwell")
 
 @dataclass(frozen=True)
 class JobResult:
+    """A job's result as stored, and its counts by name."""
+
     table: DataFrame
     counts: Mapping[str, int]
 

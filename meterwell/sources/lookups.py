@@ -15,6 +15,8 @@ class DuplicateKeyError(ValueError):
 
 @dataclass(frozen=True)
 class Lookup:
+    """The layout of a lookup that is stored as a Parquet table."""
+
     key: str
     schema: str
 

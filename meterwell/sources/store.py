@@ -38,6 +38,8 @@ class StoredTable:
 
 @dataclass
 class Manifest:
+    """Each table's folders, oldest first, and the last stream batch that was applied."""
+
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1

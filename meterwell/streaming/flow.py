@@ -77,6 +77,7 @@ def follow_flow_alerts(inbox: Inbox, store: Store, data_dir: str, since: date =
 
 
 def standing_alerts(snapshot: Snapshot) -> DataFrame:
+    """The alerts that were raised and not withdrawn."""
     return snapshot.read(ALERTS).where(F.isnotnull("direction"))
 
 

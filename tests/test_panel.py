@@ -11,11 +11,14 @@ from meterwell.models.mixed_effects import fit_mixed_effects
 from meterwell.models.random_effects import fit_random_effects
 from meterwell.operators.panel import Multiplier, Scaler, split_around_history, split_between_within
 from meterwell.plans.panel.dataset import CLASS_FEATURES, class_terms
-from meterwell.plans.panel.mixed import FIXED_TERMS, RANDOM_TERMS
+from meterwell.plans.panel.fits import panel_holdout_errors
+from meterwell.plans.panel.mixed import fixed_terms, random_terms
 from meterwell.plans.panel.scenarios import SCENARIOS, Scenario, scenario_forecast
 from meterwell.sources.tables import literal_table
 from tests.support import frame_of, rows_of, run_sql
 
+FIXED_TERMS, RANDOM_TERMS = fixed_terms("HB"), random_terms("HB")
+
 
 def wide(long_form: pd.DataFrame, index: list[str]) -> pd.DataFrame:
     table = long_form.pivot(index=index, columns="feature", values=["x_between", "x_within"])
@@ -183,7 +186,7 @@ def test_a_mixed_model_recovers_known_parameters(spark):
     panel = spark.createDataFrame(made_up_panel(1500, 3, 0.5))
     fit = fit_mixed_effects(panel, "region", "target", ["const", "x", "copy", "zero"], ["const", "x", "zero"])
     assert fit.converged
-    assert fit.fixed == pytest.approx({"const": 10, "x": 1, "copy": 1, "zero": 0}, rel=0.03)
+    assert fit.coefficients == pytest.approx({"const": 10, "x": 1, "copy": 1, "zero": 0}, rel=0.03)
     spreads = [fit.covariance[term, term] ** 0.5 for term in ("const", "x", "zero")]
     assert [*spreads, fit.residual_variance] == pytest.approx([3, 0.5, 0, 1], rel=0.1)
 
@@ -214,9 +217,9 @@ def test_the_household_mixed_model_maximises_the_restricted_likelihood(result, t
 
     train = class_rows(result, tables, "HB", "train").dropna()
     deviance, beta, errors = restricted_fit(train, FIXED_TERMS, RANDOM_TERMS, covariance, variance)
-    assert (abs(estimate["fixed"][list(FIXED_TERMS)] - beta) < 0.001 * errors).all()
+    assert (abs(estimate["fixed"][FIXED_TERMS] - beta) < 0.001 * errors).all()
 
-    pooled_variance = np.linalg.lstsq(train[list(FIXED_TERMS)], train.target)[1][0] / (len(train) - len(FIXED_TERMS))
+    pooled_variance = np.linalg.lstsq(train[FIXED_TERMS], train.target)[1][0] / (len(train) - len(FIXED_TERMS))
     rivals = [(0 * covariance, pooled_variance)]
     assert fit.converged.all() or tables != sample_tables
     if fit.converged.all():
@@ -234,3 +237,9 @@ def test_the_mixed_hold_out_uses_the_fixed_effects_only(result, sample_tables):
         error=error, rel_error=error / test.target, rmse=(error**2).mean() ** 0.5, total=error.sum() / test.target.sum()
     )
     assert_allclose(result("mixed_effects_holdout", sample_tables, "region").drop(columns="region"), expected)
+
+
+def test_the_mixed_model_can_stand_in_for_both_classes(spark, result, sample_tables):
+    errors = frame_of(panel_holdout_errors(spark, sample_tables, "mixed_effects"), "region").set_index("customer_class")
+    assert_allclose(errors.predicted["HB"], result("mixed_effects_holdout", sample_tables, "region").predicted)
+    assert errors.predicted["ZB"].notna().all()
