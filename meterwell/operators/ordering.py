@@ -19,6 +19,9 @@ from meterwell.session import shuffle_partitions
 BLOCK = "_block"
 _ROW = "_row"
 
+# A group this small is never worth cutting up, whatever its share of the table.
+MIN_HOT_ROWS = 10_000
+
 
 def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort ``df`` into numbered blocks, in which ``_row`` rises by one from row to row.
@@ -91,7 +94,7 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     columns: Mapping[str, Running],
-    min_hot_rows: int = 10_000,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add the running aggregates in ``columns``, and ``is_last``, within each group.
 

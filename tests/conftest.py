@@ -13,6 +13,8 @@ from tests.rough import write_rough_copy
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Many short jobs gain nothing from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",

@@ -5,17 +5,20 @@ import random
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from meterwell.catalog import REPORTS
+from meterwell.definitions import definition
 from meterwell.operators import ordering, profiling
 from meterwell.operators.joins import join_lookup, join_null_safe
 from meterwell.operators.quantiles import exact_quantiles, tally
 from meterwell.operators.splits import split_by_time, split_ordered, split_random, with_expanding_folds
 from meterwell.plans.readings.profiles import measure_summary
 from meterwell.sources.tables import literal_table
-from tests.support import assert_same_rows, physical_plan, rows_of, write_tables
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, write_tables
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -82,6 +85,17 @@ def test_running_aggregates_equal_a_loop(table, rows, min_hot_rows):
     assert rows_of(found, "id", *columns, "is_last") == [(n, *expected[n], n in last_rows) for n in range(len(rows))]
 
 
+@pytest.mark.parametrize("name", ["object_reading_history", "overlap_reading_trace", "overlap_audit"])
+def test_reports_hold_when_one_object_has_most_readings(spark, small_tables, tmp_path, name):
+    readings, postcodes = (
+        pq.read_table(f"{small_tables}/{table}.parquet").to_pylist() for table in ("meter_readings", "postcode_regions")
+    )
+    crowd = [{**reading, "reading_id": number, "object_id": "hot"} for number, reading in enumerate(2 * readings)]
+    assert len(crowd) > ordering.MIN_HOT_ROWS
+    data_dir = write_tables(tmp_path, meter_readings=readings + crowd, postcode_regions=postcodes)
+    assert_same_rows(REPORTS[name](spark, data_dir), run_sql(definition(name), data_dir))
+
+
 def test_quantiles_equal_numpy(table, rows):
     levels = [0.0, 0.1, 0.5, 0.75, 1.0]
     found = dict(exact_quantiles(tally(table, ["key"], "value"), ["key"], levels).collect())
