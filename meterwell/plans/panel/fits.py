@@ -1,13 +1,17 @@
 """The random-effects model of each customer class, and its accuracy on the held-out year."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.models.mixed_effects import MixedFit
 from meterwell.models.random_effects import RandomEffectsFit, fit_random_effects
 from meterwell.operators.metrics import accuracy, row_errors
 from meterwell.operators.panel import linear_prediction
 from meterwell.plans.panel.dataset import CLASS_FEATURES, Panel, class_terms, hold_out_panel, per_class
 from meterwell.plans.panel.mixed import fit_mixed
+from meterwell.session import side_by_side
 from meterwell.sources.tables import literal_table
 
 
@@ -20,22 +24,22 @@ ESTIMATORS = {"random_effects": fit_random, "mixed_effects": fit_mixed}
 DEFAULT_ESTIMATOR = "random_effects"
 
 
-def class_prediction(panel: Panel, estimator: str) -> Column:
-    """Fit every class and predict by the row's own. No region effect is added, so any region can be predicted."""
-    fit = ESTIMATORS[estimator]
-    return per_class({name: linear_prediction(fit(panel, name).coefficients) for name in CLASS_FEATURES})
+def fit_classes(panel: Panel, estimator: str = DEFAULT_ESTIMATOR) -> dict[str, RandomEffectsFit | MixedFit]:
+    """Fit every customer class with the named estimator."""
+    fits = (partial(ESTIMATORS[estimator], panel, name) for name in CLASS_FEATURES)
+    return dict(zip(CLASS_FEATURES, side_by_side(panel.rows.sparkSession, *fits), strict=True))
 
 
-def _fit_classes(spark: SparkSession, data_dir: str) -> dict[str, RandomEffectsFit]:
-    panel = hold_out_panel(spark, data_dir)
-    return {name: fit_random(panel, name) for name in CLASS_FEATURES}
+def class_prediction(panel: Panel, estimator: str) -> Column:
+    """Fit every class and predict by the row's own. No region effect is added, so any region can be predicted."""
+    return per_class({name: linear_prediction(fit.coefficients) for name, fit in fit_classes(panel, estimator).items()})
 
 
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unexplained consumption, split into variance between regions and variance within them."""
     return literal_table(
         spark,
-        [(name, *fit.variances) for name, fit in _fit_classes(spark, data_dir).items()],
+        [(name, *fit.variances) for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()],
         "customer_class string, observations bigint, regions bigint, residual_variance double, "
         "region_variance double, region_share double, degenerate boolean",
     )
@@ -45,7 +49,7 @@ def random_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of both classes' models, with heteroskedasticity-robust errors."""
     rows = [
         (name, term, fit.coefficients[term], error)
-        for name, fit in _fit_classes(spark, data_dir).items()
+        for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()
         for term, error in fit.robust_errors().items()
     ]
     table = literal_table(spark, rows, "customer_class string, term string, estimate double, std_error double")

@@ -16,6 +16,7 @@ from meterwell.plans.readings import yearly
 from meterwell.plans.readings.rules import with_region
 from meterwell.reporting import JobResult, report
 from meterwell.scratch import measured_checkpoint
+from meterwell.session import side_by_side
 from meterwell.sources.store import Change, Store, StoredTable
 
 LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", sorted_by="processed_id")
@@ -67,8 +68,11 @@ def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run
         unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
     )
     usable = located.where(yearly.is_usable())
-    change.merge(YEARLY_SUMS, yearly.yearly_sums(usable), yearly.summed_measures())
-    change.merge(OBJECTS, yearly.first_attributes(usable), yearly.earliest_attributes())
+    side_by_side(
+        usable.sparkSession,
+        lambda: change.merge(YEARLY_SUMS, yearly.yearly_sums(usable), yearly.summed_measures()),
+        lambda: change.merge(OBJECTS, yearly.first_attributes(usable), yearly.earliest_attributes()),
+    )
     return counts
 
 
