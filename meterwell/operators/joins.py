@@ -1,34 +1,37 @@
 """Joins of a large table to a much smaller one.
 
 The small side is broadcast only after a check of its size, and the large side then stays where it is.
-Beyond that size both are shuffled. If one key may hold much of the large side, the key is salted with a
-hash of its ``spread_by`` column, and adaptive execution splits whatever is still too large.
+Beyond that size both are shuffled, and each hot key is salted, by a hash of the large side's ``spread_by``
+column, over as many tasks as its rows call for.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from meterwell.scratch import measured_checkpoint
+from meterwell.scratch import checkpoint, measured_checkpoint
+from meterwell.session import shuffle_partitions
 
 # This many keys or narrow summary rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+# A key with this few rows is never worth splitting, whatever its share of the table.
+MIN_HOT_ROWS = 10_000
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str, salts: int = 32
-) -> DataFrame:
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Inner or left join to a stored lookup, whose size Spark knows from its files."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
         return facts.join(F.broadcast(lookup), key, how)
-    return _with_salt(facts, spread_by, salts).join(_per_salt(lookup, salts), [key, "_salt"], how).drop("_salt")
+    facts, lookup = _salt_hot_keys(facts, lookup, [key], spread_by)
+    return facts.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str, salts: int = 8
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
     """Join one summary row per group back onto the groups' rows; null keys match.
 
@@ -37,8 +40,8 @@ def join_summary(
     summary, size = measured_checkpoint(summary, rows=F.count("*"))
     if size["rows"] <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(summary), keys, how)
-    salted = join_null_safe(_with_salt(rows, spread_by, salts), _per_salt(summary, salts), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+    rows, summary = _salt_hot_keys(rows, summary, keys, spread_by)
+    return join_null_safe(rows, summary, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -86,9 +89,27 @@ class KeyedBatch:
         return len(self) <= MAX_BROADCAST_ROWS
 
 
-def _with_salt(large: DataFrame, spread_by: str, salts: int) -> DataFrame:
-    return large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one task's share of the rows, with the number of such ``_shares`` they hold.
 
-
-def _per_salt(small: DataFrame, salts: int) -> DataFrame:
-    return small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    There are always fewer of them than shuffle partitions, which makes them safe to broadcast.
+    """
+    whole = Observation()
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).observe(whole, F.sum("_rows").alias("rows"))
+    candidates = checkpoint(sizes.where(F.col("_rows") > MIN_HOT_ROWS))
+    shares = F.col("_rows") * shuffle_partitions(df.sparkSession) / whole.get["rows"]
+    return candidates.select(*keys, F.ceil(shares).alias("_shares")).where(F.col("_shares") > 1)
+
+
+def _salt_hot_keys(
+    large: DataFrame, small: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides. Other keys get 0, so their rows stay together and are not copied."""
+    hot = F.broadcast(hot_keys(large, keys))
+    large, small = (join_null_safe(side, hot, keys, "left") for side in (large, small))
+    # Several salts per share even out those that happen to hash to the same task.
+    salts = F.coalesce(8 * F.col("_shares"), F.lit(1))
+    return (
+        large.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)).drop("_shares"),
+        small.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_shares"),
+    )

@@ -12,16 +12,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import ColumnOrName
-from meterwell.operators.joins import join_null_safe, join_summary
+from meterwell.operators.joins import hot_keys, join_null_safe, join_summary
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
 BLOCK = "_block"
 _ROW = "_row"
 
-# A group this small is never worth cutting up, whatever its share of the table.
-MIN_HOT_ROWS = 10_000
-
 
 def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort ``df`` into numbered blocks, in which ``_row`` rises by one from row to row.
@@ -90,18 +87,14 @@ def last_known_before(column: str) -> Running:
 
 
 def with_running(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[ColumnOrName],
-    columns: Mapping[str, Running],
-    min_hot_rows: int = MIN_HOT_ROWS,
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], columns: Mapping[str, Running]
 ) -> DataFrame:
     """Add the running aggregates in ``columns``, and ``is_last``, within each group.
 
     Groups that fit a task take one shuffle and a plain window. Only hot groups are cut into blocks.
     ``df`` is read more than once, so checkpoint it first if it is expensive.
     """
-    hot = hot_keys(df, keys, min_hot_rows)
+    hot = hot_keys(df, keys)
     if hot.isEmpty():
         return _in_windows(df, keys, order, columns)
     hot = F.broadcast(hot)
@@ -109,15 +102,6 @@ def with_running(
     return ordinary.unionByName(_in_blocks(join_null_safe(df, hot, keys, "left_semi"), keys, order, columns))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    """The keys with more than one task's share of the rows, and more than ``min_rows``.
-
-    There are always fewer of them than shuffle partitions, which makes them safe to broadcast.
-    """
-    fair_share = df.count() // shuffle_partitions(df.sparkSession)
-    return checkpoint(df.groupBy(*keys).count().where(F.col("count") > max(fair_share, min_rows)).drop("count"))
-
-
 def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
-from meterwell.operators import ordering, profiling
+from meterwell.operators import joins, ordering, profiling
 from meterwell.operators.joins import join_lookup, join_null_safe
 from meterwell.operators.quantiles import exact_quantiles, tally
 from meterwell.operators.splits import split_by_time, split_ordered, split_random, with_expanding_folds
@@ -62,13 +63,16 @@ def test_blocks_split_a_hot_key(table):
     assert largest_task(ordering.sorted_blocks(table, ["key", "id"])) < 600
 
 
-def test_only_keys_above_a_fair_share_are_hot(table):
-    assert rows_of(ordering.hot_keys(table, ["key"], min_rows=10)) == [(None,), ("hot",)]
-    assert rows_of(ordering.hot_keys(table, ["key"], min_rows=2000)) == []
+def test_only_keys_above_a_fair_share_are_hot(table, monkeypatch):
+    assert rows_of(joins.hot_keys(table, ["key"])) == [(None, 3), ("hot", 3)]
+    assert rows_of(joins.hot_keys(table.where("id < 0"), ["key"])) == []
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2000)
+    assert rows_of(joins.hot_keys(table, ["key"])) == []
 
 
 @pytest.mark.parametrize("min_hot_rows", [10, 10_000])
-def test_running_aggregates_equal_a_loop(table, rows, min_hot_rows):
+def test_running_aggregates_equal_a_loop(table, rows, monkeypatch, min_hot_rows):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", min_hot_rows)
     expected, seen = {}, {}
     for number, key, rank, _, label in sorted(rows, key=lambda row: (row[2] is not None, row[2], row[0])):
         count, highest, known, _ = seen.get(key, (None, None, None, None))
@@ -81,7 +85,7 @@ def test_running_aggregates_equal_a_loop(table, rows, min_hot_rows):
         "highest": ordering.max_before("id"),
         "known": ordering.last_known_before("label"),
     }
-    found = ordering.with_running(table, ["key"], ["rank", "id"], columns, min_hot_rows)
+    found = ordering.with_running(table, ["key"], ["rank", "id"], columns)
     assert rows_of(found, "id", *columns, "is_last") == [(n, *expected[n], n in last_rows) for n in range(len(rows))]
 
 
@@ -91,7 +95,6 @@ def test_reports_hold_when_one_object_has_most_readings(spark, small_tables, tmp
         pq.read_table(f"{small_tables}/{table}.parquet").to_pylist() for table in ("meter_readings", "postcode_regions")
     )
     crowd = [{**reading, "reading_id": number, "object_id": "hot"} for number, reading in enumerate(2 * readings)]
-    assert len(crowd) > ordering.MIN_HOT_ROWS
     data_dir = write_tables(tmp_path, meter_readings=readings + crowd, postcode_regions=postcodes)
     assert_same_rows(REPORTS[name](spark, data_dir), run_sql(definition(name), data_dir))
 
@@ -123,7 +126,7 @@ def test_a_measure_without_values_is_still_described(spark, tmp_path):
 def test_a_lookup_too_large_to_broadcast_is_salted(spark, table, how):
     lookup = literal_table(spark, [("hot", 1), ("key 3", 2)], "key string, region int")
     joined = join_lookup(table, lookup, "key", how, spread_by="id")
-    assert "Broadcast" not in physical_plan(joined)
+    assert re.search(r"SortMergeJoin \[key#\d+, _salt", physical_plan(joined))
     assert largest_task(joined) < 750
     assert_same_rows(joined, table.join(lookup, "key", how))
 
