@@ -26,7 +26,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
         return facts.join(F.broadcast(lookup), key, how)
-    facts, lookup = _salt_hot_keys(facts, lookup, [key], spread_by)
+    facts, lookup = _salted(facts, lookup, hot_keys(facts, [key]), [key], spread_by)
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
@@ -40,10 +40,23 @@ def join_summary(
     summary, size = measured_checkpoint(summary, rows=F.count("*"))
     if size["rows"] <= MAX_BROADCAST_ROWS:
         return join_null_safe(rows, F.broadcast(summary), keys, how)
-    rows, summary = _salt_hot_keys(rows, summary, keys, spread_by)
+    rows, summary = _salted(rows, summary, hot_keys(rows, keys), keys, spread_by)
     return join_null_safe(rows, summary, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_counted(rows: DataFrame, summary: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """Inner join to a summary that grows with the rows and gives each key's number of them as ``count``.
+
+    The counts show the hot keys without another pass over the rows.
+    """
+    summary, counts = measured_checkpoint(summary, total=F.sum("count"), largest=F.zeroifnull(F.max("count")))
+    if counts["largest"] <= MIN_HOT_ROWS:
+        return rows.join(summary.drop("count"), key)
+    hot = _with_shares(summary.where(F.col("count") > MIN_HOT_ROWS), [key], "count", counts["total"])
+    rows, summary = _salted(rows, summary.drop("count"), hot, [key], spread_by)
+    return rows.join(summary, [key, "_salt"]).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -97,16 +110,19 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole = Observation()
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).observe(whole, F.sum("_rows").alias("rows"))
     candidates = checkpoint(sizes.where(F.col("_rows") > MIN_HOT_ROWS))
-    shares = F.col("_rows") * shuffle_partitions(df.sparkSession) / whole.get["rows"]
-    return candidates.select(*keys, F.ceil(shares).alias("_shares")).where(F.col("_shares") > 1)
+    return _with_shares(candidates, keys, "_rows", whole.get["rows"])
+
+
+def _with_shares(sizes: DataFrame, keys: Sequence[str], size: str, total: int) -> DataFrame:
+    shares = F.col(size) * shuffle_partitions(sizes.sparkSession) / total
+    return sizes.select(*keys, F.ceil(shares).alias("_shares")).where(F.col("_shares") > 1)
 
 
-def _salt_hot_keys(
-    large: DataFrame, small: DataFrame, keys: Sequence[str], spread_by: str
+def _salted(
+    large: DataFrame, small: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides. Other keys get 0, so their rows stay together and are not copied."""
-    hot = F.broadcast(hot_keys(large, keys))
-    large, small = (join_null_safe(side, hot, keys, "left") for side in (large, small))
+    """Add ``_salt`` to both sides. Keys that are not hot get 0, so their rows stay together and are not copied."""
+    large, small = (join_null_safe(side, F.broadcast(hot), keys, "left") for side in (large, small))
     # Several salts per share even out those that happen to hash to the same task.
     salts = F.coalesce(8 * F.col("_shares"), F.lit(1))
     return (
