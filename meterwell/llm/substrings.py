@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from meterwell.llm.documents import document_key, each_value, list_array, pack, unpack, utf8
-from meterwell.operators.joins import join_summary
+from meterwell.operators.joins import join_counted
 from meterwell.scratch import checkpoint, shuffles_released
 
 _SEGMENT = {"minimizer": np.int64, "source": np.int64, "target": np.int64, "start": np.int32, "edges": np.int32}
@@ -59,10 +59,10 @@ def _repeats_by_document(docs: DataFrame, k: int) -> DataFrame:
         spelled = checkpoint(_spelled(texts, _paths_and_branches(segments), k))
         owners = (
             spelled.groupBy("digest")
-            .agg(F.min("key.doc_id").alias("owner"), F.max("key.doc_id").alias("last_doc"))
-            .where(F.col("owner") < F.col("last_doc"))
+            .agg(F.count("*").alias("count"), F.min("key.doc_id").alias("owner"), _varies("key.doc_id").alias("shared"))
+            .where("shared")
         )
-        owned = join_summary(spelled, owners.drop("last_doc"), ["digest"], spread_by="key")
+        owned = join_counted(spelled, owners, "digest", spread_by="key")
         repeats = owned.where(F.col("key.doc_id") > F.col("owner"))
         return checkpoint(repeats.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
@@ -81,10 +81,10 @@ def _shared_segments(texts: DataFrame, k: int) -> DataFrame:
     segments = segments.withColumn("segment", F.xxhash64("source", "target", "edges"))
     shared = (
         segments.groupBy("minimizer")
-        .agg(_varies("key.doc_id").alias("shared"), _varies("segment").alias("branches"))
+        .agg(F.count("*").alias("count"), _varies("key.doc_id").alias("shared"), _varies("segment").alias("branches"))
         .where("shared")
     )
-    return checkpoint(join_summary(segments, shared.drop("shared"), ["minimizer"], spread_by="key").drop("minimizer"))
+    return checkpoint(join_counted(segments, shared, "minimizer", spread_by="key").drop("minimizer", "shared"))
 
 
 def _segments(text: bytes, k: int, weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -112,14 +112,15 @@ def _paths_and_branches(segments: DataFrame) -> DataFrame:
     """
     distinct = checkpoint(
         segments.groupBy("segment", "source", "target", "edges", "branches").agg(
+            F.count("*").alias("count"),
             F.min(F.struct("key", "start")).alias("first"),
             _varies("key.doc_id").alias("repeated"),
             _checksum_of_walks(F.col("start")).alias("walks_in"),
             _checksum_of_walks(F.col("start") + F.col("edges")).alias("walks_out"),
         )
     )
-    branching = distinct.where("branches").select("segment", F.col("first.key.doc_id").alias("split_in"))
-    roles = compact(distinct.where("repeated")).join(branching, "segment", "full")
+    branching = distinct.where("branches").select("segment", "count", F.col("first.key.doc_id").alias("split_in"))
+    roles = _compacted(distinct.where("repeated")).join(branching, ["segment", "count"], "full")
 
     def reading(edges: Column, count: Column) -> Column:
         return F.struct("start", edges.cast("int").alias("edges"), count.alias("count"))
@@ -129,7 +130,7 @@ def _paths_and_branches(segments: DataFrame) -> DataFrame:
         F.when(F.col("split_in") == F.col("key.doc_id"), reading(F.lit(1), F.col("edges"))),
     )
     return (
-        join_summary(segments, roles, ["segment"], spread_by="key")
+        join_counted(segments, roles, "segment", spread_by="key")
         .select("key", F.explode(readings).alias("reading"))
         .where(F.col("reading").isNotNull())
         .groupBy("key")
@@ -137,7 +138,7 @@ def _paths_and_branches(segments: DataFrame) -> DataFrame:
     )
 
 
-def compact(segments: DataFrame) -> DataFrame:
+def _compacted(segments: DataFrame) -> DataFrame:
     """The first ``segment`` and the ``path_edges`` of each maximal nonbranching path through distinct segments.
 
     One segment continues another if it leaves the node that the other enters, with exactly the same walks. All
@@ -149,9 +150,9 @@ def compact(segments: DataFrame) -> DataFrame:
     in_document = Window.partitionBy("key").orderBy("start")
     head = F.last(F.when(F.col("continues").isNull(), F.col("segment")), ignorenulls=True).over(in_document)
     return (
-        linked.select("first.*", "segment", "edges", "continues")
+        linked.select("first.*", "segment", "count", "edges", "continues")
         .withColumn("segment", head)
-        .groupBy("key", "segment")
+        .groupBy("key", "segment", "count")
         .agg(F.sum("edges").alias("path_edges"))
         .drop("key")
     )

@@ -65,7 +65,7 @@ def test_what_no_automaton_can_do_is_refused(pattern):
 
 def test_dense_and_overlapping_matches_agree_with_backtracking():
     rng = random.Random(0)
-    parts = ["token", "SeCrEt", "api_key", "passwd", "=", ":", " ", '"', "'", "AKIA", "Q7" * 5, "a1" * 9, "é", "😀", "\n"]
+    parts = ["token", "SeCrEt", "api_key", "passwd", "AKIA", "Q7" * 5, "a1" * 9, *"=: \"'é😀\n"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(400))) for _ in range(300)]
     texts += ["token=secret = abcdefghij", "toKen" + " " * 3000 + "=" + "f" * 3000, "to\u212aen=abcdefghij"]
     assert Scanner(BASE_RULES).scan([text.encode() for text in texts]) == [backtracking_spans(text) for text in texts]
