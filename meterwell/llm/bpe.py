@@ -8,9 +8,11 @@ model then makes the very merges that the ranks prescribe. Nothing is trained an
 import base64
 import codecs
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterwell.llm.documents import each_value, list_array, valid_text
+from meterwell.llm.documents import each_value, list_array, pack, portions, unpack, valid_text
 
 # Cuts a text into pre-tokens, which no token crosses: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +39,8 @@ _BYTE_OF_LETTER = {letter: byte for byte, letter in enumerate(_ALPHABET)}
 _NORMAL, _UNKNOWN, _CONTROL = 1, 2, 3
 _BPE = 2
 
+_ENCODED = ["token_ids", "ids_sha256", "decoded_sha256"]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -81,14 +85,16 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids`` for each whole ``text``; a null or empty text has none.
+    """Add the ``token_ids`` of each whole ``text``, and two digests by which they can be checked.
 
-    There are no special tokens: a string such as ``<|endoftext|>`` is ordinary text. Rows are encoded one by
-    one, so repeated rows and null ids need no rule.
+    ``ids_sha256`` is that of the ids as little-endian 32-bit integers. ``decoded_sha256`` is that of the bytes
+    which the ids decode to, and so equals the text's own. A null or empty text has no ids. There are no special
+    tokens: ``<|endoftext|>`` is ordinary text. Rows are encoded one by one, whatever their id and however repeated.
     """
+    tokens = tokenizer.token_bytes()
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor, pre_tokens = tokenizer.processor(), regex.compile(tokenizer.pattern).findall
 
         @lru_cache(CACHED_PRE_TOKENS)
@@ -96,11 +102,14 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             ids = processor.encode(_as_letters(pre_token.encode()))
             return struct.pack(f"<{len(ids)}i", *ids)
 
-        for texts in batches:
-            encoded = [b"".join(map(packed_ids, pre_tokens(text))) for text in each_value(texts)]
-            yield list_array(np.frombuffer(b"".join(encoded), "<i4"), [len(ids) // 4 for ids in encoded])
+        for texts in chain.from_iterable(map(portions, batches)):
+            packed = [b"".join(map(packed_ids, pre_tokens(text))) for text in texts]
+            id_lists = list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])
+            digests = _digests(packed), _digests(each_value(_decoded(id_lists, tokens)))
+            yield pa.StructArray.from_arrays([id_lists, *digests], _ENCODED)
 
-    return docs.withColumn("token_ids", token_ids(valid_text("text")))
+    with_ids = pack(docs).withColumn("encoded", encoded(valid_text("doc.text")))
+    return unpack(with_ids, **{name: F.col("encoded")[name] for name in _ENCODED})
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -112,14 +121,22 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decoded(id_lists: pa.Array) -> pa.Array:
-        ids = id_lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        parts = list_array(tokens.take(known), id_lists.value_lengths().fill_null(0).to_numpy())
-        return pc.if_else(id_lists.is_valid(), pc.binary_join(parts, b""), None)
+        return _decoded(id_lists, tokens)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+def _decoded(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    parts = list_array(tokens.take(known), id_lists.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(id_lists.is_valid(), pc.binary_join(parts, b""), None)
+
+
+def _digests(values: Iterable[bytes]) -> pa.Array:
+    return pa.array([sha256(value).hexdigest() for value in values], pa.string())
+
+
 def _as_letters(data: bytes) -> str:
     return codecs.charmap_decode(data, "strict", _ALPHABET)[0]
 

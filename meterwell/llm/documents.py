@@ -61,6 +61,19 @@ def each_value(values: pa.Array) -> Iterator:
     return (value.as_py() for value in values)
 
 
+def portions(texts: pa.Array, length: int = 1 << 20) -> Iterator[list]:
+    """Runs of whole texts that together have about this length, which bounds the arrays that are made from them."""
+    portion, filled = [], 0
+    for text in each_value(texts):
+        portion.append(text)
+        filled += len(text)
+        if filled >= length:
+            yield portion
+            portion, filled = [], 0
+    if portion:
+        yield portion
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int]) -> pa.ListArray:
     """Cut ``values`` into one list per row."""
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), values)

@@ -4,11 +4,9 @@ A report has one compact row per document, with digests in place of texts and to
 two versions of a corpus can be compared cheaply.
 """
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,19 +71,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each text's number of tokens, and digests of its ids, as little-endian 32-bit integers, and of their decoding."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    tokenizer = corpus_tokenizer(tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(_texts(spark, data_dir), corpus_tokenizer(tokenizer_dir))
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
