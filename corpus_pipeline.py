@@ -52,14 +52,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each row, none for a null text, and whether they decode to the very bytes of the text."""
-    tokenizer = corpus_tokenizer()
-    return bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), tokenizer), tokenizer).select(
+    return bpe.encode(docs.select(DOCUMENT_COLUMNS), corpus_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == utf8("text")).alias("round_trip"),
+        (F.col("decoded_sha256") == F.sha2(utf8("text"), 256)).alias("round_trip"),
     )
 
 
