@@ -9,48 +9,67 @@ A log parser merges the lines of a leaf one after another. Here a leaf may hold
 fields are counted instead: every step is an aggregation or a salted join, and the order of rows plays no part.
 """
 
+import re
 from dataclasses import dataclass
+from itertools import chain, pairwise
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from meterwell.llm.documents import SPACE, document_key, pack, unpack, words
+from meterwell.llm.documents import document_key, each_value, list_array, pack, portions, unpack, utf8
 from meterwell.operators.joins import join_summary
 from meterwell.scratch import checkpoint, shuffles_released
 
-WILDCARD = "<*>"
-_TOKEN_WITH_DIGIT = rf"(?<![^{SPACE}])[^{SPACE}0-9]*+[0-9][^{SPACE}]*+"
+WILDCARD = b"<*>"
+_DIGIT = re.compile(rb"[0-9]")
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed.
 
-    Each token is a field, but a line of more than ``fields`` tokens is cut into that many fields of near equal
-    length. A template keeps at least ``constant_percent`` of its fields as constants.
+    Each token is a field, but a line of more than ``max_fields`` tokens is cut into that many fields of near
+    equal length. A template keeps at least ``constant_percent`` of its fields as constants.
     """
 
     leading_tokens: int = 2
-    fields: int = 16
+    max_fields: int = 16
     constant_percent: int = 70
 
-    def tokens(self, line: Column) -> Column:
+    def tokens(self, line: bytes) -> list[bytes]:
         """Tokens with a digit are variables from the start, unless that would leave the line without a letter."""
-        masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, WILDCARD)
-        return words(F.when(line.rlike("[0-9]") & masked.rlike(r"\p{L}"), masked).otherwise(line))
-
-    def leaf(self, tokens: Column) -> Column:
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
-
-    def field_texts(self, tokens: Column) -> Column:
-        length = F.size(tokens).cast("long")
-        count = F.least(length, F.lit(self.fields))
-
-        def field(index: Column) -> Column:
-            start, end = (F.floor(edge * length / count).cast("int") for edge in (index, index + 1))
-            return F.array_join(F.slice(tokens, start + 1, end - start), " ")
-
-        return F.transform(F.sequence(F.lit(0), count - 1), field)
+        words = line.split()
+        if not _DIGIT.search(line):
+            return words
+        masked = [WILDCARD if _DIGIT.search(word) else word for word in words]
+        return masked if any(map(str.isalpha, b"".join(masked).decode(errors="ignore"))) else words
+
+    def leaf(self, tokens: list[bytes]) -> int:
+        return xxh3_64_intdigest(b" ".join([b"%d" % len(tokens), *tokens[: self.leading_tokens]]))
+
+    def fields(self, tokens: list[bytes]) -> list[bytes]:
+        length, count = len(tokens), self.max_fields
+        if length <= count:
+            return tokens
+        edges = [place * length // count for place in range(count + 1)]
+        return [b" ".join(tokens[start:end]) for start, end in pairwise(edges)]
+
+    def parse(self, texts: list[bytes]) -> pa.Array:
+        """For each text a list of its lines, each as its ``leaf`` and the hashes of its ``fields``."""
+        lines = list(map(self.tokens, b"\n".join(texts).split(b"\n")))
+        fields = list(map(self.fields, lines))
+        leaves = np.fromiter(map(self.leaf, lines), np.uint64).view(np.int64)
+        hashes = np.fromiter(map(crc32, chain.from_iterable(fields)), np.uint32).view(np.int32)
+        parsed = pa.StructArray.from_arrays([leaves, list_array(hashes, list(map(len, fields)))], ["leaf", "fields"])
+        return list_array(parsed, [text.count(b"\n") + 1 for text in texts])
+
+    def template(self, line: bytes, constants: list[int]) -> str:
+        fields = enumerate(self.fields(self.tokens(line)))
+        return b" ".join(field if place in constants else WILDCARD for place, field in fields).decode(errors="replace")
 
 
 def drop_recurring_lines(
@@ -85,21 +104,20 @@ def drop_recurring_lines(
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
     """One narrow row per line, but none from leaves with too few lines for anything in them to recur."""
-    tokens = F.col("tokens")
+
+    @F.arrow_udf("array<struct<leaf: long, fields: array<int>>>")
+    def parsed(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(tree.parse, portions(texts))))
+
     lines = checkpoint(
-        docs.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(F.transform(F.split("text", "\n"), tree.tokens)).alias("line_no", "tokens"))
-        .where(F.size(tokens) > 0)
-        .select(
-            "key",
-            "line_no",
-            tree.leaf(tokens).alias("leaf"),
-            F.xxhash64(tokens).alias("form"),
-            F.transform(tree.field_texts(tokens), lambda field: F.hash(field)).alias("fields"),
-        )
+        docs.select(document_key().alias("key"), parsed(utf8("text")).alias("lines"))
+        .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select("key", "line_no", "line.*")
+        .where(F.size("fields") > 0)
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_docs)
-    return checkpoint(join_summary(lines, busy, ["leaf"], "left_semi", spread_by="key"))
+    kept = checkpoint(join_summary(lines, busy, ["leaf"], "left_semi", spread_by="key"))
+    return kept.withColumn("form", F.xxhash64("leaf", "fields"))
 
 
 def _templates_of_forms(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
@@ -130,19 +148,24 @@ def _templates_of_forms(lines: DataFrame, tree: TemplateTree, min_docs: int) ->
 
 
 def _without_lines(marked: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines, dropped = F.col("lines"), F.col("dropped")
-
-    def described(line: Column) -> Column:
-        fields = F.transform(
-            tree.field_texts(tree.tokens(lines[line["line_no"]])),
-            lambda field, place: F.when(F.array_contains(line["constants"], place), field).otherwise(WILDCARD),
-        )
-        return F.struct(line["line_no"].alias("line_no"), F.array_join(fields, " ").alias("template"))
-
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped["line_no"])
-    shortened = F.array_join(F.transform(kept_numbers, lambda number: lines[number]), "\n")
+    dropped_type = pa.list_(pa.struct({"line_no": pa.int32(), "template": pa.string()}))
+
+    def without(text: bytes | None, dropped: list[dict] | None) -> tuple[bytes | None, list[tuple[int, str]]]:
+        if text is None:
+            return None, []
+        lines = text.split(b"\n")
+        templates = {line["line_no"]: tree.template(lines[line["line_no"]], line["constants"]) for line in dropped}
+        kept = (line for line_no, line in enumerate(lines) if line_no not in templates)
+        return b"\n".join(kept), sorted(templates.items())
+
+    @F.arrow_udf("text binary, dropped array<struct<line_no: int, template: string>>")
+    def cut(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+        rows = map(without, each_value(texts), each_value(dropped))
+        return pa.array(rows, pa.struct({"text": pa.binary(), "dropped": dropped_type}))
+
+    affected_text = F.when(F.col("dropped").isNotNull(), utf8("doc.text"))
     return unpack(
-        marked.withColumn("lines", F.when(dropped.isNotNull(), F.split("doc.text", "\n"))),
-        text=F.coalesce(shortened, "doc.text"),
-        dropped_lines=F.coalesce(F.sort_array(F.transform(dropped, described)), F.array()),
+        marked.select("doc", cut(affected_text, "dropped").alias("cut")),
+        text=F.coalesce(F.col("cut.text").cast("string"), "doc.text"),
+        dropped_lines=F.col("cut.dropped"),
     )
