@@ -38,8 +38,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def side_by_side(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
     """Run independent Spark actions at the same time, so that each uses the cores the others leave idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
