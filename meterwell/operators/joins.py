@@ -7,24 +7,32 @@ column, over as many tasks as its rows call for.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterwell.scratch import checkpoint, measured_checkpoint
 from meterwell.session import shuffle_partitions
+from meterwell.sources.files import file_size
 
 # This many keys or narrow summary rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+# So do Parquet files of this size, once unpacked.
+MAX_BROADCAST_BYTES = 4_000_000
+
 # A key with this few rows is never worth splitting, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """Inner or left join to a stored lookup, whose size Spark knows from its files."""
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    """Inner or left join to rows of a stored lookup, whose files bound its size; one without files is counted."""
+    paths = lookup.inputFiles()
+    if not paths:
+        return join_summary(facts, lookup.dropna(subset=[key]), [key], how, spread_by=spread_by)
+    sizes = accumulate(file_size(lookup.sparkSession, path) for path in paths)
+    if all(size <= MAX_BROADCAST_BYTES for size in sizes):
         return facts.join(F.broadcast(lookup), key, how)
     facts, lookup = _salted(facts, lookup, hot_keys(facts, [key]), [key], spread_by)
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
@@ -90,7 +98,8 @@ class KeyedBatch:
         for key in self.keys:
             low, high = (F.lit(end).cast(table.schema[key].dataType) for end in self.measures[f"range_of_{key}"])
             table = table.where(F.col(key).between(low, high))
-        return table.join(F.broadcast(self.rows), [*self.keys], "left_semi") if self._is_small else table
+        keys = self.rows.select(*self.keys)
+        return table.join(F.broadcast(keys), keys.columns, "left_semi") if self._is_small else table
 
     def matches_in(self, table: DataFrame) -> DataFrame:
         """Exactly the table's rows with one of these keys."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import total
+from meterwell.operators.joins import join_summary
 from meterwell.sources.tables import read_table
 
 
@@ -18,7 +19,8 @@ def _capacity_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hotels, rooms and beds per region, with zeros for regions that have none."""
     regions = read_table(spark, data_dir, "service_regions")
-    matched = regions.join(_capacity_per_code(spark, data_dir), "region_code", "left")
+    coded = _capacity_per_code(spark, data_dir).dropna(subset=["region_code"])
+    matched = join_summary(regions, coded, ["region_code"], "left", spread_by="region")
     return matched.select("region", "hotels", "rooms", "beds").fillna(0)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import total
-from meterwell.operators.joins import join_lookup
+from meterwell.operators.joins import join_summary
 from meterwell.plans.scope import FIRST_DAY
 from meterwell.reporting import JobResult, report, set_aside
 from meterwell.scratch import checkpoint
@@ -24,7 +24,8 @@ def place_listings(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Each listing with either its ``region`` or the ``reason`` why its reviews cannot be counted."""
     has_position = F.forall(F.array("latitude", "longitude"), lambda degrees: degrees.isNotNull() & ~F.isnan(degrees))
     reason = F.when(F.isnull("region"), "no_region").when(~has_position, "no_position")
-    return join_lookup(listings, neighbourhoods, "neighbourhood", "left", spread_by="listing_id").select(
+    named = neighbourhoods.dropna(subset=["neighbourhood"])
+    return join_summary(listings, named, ["neighbourhood"], "left", spread_by="listing_id").select(
         "listing_id", "neighbourhood", F.when(has_position, F.col("region")).alias("region"), reason.alias("reason")
     )
 

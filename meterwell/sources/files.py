@@ -1,6 +1,7 @@
 """File system checks and small metadata files, on whichever Hadoop file system holds a path."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    matching = file_system.listStatus(location, _hadoop(spark, "GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in matching)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if ``path`` holds anything but Spark's output, so that a mistyped output path wipes nothing else."""
     file_system, location = _locate(spark, path)
