@@ -19,19 +19,20 @@ from meterwell.scratch import measured_checkpoint
 from meterwell.session import side_by_side
 from meterwell.sources.store import Change, Store, StoredTable
 
-LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", sorted_by="processed_id")
+LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", span="processed_id div 10000000")
 YEARLY_SUMS = StoredTable(
     "object_years",
     "object_id string, year int, " + ", ".join(f"{name} {kind}" for name, kind in yearly.MEASURES.items()),
-    sorted_by="year",
     key=("object_id", "year"),
+    span="year",
+    bucketed_by="object_id",
 )
 OBJECTS = StoredTable(
     "objects",
     "object_id string, "
     + ", ".join(f"{name} struct<reading_id: bigint, value: {kind}>" for name, kind in yearly.ATTRIBUTES.items()),
-    sorted_by="object_id",
     key=("object_id",),
+    bucketed_by="object_id",
 )
 
 
@@ -49,10 +50,11 @@ def stored_consumption(store: Store) -> DataFrame:
 
 
 def reset_ledger(spark: SparkSession, store_dir: str) -> None:
-    """Make every reading new again. The sums go with the ledger, or a reload would double them."""
+    """Make every reading new again, also to a stream. The sums go too, or a reload would double them."""
     with Store(spark, store_dir).change() as change:
         for table in (LEDGER, YEARLY_SUMS, OBJECTS):
             change.clear(table)
+        change.restart_stream()
 
 
 def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run_date: date) -> dict[str, int]:
@@ -81,16 +83,16 @@ def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> D
 
     Exports mostly repeat what was loaded before, so only the id column is compared with the ledger.
     """
-    key = ["reading_id"]
-    new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
+    key = ["processed_id"]
+    offered = offered.withColumnRenamed("reading_id", "processed_id")
+    new_ids = offered_ids = change.batch(LEDGER, offered.groupBy(*key).count(), key, most_copies=F.max("count"))
     if offered_ids and not change.is_blank(LEDGER):
         # An anti join with the whole ledger would shuffle all of it, however few readings are offered.
-        known = offered_ids.narrow(change.read(LEDGER).select(F.col("processed_id").alias("reading_id")))
-        new_ids = KeyedBatch.of(offered_ids.rows.join(known, key, "left_anti"), key)
+        new_ids = KeyedBatch.of(offered_ids.rows.join(change.read_near(LEDGER, offered_ids), key, "left_anti"), key)
     if not new_ids:
         return None
 
-    entries = new_ids.rows.select(F.col("reading_id").alias("processed_id"), F.lit(run_date).alias("date_processed"))
-    change.write(LEDGER, entries)
+    change.write(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)))
     fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
-    return fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
+    once = fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
+    return once.withColumnRenamed("processed_id", "reading_id")

@@ -1,14 +1,14 @@
-"""Parquet tables that incremental jobs change together or not at all.
+"""Partitioned Parquet tables that incremental jobs change together or not at all.
 
 A change writes new folders beside the old ones, then publishes a numbered manifest that lists the
-folders making up each table. Readers follow the latest manifest only, so whatever a stopped run left
-behind is never read, and running it again is safe. Nothing is overwritten or removed. A store takes
-one writer at a time; a writer that was overtaken fails when it publishes.
+folders making up each partition of each table. Readers follow the latest manifest only, so whatever a
+stopped run left behind is never read, and running it again is safe. Nothing is overwritten or removed.
+A store takes one writer at a time; a writer that was overtaken fails when it publishes.
 """
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -17,51 +17,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import KeyedBatch
+from meterwell.session import shuffle_partitions
 from meterwell.sources import files
+from meterwell.sources.tables import literal_table
 
-# The place of a row's folder among its table's folders; the highest holds the newest rows.
+# The number of the write that stored a row; of rows with the same key, the highest is the newest.
 _LAYER = "_layer"
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table of a store. With a ``key``, a row replaces earlier rows that have the same key.
 
-    A rewrite sorts the table on ``sorted_by``, best the column of which a batch touches a narrow range.
+    Rows are partitioned by ``span``, an SQL expression of which a batch has few values, such as the year, and
+    within it by a hash of the column ``bucketed_by``. Both must depend on the key alone.
     """
 
     name: str
     schema: str
-    sorted_by: str
     key: tuple[str, ...] = ()
+    span: str = "0"
+    bucketed_by: str | None = None
 
 
 @dataclass
 class Manifest:
-    """Each table's folders, oldest first, and the last stream batch that was applied."""
+    """The folders of each table and partition, oldest first, and how far the stream that feeds them has come."""
 
+    buckets: int
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    writes: dict[str, int] = field(default_factory=dict)
+    generation: int = 0
     last_batch: int = -1
 
 
 class Store:
     """The tables under one root folder.
 
-    An upsert writes only the changed rows, and reading keeps the newest row of each key. Once a table
-    has ``max_folders`` folders, the next write first rewrites it as one, which bounds that work.
+    An upsert reads only the partitions of its keys and writes only the changed rows; reading keeps the newest row
+    of each key. A partition that has grown past ``max_folders`` folders is rewritten as one. ``buckets`` is fixed
+    when the store is created, by default in proportion to the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_folders: int = 16):
+    def __init__(self, spark: SparkSession, root: str, max_folders: int = 16, buckets: int | None = None):
         self.spark = spark
         self.root = root
         self.max_folders = max_folders
+        self.buckets = buckets or max(shuffle_partitions(spark) // 50, 1)
 
     def manifest(self) -> Manifest:
         """The latest manifest, or an empty one for a store that does not exist yet."""
         version = self._latest_version()
         if not version:
-            return Manifest()
+            return Manifest(self.buckets)
         return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
 
     def snapshot(self) -> "Snapshot":
@@ -104,19 +114,40 @@ class Snapshot:
         self.manifest = manifest
 
     def is_blank(self, table: StoredTable) -> bool:
-        """Whether nothing was written to the table since it was created or cleared."""
+        """Whether no row was written to the table since it was created or cleared."""
         return not self._folders(table)
 
     def read(self, table: StoredTable) -> DataFrame:
-        rows = self._layers(table)
-        return (_newest(rows, table.key) if table.key and len(self._folders(table)) > 1 else rows).drop(_LAYER)
+        return self._current(table, self._folders(table))
 
-    def _layers(self, table: StoredTable) -> DataFrame:
-        paths = (f"{self.store.root}/{folder}" for folder in self._folders(table))
+    def batch(self, table: StoredTable, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> KeyedBatch:
+        """Rows with distinct ``keys``, along with the table's partitions in which those keys lie."""
+        return KeyedBatch.of(rows, keys, partitions=F.collect_set(self._partition(table)), **aggregates)
+
+    def read_near(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
+        """All stored rows with the batch's keys, and perhaps others from the same partitions."""
+        return batch.narrow(self._current(table, batch.measures["partitions"]))
+
+    def _current(self, table: StoredTable, partitions: Iterable[str]) -> DataFrame:
+        """Only partitions with several folders can hold replaced rows, so only they are shuffled."""
+        layered = {name for name in partitions if table.key and len(self._folders(table).get(name, ())) > 1}
+        rows = self._layers(table, set(partitions) - layered)
+        return (rows.union(_newest(self._layers(table, layered), table.key)) if layered else rows).drop(_LAYER)
+
+    def _layers(self, table: StoredTable, partitions: Iterable[str]) -> DataFrame:
+        folders = (folder for name in sorted(partitions) for folder in self._folders(table).get(name, ()))
+        return self._scan(table, folders)
+
+    def _scan(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self.store.root}/{folder}" for folder in folders)
         return self.store.spark.read.schema(f"{table.schema}, {_LAYER} int").parquet(*paths)
 
-    def _folders(self, table: StoredTable) -> list[str]:
-        return self.manifest.folders.get(table.name, [])
+    def _partition(self, table: StoredTable) -> Column:
+        bucket = F.pmod(F.xxhash64(table.bucketed_by), F.lit(self.manifest.buckets)) if table.bucketed_by else F.lit(0)
+        return F.concat_ws("_", F.expr(table.span), bucket)
+
+    def _folders(self, table: StoredTable) -> dict[str, list[str]]:
+        return self.manifest.folders.setdefault(table.name, {})
 
 
 class Change(Snapshot):
@@ -126,44 +157,72 @@ class Change(Snapshot):
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored. In a keyed table they replace the rows with their keys."""
-        if len(self._folders(table)) >= self.store.max_folders:
-            current = self.read(table)
-            self.clear(table)
-            self._add_folder(table, current.orderBy(table.sorted_by, *table.key))
-        return self._add_folder(table, rows)
+        folders, added = self._folders(table), self._write_partitions(table, rows)
+        for name, folder in added.items():
+            folders.setdefault(name, []).append(folder)
+        if crowded := [name for name in added if len(folders[name]) > self.store.max_folders]:
+            for name, folder in self._write_partitions(table, self._current(table, crowded)).items():
+                folders[name] = [folder]
+        return self._scan(table, added.values()).drop(_LAYER)
 
     def merge(self, table: StoredTable, increments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
         """Fold ``increments``, one per key, into the stored rows with ``aggregates``; return the changed rows."""
         if self.is_blank(table):
             return self.write(table, increments)
-        batch, top = KeyedBatch.of(increments, table.key), len(self._folders(table))
-        stacked = batch.rows.withColumn(_LAYER, F.lit(top)).unionByName(batch.narrow(self._layers(table)))
+        batch = self.batch(table, increments.to(StructType.fromDDL(table.schema)), table.key)
+        stored, top = batch.narrow(self._layers(table, batch.measures["partitions"])), self._next_layer(table)
+        stacked = batch.rows.withColumn(_LAYER, F.lit(top)).unionByName(stored)
         # Where a key has an increment, its two newest rows are that increment and the stored total.
         merged = _newest(stacked, table.key, 2).groupBy(*table.key).agg(*aggregates, F.max(_LAYER).alias(_LAYER))
         return self.write(table, merged.where(F.col(_LAYER) == top))
 
     def clear(self, table: StoredTable) -> None:
-        self._set_folders(table, [])
+        self._folders(table).clear()
+        self.modified = True
+
+    def restart_stream(self) -> None:
+        """Forget the stream's progress, so that its next start reads all of its inbox again."""
+        self.manifest.generation += 1
+        self.manifest.last_batch = -1
+        self.modified = True
 
-    def claim_batch(self, batch_id: int) -> bool:
+    def claim_batch(self, generation: int, batch_id: int) -> bool:
         """Record a stream's batch in this change; false if an earlier change has applied it already."""
+        if generation != self.manifest.generation:
+            raise RuntimeError("The store was reset while this stream was running; start the stream again.")
         if batch_id <= self.manifest.last_batch:
             return False
         self.manifest.last_batch = batch_id
         self.modified = True
         return True
 
-    def _add_folder(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        earlier = self._folders(table)
+    def _next_layer(self, table: StoredTable) -> int:
+        return self.manifest.writes.get(table.name, 0) + 1
+
+    def _write_partitions(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
+        """Write one new folder for each partition that the rows touch."""
         folder = f"{table.name}/{self.manifest.version + 1:010d}-{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        rows.to(StructType.fromDDL(table.schema)).withColumn(_LAYER, F.lit(len(earlier))).write.parquet(path)
-        self._set_folders(table, [*earlier, folder])
-        return self.store.spark.read.schema(table.schema).parquet(path)
-
-    def _set_folders(self, table: StoredTable, folders: list[str]) -> None:
-        self.manifest.folders[table.name] = folders
+        layer = self.manifest.writes[table.name] = self._next_layer(table)
         self.modified = True
+        (
+            rows.to(StructType.fromDDL(table.schema))
+            .withColumns({_LAYER: F.lit(layer), _PARTITION: self._partition(table)})
+            .hint("rebalance", _PARTITION)
+            .sortWithinPartitions(_PARTITION, *table.key)
+            .write.parquet(path, partitionBy=_PARTITION)
+        )
+        written = files.names_in(self.store.spark, path, f"{_PARTITION}=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+
+
+def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The folders of a store that no table uses any more, which may be deleted while no job is running."""
+    tables = Store(spark, store_dir).manifest().folders
+    used = {folder for partitions in tables.values() for folders in partitions.values() for folder in folders}
+    writes = (f"{table}/{name}" for table in tables for name in files.names_in(spark, f"{store_dir}/{table}"))
+    present = (f"{write}/{name}" for write in writes for name in files.names_in(spark, f"{store_dir}/{write}", "*=*"))
+    return literal_table(spark, [[f"{store_dir}/{folder}"] for folder in present if folder not in used], "path string")
 
 
 def _newest(rows: DataFrame, key: Sequence[str], count: int = 1) -> DataFrame:

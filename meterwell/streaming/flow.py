@@ -14,22 +14,25 @@ from meterwell.sources.store import Change, Snapshot, Store, StoredTable
 from meterwell.streaming.runner import Inbox, follow
 
 STATION_DAY = ("station_id", "day")
+STATION_SEASON = ("station_id", "day_of_year")
 
 STATION_DAYS = StoredTable(
     "station_days",
     "station_id bigint, day date, samples bigint, volume double, last_sample timestamp_ltz",
-    sorted_by="day",
     key=STATION_DAY,
+    span="year(day)",
+    bucketed_by="station_id",
 )
 FENCES = StoredTable(
-    "fences", "station_id bigint, day_of_year int, fence_low double, fence_high double", sorted_by="station_id"
+    "fences", "station_id bigint, day_of_year int, fence_low double, fence_high double", bucketed_by="station_id"
 )
 # A withdrawn alert stays in the table with a null direction.
 ALERTS = StoredTable(
     "alerts",
     "station_id bigint, day date, volume double, fence_low double, fence_high double, direction string",
-    sorted_by="day",
     key=STATION_DAY,
+    span="year(day)",
+    bucketed_by="station_id",
 )
 
 # Fences are learnt from the days before this one, and alerts are raised from it on.
@@ -64,12 +67,13 @@ def follow_flow_alerts(inbox: Inbox, store: Store, data_dir: str, since: date =
         changed = _merge_days(change, _day_totals(log).where(utc_day("last_sample") >= since))
         volume, low, high = F.col("volume"), F.col("fence_low"), F.col("fence_high")
         direction = F.when(DEFAULT_FENCES.is_outside(volume, low, high), F.when(volume < low, "low").otherwise("high"))
-        standing = standing_alerts(change).select(*STATION_DAY, F.lit(True).alias("was_raised"))
+        days = changed.withColumn("day_of_year", F.dayofyear("day"))
+        fences = change.read_near(FENCES, change.batch(FENCES, days.select(*STATION_SEASON).distinct(), STATION_SEASON))
+        standing = change.read_near(ALERTS, change.batch(ALERTS, changed, STATION_DAY)).where(F.isnotnull("direction"))
         judged = (
-            changed.withColumn("day_of_year", F.dayofyear("day"))
-            .join(change.read(FENCES), ["station_id", "day_of_year"], "left")
+            days.join(fences, list(STATION_SEASON), "left")
             .withColumn("direction", direction)
-            .join(standing, list(STATION_DAY), "left")
+            .join(standing.select(*STATION_DAY, F.lit(True).alias("was_raised")), list(STATION_DAY), "left")
         )
         change.write(ALERTS, judged.where(F.isnotnull("direction") | F.col("was_raised")))
 

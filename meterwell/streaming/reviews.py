@@ -12,8 +12,9 @@ from meterwell.streaming.runner import Inbox, follow
 REVIEW_COUNTS = StoredTable(
     "review_counts",
     "review_date date, region string, reviews bigint",
-    sorted_by="review_date",
     key=("review_date", "region"),
+    span="year(review_date)",
+    bucketed_by="region",
 )
 
 

@@ -30,10 +30,11 @@ def follow(inbox: Inbox, table: str, store: Store, apply: Callable[[Change, Data
     the replay is skipped if they were published and repeated if they were not. The stream's progress
     is kept inside the store, since either is meaningless without the other.
     """
+    generation = store.manifest().generation
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with Store(batch.sparkSession, store.root, store.max_folders).change() as change:
-            if change.claim_batch(batch_id):
+        with Store(batch.sparkSession, store.root, store.max_folders, store.buckets).change() as change:
+            if change.claim_batch(generation, batch_id):
                 apply(change, batch)
 
     reader = store.spark.readStream.schema(SCHEMAS[table])
@@ -44,7 +45,7 @@ def follow(inbox: Inbox, table: str, store: Store, apply: Callable[[Change, Data
     trigger = {"processingTime": inbox.interval} if inbox.interval else {"availableNow": True}
     return (
         arrivals.writeStream.foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/progress")
+        .option("checkpointLocation", f"{store.root}/progress/{generation}")
         .trigger(**trigger)
         .start()
     )

@@ -11,7 +11,7 @@ from meterwell.definitions import definition
 from meterwell.operators import joins
 from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
 from meterwell.sources import files
-from meterwell.sources.store import Store, StoredTable
+from meterwell.sources.store import Store, StoredTable, superseded_folders
 from meterwell.sources.tables import SCHEMAS, literal_table, read_table
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.flow import STATION_DAYS, follow_flow, follow_flow_alerts, learn_fences, standing_alerts
@@ -19,7 +19,7 @@ from meterwell.streaming.reviews import REVIEW_COUNTS, follow_reviews
 from meterwell.streaming.runner import Inbox
 from tests.support import assert_same_rows, rows_of, run_sql
 
-TOTALS = StoredTable("totals", "name string, amount bigint", sorted_by="name", key=("name",))
+TOTALS = StoredTable("totals", "name string, amount bigint", key=("name",), span="length(name)", bucketed_by="name")
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
 
 
@@ -79,7 +79,37 @@ def test_merges_survive_compaction(spark, store):
         with store.change() as change:
             change.merge(TOTALS, literal_table(spark, increments, TOTALS.schema), [F.sum("amount").alias("amount")])
     assert rows_of(store.read(TOTALS)) == [("a", 7), ("b", 1), ("c", 6)]
-    assert (store.manifest().version, len(store.manifest().folders["totals"])) == (4, 2)
+    assert (store.manifest().version, len(store.manifest().folders["totals"]["1_0"])) == (4, 2)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_small_batches_neither_read_nor_rewrite_other_partitions(spark, tmp_path):
+    store = Store(spark, str(tmp_path), buckets=4)
+
+    def add_one(*names: str) -> dict[str, list[str]]:
+        increments = literal_table(spark, [(name, 1) for name in names], TOTALS.schema)
+        with store.change() as change:
+            change.merge(TOTALS, increments, [F.sum("amount").alias("amount")])
+        return store.manifest().folders["totals"]
+
+    others = [str(number) for number in range(200)]
+    (touched,) = add_one("ab")
+    before = add_one(*others)
+    elsewhere = [tmp_path / folders[0] for name, folders in before.items() if name != touched]
+    # The other partitions' files are deliberately corrupted, so that any read of them fails.
+    intact = {path: path.read_bytes() for folder in elsewhere for path in folder.glob("*.parquet")}
+    for path in intact:
+        path.write_bytes(b"unreadable")
+    for _ in range(20):
+        after = add_one("ab")
+    for path, content in intact.items():
+        path.write_bytes(content)
+
+    assert len(intact) >= 10
+    assert len(after.pop(touched)) == 6
+    assert after == {name: folders for name, folders in before.items() if name != touched}
+    assert dict(rows_of(store.read(TOTALS))) == {"ab": 21, **dict.fromkeys(others, 1)}
+    assert [Path(path).name for (path,) in rows_of(superseded_folders(spark, store.root))] == [f"part={touched}"] * 17
 
 
 def test_a_writer_that_was_overtaken_fails(spark, store):
@@ -133,6 +163,17 @@ def test_streamed_readings_equal_a_full_load(spark, rough_tables, inbox, store):
     assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), rough_tables))
 
 
+def test_a_stream_fills_the_store_again_after_a_reset(spark, small_tables, inbox, store):
+    deliver(inbox, read_table(spark, small_tables, "meter_readings"))
+    follow_readings(inbox, store, small_tables).awaitTermination()
+    reset_ledger(spark, store.root)
+    assert stored_consumption(store).isEmpty()
+    with pytest.raises(RuntimeError, match="was reset"), store.change() as change:
+        change.claim_batch(generation=0, batch_id=1)
+    follow_readings(inbox, store, small_tables).awaitTermination()
+    assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), small_tables))
+
+
 def test_streamed_reviews_equal_a_full_count(spark, rough_tables, inbox, store):
     deliver(inbox, read_table(spark, rough_tables, "rental_reviews"), 3)
     follow_reviews(inbox, store, rough_tables).awaitTermination()
