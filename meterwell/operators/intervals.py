@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from meterwell.functions.calendar import day_in
 from meterwell.functions.numeric import counting, finite
 
+_BITS_PER_MAGNITUDE = 8
+
 
 class Grain(Enum):
     """A calendar period. Periods are numbered consecutively, so a run of them is a run of integers."""
@@ -69,10 +71,13 @@ def has_dates() -> Column:
     return F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
 
 
-def split_intervals(df: DataFrame, grain: Grain, day_count: DayCount, since: date | None = None) -> DataFrame:
+def split_intervals(
+    df: DataFrame, grain: Grain, day_count: DayCount, since: date | None = None, keep_empty: bool = False
+) -> DataFrame:
     """One row per interval and period, with ``piece_start``, ``piece_end`` and ``days`` added.
 
     Intervals that lack a date give no rows. Periods before the one holding ``since`` are never generated.
+    With ``keep_empty``, a dated interval without any piece gives one row in which the added columns are null.
     """
     start, end = F.col("start_date"), F.col("end_date")
     if day_count is DayCount.INCLUSIVE:
@@ -89,14 +94,14 @@ def split_intervals(df: DataFrame, grain: Grain, day_count: DayCount, since: dat
     if since:
         first_period = F.greatest(first_period, grain.number(F.lit(since)))
 
-    period = F.col("_period")
+    period, explode = F.col("_period"), F.explode_outer if keep_empty else F.explode
     pieces = (
         df.where(has_dates())
-        .withColumn("_period", F.explode(counting(first_period, grain.number(last))))
+        .withColumn("_period", explode(counting(first_period, grain.number(last))))
         .withColumns(
             {
-                "piece_start": F.greatest(first, grain.first_day(period)),
-                "piece_end": F.least(last, F.date_sub(grain.first_day(period + 1), 1)),
+                "piece_start": F.when(period.isNotNull(), F.greatest(first, grain.first_day(period))),
+                "piece_end": F.when(period.isNotNull(), F.least(last, F.date_sub(grain.first_day(period + 1), 1))),
             }
         )
     )
@@ -108,12 +113,14 @@ def split_intervals(df: DataFrame, grain: Grain, day_count: DayCount, since: dat
     return pieces.withColumn("days", F.datediff("piece_end", "piece_start") + last_day_counts).drop("_period")
 
 
-def allocate(df: DataFrame, grain: Grain, day_count: DayCount, since: date | None = None) -> DataFrame:
+def allocate(
+    df: DataFrame, grain: Grain, day_count: DayCount, since: date | None = None, keep_empty: bool = False
+) -> DataFrame:
     """:func:`split_intervals`, with each piece's share of the volume added as ``consumption``."""
     consumption = F.col("days") * daily_rate()
     if day_count is DayCount.EXACT:
         consumption = F.when(F.col("days") == period_days(), finite("volume")).otherwise(consumption)
-    return split_intervals(df, grain, day_count, since).withColumn("consumption", consumption)
+    return split_intervals(df, grain, day_count, since, keep_empty).withColumn("consumption", consumption)
 
 
 def daily_totals(df: DataFrame, keys: list[str], rate: Column, since: date | None = None) -> DataFrame:
@@ -122,8 +129,12 @@ def daily_totals(df: DataFrame, keys: list[str], rate: Column, since: date | Non
     An interval is active from its earlier date to its later, both included; days without an active
     interval are left out. Rather than one row per interval and day, each interval gives two events
     that switch it on and off. Events are summed per day before the shuffle, so however many intervals
-    a key has, its running sum passes over at most one row per calendar day.
+    a key has, a running sum passes over at most one row per calendar day.
+
+    Switching off a huge rate leaves a rounding error that could swamp the ordinary ones for good. Each order of
+    magnitude therefore has its own running sum, which counts only while one of its intervals is active.
     """
+    magnitude = F.floor(F.log2(F.greatest(F.abs(rate), F.lit(1.0))) / _BITS_PER_MAGNITUDE).alias("_magnitude")
     first, last = F.least("start_date", "end_date"), F.greatest("start_date", "end_date")
     if since:
         first = F.greatest(first, F.lit(since))
@@ -131,13 +142,15 @@ def daily_totals(df: DataFrame, keys: list[str], rate: Column, since: date | Non
     def event(day: Column, sign: int) -> Column:
         return F.struct(F.unix_date(day).alias("_day"), F.lit(sign).alias("active"), (sign * rate).alias("total"))
 
+    sums = [F.sum(name).alias(name) for name in ("active", "total")]
     changes = (
         df.where(has_dates() & (first <= last))
-        .select(*keys, F.inline(F.array(event(first, 1), event(F.date_add(last, 1), -1))))
-        .groupBy(*keys, "_day")
-        .agg(F.sum("active").alias("active"), F.sum("total").alias("total"))
+        .select(*keys, magnitude, F.inline(F.array(event(first, 1), event(F.date_add(last, 1), -1))))
+        .groupBy(*keys, "_magnitude", "_day")
+        .agg(*sums)
+        .repartition(*keys)
     )
-    in_time = Window.partitionBy(*keys).orderBy("_day")
+    in_time = Window.partitionBy(*keys, "_magnitude").orderBy("_day")
     stretches = changes.withColumns(
         {
             "active": F.sum("active").over(in_time),
@@ -148,7 +161,8 @@ def daily_totals(df: DataFrame, keys: list[str], rate: Column, since: date | Non
     return (
         stretches.where(F.col("active") > 0)
         .withColumn("_day", F.explode(F.sequence("_day", F.col("_next_change") - 1)))
-        .select(*keys, F.date_from_unix_date("_day").alias("day"), "active", "total")
+        .groupBy(*keys, F.date_from_unix_date("_day").alias("day"))
+        .agg(*sums)
     )
 
 

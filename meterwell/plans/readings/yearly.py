@@ -5,15 +5,14 @@ that Spark combines before the shuffle, so an object with very many readings is
 be merged with the same aggregates of later readings, which is what incremental loads do.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import total
 from meterwell.operators.intervals import DayCount, Grain, allocate, daily_rate, has_dates
 from meterwell.plans.readings.rules import with_region
 from meterwell.plans.scope import ANONYMISED_REGION, FIRST_DAY
-from meterwell.reporting import JobResult, report
-from meterwell.scratch import measured_checkpoint
+from meterwell.reporting import JobResult, report, watch
 from meterwell.sources.delimited import COMMA, Dialect, read_readings_export, write_result_csv
 from meterwell.sources.lookups import POSTCODE_LOOKUP
 from meterwell.sources.tables import read_table
@@ -43,17 +42,24 @@ def earliest_attributes() -> list[Column]:
 
 def yearly_sums(usable: DataFrame) -> DataFrame:
     """Cut the readings at each New Year and sum the pieces' rates, days and volumes per object and year."""
-    pieces = allocate(usable, Grain.YEAR, DayCount.PERIOD_END, since=FIRST_DAY)
-    dated = pieces.withColumns({"year": F.year("piece_start"), "consumption_per_day": daily_rate()})
-    return dated.groupBy("object_id", "year").agg(*summed_measures())
+    return _yearly_pieces(usable).groupBy("object_id", "year").agg(*summed_measures())
 
 
 def first_attributes(usable: DataFrame) -> DataFrame:
     """Each object's first known ``value`` of every attribute, paired with the ``reading_id`` that gave it."""
+    return _with_sightings(usable).groupBy("object_id").agg(*earliest_attributes())
+
+
+def _yearly_pieces(usable: DataFrame, keep_empty: bool = False) -> DataFrame:
+    pieces = allocate(usable, Grain.YEAR, DayCount.PERIOD_END, FIRST_DAY, keep_empty)
+    return pieces.withColumns({"year": F.year("piece_start"), "consumption_per_day": daily_rate()})
+
+
+def _with_sightings(usable: DataFrame) -> DataFrame:
     sightings = {
         name: F.when(F.col(name).isNotNull(), F.struct("reading_id", F.col(name).alias("value"))) for name in ATTRIBUTES
     }
-    return usable.withColumns(sightings).groupBy("object_id").agg(*earliest_attributes())
+    return usable.withColumns(sightings)
 
 
 def with_attributes(sums: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -64,22 +70,28 @@ def with_attributes(sums: DataFrame, attributes: DataFrame) -> DataFrame:
 
 
 def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
-    """One row per object and year from 2010, with the object's first known attributes by ``reading_id``."""
-    usable = with_region(readings, postcodes).where(is_usable())
-    return with_attributes(yearly_sums(usable), first_attributes(usable))
+    """One row per object and year from 2010, with the object's first known attributes by ``reading_id``.
+
+    One pass gives both halves. Readings without a piece share a null year, which only passes on their attributes,
+    and the window over an object sees no more than one row per year.
+    """
+    pieces = _yearly_pieces(with_region(readings, postcodes).where(is_usable()), keep_empty=True)
+    years = _with_sightings(pieces).groupBy("object_id", "year").agg(*summed_measures(), *earliest_attributes())
+    earliest = {name: F.min(name).over(Window.partitionBy("object_id")).value for name in ATTRIBUTES}
+    return years.withColumns(earliest).where(F.isnotnull("year"))
 
 
 def run_yearly_consumption(
     spark: SparkSession, export_path: str, lookup_path: str, output_path: str, dialect: Dialect = COMMA
 ) -> JobResult:
     """Turn a full readings export into the object-year table, written as CSV."""
-    readings, dropped = measured_checkpoint(
+    readings, dropped = watch(
         read_readings_export(spark, export_path, dialect),
-        null_start_dates=F.count_if(F.isnull("start_date")),
-        null_end_dates=F.count_if(F.isnull("end_date")),
+        null_start_dates=F.isnull("start_date"),
+        null_end_dates=F.isnull("end_date"),
     )
     stored = write_result_csv(object_years(readings, POSTCODE_LOOKUP.load(spark, lookup_path)), output_path)
-    return report("yearly consumption", stored, dropped)
+    return report("yearly consumption", stored, dropped.get)
 
 
 def yearly_object_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

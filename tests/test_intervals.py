@@ -81,6 +81,15 @@ def test_exact_allocation_conserves_volume_without_a_shuffle(spark, grain):
     assert "Exchange" not in physical_plan(pieces)
 
 
+def test_a_huge_rate_leaves_no_trace_on_other_days(spark):
+    first, last = date(2012, 1, 1), date(2018, 12, 31)
+    huge = {date(2012, 5, 1): 1e15, date(2013, 5, 1): -1e12, date(2014, 5, 1): 1e300}
+    rows = [("a", first, last, 100 / 365), *(("a", day, day, rate) for day, rate in huge.items())]
+    found = daily_totals(literal_table(spark, rows, SCHEMA), ["name"], F.col("volume")).collect()
+    assert len(found) == (last - first).days + 1
+    assert all(row.total == huge.get(row.day, 0) + 100 / 365 for row in found)
+
+
 def test_daily_totals_equal_adding_up_every_day(spark):
     rows = [(name[-1], *rest) for name, *rest in random_readings(150)]
     since = date(2016, 1, 1)

@@ -33,6 +33,7 @@ def scanned_columns(plan: str, table: str) -> list[set[str]]:
         ("dimension_grid", 0),
         ("allocation_reconciliation", 1),
         ("approx_object_counts", 1),
+        ("yearly_object_consumption", 2),
         ("daily_region_demand", 2),
         ("segment_yearly_consumption", 2),
         # One shuffle sums the samples per day and one gathers each station's days; the rest reuses that.
@@ -55,11 +56,16 @@ def test_relational_reports_stay_in_the_jvm_with_few_shuffles(plan, name, shuffl
 def test_scans_read_only_the_columns_they_need(plan):
     assert scanned_columns(plan("flow_monthly_volume"), "flow_samples") == [{"station_id", "datetime_utc", "demand_m3"}]
     assert scanned_columns(plan("region_year_consumption"), "meter_readings") == [
-        {"object_id", "start_date", "end_date", "volume", "postcode"},
-        {"reading_id", "object_id", "start_date", "end_date", "postcode"},
+        {"reading_id", "object_id", "start_date", "end_date", "volume", "postcode"}
     ]
 
 
+def test_the_object_years_take_one_pass_over_the_readings(plan):
+    text = plan("yearly_object_consumption")
+    assert len(scanned_columns(text, "meter_readings")) == 1
+    assert not re.search("ExistingRDD|SortMergeJoin", text)
+
+
 def test_the_scope_filter_reaches_the_scan(plan):
     assert re.search(r"PushedFilters: \[.*In\(object_type", plan("segment_yearly_consumption"))
 
