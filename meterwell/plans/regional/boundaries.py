@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.geometry import area_and_centroid, project_outline
 from meterwell.functions.parsing import parse_whole_number
+from meterwell.operators.joins import join_summary
 from meterwell.reporting import JobResult, report, set_aside
 from meterwell.scratch import checkpoint
 from meterwell.sources.geojson import parse_features, read_feature_collections, read_feature_lines
@@ -52,18 +53,14 @@ def served_outlines(boundaries: DataFrame, service_regions: DataFrame) -> DataFr
         "municipality", F.col("region").alias("district_name"), F.lit(True).alias("district_served")
     )
     name = F.when(is_district, F.col("district_name")).otherwise(F.col("municipality"))
-    return (
-        boundaries.where(F.col("water") == LAND)
-        .withColumn("is_district", is_district)
-        .join(municipalities.distinct(), ["municipality", "is_district"], "left")
-        .join(districts.distinct(), ["municipality", "district_name"], "left")
-        .where(F.col("municipality_served") | (is_district & F.col("district_served")))
-        .select(
-            "feature_id",
-            F.replace(name, F.lit(BOROUGH_PREFIX)).alias("region_name"),
-            "housing_stock",
-            project_outline("outline").alias("projected"),
-        )
+    land = boundaries.where(F.col("water") == LAND).withColumn("is_district", is_district)
+    for served, key in ((municipalities, "is_district"), (districts, "district_name")):
+        land = join_summary(land, served.dropna().distinct(), ["municipality", key], "left", spread_by="feature_id")
+    return land.where(F.col("municipality_served") | (is_district & F.col("district_served"))).select(
+        "feature_id",
+        F.replace(name, F.lit(BOROUGH_PREFIX)).alias("region_name"),
+        "housing_stock",
+        project_outline("outline").alias("projected"),
     )
 
 
@@ -99,9 +96,9 @@ def _read_usable(
     """Read all layers as one table, from files with a feature per line or from whole collections."""
     read = read_feature_collections if collections else read_feature_lines
     parsed = checkpoint(parse_boundaries(read(spark, boundaries_dir)))
-    unreadable = parsed.where(~F.col("readable")).select("layer", "feature_json")
+    unreadable = parsed.where(~F.col("readable")).select("layer", "file", "feature_json")
     counts = {"unreadable_features": set_aside(unreadable, f"{output_dir}/unreadable_features")}
-    return parsed.where("readable").drop("readable", "feature_json"), counts
+    return parsed.where("readable").drop("readable", "file", "feature_json"), counts
 
 
 def _boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
