@@ -9,6 +9,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard errors on either side of a 95% normal interval.
+Z_95 = 1.959964
+
 
 def _special(owner: str, method: str, *arguments: Column) -> Column:
     doubles = [argument.cast("double") for argument in arguments]
@@ -25,6 +28,13 @@ def normal_cdf(z: Column) -> Column:
     return _special("Erf", "erfc", -z / math.sqrt(2)) / 2
 
 
+def normal_test(estimate: str, std_error: str) -> dict[str, Column]:
+    """``z``, the two-sided ``p_value`` for a true value of 0, and the 95% bounds of a normal estimate."""
+    z, margin = F.try_divide(estimate, std_error), Z_95 * F.col(std_error)
+    bounds = {"ci_lower": F.col(estimate) - margin, "ci_upper": F.col(estimate) + margin}
+    return {"z": z, "p_value": 2 * normal_cdf(-F.abs(z)), **bounds}
+
+
 def normal_quantile(probability: Column) -> Column:
     """The inverse of :func:`normal_cdf`."""
     return math.sqrt(2) * _special("Erf", "erfInv", 2 * probability - 1)

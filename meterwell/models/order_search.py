@@ -36,7 +36,7 @@ def search_orders(
     """One row per series and candidate tried, with its ``aic``; ``is_best`` marks each series' lowest.
 
     A series' candidates share their differencing, so their likelihoods cover the same values. A
-    candidate that cannot be fitted has a null likelihood and the search goes on without it.
+    candidate whose fit fails or does not settle has a null likelihood and the search goes on without it.
     """
     keys = list(series.keys)
     prepared = checkpoint(_with_differencing(df.dropna(subset=[series.value]), series, period, max_d))
@@ -98,7 +98,7 @@ def _fit_candidates(candidates: DataFrame, period: int) -> DataFrame:
             arima.fit(arima.Order(*order, period), y, np.empty((len(y), 0)))
             for y, order in zip(values, orders.itertuples(index=False), strict=True)
         )
-        return pd.Series([fit.log_likelihood if fit else np.nan for fit in fits], dtype=float)
+        return pd.Series([fit.log_likelihood if fit and fit.settled else np.nan for fit in fits], dtype=float)
 
     return checkpoint(
         candidates.repartition(shuffle_partitions(candidates.sparkSession))
