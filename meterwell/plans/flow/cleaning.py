@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from meterwell.operators.outliers import flag_outliers, trim_outliers
 from meterwell.operators.series import carried_forward, interpolated
-from meterwell.plans.flow.volumes import DAILY, daily_volume, flow_daily_volume, typed_flow_samples
+from meterwell.plans.flow.volumes import DAILY, flow_daily_volume
+from meterwell.plans.scope import FIRST_DAY, LAST_DAY
 
 # The refilled series, which feeds the forecast without regressors, ends on this day.
 REFILLED_LAST_DAY = date(2020, 8, 31)
@@ -49,14 +50,16 @@ def seasonal_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_unusual_days(flow_daily_volume(spark, data_dir))
 
 
-def trim_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_interpolate(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = REFILLED_LAST_DAY
+) -> DataFrame:
     """Daily demand cleaned by repeatedly removing seasonal outliers and interpolating over them."""
-    return refill_outliers(daily_volume(typed_flow_samples(spark, data_dir), last_day=REFILLED_LAST_DAY))
+    return refill_outliers(flow_daily_volume(spark, data_dir, first_day, last_day))
 
 
-def trim_mask(spark: SparkSession, data_dir: str) -> DataFrame:
+def trim_mask(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
     """Daily demand cleaned by masking seasonal outliers until none remains, then interpolating once."""
-    return mask_outliers(flow_daily_volume(spark, data_dir))
+    return mask_outliers(flow_daily_volume(spark, data_dir, first_day, last_day))
 
 
 def cleaned_demand_fences(spark: SparkSession, data_dir: str) -> DataFrame:

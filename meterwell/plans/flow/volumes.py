@@ -2,7 +2,7 @@
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.calendar import SECONDS_PER_DAY, calendar_parts, utc_day
@@ -31,14 +31,17 @@ def parse_samples(log: DataFrame) -> DataFrame:
     ).withColumn("time_valid", F.isnotnull("sample_time"))
 
 
-def daily_volume(samples: DataFrame, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
-    """Each station's ``samples`` and ``volume`` per UTC day, without gaps; an empty day has 0 of both.
+def in_period(first_day: date | None, last_day: date | None) -> Column:
+    """Whether a sample lies between two midnights, so ``last_day`` keeps only its first instant; ``None`` is open."""
+    moment = F.col("sample_time")
+    return moment.between(*(datetime.combine(day, time(), UTC) if day else moment for day in (first_day, last_day)))
 
-    The period runs from midnight to midnight, so ``last_day`` keeps only the samples of its first instant.
-    """
-    in_period = F.col("sample_time").between(*(datetime.combine(day, time(), UTC) for day in (first_day, last_day)))
+
+def daily_volume(samples: DataFrame, first_day: date | None = FIRST_DAY, last_day: date | None = LAST_DAY) -> DataFrame:
+    """Each station's ``samples`` and ``volume`` per UTC day of the period, without gaps; an empty day has 0 of both."""
     dated = samples.withColumns({"day": utc_day("sample_time"), "volume": F.col("demand_m3")})
-    return resample_daily(dated, DAILY, in_period).withColumn("volume", F.col("volume") / SAMPLES_PER_HOUR)
+    days = resample_daily(dated, DAILY, in_period(first_day, last_day))
+    return days.withColumn("volume", F.col("volume") / SAMPLES_PER_HOUR)
 
 
 def condensed(samples: DataFrame) -> DataFrame:
@@ -67,14 +70,19 @@ def typed_flow_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_samples(read_table(spark, data_dir, "flow_samples"))
 
 
-def flow_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_daily_volume(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """A gap-free daily demand series per station."""
-    return daily_volume(typed_flow_samples(spark, data_dir))
+    return daily_volume(typed_flow_samples(spark, data_dir), first_day, last_day)
 
 
-def flow_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_monthly_volume(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Each station's demand per month, beside its total for the year."""
-    months = resample_monthly(flow_daily_volume(spark, data_dir), DAILY, F.count("*").alias("days"))
+    days = flow_daily_volume(spark, data_dir, first_day, last_day)
+    months = resample_monthly(days, DAILY, F.count("*").alias("days"))
     year_volume = F.sum("volume").over(Window.partitionBy("station_id", F.year("month_end")))
     return months.select("station_id", "month_end", "days", "volume", year_volume.alias("year_volume"))
 

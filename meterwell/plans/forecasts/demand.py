@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.calendar import WEEKDAY_COLUMNS
 from meterwell.models.arima import Order
-from meterwell.models.sarima import FITTED, Sarima, bounds
+from meterwell.models.sarima import FITTED, UNSETTLED, Sarima, bounds
 from meterwell.operators.decomposition import decompose_stl
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.series import add_future_months, continued, difference, resample_monthly, undifference
 from meterwell.plans.flow.cleaning import REFILLED_LAST_DAY, mask_outliers, refill_outliers
 from meterwell.plans.flow.features import model_months, monthly_features
-from meterwell.plans.flow.volumes import DAILY, MONTHLY, condensed, daily_volume, parse_samples, typed_flow_samples
+from meterwell.plans.flow.volumes import (
+    DAILY,
+    MONTHLY,
+    condensed,
+    daily_volume,
+    in_period,
+    parse_samples,
+    typed_flow_samples,
+)
 from meterwell.plans.flow.weather import WEATHER_MEASURES, weather_monthly
-from meterwell.reporting import JobResult, report, set_aside
+from meterwell.plans.scope import FIRST_DAY, LAST_DAY
+from meterwell.reporting import JobResult, report, set_aside, watch
 from meterwell.scratch import checkpoint, scratch_path
 from meterwell.sources.delimited import PIPE_LOG, Dialect, read_raw_table
 from meterwell.sources.tables import write_table
@@ -45,11 +54,12 @@ def in_training(last_year: int = LAST_TRAINING_YEAR) -> Column:
 def predict_detrended(
     samples: DataFrame,
     last_training_year: int = LAST_TRAINING_YEAR,
-    last_day: date = REFILLED_LAST_DAY,
+    first_day: date | None = FIRST_DAY,
+    last_day: date | None = REFILLED_LAST_DAY,
     months_ahead: int = 0,
 ) -> DataFrame:
     """Clean the flow, take its smooth ``trend`` out of the training months, and predict the rest's changes."""
-    days = refill_outliers(daily_volume(samples, last_day=last_day))
+    days = refill_outliers(daily_volume(samples, first_day, last_day))
     months = add_future_months(resample_monthly(days, DAILY), MONTHLY, months_ahead).withColumn(
         "level", F.when(in_training(last_training_year), F.col("volume"))
     )
@@ -63,15 +73,16 @@ def predict_detrended(
     return DETRENDED_MODEL.predict(detrended, CHANGES)
 
 
-def regression_inputs(features: DataFrame) -> DataFrame:
+def regression_inputs(features: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """The monthly model table with the training months' changes; missing weather counts as 0."""
-    months = features.fillna(0, list(WEATHER_MEASURES)).withColumn("level", F.when(in_training(), F.col("volume")))
+    level = F.when(in_training(last_training_year), F.col("volume"))
+    months = features.fillna(0, list(WEATHER_MEASURES)).withColumn("level", level)
     return months.withColumn("change", difference(LEVELS))
 
 
-def predict_with_regressors(features: DataFrame) -> DataFrame:
+def predict_with_regressors(features: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
     """Predict the changes in demand from the calendar, the weather and earlier months."""
-    return REGRESSION_MODEL.predict(regression_inputs(features), CHANGES)
+    return REGRESSION_MODEL.predict(regression_inputs(features, last_training_year), CHANGES)
 
 
 def rebuild_levels(predictions: DataFrame) -> DataFrame:
@@ -83,7 +94,7 @@ def rebuild_levels(predictions: DataFrame) -> DataFrame:
     trend = ["trend"] if "trend" in predictions.columns else []
     level = undifference(MONTHLY.of("y_hat"), F.col("last_level"))
     return (
-        predictions.where(F.col("status") == FITTED)
+        predictions.where(F.col("status").isin(FITTED, UNSETTLED))
         .withColumn("last_level", F.last("level", ignorenulls=True).over(MONTHLY.so_far))
         .where(F.isnull("level"))
         .withColumn("forecast", level + F.col("trend") if trend else level)
@@ -93,7 +104,7 @@ def rebuild_levels(predictions: DataFrame) -> DataFrame:
 
 
 def set_aside_unfitted(fits: DataFrame, path: str | None) -> int:
-    """List the stations that were too short or could not be fitted, in the shared folder if no path is given."""
+    """List the stations that were too short, failed or did not settle, in the shared folder if no path is given."""
     skipped = fits.where(F.col("status") != FITTED).select("station_id", "status").distinct()
     return set_aside(skipped, path or scratch_path(fits.sparkSession, "skipped_stations"))
 
@@ -104,29 +115,50 @@ def run_demand_forecast(
     output_dir: str,
     dialect: Dialect = PIPE_LOG,
     last_training_year: int = LAST_TRAINING_YEAR,
-    last_day: date = REFILLED_LAST_DAY,
+    first_day: date | None = None,
+    last_day: date | None = None,
     months_ahead: int = 0,
 ) -> JobResult:
     """From flow log files to a stored forecast, with the stations that got none listed beside it.
 
     The forecast covers a station's months after the training years, and ``months_ahead`` beyond its last.
+    The whole log is used unless a period is given, and the samples outside that period are counted.
     """
-    samples = parse_samples(read_raw_table(spark, log_path, "flow_samples", dialect))
-    predictions = checkpoint(predict_detrended(samples, last_training_year, last_day, months_ahead))
-    counts = {"skipped_stations": set_aside_unfitted(predictions, f"{output_dir}/skipped_stations")}
+    samples, seen = watch(
+        parse_samples(read_raw_table(spark, log_path, "flow_samples", dialect)),
+        samples_outside_period=~in_period(first_day, last_day),
+    )
+    predictions = checkpoint(predict_detrended(samples, last_training_year, first_day, last_day, months_ahead))
+    counts = {"skipped_stations": set_aside_unfitted(predictions, f"{output_dir}/skipped_stations"), **seen.get}
     return report("demand forecast", write_table(rebuild_levels(predictions), f"{output_dir}/forecast"), counts)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    skipped_path: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    first_day: date = FIRST_DAY,
+    last_day: date = REFILLED_LAST_DAY,
+) -> DataFrame:
     """Each station's monthly demand after the training years, from its own past alone."""
-    predictions = checkpoint(predict_detrended(typed_flow_samples(spark, data_dir)))
+    samples = typed_flow_samples(spark, data_dir)
+    predictions = checkpoint(predict_detrended(samples, last_training_year, first_day, last_day))
     set_aside_unfitted(predictions, skipped_path)
     return rebuild_levels(predictions)
 
 
-def demand_forecast_exog(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
+def demand_forecast_exog(
+    spark: SparkSession,
+    data_dir: str,
+    skipped_path: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+) -> DataFrame:
     """Each station's monthly demand after the training years, given the calendar and the weather."""
-    predictions = checkpoint(predict_with_regressors(monthly_features(spark, data_dir)))
+    features = monthly_features(spark, data_dir, first_day, last_day)
+    predictions = checkpoint(predict_with_regressors(features, last_training_year))
     set_aside_unfitted(predictions, skipped_path)
     return rebuild_levels(predictions)
 
