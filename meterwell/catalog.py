@@ -21,6 +21,7 @@ from meterwell.plans.readings import (
 )
 from meterwell.plans.regional import boundaries, hotels, indicators, model_table, postcodes, rentals
 from meterwell.plans.supply import baseline, sheets
+from meterwell.sources.store import superseded_folders
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.flow import follow_flow, follow_flow_alerts
 from meterwell.streaming.reviews import follow_reviews
@@ -91,8 +92,13 @@ _REPORTS = (
     demand.forecast_yearly_error,
     diagnostics.decompose_stl,
     diagnostics.training_adf_test,
+    diagnostics.training_correlogram,
+    diagnostics.training_rolling_stats,
+    diagnostics.training_distribution,
     diagnostics.sarima_order_search,
     diagnostics.sarimax_coefficients,
+    diagnostics.sarimax_term_tests,
+    diagnostics.sarimax_fit_summary,
     diagnostics.one_step_predictions,
     diagnostics.residual_diagnostics,
     diagnostics.residual_tests,
@@ -110,6 +116,8 @@ _REPORTS = (
     dataset.panel_dataset,
     fits.variance_components,
     fits.random_effects_fit,
+    fits.random_effects_r_squared,
+    fits.panel_term_tests,
     fits.panel_holdout_errors,
     fits.panel_holdout_metrics,
     mixed.mixed_effects_fit,
@@ -122,6 +130,9 @@ _REPORTS = (
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {report.__name__: report for report in _REPORTS}
 
+# Reports on a store rather than on the input tables.
+STORE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {"superseded_folders": superseded_folders}
+
 JOBS: dict[str, Callable] = {
     "clean": run_cleaning,
     "reset-ledger": incremental.reset_ledger,

@@ -15,21 +15,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics
+from meterwell.reporting import log
 
 # Every step tries all these dampings and lengths in a single pass, and keeps the best.
 DAMPINGS = (1e-3, 3e-2, 1.0)
 STEP_LENGTHS = (0.25, 1.0, 2.0, 6.0)
 
-# With few entities the random terms can absorb everything and the likelihood has no maximum. The fit
-# gives up before their spread passes this many residual deviations.
-MAX_SPREAD = 300.0
-
 
 @dataclass(frozen=True)
 class MixedFit:
-    """The fixed terms' ``coefficients``, and the ``covariance`` of each ordered pair of random terms."""
+    """The fixed terms' ``coefficients`` and ``errors``, and the ``covariance`` of each ordered pair of random terms."""
 
     coefficients: dict[str, float]
+    errors: dict[str, float]
     covariance: dict[tuple[str, str], float]
     residual_variance: float
     converged: bool
@@ -69,10 +67,13 @@ def fit_mixed_effects(
     random: Sequence[str],
     max_steps: int = 30,
     tolerance: float = 1e-3,
+    max_spread: float = 300.0,
 ) -> MixedFit:
     """Fit the rows that have a target. ``fixed`` starts with a column of ones and includes ``random``.
 
-    The fit has converged once a step changes twice the log-likelihood by less than ``tolerance``.
+    The fit has converged once a step changes twice the log-likelihood by less than ``tolerance``. With few
+    entities the random terms can absorb everything and the likelihood has no maximum, so the fit also ends before
+    their spread passes ``max_spread`` residual deviations. A fit that has not converged logs which limit it met.
     """
     blocks = EntityBlocks(panel.dropna(subset=[target]), entity, [*fixed, target])
     random_columns = [fixed.index(term) for term in random]
@@ -80,24 +81,29 @@ def fit_mixed_effects(
     identity = np.eye(design.random.shape[1])
     pooled, point = _evaluate(blocks, design, [0 * identity, identity])
 
-    converged = False
+    converged, limit = False, f"max_steps={max_steps}"
     for _ in range(max_steps):
         best = min(_evaluate(blocks, design, _newton_steps(blocks, design, point)), key=lambda trial: trial.deviance)
-        if np.linalg.norm(best.factor, 2) > MAX_SPREAD:
+        if np.linalg.norm(best.factor, 2) > max_spread:
+            limit = f"max_spread={max_spread}"
             break
         gain = point.deviance - best.deviance
         point = best if gain > 0 else point
         if gain < tolerance:
-            converged = bool(abs(gain) < tolerance)
+            converged, limit = bool(abs(gain) < tolerance), "a point from which no step led on"
             break
+    if not converged:
+        log.warning("The mixed model of %s did not converge: it stopped at %s", target, limit)
     if pooled.deviance <= point.deviance:
         point = pooled
 
     coefficients = -(design.fixed @ point.to_residual)[:-1]
+    unit_errors = np.linalg.norm(np.linalg.solve(point.gram_root, design.fixed[:-1, :-1].T), axis=0)
     loadings = design.random[random_columns] @ point.factor
     covariance = point.variance * loadings @ loadings.T
     return MixedFit(
         dict(zip(fixed, coefficients.tolist(), strict=True)),
+        dict(zip(fixed, (np.sqrt(point.variance) * unit_errors).tolist(), strict=True)),
         {(random[i], random[j]): float(value) for (i, j), value in np.ndenumerate(covariance)},
         float(point.variance),
         converged,

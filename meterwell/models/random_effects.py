@@ -49,6 +49,21 @@ class RandomEffectsFit:
         (squares,) = self.blocks.aggregate(squared_influence)
         return dict(zip(self.coefficients, np.sqrt(squares).tolist(), strict=True))
 
+    def r_squared(self) -> dict[str, float | None]:
+        """The explained share of the target's variance ``within`` entities, ``between`` them and ``overall``."""
+
+        def triangles(stack: np.ndarray) -> Statistics:
+            is_row, _, means = _entity_means(stack)
+            return [_triangle(stack - is_row * means), _triangle(means), _triangle(stack)]
+
+        def explained(triangle: np.ndarray) -> float | None:
+            residual = triangle @ [*self.coefficients.values(), -1]
+            around_mean = _solve(triangle[:, [0, -1]]).unexplained
+            return 1 - float(residual @ residual) / around_mean if around_mean else None
+
+        shares = map(explained, self.blocks.aggregate(triangles, _merge_triangles))
+        return dict(zip(("within", "between", "overall"), shares, strict=True))
+
 
 def fit_random_effects(panel: DataFrame, entity: str, target: str, terms: Sequence[str]) -> RandomEffectsFit:
     """Fit the rows that have a target. The first term must be a column of ones.

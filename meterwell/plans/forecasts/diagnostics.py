@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.distributions import chi_square_tail
+from meterwell.functions.distributions import chi_square_tail, normal_test
 from meterwell.models.order_search import search_orders
 from meterwell.models.sarima import TOO_SHORT, bounds
 from meterwell.operators import decomposition
+from meterwell.operators.correlation import correlogram
 from meterwell.operators.diagnostics import white_noise_statistics, with_normal_quantile
 from meterwell.operators.profiling import small_group_distribution
-from meterwell.operators.series import difference, resample_monthly
+from meterwell.operators.series import difference, resample_monthly, rolling_stats
 from meterwell.operators.unit_root import adf_test
 from meterwell.plans.flow.analysis import LEVELS_AND_CHANGES, levels_and_changes
 from meterwell.plans.flow.cleaning import trim_mask
@@ -38,6 +39,11 @@ def _training_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(F.col("months") >= MIN_TRAINING_MONTHS).drop("months")
 
 
+def _training_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = _training_months(spark, data_dir).select("station_id", "month_end", difference(MONTHLY).alias("change"))
+    return changes.where(F.isnotnull("change"))
+
+
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training months that the model with regressors predicts one step ahead."""
     predictions = predict_with_regressors(monthly_features(spark, data_dir).where(in_training()))
@@ -57,9 +63,25 @@ def training_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return adf_test(levels_and_changes(_training_months(spark, data_dir)), LEVELS_AND_CHANGES)
 
 
+def training_correlogram(spark: SparkSession, data_dir: str, max_lag: int = 36) -> DataFrame:
+    """Plain and partial autocorrelation of the cleaned training changes, with bands that show which lags matter."""
+    return correlogram(checkpoint(_training_changes(spark, data_dir)), CHANGES, max_lag)
+
+
+def training_rolling_stats(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Trailing mean and standard deviation of the cleaned training changes, which should both stay level."""
+    return _training_changes(spark, data_dir).withColumns(rolling_stats(CHANGES, months))
+
+
+def training_distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """A histogram of the cleaned training changes, with a normal curve and a kernel density."""
+    histogram = small_group_distribution(_training_changes(spark, data_dir), ["station_id"], "change", bins)
+    return histogram.withColumnRenamed("count", "months")
+
+
 def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal ARIMA orders tried for each station's monthly changes, with the best by AIC marked."""
-    return search_orders(_training_months(spark, data_dir).withColumn("change", difference(MONTHLY)), CHANGES)
+    return search_orders(_training_changes(spark, data_dir), CHANGES)
 
 
 def sarimax_coefficients(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
@@ -74,6 +96,16 @@ def sarimax_coefficients(spark: SparkSession, data_dir: str, skipped_path: str |
     )
 
 
+def sarimax_term_tests(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
+    """The coefficient table with a p-value and 95% bounds for each term that has an error."""
+    return sarimax_coefficients(spark, data_dir, skipped_path).withColumns(normal_test("estimate", "std_error"))
+
+
+def sarimax_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status, log-likelihood, AIC and BIC of each station's model with regressors."""
+    return REGRESSION_MODEL.summary(regression_inputs(monthly_features(spark, data_dir)), CHANGES)
+
+
 def one_step_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last training years' changes, each predicted from the months before it, with bounds and error."""
     checked = _residuals(spark, data_dir).where(F.year("month_end") >= FIRST_CHECKED_YEAR)

@@ -5,12 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.functions.distributions import normal_test
 from meterwell.models.mixed_effects import MixedFit
 from meterwell.models.random_effects import RandomEffectsFit, fit_random_effects
 from meterwell.operators.metrics import accuracy, row_errors
 from meterwell.operators.panel import linear_prediction
 from meterwell.plans.panel.dataset import CLASS_FEATURES, Panel, class_terms, hold_out_panel, per_class
 from meterwell.plans.panel.mixed import fit_mixed
+from meterwell.plans.panel.targets import HOUSEHOLDS
 from meterwell.session import side_by_side
 from meterwell.sources.tables import literal_table
 
@@ -56,6 +58,26 @@ def random_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("t_value", F.try_divide("estimate", "std_error"))
 
 
+def random_effects_r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of consumption each class's model explains within regions, between them and overall."""
+    rows = [(name, *fit.r_squared().values()) for name, fit in fit_classes(hold_out_panel(spark, data_dir)).items()]
+    return literal_table(spark, rows, "customer_class string, r2_within double, r2_between double, r2_overall double")
+
+
+def panel_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal p-values and 95% bounds for the terms of both random-effects models and the household mixed model."""
+    panel = hold_out_panel(spark, data_dir)
+    mixed = fit_mixed(panel, HOUSEHOLDS)
+    fits = [("random_effects", name, fit, fit.robust_errors()) for name, fit in fit_classes(panel).items()]
+    rows = [
+        (estimator, name, term, estimate, errors[term])
+        for estimator, name, fit, errors in [*fits, ("mixed_effects", HOUSEHOLDS, mixed, mixed.errors)]
+        for term, estimate in fit.coefficients.items()
+    ]
+    schema = "estimator string, customer_class string, term string, estimate double, std_error double"
+    return literal_table(spark, rows, schema).withColumns(normal_test("estimate", "std_error"))
+
+
 def panel_holdout_errors(spark: SparkSession, data_dir: str, estimator: str = DEFAULT_ESTIMATOR) -> DataFrame:
     """Each region's predicted consumption in the held-out year, with its error."""
     panel = hold_out_panel(spark, data_dir)

@@ -69,6 +69,63 @@ def test_an_autoregression_matches_its_closed_forms():
     assert_allclose(error[80:] ** 2, model.sigma2 * np.cumsum(ar ** np.array([0, 2, 4])))
 
 
+def test_an_autoregression_near_a_unit_root_is_recovered():
+    y = simulate(600, ar=0.997, ma=0, seed=3)
+    model = arima.fit(Order(1, 0, 0, 0, 0, 0), y, no_regressors(600))
+    candidates = np.linspace(0.9, 0.9999, 1000)
+    squares = [(1 - ar**2) * y[0] ** 2 + ((y[1:] - ar * y[:-1]) ** 2).sum() for ar in candidates]
+    best = candidates[np.argmin(600 * np.log(squares) - np.log(1 - candidates**2))]
+    assert best > 0.99
+    assert model.arma == pytest.approx([best], abs=2e-4)
+    assert arima.standard_errors(model, y, no_regressors(600))[0] < 0.01
+
+
+def test_terms_on_the_unit_circle_have_no_errors():
+    y = simulate(120, ar=0.5, ma=0, seed=1)
+    needlessly_differenced = arima.fit(Order(1, 0, 0, 0, 1, 1), y, no_regressors(120))
+    assert needlessly_differenced.arma[1] < -0.99
+    assert list(np.isnan(arima.standard_errors(needlessly_differenced, y, no_regressors(120)))) == [False, True, False]
+
+
+def test_a_search_that_runs_out_of_steps_says_so(spark):
+    table = series_table(spark, slow=list(simulate(60, ar=0.8, ma=0.4)))
+    assert rows_of(Sarima(Order(1, 0, 1, 0, 0, 0), max_steps=1).summary(table, SERIES), "status") == [("unsettled",)]
+
+
+def test_the_summary_of_white_noise_has_its_closed_form(spark):
+    table = series_table(spark, noise=[1.0, -1.0] * 5, short=[1.0])
+    deviance = 10 * (math.log(2 * math.pi) + 1)
+    figures = map(pytest.approx, (-deviance / 2, deviance + 2, deviance + math.log(10)))
+    found = rows_of(Sarima(Order(0, 0, 0, 0, 0, 0), min_observations=5).summary(table, SERIES))
+    assert found == [("noise", "fitted", 10, 1, *figures), ("short", "too_short", *[None] * 5)]
+
+
+def test_every_station_settles_and_its_terms_are_tested(result, sample_tables):
+    summary = result("sarimax_fit_summary", sample_tables, "station_id")
+    terms = result("sarimax_term_tests", sample_tables, "station_id", "term")
+    assert set(summary.station_id[summary.status == "fitted"]) == set(terms.station_id)
+    assert_allclose(terms.p_value, [math.erfc(abs(z) / math.sqrt(2)) for z in terms.z], atol=1e-12)
+    assert_allclose(terms.ci_upper - terms.estimate, 1.959964 * terms.std_error)
+
+
+def test_the_training_changes_are_described_by_their_formulas(result, sample_tables):
+    months = result("decompose_stl", sample_tables, *STATION_MONTH).groupby("station_id")
+    rolling = result("training_rolling_stats", sample_tables, *STATION_MONTH).groupby("station_id")
+    histograms = result("training_distribution", sample_tables, "station_id", "bin").groupby("station_id")
+    correlograms = result("training_correlogram", sample_tables, "station_id", "lag").groupby("station_id")
+    for station, own in months:
+        changes, found = own.volume.diff().dropna(), correlograms.get_group(station)
+        n, centred = len(changes), (changes - changes.mean()).to_numpy()
+        acf = np.correlate(centred, centred, "full")[n - 1 : n + 36] / (centred @ centred)
+        toeplitz = acf[np.abs(np.subtract.outer(range(36), range(36)))]
+        pacf = [np.linalg.solve(toeplitz[:k, :k], acf[1 : k + 1])[-1] if 2 * k < n else np.nan for k in range(1, 37)]
+        assert_allclose(found[["acf", "pacf"]].T, [acf[1:], pacf])
+        assert_allclose(found.acf_band, 1.959964 * np.sqrt((2 * np.cumsum(acf[:-1] ** 2) - 1) / n))
+        assert_allclose(found.pacf_band.dropna(), 1.959964 / math.sqrt(n))
+        assert_allclose(rolling.get_group(station).rolling_std, changes.rolling(12, min_periods=1).std())
+        assert list(histograms.get_group(station).months) == list(np.histogram(changes, 20)[0])
+
+
 def test_pure_seasonal_differencing_repeats_the_last_year():
     y = simulate(40, ar=0, ma=0)
     model = arima.fit(Order(0, 0, 0, 0, 1, 0), y, no_regressors(40))

@@ -1,5 +1,7 @@
 """The panel models against direct solutions on whole design matrices."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -128,6 +130,37 @@ def test_the_class_models_equal_a_direct_solution(result, tables, customer_class
     assert_allclose(fit.loc[terms].T, columns, rtol=1e-8)
 
 
+def test_r_squared_within_between_and_overall(result, sample_tables):
+    found = result("random_effects_r_squared", sample_tables, "customer_class").set_index("customer_class")
+    for name in CLASS_FEATURES:
+        train, terms = class_rows(result, sample_tables, name, "train").dropna(subset="target"), class_terms(name)
+        predicted = train[terms] @ direct_random_effects(train, terms)["estimate"]
+        rows = train[["target"]].assign(error=train.target - predicted)
+        regions = rows.groupby(train.region)
+        parts = rows - regions.transform("mean"), regions.mean(), rows
+        assert_allclose(found.loc[name], [1 - (part.error**2).mean() / part.target.var(ddof=0) for part in parts])
+
+
+def test_every_term_gets_a_p_value_and_bounds(result, sample_tables):
+    found = result("panel_term_tests", sample_tables, "estimator", "customer_class", "term")
+    fit = result("random_effects_fit", sample_tables, "customer_class", "term")
+    assert list(found.term[found.estimator == "mixed_effects"]) == sorted(FIXED_TERMS)
+    assert_allclose(found.z[found.estimator == "random_effects"], fit.t_value)
+    assert_allclose(found.p_value, [math.erfc(abs(z) / math.sqrt(2)) for z in found.z], atol=1e-12)
+    assert_allclose(found.estimate - found.ci_lower, 1.959964 * found.std_error)
+    assert_allclose(found.ci_upper - found.estimate, 1.959964 * found.std_error)
+
+
+def test_the_mixed_model_has_least_squares_errors_and_logs_a_limit_it_meets(spark, caplog):
+    panel, terms = made_up_panel(80, 3, 1), ["const", "x"]
+    fit = fit_mixed_effects(spark.createDataFrame(panel), "region", "target", terms, terms, max_spread=1.5)
+    assert not fit.converged
+    assert "max_spread=1.5" in caplog.text
+    covariance = np.reshape(list(fit.covariance.values()), (2, 2))
+    *_, errors = restricted_fit(panel, terms, terms, covariance, fit.residual_variance)
+    assert_allclose(list(fit.errors.values()), errors)
+
+
 def test_hold_out_errors_and_their_summary(result, sample_tables):
     errors = result("panel_holdout_errors", sample_tables, "region").set_index("customer_class")
     metrics = result("panel_holdout_metrics", sample_tables, "customer_class").set_index("customer_class")
