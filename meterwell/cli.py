@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
-from meterwell.catalog import JOBS, REPORTS, STREAMS
+from meterwell.catalog import JOBS, REPORTS, STORE_REPORTS, STREAMS
 from meterwell.session import build_session
 from meterwell.sources.delimited import Dialect, write_result_csv
 from meterwell.sources.store import Store
@@ -31,11 +31,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     if command == "report":
         output, write = options.pop("output"), WRITERS[options.pop("format")]
-        result = function(spark, **options)
         if output:
-            write(result, output)
+            write(function(spark, **options | _paths_beside(output, options)), output)
         else:
-            result.show(truncate=False)
+            function(spark, **options).show(truncate=False)
     elif command == "stream":
         inbox = Inbox(options.pop("inbox_dir"), options.pop("files_per_batch"), options.pop("interval"))
         store = Store(spark, options.pop("store_dir"))
@@ -44,6 +43,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         function(spark, **options)
 
 
+def _paths_beside(output: str, options: Mapping[str, object]) -> dict[str, str]:
+    """What a report sets aside goes next to its result, such as to ``<output>_rejects``, unless told otherwise."""
+    unset = (name for name, value in options.items() if name.endswith("_path") and value is None)
+    return {name: f"{output.rstrip('/')}_{name.removesuffix('_path')}" for name in unset}
+
+
 def _parser() -> argparse.ArgumentParser:
     for_reports = argparse.ArgumentParser(add_help=False)
     for_reports.add_argument("--output", help="folder for the result; without it the first rows are shown")
@@ -59,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     report = commands.add_parser("report", help="Compute a report from the input tables.")
     stream = commands.add_parser("stream", help="Keep a stored table current from files that arrive in a folder.")
-    _add_commands(report.add_subparsers(required=True, metavar="name"), REPORTS, for_reports)
+    _add_commands(report.add_subparsers(required=True, metavar="name"), REPORTS | STORE_REPORTS, for_reports)
     _add_commands(stream.add_subparsers(required=True, metavar="name"), STREAMS, for_streams)
     _add_commands(commands, JOBS)
     return parser
@@ -68,7 +73,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_commands(commands, functions: Mapping[str, Callable], *parents: argparse.ArgumentParser) -> None:
     for name, function in functions.items():
         description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, parents=parents, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=parents, help=summary, description=description)
         command.set_defaults(function=function)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name not in ("spark", "inbox", "store"):

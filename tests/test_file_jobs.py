@@ -217,6 +217,14 @@ def test_daily_shards_replace_those_of_an_earlier_run(spark, small_tables, data_
     assert dict(run_daily_rates(spark, data_dir, output).table.groupBy("avg_day").count().collect()) == {1: 366, -1: 11}
 
 
+def test_few_intervals_still_give_all_shards_and_a_shard_splits_over_tasks(spark, data_dir, output, configure):
+    assert run_daily_rates(spark, data_dir, output).counts == {"shards": 50}
+    headings = [shard.read_text().partition("\n")[0] for shard in Path(output).glob("*.csv")]
+    assert headings == ["day,object_type,postcode,avg_day"] * 50
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    assert run_daily_rates(spark, data_dir, output, shards=1).table.rdd.getNumPartitions() > 1
+
+
 def test_reversed_readings_are_set_aside(spark, data_dir, output):
     assert rows_of(conserving_allocation(spark, data_dir, output), "year", "consumption") == [(2018, 184), (2019, 181)]
     assert rows_of(spark.read.parquet(output), "reading_id") == [(2,)]
@@ -275,6 +283,16 @@ def test_the_forecast_job_lists_stations_that_are_too_short(spark, tmp_path, out
     assert [value for _, value in forecasts] == pytest.approx(ordinary_year, rel=0.02)
 
 
+def test_the_forecast_reads_the_whole_log_or_counts_what_it_leaves_out(spark, tmp_path, output):
+    days = [date(2017, 1, 1) + timedelta(offset) for offset in range(5 * 365 + 32)]
+    log = write(tmp_path / "flow.txt", "\n".join(f"1|{day}T06:00:00Z|600|valid" for day in days))
+    whole = run_demand_forecast(spark, log, output, last_training_year=2021)
+    assert whole.counts == {"skipped_stations": 0, "samples_outside_period": 0}
+    assert rows_of(whole.table, "month_end", "actual") == [(date(2022, 1, 31), 310)]
+    cut = run_demand_forecast(spark, log, output, last_training_year=2020, last_day=date(2022, 1, 1))
+    assert cut.counts["samples_outside_period"] == 31
+
+
 def test_sheet_files_are_read_line_by_line(spark, tmp_path, output):
     preamble = '\N{BYTE ORDER MARK}"Outlook; draft"\r\n\r\n;type;year\r\n'
     text = preamble + ';levering/rekening;2018.0;7;#REF!\r\n;"a;prog";2019\r\n'
@@ -314,6 +332,27 @@ def test_boundary_files_of_both_layers_make_the_catalog(spark, tmp_path, data_di
     assert spark.read.parquet(f"{output}/outlines").count() == 2
 
 
+def test_damaged_collections_keep_their_complete_features_and_are_named(spark, tmp_path, output):
+    def feature(number):
+        return json.dumps({"type": "Feature", "id": number, "properties": {"water": "NEE"}, "geometry": None})
+
+    # These documents are deliberately cut off or corrupted.
+    head = '{"type": "FeatureCollection", "features": ['
+    folder = tmp_path / "boundaries/layer=districts"
+    write(folder / "cut.json", f"{head}{feature(1)}, {feature(2)}, {feature(3)[:-5]}")
+    write(folder / "unclosed.json", f"{head}{feature(4)}")
+    write(folder / "corrupt.json", f"{head}{feature(5).replace('null', '#')}, {feature(6)}]}}")
+
+    ingest = run_boundary_ingest(spark, str(folder.parent), output, collections=True)
+    assert rows_of(ingest.table, "feature_id") == [(1,), (2,), (4,), (6,)]
+    unreadable = spark.read.parquet(f"{output}/unreadable_features")
+    assert [(Path(file).name, text) for file, text in rows_of(unreadable, "file", "feature_json")] == [
+        ("corrupt.json", feature(5).replace("null", "#")),
+        ("cut.json", feature(3)[:-5].strip()),
+        ("unclosed.json", None),
+    ]
+
+
 @pytest.fixture
 def command_line(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -329,6 +368,11 @@ def test_the_command_line_lists_and_runs_reports(spark, command_line, data_dir,
     assert rows_of(spark.read.csv(output, header=True), "side", "reading_id") == [("highest", "1"), ("lowest", "2")]
 
 
+def test_the_command_line_sets_rows_aside_next_to_the_result(spark, command_line, data_dir, output):
+    command_line("report", "conserving_allocation", data_dir, "--output", output)
+    assert rows_of(spark.read.parquet(f"{output}_rejects"), "reading_id") == [(2,)]
+
+
 def test_the_command_line_runs_jobs(spark, command_line, tmp_path, output):
     export = write(tmp_path / "export.csv", EXPORT.replace(" Town, ", "Town\n"))
     command_line("ingest-readings", export, output, "--line-breaks")
