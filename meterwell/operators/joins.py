@@ -5,6 +5,7 @@ Beyond that size both are shuffled, and each hot key is salted, by a hash of the
 column, over as many tasks as its rows call for.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -19,20 +20,13 @@ from meterwell.sources.files import file_size
 # This many keys or narrow summary rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
-# So do Parquet files of this size, once unpacked.
-MAX_BROADCAST_BYTES = 4_000_000
-
 # A key with this few rows is never worth splitting, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """Inner or left join to rows of a stored lookup, whose files bound its size; one without files is counted."""
-    paths = lookup.inputFiles()
-    if not paths:
-        return join_summary(facts, lookup.dropna(subset=[key]), [key], how, spread_by=spread_by)
-    sizes = accumulate(file_size(lookup.sparkSession, path) for path in paths)
-    if all(size <= MAX_BROADCAST_BYTES for size in sizes):
+    """Inner or left join to rows of a stored or literal lookup. A derived one belongs in :func:`join_summary`."""
+    if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
     facts, lookup = _salted(facts, lookup, hot_keys(facts, [key]), [key], spread_by)
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
@@ -122,6 +116,18 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_shares(candidates, keys, "_rows", whole.get["rows"])
 
 
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether its files, or its literal rows, are within the session's broadcast threshold."""
+    spark = lookup.sparkSession
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount, unit = re.search(r"(-?\d+)([kmgt]?)", threshold.lower()).groups()
+    limit = int(amount) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+    if lookup.isLocal():
+        return lookup.toArrow().nbytes <= limit
+    paths = lookup.inputFiles()
+    return bool(paths) and all(size <= limit for size in accumulate(file_size(spark, path) for path in paths))
+
+
 def _with_shares(sizes: DataFrame, keys: Sequence[str], size: str, total: int) -> DataFrame:
     shares = F.col(size) * shuffle_partitions(sizes.sparkSession) / total
     return sizes.select(*keys, F.ceil(shares).alias("_shares")).where(F.col("_shares") > 1)

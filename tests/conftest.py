@@ -45,7 +45,6 @@ def configure(spark):
 def like_a_cluster(configure, monkeypatch):
     """Treat small inputs as large ones: no broadcast by size, no merging of partitions, and small keys can be hot."""
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
