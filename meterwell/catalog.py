@@ -109,6 +109,8 @@ _REPORTS = (
     baseline.baseline_forecast,
     baseline.baseline_residual_distribution,
     baseline.supply_ols_summary,
+    baseline.supply_ols_bounds,
+    baseline.supply_ols_fit,
     targets.class_targets,
     targets.consumption_per_person,
     targets.per_person_trend,

@@ -46,6 +46,22 @@ def student_two_sided(t: Column, degrees_of_freedom: Column) -> Column:
     return _special("Beta", "regularizedBeta", share, degrees_of_freedom / 2, F.lit(0.5))
 
 
+def student_critical(two_sided: float, degrees_of_freedom: Column) -> Column:
+    """The inverse of :func:`student_two_sided`, by bisection on the arc tangent, which is bounded."""
+
+    def closer(angle: Column, step: Column) -> Column:
+        return angle + F.signum(student_two_sided(F.tan(angle), degrees_of_freedom) - two_sided) * step
+
+    steps = F.transform(F.sequence(F.lit(3), F.lit(50)), lambda halvings: math.pi / F.pow(2, halvings))
+    return F.aggregate(steps, F.lit(math.pi / 4), closer, F.tan)
+
+
+def fisher_tail(f: Column, numerator_freedom: Column, denominator_freedom: Column) -> Column:
+    """The probability of a ratio of variances above ``f``."""
+    share = denominator_freedom / (denominator_freedom + numerator_freedom * f)
+    return _special("Beta", "regularizedBeta", share, denominator_freedom / 2, numerator_freedom / 2)
+
+
 def chi_square_tail(x: Column, degrees_of_freedom: Column) -> Column:
     """The probability of a chi-square value above ``x``."""
     return _special("Gamma", "regularizedGammaQ", degrees_of_freedom / 2, x / 2)

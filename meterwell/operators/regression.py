@@ -1,11 +1,12 @@
 """Least-squares fits per group, from aggregated moments, so that a group may be of any size."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.functions.distributions import student_two_sided
+from meterwell.functions.distributions import fisher_tail, student_critical, student_two_sided
 from meterwell.functions.numeric import ColumnOrName, as_column
 from meterwell.operators.joins import join_summary
 from meterwell.scratch import checkpoint
@@ -24,34 +25,29 @@ def straight_line(y: ColumnOrName, x: ColumnOrName) -> list[Column]:
     ]
 
 
-def ols_with_category(df: DataFrame, keys: Sequence[str], y: str, x: str, category: str) -> DataFrame:
+def ols_with_category(
+    df: DataFrame, keys: Sequence[str], y: str, x: str, category: str, confidence: float | None = None
+) -> DataFrame:
     """Regress ``y`` on a constant, ``x`` and an indicator for each ``category`` value but the smallest.
 
     Gives one row per group and ``term`` (``intercept``, the name of ``x``, or ``<category>=<value>``) with
     ``estimate``, ``std_error``, ``t_value``, ``p_value``, ``n`` and ``r2``. Groups whose terms are linearly
-    dependent, or leave no degree of freedom, give no rows.
+    dependent, or leave no degree of freedom, give no rows. A ``confidence``, such as 0.95, adds each term's
+    bounds ``ci_lower`` and ``ci_upper``.
 
     The model is a set of parallel lines, one per category value. Their common slope and all standard
     errors follow from each value's means and centred sums of squares, with no design matrix.
     """
     keys = list(keys)
-    cells = checkpoint(
-        df.dropna(subset=[y, x, category])
-        .groupBy(*keys, category)
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.regr_sxx(y, x).alias("sxx"),
-            F.regr_sxy(y, x).alias("sxy"),
-            F.regr_syy(y, x).alias("syy"),
-            F.min(y).alias("min_y"),
-            F.max(y).alias("max_y"),
-        )
-    )
+    cells = _cells(df, keys, y, x, category)
     fitted = join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
     terms = fitted.select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
     t_value = F.try_divide("estimate", "std_error")
+    bounds = []
+    if confidence is not None:
+        terms = terms.withColumn("margin", student_critical(1 - confidence, F.col("freedom")) * F.col("std_error"))
+        estimate, margin = F.col("estimate"), F.col("margin")
+        bounds = [(estimate - margin).alias("ci_lower"), (estimate + margin).alias("ci_upper")]
     return terms.select(
         *keys,
         "term",
@@ -61,6 +57,50 @@ def ols_with_category(df: DataFrame, keys: Sequence[str], y: str, x: str, catego
         student_two_sided(t_value, F.col("freedom")).alias("p_value"),
         "n",
         "r2",
+        *bounds,
+    )
+
+
+def ols_fit_summary(df: DataFrame, keys: Sequence[str], y: str, x: str, category: str) -> DataFrame:
+    """One row per group that :func:`ols_with_category` can fit, judging the model as a whole.
+
+    Gives ``n``, ``terms``, ``r2``, ``adjusted_r2``, the ``f_value`` and ``p_value`` against a constant alone,
+    ``log_likelihood``, ``aic`` and ``bic``. A perfect fit has neither a test nor a likelihood.
+    """
+    keys = list(keys)
+    n, freedom, r2 = F.col("n"), F.col("freedom"), F.col("r2")
+    terms = n - freedom
+    f_value = F.try_divide(F.greatest(r2, F.lit(0.0)) * freedom, (1 - r2) * (terms - 1))
+    log_likelihood = -n / 2 * (F.log(2 * math.pi * F.col("variance") * freedom / n) + 1)
+    return _common_slope(_cells(df, keys, y, x, category), keys, category).select(
+        *keys,
+        n,
+        terms.alias("terms"),
+        r2,
+        (1 - (1 - r2) * (n - 1) / freedom).alias("adjusted_r2"),
+        f_value.alias("f_value"),
+        fisher_tail(f_value, terms - 1, freedom).alias("p_value"),
+        log_likelihood.alias("log_likelihood"),
+        (2 * terms - 2 * log_likelihood).alias("aic"),
+        (F.log(n) * terms - 2 * log_likelihood).alias("bic"),
+    )
+
+
+def _cells(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:
+    """The means and centred sums of squares of each group and category value."""
+    return checkpoint(
+        df.dropna(subset=[y, x, category])
+        .groupBy(*keys, category)
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg(x).alias("mean_x"),
+            F.avg(y).alias("mean_y"),
+            F.regr_sxx(y, x).alias("sxx"),
+            F.regr_sxy(y, x).alias("sxy"),
+            F.regr_syy(y, x).alias("syy"),
+            F.min(y).alias("min_y"),
+            F.max(y).alias("max_y"),
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwell.operators.joins import join_summary
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.profiling import distribution
-from meterwell.operators.regression import ols_with_category, straight_line
+from meterwell.operators.regression import ols_fit_summary, ols_with_category, straight_line
 from meterwell.operators.splits import split_random
 from meterwell.plans.supply.sheets import supply_sheet_read
 
@@ -19,6 +19,10 @@ def _demand_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply_sheet_read(spark, data_dir).where(F.isnotnull("demand"))
 
 
+def _typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand_lines(spark, data_dir).withColumnRenamed("line_type", "type")
+
+
 def _demand_in(split: str) -> Column:
     return F.when(F.col("split") == split, F.col("demand"))
 
@@ -55,5 +59,14 @@ def baseline_residual_distribution(spark: SparkSession, data_dir: str, seed: int
 
 def supply_ols_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficient table of yearly demand regressed on year and line type, per sheet."""
-    lines = _demand_lines(spark, data_dir).withColumnRenamed("line_type", "type")
-    return ols_with_category(lines, ["region"], "demand", "year", "type")
+    return ols_with_category(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type")
+
+
+def supply_ols_bounds(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Each sheet's coefficient table with Student bounds, to show how far its yearly growth may be off."""
+    return ols_with_category(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type", confidence)
+
+
+def supply_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well year and line type explain each sheet's demand: adjusted R squared, F test, AIC and BIC."""
+    return ols_fit_summary(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type")

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from meterwell.operators.regression import ols_fit_summary
 from meterwell.plans.supply.baseline import baseline_forecast
+from meterwell.sources.tables import literal_table
 from tests.support import rows_of, write_tables
 
 # Each sheet's lines as (type, year, demand), made up to be degenerate in different ways.
@@ -101,3 +103,30 @@ def test_degenerate_sheets_get_no_tests(result, awkward_sheets):
     assert_allclose(found.estimate, [3, 0, 0, 1, 7], atol=1e-6)
     assert_allclose(found.r2, [math.nan] * 2 + [1] * 3)
     assert found[["t_value", "p_value"]].isna().all(axis=None)
+
+
+def test_bounds_leave_five_percent_outside(result, small_tables):
+    found = result("supply_ols_bounds", small_tables, "region", "term")
+    freedom = found.n - found.groupby("region").term.transform("size")
+    reach = (found.ci_upper - found.estimate) / found.std_error
+    assert len(found) == len(result("supply_ols_summary", small_tables, "region")) > 0
+    assert_allclose(list(map(student_two_sided, reach, freedom)), 0.05, atol=1e-7)
+    assert_allclose((found.ci_lower + found.ci_upper) / 2, found.estimate)
+
+
+def test_the_fit_summary_equals_a_worked_example(spark):
+    # Parallel lines of slope 2 through the means 3 and 9 leave 4 of a total variation of 74, with 3 degrees of freedom.
+    points = [("a", 0, 2), ("a", 1, 3), ("a", 2, 4), ("b", 0, 6), ("b", 1, 9), ("b", 2, 12), ("b", 3, None)]
+    rows = literal_table(spark, [(None, *point) for point in points], "sheet string, kind string, x int, y int")
+    deviance = 6 * (math.log(2 * math.pi * 4 / 6) + 1)
+    test = [35 / (4 / 3), (4 / 74) ** 1.5]
+    expected = [6, 3, 70 / 74, 1 - 20 / 222, *test, -deviance / 2, deviance + 6, deviance + 3 * math.log(6)]
+    assert_allclose(rows_of(ols_fit_summary(rows, ["sheet"], "y", "x", "kind").drop("sheet")), [expected])
+
+
+def test_perfect_fits_have_no_f_test_and_bounds_without_width(result, awkward_sheets):
+    fits, terms = (result(name, awkward_sheets, "region") for name in ("supply_ols_fit", "supply_ols_bounds"))
+    assert list(fits.region) == ["constant", "perfect"]
+    assert_allclose(fits.adjusted_r2, [math.nan, 1])
+    assert fits.loc[:, "f_value":].isna().all(axis=None)
+    assert terms.ci_lower.equals(terms.estimate) and terms.ci_upper.equals(terms.estimate)
