@@ -8,10 +8,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import date
 from typing import get_args
 
 from meterwell.catalog import JOBS, REPORTS, STORE_REPORTS, STREAMS
+from meterwell.plans.forecasts.diagnostics import Training
 from meterwell.session import build_session
 from meterwell.sources.delimited import Dialect, write_result_csv
 from meterwell.sources.store import Store
@@ -22,6 +24,13 @@ WRITERS = {"parquet": write_table, "csv": write_result_csv}
 OPTION_PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
+class _SetField(argparse.Action):
+    """Change the field named by ``const`` in a parameter that is a dataclass."""
+
+    def __call__(self, parser, namespace, value, option_string=None):
+        setattr(namespace, self.dest, replace(getattr(namespace, self.dest), **{self.const: value}))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     command, function = options.pop("command"), options.pop("function")
@@ -99,5 +108,17 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             default=default,
             help="quoted cells may hold line breaks",
         )
+    elif isinstance(default, Training):
+        for field, value in asdict(default).items():
+            command.add_argument(
+                f"--{field.replace('_', '-')}",
+                dest=name,
+                action=_SetField,
+                const=field,
+                metavar=field.upper(),
+                type=OPTION_PARSERS[type(value)],
+                default=default,
+                help=f"default: {value}",
+            )
     elif type(default) in OPTION_PARSERS:
         command.add_argument(option, type=OPTION_PARSERS[type(default)], default=default, help=f"default: {default}")

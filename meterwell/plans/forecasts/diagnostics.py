@@ -1,5 +1,8 @@
 """Choosing and checking the monthly demand models, on the training months alone."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from meterwell.plans.flow.features import monthly_features
 from meterwell.plans.flow.volumes import DAILY, MONTHLY
 from meterwell.plans.forecasts.demand import (
     CHANGES,
+    LAST_TRAINING_YEAR,
     MIN_TRAINING_MONTHS,
     REGRESSION_MODEL,
     in_training,
@@ -25,90 +29,122 @@ from meterwell.plans.forecasts.demand import (
     regression_inputs,
     set_aside_unfitted,
 )
+from meterwell.plans.scope import FIRST_DAY, LAST_DAY
 from meterwell.scratch import checkpoint
 
-FIRST_CHECKED_YEAR = 2017
+# One-step predictions are checked over this many last years of training.
+CHECKED_YEARS = 2
 
 STANDARDISED = MONTHLY.of("standardised")
 
 
-def _training_months(spark: SparkSession, data_dir: str) -> DataFrame:
+@dataclass(frozen=True)
+class Training:
+    """The period of the flow that is cleaned, and the last of its years that the models learn from."""
+
+    last_training_year: int = LAST_TRAINING_YEAR
+    first_day: date = FIRST_DAY
+    last_day: date = LAST_DAY
+
+
+def _training_months(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
     """The cleaned training months of the stations that have enough of them."""
-    months = resample_monthly(trim_mask(spark, data_dir), DAILY).where(in_training())
+    days = trim_mask(spark, data_dir, training.first_day, training.last_day)
+    months = resample_monthly(days, DAILY).where(in_training(training.last_training_year))
     counted = months.withColumn("months", F.count("*").over(MONTHLY.whole))
     return counted.where(F.col("months") >= MIN_TRAINING_MONTHS).drop("months")
 
 
-def _training_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = _training_months(spark, data_dir).select("station_id", "month_end", difference(MONTHLY).alias("change"))
+def _training_changes(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
+    months = _training_months(spark, data_dir, training)
+    changes = months.select("station_id", "month_end", difference(MONTHLY).alias("change"))
     return changes.where(F.isnotnull("change"))
 
 
-def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _regression_inputs(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
+    features = monthly_features(spark, data_dir, training.first_day, training.last_day)
+    return regression_inputs(features, training.last_training_year)
+
+
+def _residuals(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
     """The training months that the model with regressors predicts one step ahead."""
-    predictions = predict_with_regressors(monthly_features(spark, data_dir).where(in_training()))
+    features = monthly_features(spark, data_dir, training.first_day, training.last_day)
+    last_year = training.last_training_year
+    predictions = predict_with_regressors(features.where(in_training(last_year)), last_year)
     residual = F.col("change") - F.col("y_hat")
     return predictions.where(F.isnotnull("y_hat")).withColumns(
         {"residual": residual, "standardised": F.try_divide(residual, "y_hat_se")}
     )
 
 
-def decompose_stl(spark: SparkSession, data_dir: str) -> DataFrame:
+def decompose_stl(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """Each station's training months split into a smooth trend, a changing season and a residual."""
-    return decomposition.decompose_stl(_training_months(spark, data_dir), MONTHLY)
+    return decomposition.decompose_stl(_training_months(spark, data_dir, training), MONTHLY)
 
 
-def training_adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_adf_test(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """Unit-root tests of the cleaned training months and of their changes, which the models take to be stationary."""
-    return adf_test(levels_and_changes(_training_months(spark, data_dir)), LEVELS_AND_CHANGES)
+    return adf_test(levels_and_changes(_training_months(spark, data_dir, training)), LEVELS_AND_CHANGES)
 
 
-def training_correlogram(spark: SparkSession, data_dir: str, max_lag: int = 36) -> DataFrame:
+def training_correlogram(
+    spark: SparkSession, data_dir: str, max_lag: int = 36, training: Training = Training()
+) -> DataFrame:
     """Plain and partial autocorrelation of the cleaned training changes, with bands that show which lags matter."""
-    return correlogram(checkpoint(_training_changes(spark, data_dir)), CHANGES, max_lag)
+    return correlogram(checkpoint(_training_changes(spark, data_dir, training)), CHANGES, max_lag)
 
 
-def training_rolling_stats(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+def training_rolling_stats(
+    spark: SparkSession, data_dir: str, months: int = 12, training: Training = Training()
+) -> DataFrame:
     """Trailing mean and standard deviation of the cleaned training changes, which should both stay level."""
-    return _training_changes(spark, data_dir).withColumns(rolling_stats(CHANGES, months))
+    return _training_changes(spark, data_dir, training).withColumns(rolling_stats(CHANGES, months))
 
 
-def training_distribution(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def training_distribution(
+    spark: SparkSession, data_dir: str, bins: int = 20, training: Training = Training()
+) -> DataFrame:
     """A histogram of the cleaned training changes, with a normal curve and a kernel density."""
-    histogram = small_group_distribution(_training_changes(spark, data_dir), ["station_id"], "change", bins)
+    histogram = small_group_distribution(_training_changes(spark, data_dir, training), ["station_id"], "change", bins)
     return histogram.withColumnRenamed("count", "months")
 
 
-def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarima_order_search(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The seasonal ARIMA orders tried for each station's monthly changes, with the best by AIC marked."""
-    return search_orders(_training_changes(spark, data_dir), CHANGES)
+    return search_orders(_training_changes(spark, data_dir, training), CHANGES)
 
 
-def sarimax_coefficients(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
+def sarimax_coefficients(
+    spark: SparkSession, data_dir: str, skipped_path: str | None = None, training: Training = Training()
+) -> DataFrame:
     """The coefficient table of each station's model with calendar and weather regressors.
 
     The weekday counts add up to the month's length, so those eight effects have no errors of their own.
     """
-    fits = checkpoint(REGRESSION_MODEL.coefficients(regression_inputs(monthly_features(spark, data_dir)), CHANGES))
+    fits = checkpoint(REGRESSION_MODEL.coefficients(_regression_inputs(spark, data_dir, training), CHANGES))
     set_aside_unfitted(fits, skipped_path)
     return fits.where(F.col("status") != TOO_SHORT).select(
         "station_id", "term", (F.col("observations") + 1).alias("train_months"), "estimate", "std_error", "z"
     )
 
 
-def sarimax_term_tests(spark: SparkSession, data_dir: str, skipped_path: str | None = None) -> DataFrame:
+def sarimax_term_tests(
+    spark: SparkSession, data_dir: str, skipped_path: str | None = None, training: Training = Training()
+) -> DataFrame:
     """The coefficient table with a p-value and 95% bounds for each term that has an error."""
-    return sarimax_coefficients(spark, data_dir, skipped_path).withColumns(normal_test("estimate", "std_error"))
+    coefficients = sarimax_coefficients(spark, data_dir, skipped_path, training)
+    return coefficients.withColumns(normal_test("estimate", "std_error"))
 
 
-def sarimax_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sarimax_fit_summary(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The status, log-likelihood, AIC and BIC of each station's model with regressors."""
-    return REGRESSION_MODEL.summary(regression_inputs(monthly_features(spark, data_dir)), CHANGES)
+    return REGRESSION_MODEL.summary(_regression_inputs(spark, data_dir, training), CHANGES)
 
 
-def one_step_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_step_predictions(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The last training years' changes, each predicted from the months before it, with bounds and error."""
-    checked = _residuals(spark, data_dir).where(F.year("month_end") >= FIRST_CHECKED_YEAR)
+    is_checked = F.year("month_end") > training.last_training_year - CHECKED_YEARS
+    checked = _residuals(spark, data_dir, training).where(is_checked)
     return checked.select(
         "station_id",
         "month_end",
@@ -119,9 +155,10 @@ def one_step_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_diagnostics(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """Each training month's residual, with its Q-Q position and its station's white-noise statistics."""
-    residuals = checkpoint(_residuals(spark, data_dir).select("station_id", "month_end", "residual", "standardised"))
+    months = _residuals(spark, data_dir, training)
+    residuals = checkpoint(months.select("station_id", "month_end", "residual", "standardised"))
     statistics = white_noise_statistics(residuals, STANDARDISED)
     per_month = ("residual", "standardised", "normal_quantile")
     per_station = ("correlogram", "ljung_box", "skewness", "kurtosis", "jarque_bera")
@@ -129,9 +166,9 @@ def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("station_id", "month_end", "n", *per_month, *per_station)
 
 
-def residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_tests(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """Per station, the p-values for "no autocorrelation is left" and "the residuals are normal"."""
-    residuals = checkpoint(_residuals(spark, data_dir).select("station_id", "month_end", "standardised"))
+    residuals = checkpoint(_residuals(spark, data_dir, training).select("station_id", "month_end", "standardised"))
     return white_noise_statistics(residuals, STANDARDISED).select(
         "station_id",
         "n",
@@ -142,7 +179,9 @@ def residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def residual_distribution(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def residual_distribution(
+    spark: SparkSession, data_dir: str, bins: int = 10, training: Training = Training()
+) -> DataFrame:
     """A histogram of each station's standardised residuals, with a normal curve and a kernel density."""
-    histogram = small_group_distribution(_residuals(spark, data_dir), ["station_id"], "standardised", bins)
+    histogram = small_group_distribution(_residuals(spark, data_dir, training), ["station_id"], "standardised", bins)
     return histogram.withColumnRenamed("count", "months")

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
+from meterwell import cli
 from meterwell.models import arima
 from meterwell.models.arima import Order
 from meterwell.models.order_search import MAX_ORDERS, search_orders
@@ -279,3 +280,13 @@ def test_the_order_search_goes_on_past_failed_fits(spark):
     tried = frame_of(search_orders(table, SERIES, max_orders=limits, first_candidates=[(1, 1, 0, 0)]), "key")
     assert tried[tried.is_best][["key", "p", "d", "q", "seasonal_d"]].to_numpy().tolist() == [["good", 1, 0, 0, 0]]
     assert tried.aic[tried.key == "wild"].isna().tolist() == [True]
+
+
+def test_diagnostics_follow_the_period_on_the_command_line(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    period = ["--first-day", "2011-01-01", "--last-training-year", "2019"]
+    for name, first_year in (("decompose_stl", 2011), ("one_step_predictions", 2018)):
+        output = str(tmp_path / name)
+        cli.main(["report", name, small_tables, "--output", output, *period])
+        years = {month_end.year for (month_end,) in rows_of(spark.read.parquet(output), "month_end")}
+        assert years == set(range(first_year, 2020))
