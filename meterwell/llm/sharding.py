@@ -4,6 +4,9 @@ Under a uniform permutation, the numbers of rows that each partition sends to ea
 hypergeometric law. That communication matrix is drawn first, from the partitions' sizes alone. Each partition
 then permutes its rows and deals them out by its row of the matrix, and each shard permutes what it receives.
 The rows are only ever touched by built-in functions.
+
+With very many shards or partitions, several shards share a *receiver*, which is one column of the matrix. A
+receiver deals its permuted rows to its shards in turn, so the shuffle stays uniform and the sizes exact.
 """
 
 import json
@@ -19,9 +22,12 @@ from meterwell.operators.ordering import with_position
 from meterwell.scratch import checkpoint, shuffles_released
 from meterwell.sources.tables import write_table
 
-# The bound on the matrix, and so on its broadcast. Partitions are merged, without a shuffle, to stay within it.
+# The bound on the matrix, and so on its broadcast.
 MAX_MATRIX_CELLS = 1 << 20
 
+# Each row is compared with one cut per receiver.
+MAX_RECEIVERS = 64
+
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, gapless from 0 within it. Shard sizes are at most one row apart.
@@ -34,24 +40,27 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFra
     spark = docs.sparkSession
     permuted = checkpoint(
         pack(docs)
-        .coalesce(max(MAX_MATRIX_CELLS // shards, 1))
+        .coalesce(MAX_MATRIX_CELLS)
         .withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
         .sortWithinPartitions("draw")
         .select("doc", F.spark_partition_id().alias("sender"), F.monotonically_increasing_id().alias("row"))
     )
     senders = sorted(permuted.groupBy("sender").agg(F.min("row").alias("first"), F.count("*").alias("rows")).collect())
-    matrix = communication_matrix([sender.rows for sender in senders], shards, np.random.default_rng(seed))
+    receivers = min(shards, MAX_RECEIVERS, MAX_MATRIX_CELLS // max(len(senders), 1))
+    matrix = communication_matrix([sender.rows for sender in senders], shards, receivers, np.random.default_rng(seed))
     cuts = {sender.sender: (sender.first + sent.cumsum()).tolist() for sender, sent in zip(senders, matrix)}
 
     addressed = permuted.join(F.broadcast(_cuts_table(spark, cuts)), "sender").select(
         "doc",
-        F.size(F.filter("cuts", lambda cut: cut <= F.col("row"))).alias("shard"),
+        F.size(F.filter("cuts", lambda cut: cut <= F.col("row"))).alias("receiver"),
         F.xxhash64(F.lit(seed), F.lit("received"), "row").alias("draw"),
     )
-    # The exchange and the second permutation are one range sort, so a shard is spread over many tasks.
+    # The exchange and the second permutation are one range sort, so a receiver is spread over many tasks.
     with shuffles_released(spark):
-        placed = with_position(addressed, ["draw"], keys=["shard"])
-    return unpack(placed, shard=F.col("shard"), slot=F.col("position") - 1)
+        placed = with_position(addressed, ["draw"], keys=["receiver"])
+    turn, own_shards = F.col("position") - 1, F.ceil((shards - F.col("receiver")) / receivers)
+    shard = F.col("receiver") + receivers * (turn % own_shards)
+    return unpack(placed, shard=shard.cast("int"), slot=F.floor(turn / own_shards))
 
 
 def write_shards(sharded: DataFrame, path: str) -> DataFrame:
@@ -59,17 +68,20 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     return write_table(sharded.sortWithinPartitions("shard", "slot"), path, partition_by="shard")
 
 
-def communication_matrix(sizes: Sequence[int], shards: int, random: np.random.Generator) -> np.ndarray:
-    """How many rows each partition sends to each shard: it draws them from the slots that are still free."""
+def communication_matrix(sizes: Sequence[int], shards: int, receivers: int, random: np.random.Generator) -> np.ndarray:
+    """How many rows each partition sends to each receiver: it draws them from the slots that are still free.
+
+    A shard belongs to the receiver with its number modulo ``receivers``.
+    """
     each, extra = divmod(sum(sizes), shards)
-    free = [each + (shard < extra) for shard in range(shards)]
-    matrix = np.zeros((len(sizes), shards), np.int64)
+    free = [sum(each + (shard < extra) for shard in range(first, shards, receivers)) for first in range(receivers)]
+    matrix = np.zeros((len(sizes), receivers), np.int64)
     for sent, unsent in zip(matrix, sizes, strict=True):
         elsewhere = sum(free)
-        for shard in range(shards):
-            elsewhere -= free[shard]
-            count = sent[shard] = hypergeometric(free[shard], elsewhere, unsent, random)
-            free[shard] -= count
+        for receiver in range(receivers):
+            elsewhere -= free[receiver]
+            count = sent[receiver] = hypergeometric(free[receiver], elsewhere, unsent, random)
+            free[receiver] -= count
             unsent -= count
     return matrix
 

@@ -40,10 +40,11 @@ def test_the_sampler_works_for_tens_of_billions_of_rows():
     assert counts.std() == pytest.approx(math.sqrt(10**6 * 3 / 16), rel=0.1)
 
 
-def test_the_matrix_has_exact_margins():
-    matrix = communication_matrix([0, 1, 500, 37], 5, np.random.default_rng(0))
+@pytest.mark.parametrize("received", [[108, 108, 108, 107, 107], [323, 215], [538]])
+def test_the_matrix_has_exact_margins(received):
+    matrix = communication_matrix([0, 1, 500, 37], 5, len(received), np.random.default_rng(0))
     assert matrix.sum(axis=1).tolist() == [0, 1, 500, 37]
-    assert matrix.sum(axis=0).tolist() == [108, 108, 108, 107, 107]
+    assert matrix.sum(axis=0).tolist() == received
 
 
 def test_the_shuffle_forgets_the_input_order_and_follows_the_seed(spark, like_a_cluster):
@@ -60,3 +61,10 @@ def test_equal_rows_are_spread_and_written_shard_by_shard(spark, monkeypatch, tm
     copies = spark.range(100, numPartitions=7).selectExpr("'the same' as text")
     assert rows_of(write_shards(shuffle_into_shards(copies, 3), str(tmp_path)), "shard", "slot") == all_slots(100, 3)
     assert sorted(folder.name for folder in tmp_path.glob("shard=*")) == ["shard=0", "shard=1", "shard=2"]
+
+
+@pytest.mark.parametrize("shards", [65, 1000, 2_000_000])
+def test_shards_that_share_a_receiver_are_still_exact_and_mixed(spark, shards):
+    sharded = frame_of(shuffle_into_shards(spark.range(8003, numPartitions=4), shards), "shard", "slot")
+    assert list(zip(sharded["shard"], sharded["slot"], strict=True)) == all_slots(8003, shards)
+    assert sharded.corr()["id"][["shard", "slot"]].abs().max() < 0.05
