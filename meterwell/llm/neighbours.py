@@ -5,7 +5,8 @@ per vector, those bits give an unbiased estimate of any inner product and a boun
 scored exactly only if its estimate plus that bound reaches the k-th best exact score found so far.
 
 The index is cut into blocks and the queries into batches, both by a hash of the id. Each task searches one
-block for one batch and passes on k rows per query, so copies of a vector crowd no task.
+block for one batch and passes on k rows per query, so copies of a vector crowd no task. The index is shuffled
+once per batch, so batches are as large as blocks unless that would leave tasks idle.
 """
 
 import math
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwell.session import shuffle_partitions
+
 MIN_CODE_BITS = 128
 QUERY_BITS = 4
 
@@ -89,12 +92,17 @@ def search(
     smallest vector is asked for. An entry is no neighbour of the query with its own id, and ties go to the
     smaller ``vec_id``. ``confidence`` is the error bound in standard deviations: at 2.5, even a neighbour that
     only just belongs to the nearest is missed less than once in a hundred times.
+
+    A block and a batch each hold up to about ``block_values`` components. No batch is cut smaller than about
+    ``batch_queries`` only to occupy more tasks, and the result does not depend on the batches.
     """
     asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    counts = asked.groupBy(F.size("embedding")).count().collect()
-    batches = {dimensions: math.ceil(rows / batch_queries) for dimensions, rows in counts}
-    spaces = index.spaces
+    spaces, tasks = index.spaces, shuffle_partitions(queries.sparkSession)
     blocks = {dimensions: math.ceil(space.rows * dimensions / block_values) for dimensions, space in spaces.items()}
+    batches = {}
+    for dimensions, rows in asked.groupBy(F.size("embedding")).count().collect():
+        to_occupy_tasks = min(tasks / blocks.get(dimensions, 1), rows / batch_queries)
+        batches[dimensions] = math.ceil(max(rows * dimensions / block_values, to_occupy_tasks))
 
     def search_tile(tile: tuple, entries: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_block(entries, batch, spaces[tile[0].as_py()], k, confidence)

@@ -63,3 +63,13 @@ def test_among_copies_the_smallest_ids_win(spark):
     vectors = literal_table(spark, [(vec_id, [0.1, 0.7, -0.3]) for vec_id in range(600)], SCHEMA)
     found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 1"), k=3, block_values=500)
     assert rows_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_the_result_does_not_depend_on_the_batches(spark, configure):
+    vectors = literal_table(spark, enumerate(np.random.default_rng(2).normal(size=(600, 32)).tolist()), SCHEMA)
+    index, found = neighbours.build_index(vectors), []
+    for tasks in ("1", "24"):
+        configure({"spark.sql.shuffle.partitions": tasks})
+        found.append(rows_of(neighbours.search(index, vectors, k=3, block_values=10_000, batch_queries=10)))
+    assert len(found[0]) == 1800
+    assert found[0] == found[1]
