@@ -10,7 +10,7 @@ import codecs
 import struct
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from hashlib import sha256
 from itertools import chain
 from pathlib import Path
@@ -28,8 +28,9 @@ from meterwell.llm.documents import each_value, list_array, pack, portions, unpa
 # Cuts a text into pre-tokens, which no token crosses: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A task remembers the ids of this many pre-tokens, which spares most calls of the model.
+# A task remembers the ids of so many pre-tokens of up to so many bytes, which spares most calls of the model.
 CACHED_PRE_TOKENS = 1 << 18
+MAX_CACHED_BYTES = 64
 
 # Byte b is written as U+0100 + b. These are all plain letters, to which sentencepiece gives no special meaning.
 _ALPHABET = "".join(chr(0x100 + byte) for byte in range(256))
@@ -66,6 +67,25 @@ class Tokenizer:
         return pa.array(tokens, pa.binary())
 
 
+class PreTokenIds(dict):
+    """Gives any pre-token's ids as little-endian 32-bit integers, in bounded memory however long they are."""
+
+    def __init__(self, processor: SentencePieceProcessor):
+        self.processor = processor
+
+    def __missing__(self, pre_token: str) -> bytes:
+        data = pre_token.encode()
+        ids = self.processor.encode(_as_letters(data))
+        packed = struct.pack(f"<{len(ids)}i", *ids)
+        if len(data) <= MAX_CACHED_BYTES:
+            if len(self) >= CACHED_PRE_TOKENS:
+                # The commonest pre-tokens were met first, so the newer half goes.
+                for _ in range(len(self) // 2):
+                    self.popitem()
+            self[pre_token] = packed
+        return packed
+
+
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """The bytes of a sentencepiece model file whose ids are the given ranks."""
     if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -95,13 +115,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor, pre_tokens = tokenizer.processor(), regex.compile(tokenizer.pattern).findall
-
-        @lru_cache(CACHED_PRE_TOKENS)
-        def packed_ids(pre_token: str) -> bytes:
-            ids = processor.encode(_as_letters(pre_token.encode()))
-            return struct.pack(f"<{len(ids)}i", *ids)
-
+        # By default the interpreter lock is released and taken again for every match.
+        pre_tokens = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
+        packed_ids = PreTokenIds(tokenizer.processor()).__getitem__
         for texts in chain.from_iterable(map(portions, batches)):
             packed = [b"".join(map(packed_ids, pre_tokens(text))) for text in texts]
             id_lists = list_array(np.frombuffer(b"".join(packed), "<i4"), [len(ids) // 4 for ids in packed])

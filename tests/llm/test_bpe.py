@@ -59,3 +59,12 @@ def test_unknown_ids_decode_to_null(spark):
     id_lists = [[64, 65], [], None, [64, None], [-1], [50256], [10**6]]
     decoded = bpe.decode(literal_table(spark, enumerate(id_lists), "row int, token_ids array<int>"), corpus_tokenizer())
     assert rows_of(decoded, "row", "decoded") == list(enumerate([b"ab", b"", None, None, None, None, None]))
+
+
+def test_only_a_bounded_number_of_short_pre_tokens_is_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PRE_TOKENS", 3)
+    encoding, known = library_encoding(VOCABULARY_FILE), bpe.PreTokenIds(corpus_tokenizer().processor())
+    for pre_token in [" one", " two", " three", " four", "gattaca" * 1000, " one"]:
+        ids = encoding.encode_ordinary(pre_token)
+        assert known[pre_token] == struct.pack(f"<{len(ids)}I", *ids)
+    assert list(known) == [" one", " two", " four"]
