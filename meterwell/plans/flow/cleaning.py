@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.outliers import flag_outliers, trim_outliers
-from meterwell.operators.series import carried_forward, interpolated
+from meterwell.operators.series import Series, carried_forward, interpolated
 from meterwell.plans.flow.volumes import DAILY, flow_daily_volume
 from meterwell.plans.scope import FIRST_DAY, LAST_DAY
 
@@ -20,19 +20,19 @@ def flag_unusual_days(days: DataFrame) -> DataFrame:
     return flag_outliers(days.select("station_id", "day", "volume"), DAILY, F.dayofyear("day"))
 
 
-def refill_outliers(days: DataFrame, max_passes: int = MAX_REFILL_PASSES) -> DataFrame:
+def refill_outliers(days: DataFrame, max_passes: int = MAX_REFILL_PASSES, series: Series = DAILY) -> DataFrame:
     """Replace outliers by interpolated values, and repeat on the result."""
-    return _trimmed(days, refill_each_pass=True, max_passes=max_passes)
+    return _trimmed(days, series, refill_each_pass=True, max_passes=max_passes)
 
 
 def mask_outliers(days: DataFrame) -> DataFrame:
     """Mask outliers until none is left, then interpolate once."""
-    return _trimmed(days, refill_each_pass=False, max_passes=None).drop("converged")
+    return _trimmed(days, DAILY, refill_each_pass=False, max_passes=None).drop("converged")
 
 
-def _trimmed(days: DataFrame, refill_each_pass: bool, max_passes: int | None) -> DataFrame:
-    series = days.select("station_id", "day", "volume")
-    trimmed = trim_outliers(series, DAILY, F.dayofyear("day"), refill_each_pass=refill_each_pass, max_passes=max_passes)
+def _trimmed(days: DataFrame, series: Series, refill_each_pass: bool, max_passes: int | None) -> DataFrame:
+    raw = days.select(*series.keys, "day", "volume")
+    trimmed = trim_outliers(raw, series, F.dayofyear("day"), refill_each_pass=refill_each_pass, max_passes=max_passes)
     return trimmed.withColumnRenamed("volume", "raw_volume").withColumnRenamed("cleaned", "volume")
 
 

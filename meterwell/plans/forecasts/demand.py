@@ -1,5 +1,6 @@
 """Monthly demand forecasts per station, by two seasonal ARIMA models of the month-to-month changes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,14 @@ from meterwell.models.arima import Order
 from meterwell.models.sarima import FITTED, UNSETTLED, Sarima, bounds
 from meterwell.operators.decomposition import decompose_stl
 from meterwell.operators.metrics import accuracy
-from meterwell.operators.series import add_future_months, continued, difference, resample_monthly, undifference
+from meterwell.operators.series import (
+    Series,
+    add_future_months,
+    carried_forward,
+    continued,
+    difference,
+    resample_monthly,
+)
 from meterwell.plans.flow.cleaning import REFILLED_LAST_DAY, mask_outliers, refill_outliers
 from meterwell.plans.flow.features import model_months, monthly_features
 from meterwell.plans.flow.volumes import (
@@ -47,7 +55,7 @@ LEVELS = MONTHLY.of("level")
 CHANGES = MONTHLY.of("change")
 
 
-def in_training(last_year: int = LAST_TRAINING_YEAR) -> Column:
+def in_training(last_year: int | Column = LAST_TRAINING_YEAR) -> Column:
     return F.year("month_end") <= last_year
 
 
@@ -58,19 +66,24 @@ def predict_detrended(
     last_day: date | None = REFILLED_LAST_DAY,
     months_ahead: int = 0,
 ) -> DataFrame:
-    """Clean the flow, take its smooth ``trend`` out of the training months, and predict the rest's changes."""
+    """Clean the flow, total it per month, and predict the months after training around their trend."""
     days = refill_outliers(daily_volume(samples, first_day, last_day))
-    months = add_future_months(resample_monthly(days, DAILY), MONTHLY, months_ahead).withColumn(
-        "level", F.when(in_training(last_training_year), F.col("volume"))
-    )
+    months = add_future_months(resample_monthly(days, DAILY), MONTHLY, months_ahead)
+    return predict_around_trend(months, MONTHLY, last_training_year)
+
+
+def predict_around_trend(months: DataFrame, series: Series, last_training_year: int | Column) -> DataFrame:
+    """Take the smooth ``trend`` out of each series' training months, continue it, and predict the rest's changes."""
+    levels = series.of("level")
+    months = months.withColumn("level", F.when(in_training(last_training_year), F.col(series.value)))
     is_recent = F.year("month_end") > last_training_year - TREND_YEARS
-    recent_slope = F.regr_slope(F.when(is_recent, F.col("trend")), "step").over(MONTHLY.whole)
+    recent_slope = F.regr_slope(F.when(is_recent, F.col("trend")), "step").over(series.whole)
     detrended = (
-        decompose_stl(months, LEVELS)
-        .withColumns({"level": F.col("level") - F.col("trend"), "step": MONTHLY.step()})
-        .withColumns({"change": difference(LEVELS), "trend": continued(MONTHLY.of("trend"), "step", recent_slope)})
+        decompose_stl(months, levels)
+        .withColumns({"level": F.col("level") - F.col("trend"), "step": series.step()})
+        .withColumns({"change": difference(levels), "trend": continued(series.of("trend"), "step", recent_slope)})
     )
-    return DETRENDED_MODEL.predict(detrended, CHANGES)
+    return DETRENDED_MODEL.predict(detrended, series.of("change"))
 
 
 def regression_inputs(features: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -85,6 +98,12 @@ def predict_with_regressors(features: DataFrame, last_training_year: int = LAST_
     return REGRESSION_MODEL.predict(regression_inputs(features, last_training_year), CHANGES)
 
 
+def predicted_level(series: Series) -> Column:
+    """After the training months, the last ``level`` plus the predicted changes since; null without a prediction."""
+    change_ahead = F.when(F.isnull("level"), F.col("y_hat"))
+    return carried_forward(series.of("level")) + F.sum(change_ahead).over(series.so_far)
+
+
 def rebuild_levels(predictions: DataFrame) -> DataFrame:
     """Add up the predicted changes from the last training level, and put the ``trend`` back if there is one.
 
@@ -92,20 +111,19 @@ def rebuild_levels(predictions: DataFrame) -> DataFrame:
     the horizon, so they are narrower than a true 95% interval of the level.
     """
     trend = ["trend"] if "trend" in predictions.columns else []
-    level = undifference(MONTHLY.of("y_hat"), F.col("last_level"))
+    level = predicted_level(MONTHLY)
     return (
         predictions.where(F.col("status").isin(FITTED, UNSETTLED))
-        .withColumn("last_level", F.last("level", ignorenulls=True).over(MONTHLY.so_far))
-        .where(F.isnull("level"))
         .withColumn("forecast", level + F.col("trend") if trend else level)
+        .where(F.isnull("level"))
         .select("station_id", "month_end", F.col("volume").alias("actual"), "y_hat", "y_hat_se", *trend, "forecast")
         .withColumns(bounds("forecast"))
     )
 
 
-def set_aside_unfitted(fits: DataFrame, path: str | None) -> int:
+def set_aside_unfitted(fits: DataFrame, path: str | None, keys: Sequence[str] = MONTHLY.keys) -> int:
     """List the stations that were too short, failed or did not settle, in the shared folder if no path is given."""
-    skipped = fits.where(F.col("status") != FITTED).select("station_id", "status").distinct()
+    skipped = fits.where(F.col("status") != FITTED).select(*keys, "status").distinct()
     return set_aside(skipped, path or scratch_path(fits.sparkSession, "skipped_stations"))
 
 
