@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import add_up
 from meterwell.models import arima
-from meterwell.operators.series import Series, difference
+from meterwell.models.sarima import TERM_COLUMNS, Sarima
+from meterwell.operators.series import Series, difference, summarise_per_series
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -50,6 +51,21 @@ def search_orders(
     return tried.select(*keys, *_ORDER_COLUMNS, "parameters", "log_likelihood", "aic", is_best.alias("is_best"))
 
 
+def best_coefficients(df: DataFrame, series: Series, tried: DataFrame, period: int = 12) -> DataFrame:
+    """The coefficient table of each series' best order among those that :func:`search_orders` has ``tried``.
+
+    A fit is repeatable, so the winner is fitted again instead of keeping the terms of every candidate.
+    """
+
+    def table(rows: pd.DataFrame) -> list[tuple]:
+        order = arima.Order(*(int(rows[name].iloc[0]) for name in _ORDER_COLUMNS), period)
+        return Sarima(order).term_rows(rows, series.value)
+
+    best = tried.where("is_best").select(*series.keys, *_ORDER_COLUMNS)
+    values = df.select(*series.keys, series.time, series.value).dropna(subset=[series.value])
+    return summarise_per_series(values.join(best, list(series.keys)), series, table, TERM_COLUMNS)
+
+
 def _with_differencing(df: DataFrame, series: Series, period: int, max_d: int) -> DataFrame:
     """One row per series: its ``values``, and the ``d`` and ``seasonal_d`` that leave the least variance."""
     df = df.withColumns({"_d0_s0": F.col(series.value), "_d0_s1": difference(series, period)})

@@ -1,4 +1,4 @@
-"""Forecast errors, per row and summed up."""
+"""Forecast errors, per row and summed up, and criteria for comparing fits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,3 +30,11 @@ def accuracy(actual: ColumnOrName, predicted: ColumnOrName) -> dict[str, Column]
         "r2": 1 - F.try_divide(mse, variance),
     }
     return {name: aggregate.alias(name) for name, aggregate in aggregates.items()}
+
+
+def information_criteria(
+    log_likelihood: ColumnOrName, parameters: ColumnOrName, observations: ColumnOrName
+) -> dict[str, Column]:
+    """``aic`` and ``bic``, which charge a fit for its parameters; lower is better."""
+    deviance, parameters = -2 * as_column(log_likelihood), as_column(parameters)
+    return {"aic": deviance + 2 * parameters, "bic": deviance + F.log(observations) * parameters}

@@ -3,22 +3,24 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.distributions import chi_square_tail, normal_test
-from meterwell.models.order_search import search_orders
-from meterwell.models.sarima import TOO_SHORT, bounds
+from meterwell.models.order_search import best_coefficients, search_orders
+from meterwell.models.sarima import FAILED, TOO_SHORT, bounds
 from meterwell.operators import decomposition
 from meterwell.operators.correlation import correlogram
 from meterwell.operators.diagnostics import white_noise_statistics, with_normal_quantile
+from meterwell.operators.metrics import information_criteria
 from meterwell.operators.profiling import small_group_distribution
 from meterwell.operators.series import difference, resample_monthly, rolling_stats
 from meterwell.operators.unit_root import adf_test
 from meterwell.plans.flow.analysis import LEVELS_AND_CHANGES, levels_and_changes
-from meterwell.plans.flow.cleaning import trim_mask
-from meterwell.plans.flow.features import monthly_features
-from meterwell.plans.flow.volumes import DAILY, MONTHLY
+from meterwell.plans.flow.cleaning import mask_outliers, trim_mask
+from meterwell.plans.flow.features import model_months, monthly_features
+from meterwell.plans.flow.volumes import DAILY, MONTHLY, flow_daily_volume
+from meterwell.plans.flow.weather import weather_monthly
 from meterwell.plans.forecasts.demand import (
     CHANGES,
     LAST_TRAINING_YEAR,
@@ -47,20 +49,30 @@ class Training:
     last_day: date = LAST_DAY
 
 
-def _training_months(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
-    """The cleaned training months of the stations that have enough of them."""
-    days = trim_mask(spark, data_dir, training.first_day, training.last_day)
+def _cleaned_days(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
+    return trim_mask(spark, data_dir, training.first_day, training.last_day)
+
+
+def _months_of(days: DataFrame, training: Training) -> DataFrame:
+    """The training months of the stations that have enough of them."""
     months = resample_monthly(days, DAILY).where(in_training(training.last_training_year))
     counted = months.withColumn("months", F.count("*").over(MONTHLY.whole))
     return counted.where(F.col("months") >= MIN_TRAINING_MONTHS).drop("months")
 
 
-def _training_changes(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
-    months = _training_months(spark, data_dir, training)
-    changes = months.select("station_id", "month_end", difference(MONTHLY).alias("change"))
+def _changes_of(days: DataFrame, training: Training) -> DataFrame:
+    changes = _months_of(days, training).select("station_id", "month_end", difference(MONTHLY).alias("change"))
     return changes.where(F.isnotnull("change"))
 
 
+def _training_months(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
+    return _months_of(_cleaned_days(spark, data_dir, training), training)
+
+
+def _training_changes(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
+    return _changes_of(_cleaned_days(spark, data_dir, training), training)
+
+
 def _regression_inputs(spark: SparkSession, data_dir: str, training: Training) -> DataFrame:
     features = monthly_features(spark, data_dir, training.first_day, training.last_day)
     return regression_inputs(features, training.last_training_year)
@@ -94,6 +106,23 @@ def training_correlogram(
     return correlogram(checkpoint(_training_changes(spark, data_dir, training)), CHANGES, max_lag)
 
 
+def correlogram_bands(
+    spark: SparkSession, data_dir: str, max_lag: int = 36, training: Training = Training()
+) -> DataFrame:
+    """The lags that stand out of their 95% bands, in raw demand, its changes, and the cleaned training changes."""
+    days = checkpoint(flow_daily_volume(spark, data_dir, training.first_day, training.last_day))
+    cleaned = _changes_of(mask_outliers(days), training).select(
+        "station_id", "month_end", F.lit("training_change").alias("series"), F.col("change").alias("value")
+    )
+    stacked = checkpoint(levels_and_changes(resample_monthly(days, DAILY)).unionByName(cleaned))
+    figures = [
+        figure
+        for name in ("acf", "pacf")
+        for figure in (name, f"{name}_band", (F.abs(name) > F.col(f"{name}_band")).alias(f"{name}_significant"))
+    ]
+    return correlogram(stacked, LEVELS_AND_CHANGES, max_lag).select("station_id", "series", "lag", "n", *figures)
+
+
 def training_rolling_stats(
     spark: SparkSession, data_dir: str, months: int = 12, training: Training = Training()
 ) -> DataFrame:
@@ -109,6 +138,29 @@ def training_distribution(
     return histogram.withColumnRenamed("count", "months")
 
 
+def training_change_profile(
+    spark: SparkSession, data_dir: str, months: int = 12, bins: int = 20, training: Training = Training()
+) -> DataFrame:
+    """Whether the cleaned training changes are steady and bell-shaped, as one long table of figures to plot.
+
+    The changes, their straight line and their rolling figures have a ``position`` per month. The figures of the
+    histogram have one per bin, and no ``month_end``.
+    """
+    changes = checkpoint(_training_changes(spark, data_dir, training))
+    slope, intercept = (fit("change", "position").over(CHANGES.whole) for fit in (F.regr_slope, F.regr_intercept))
+    per_month = changes.withColumn("position", CHANGES.step() + 1).withColumns(
+        {"trend": intercept + slope * F.col("position"), **rolling_stats(CHANGES, months)}
+    )
+    per_bin = (
+        small_group_distribution(changes, ["station_id"], "change", bins)
+        .withColumnsRenamed({"bin": "position", "count": "months"})
+        .withColumn("month_end", F.lit(None).cast("date"))
+    )
+    ids = ["station_id", "position", "month_end"]
+    monthly, binned = (table.unpivot(ids, None, "figure", "value") for table in (per_month, per_bin))
+    return monthly.unionByName(binned).select("station_id", "figure", "position", "month_end", "value")
+
+
 def sarima_order_search(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The seasonal ARIMA orders tried for each station's monthly changes, with the best by AIC marked."""
     return search_orders(_training_changes(spark, data_dir, training), CHANGES)
@@ -141,6 +193,36 @@ def sarimax_fit_summary(spark: SparkSession, data_dir: str, training: Training =
     return REGRESSION_MODEL.summary(_regression_inputs(spark, data_dir, training), CHANGES)
 
 
+def station_fit_summary(
+    spark: SparkSession, data_dir: str, skipped_path: str | None = None, training: Training = Training()
+) -> DataFrame:
+    """Each station's model with regressors beside its best searched one: tests per term, likelihood, AIC and BIC.
+
+    The criteria charge for every listed term, collinear or not. Stations that are too short, and models that
+    failed or did not settle, are listed in ``skipped_path``.
+    """
+    keys = ["station_id", "model"]
+    days = checkpoint(_cleaned_days(spark, data_dir, training))
+    inputs = regression_inputs(model_months(days, weather_monthly(spark, data_dir)), training.last_training_year)
+    with_regressors = REGRESSION_MODEL.coefficients(inputs, CHANGES).drop("z").withColumn("model", F.lit("sarimax"))
+    changes = checkpoint(_changes_of(days, training))
+    tried = search_orders(changes, CHANGES)
+    searched = best_coefficients(changes, CHANGES, tried).withColumn("model", F.lit("searched"))
+    fits = checkpoint(with_regressors.unionByName(searched))
+
+    fruitless = tried.groupBy("station_id").agg(F.bool_or("is_best").alias("found")).where(~F.col("found"))
+    failed = fruitless.select("station_id", F.lit("searched").alias("model"), F.lit(FAILED).alias("status"))
+    set_aside_unfitted(fits.select(*keys, "status").unionByName(failed), skipped_path, keys)
+
+    terms = F.count("*").over(Window.partitionBy(*keys))
+    per_term = ("term", "estimate", "std_error", "p_value", "ci_lower", "ci_upper")
+    return (
+        fits.where(F.col("status") != TOO_SHORT)
+        .withColumns(normal_test("estimate", "std_error") | information_criteria("log_likelihood", terms, "scored"))
+        .select(*keys, *per_term, F.col("scored").alias("observations"), "log_likelihood", "aic", "bic")
+    )
+
+
 def one_step_predictions(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The last training years' changes, each predicted from the months before it, with bounds and error."""
     is_checked = F.year("month_end") > training.last_training_year - CHECKED_YEARS
