@@ -6,7 +6,7 @@ Spark, through ``java_method``. That keeps them in the JVM and at full precision
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard errors on either side of a 95% normal interval.
@@ -56,6 +56,16 @@ def student_critical(two_sided: float, degrees_of_freedom: Column) -> Column:
     return F.aggregate(steps, F.lit(math.pi / 4), closer, F.tan)
 
 
+def with_student_bounds(terms: DataFrame, degrees_of_freedom: Column, confidence: float = 0.95) -> DataFrame:
+    """Add ``ci_lower`` and ``ci_upper`` to a table with an ``estimate`` and a ``std_error``."""
+    estimate, margin = F.col("estimate"), F.col("_margin")
+    return (
+        terms.withColumn("_margin", student_critical(1 - confidence, degrees_of_freedom) * F.col("std_error"))
+        .withColumns({"ci_lower": estimate - margin, "ci_upper": estimate + margin})
+        .drop("_margin")
+    )
+
+
 def fisher_tail(f: Column, numerator_freedom: Column, denominator_freedom: Column) -> Column:
     """The probability of a ratio of variances above ``f``."""
     share = denominator_freedom / (denominator_freedom + numerator_freedom * f)

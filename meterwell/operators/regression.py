@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwell.functions.distributions import fisher_tail, student_critical, student_two_sided
+from meterwell.functions.distributions import fisher_tail, student_two_sided, with_student_bounds
 from meterwell.functions.numeric import ColumnOrName, as_column
 from meterwell.operators.joins import join_summary
+from meterwell.operators.metrics import information_criteria
 from meterwell.scratch import checkpoint
 
 # A fit that leaves no more than this share of the variation unexplained counts as perfect.
@@ -38,16 +39,11 @@ def ols_with_category(
     The model is a set of parallel lines, one per category value. Their common slope and all standard
     errors follow from each value's means and centred sums of squares, with no design matrix.
     """
-    keys = list(keys)
-    cells = _cells(df, keys, y, x, category)
-    fitted = join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
-    terms = fitted.select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
+    terms = _fitted_terms(df, list(keys), y, x, category)
     t_value = F.try_divide("estimate", "std_error")
     bounds = []
     if confidence is not None:
-        terms = terms.withColumn("margin", student_critical(1 - confidence, F.col("freedom")) * F.col("std_error"))
-        estimate, margin = F.col("estimate"), F.col("margin")
-        bounds = [(estimate - margin).alias("ci_lower"), (estimate + margin).alias("ci_upper")]
+        terms, bounds = with_student_bounds(terms, F.col("freedom"), confidence), ["ci_lower", "ci_upper"]
     return terms.select(
         *keys,
         "term",
@@ -68,24 +64,46 @@ def ols_fit_summary(df: DataFrame, keys: Sequence[str], y: str, x: str, category
     ``log_likelihood``, ``aic`` and ``bic``. A perfect fit has neither a test nor a likelihood.
     """
     keys = list(keys)
-    n, freedom, r2 = F.col("n"), F.col("freedom"), F.col("r2")
-    terms = n - freedom
-    f_value = F.try_divide(F.greatest(r2, F.lit(0.0)) * freedom, (1 - r2) * (terms - 1))
+    n, freedom = F.col("n"), F.col("freedom")
     log_likelihood = -n / 2 * (F.log(2 * math.pi * F.col("variance") * freedom / n) + 1)
-    return _common_slope(_cells(df, keys, y, x, category), keys, category).select(
-        *keys,
-        n,
-        terms.alias("terms"),
-        r2,
-        (1 - (1 - r2) * (n - 1) / freedom).alias("adjusted_r2"),
-        f_value.alias("f_value"),
-        fisher_tail(f_value, terms - 1, freedom).alias("p_value"),
-        log_likelihood.alias("log_likelihood"),
-        (2 * terms - 2 * log_likelihood).alias("aic"),
-        (F.log(n) * terms - 2 * log_likelihood).alias("bic"),
+    return (
+        _common_slope(_cells(df, keys, y, x, category), keys, category)
+        .withColumns({"terms": n - freedom, "log_likelihood": log_likelihood})
+        .select(*keys, "n", "terms", "r2", *_overall_test("f_value", "p_value"), "log_likelihood")
+        .withColumns(information_criteria("log_likelihood", "terms", "n"))
     )
 
 
+def ols_inference(
+    df: DataFrame, keys: Sequence[str], y: str, x: str, category: str, confidence: float = 0.95
+) -> DataFrame:
+    """The terms of :func:`ols_with_category` between their bounds, each with its group's adjusted R squared and F test.
+
+    A perfect fit has bounds equal to its estimates, and no test.
+    """
+    terms = with_student_bounds(_fitted_terms(df, list(keys), y, x, category), F.col("freedom"), confidence)
+    overall = _overall_test("f_statistic", "f_p_value")
+    return terms.select(*keys, "term", "estimate", "ci_lower", "ci_upper", "n", *overall)
+
+
+def _overall_test(statistic: str, p_value: str) -> list[Column]:
+    """``adjusted_r2``, and the F test against a constant alone under the given names."""
+    n, freedom, r2 = F.col("n"), F.col("freedom"), F.col("r2")
+    tested = n - freedom - 1
+    f_value = F.try_divide(F.greatest(r2, F.lit(0.0)) * freedom, (1 - r2) * tested)
+    return [
+        (1 - (1 - r2) * (n - 1) / freedom).alias("adjusted_r2"),
+        f_value.alias(statistic),
+        fisher_tail(f_value, tested, freedom).alias(p_value),
+    ]
+
+
+def _fitted_terms(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:
+    cells = _cells(df, keys, y, x, category)
+    fitted = join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
+    return fitted.select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
+
+
 def _cells(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:
     """The means and centred sums of squares of each group and category value."""
     return checkpoint(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterwell.operators.joins import join_summary
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.profiling import distribution
-from meterwell.operators.regression import ols_fit_summary, ols_with_category, straight_line
+from meterwell.operators.regression import ols_fit_summary, ols_inference, ols_with_category, straight_line
 from meterwell.operators.splits import split_random
 from meterwell.plans.supply.sheets import supply_sheet_read
 
@@ -70,3 +70,8 @@ def supply_ols_bounds(spark: SparkSession, data_dir: str, confidence: float = 0.
 def supply_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well year and line type explain each sheet's demand: adjusted R squared, F test, AIC and BIC."""
     return ols_fit_summary(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type")
+
+
+def supply_ols_inference(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
+    """Each sheet's regression in one table: bounds per term, with the sheet's adjusted R squared and F test."""
+    return ols_inference(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type", confidence)
