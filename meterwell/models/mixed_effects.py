@@ -24,13 +24,19 @@ STEP_LENGTHS = (0.25, 1.0, 2.0, 6.0)
 
 @dataclass(frozen=True)
 class MixedFit:
-    """The fixed terms' ``coefficients`` and ``errors``, and the ``covariance`` of each ordered pair of random terms."""
+    """The fixed terms' ``coefficients`` and ``errors``, and the ``covariance`` of each ordered pair of random terms.
+
+    ``log_likelihood`` is the restricted one, which linearly dependent fixed terms leave undefined.
+    """
 
     coefficients: dict[str, float]
     errors: dict[str, float]
     covariance: dict[tuple[str, str], float]
     residual_variance: float
     converged: bool
+    observations: int
+    entities: int
+    log_likelihood: float | None
 
 
 class _Design(NamedTuple):
@@ -38,7 +44,19 @@ class _Design(NamedTuple):
 
     fixed: np.ndarray
     random: np.ndarray
-    freedom: float
+    rows: int
+    entities: int
+
+    @property
+    def freedom(self) -> int:
+        return self.rows - (self.fixed.shape[1] - 1)
+
+    def log_likelihood(self, deviance: float) -> float | None:
+        """Give a deviance its constant back, and undo the effect of transforming the fixed columns."""
+        transform = self.fixed[:-1, :-1]
+        if transform.shape[1] < len(transform):
+            return None
+        return float(np.linalg.slogdet(transform).logabsdet - (deviance + self.freedom * np.log(2 * np.pi * np.e)) / 2)
 
     def whiten(self, stack: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Both sets of columns with each entity's correlation taken out, and the summed log determinants."""
@@ -107,12 +125,15 @@ def fit_mixed_effects(
         {(random[i], random[j]): float(value) for (i, j), value in np.ndenumerate(covariance)},
         float(point.variance),
         converged,
+        design.rows,
+        design.entities,
+        design.log_likelihood(point.deviance),
     )
 
 
 def _prepare(blocks: EntityBlocks, random: list[int]) -> _Design:
     """Centre and decorrelate the columns, dropping directions in which they do not vary."""
-    (raw,) = blocks.aggregate(lambda stack: [_gram(stack)])
+    raw, entities = blocks.aggregate(lambda stack: [_gram(stack), len(stack)])
     rows = raw[0, 0]
     centring = np.eye(blocks.width)
     centring[0, 1:] = -raw[0, 1:] / max(rows, 1)
@@ -130,7 +151,8 @@ def _prepare(blocks: EntityBlocks, random: list[int]) -> _Design:
     return _Design(
         np.column_stack([fixed, centring[:, -1]]),
         picking @ decorrelating(picking.T @ raw @ picking),
-        rows - fixed.shape[1],
+        int(rows),
+        int(entities),
     )
 
 

@@ -8,6 +8,7 @@ cross-products, this stays precise when the features are nearly collinear, as re
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame
 
 from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics
 
+# Variation below this share of a target's sum of squares is rounding noise.
+ROUNDING_SHARE = 1e-24
+
 
 class Variances(NamedTuple):
     """``degenerate`` tells that a variance was set to 0 for lack of degrees of freedom."""
@@ -34,20 +38,46 @@ class RandomEffectsFit:
     variances: Variances
     coefficients: dict[str, float]
     inverse_gram: np.ndarray
+    rank: int
     blocks: EntityBlocks
 
     def robust_errors(self) -> dict[str, float]:
         """White's standard errors of the coefficients, unclustered and without small-sample correction."""
+        return dict(zip(self.coefficients, np.linalg.norm(self._covariance_root, axis=0).tolist(), strict=True))
+
+    def f_statistic(self) -> float | None:
+        """Wald's statistic that all terms but the constant are 0, per term tested and under White's covariance.
+
+        There is none if the design or that covariance is rank-deficient, or if no degree of freedom is left.
+        """
+        _, *tested = self.coefficients.values()
+        if not tested or self.rank <= len(tested) or self.variances.observations <= self.rank:
+            return None
+        standardised, _, rank, _ = np.linalg.lstsq(self._covariance_root[:, 1:].T, tested)
+        return float(standardised @ standardised) / len(tested) if rank == len(tested) else None
+
+    @cached_property
+    def _covariance_root(self) -> np.ndarray:
+        """A triangle ``r`` such that ``r.T @ r`` is White's covariance of the coefficients."""
         variances, inverse_gram, coefficients = self.variances, self.inverse_gram, list(self.coefficients.values())
 
-        def squared_influence(stack: np.ndarray) -> Statistics:
+        def influence(stack: np.ndarray) -> Statistics:
             rows = _quasi_demeaned(stack, variances)
             design, target = rows[..., :-1], rows[..., -1]
-            influence = design @ inverse_gram * (target - design @ coefficients)[..., None]
-            return [(influence**2).sum(axis=(0, 1))]
+            return [_triangle(design @ inverse_gram * (target - design @ coefficients)[..., None])]
+
+        return self.blocks.aggregate(influence, _merge_triangles)[0]
 
-        (squares,) = self.blocks.aggregate(squared_influence)
-        return dict(zip(self.coefficients, np.sqrt(squares).tolist(), strict=True))
+    def fitted_r_squared(self) -> float | None:
+        """The explained share of the variance of the quasi-demeaned target, which is what the fit maximises."""
+        variances, to_residual = self.variances, [*self.coefficients.values(), -1]
+
+        def triangle(stack: np.ndarray) -> Statistics:
+            rows = _quasi_demeaned(stack, variances)
+            return [_triangle(np.stack([stack[..., 0], rows @ to_residual, rows[..., -1]], axis=-1))]
+
+        (merged,) = self.blocks.aggregate(triangle, _merge_triangles)
+        return _explained(merged, merged[:, 1], merged[:, -1])
 
     def r_squared(self) -> dict[str, float | None]:
         """The explained share of the target's variance ``within`` entities, ``between`` them and ``overall``."""
@@ -56,12 +86,8 @@ class RandomEffectsFit:
             is_row, _, means = _entity_means(stack)
             return [_triangle(stack - is_row * means), _triangle(means), _triangle(stack)]
 
-        def explained(triangle: np.ndarray) -> float | None:
-            residual = triangle @ [*self.coefficients.values(), -1]
-            around_mean = _solve(triangle[:, [0, -1]]).unexplained
-            return 1 - float(residual @ residual) / around_mean if around_mean else None
-
-        shares = map(explained, self.blocks.aggregate(triangles, _merge_triangles))
+        merged, to_residual = self.blocks.aggregate(triangles, _merge_triangles), [*self.coefficients.values(), -1]
+        shares = (_explained(triangle, triangle @ to_residual, merged[-1][:, -1]) for triangle in merged)
         return dict(zip(("within", "between", "overall"), shares, strict=True))
 
 
@@ -75,7 +101,13 @@ def fit_random_effects(panel: DataFrame, entity: str, target: str, terms: Sequen
     (triangle,) = blocks.aggregate(lambda stack: [_triangle(_quasi_demeaned(stack, variances))], _merge_triangles)
     solution = _solve(triangle)
     coefficients = dict(zip(terms, solution.coefficients.tolist(), strict=True))
-    return RandomEffectsFit(variances, coefficients, solution.inverse_gram, blocks)
+    return RandomEffectsFit(variances, coefficients, solution.inverse_gram, solution.rank, blocks)
+
+
+def _explained(triangle: np.ndarray, residual: np.ndarray, target: np.ndarray) -> float | None:
+    """R squared of a triangle's last column around its first; none if it hardly varies next to the raw ``target``."""
+    around_mean = _solve(triangle[:, [0, -1]]).unexplained
+    return 1 - float(residual @ residual) / around_mean if around_mean > ROUNDING_SHARE * (target @ target) else None
 
 
 def _entity_means(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

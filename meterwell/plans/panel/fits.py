@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.functions.distributions import normal_test
+from meterwell.functions.distributions import fisher_tail, normal_test, student_two_sided, with_student_bounds
 from meterwell.models.mixed_effects import MixedFit
 from meterwell.models.random_effects import RandomEffectsFit, fit_random_effects
 from meterwell.operators.metrics import accuracy, row_errors
@@ -64,6 +64,43 @@ def random_effects_r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, rows, "customer_class string, r2_within double, r2_between double, r2_overall double")
 
 
+def _inference_rows(customer_class: str, fit: RandomEffectsFit) -> list[tuple]:
+    shares = fit.r_squared()
+    r2 = fit.fitted_r_squared(), shares["overall"], shares["between"], shares["within"]
+    of_class = fit.rank, fit.variances.observations, *r2, fit.f_statistic()
+    errors = fit.robust_errors()
+    return [(customer_class, term, estimate, errors[term], *of_class) for term, estimate in fit.coefficients.items()]
+
+
+def random_effects_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student tests and 95% bounds for both classes' terms, with each class's R squared values and joint F test."""
+    judged = (partial(_inference_rows, *named) for named in fit_classes(hold_out_panel(spark, data_dir)).items())
+    table = literal_table(
+        spark,
+        [row for rows in side_by_side(spark, *judged) for row in rows],
+        "customer_class string, term string, estimate double, std_error double, rank int, observations bigint, "
+        "r2 double, r2_overall double, r2_between double, r2_within double, f_statistic double",
+    )
+    rank, observations = F.col("rank"), F.col("observations")
+    freedom = F.when(observations > rank, observations - rank)
+    return with_student_bounds(table, freedom).select(
+        "customer_class",
+        "term",
+        "estimate",
+        "std_error",
+        student_two_sided(F.try_divide("estimate", "std_error"), freedom).alias("p_value"),
+        "ci_lower",
+        "ci_upper",
+        observations,
+        "r2",
+        "r2_overall",
+        "r2_between",
+        "r2_within",
+        "f_statistic",
+        fisher_tail(F.col("f_statistic"), rank - 1, freedom).alias("f_p_value"),
+    )
+
+
 def panel_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal p-values and 95% bounds for the terms of both random-effects models and the household mixed model."""
     panel = hold_out_panel(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.functions.distributions import normal_test
 from meterwell.models.mixed_effects import MixedFit, fit_mixed_effects
 from meterwell.operators.metrics import accuracy, row_errors
 from meterwell.operators.panel import linear_prediction, within
@@ -37,6 +38,24 @@ def mixed_effects_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.withColumn("converged", F.lit(fit.converged))
 
 
+def mixed_effects_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal tests and 95% bounds for the household model's fixed terms, with its restricted log-likelihood.
+
+    Linearly dependent terms have no errors of their own and no likelihood. An unsettled fit gets all figures.
+    """
+    fit = fit_mixed(hold_out_panel(spark, data_dir), HOUSEHOLDS)
+    errors = {} if fit.log_likelihood is None else fit.errors
+    of_fit = fit.observations, fit.entities, fit.log_likelihood, fit.converged
+    table = literal_table(
+        spark,
+        [(term, estimate, errors.get(term), *of_fit) for term, estimate in fit.coefficients.items()],
+        "term string, estimate double, std_error double, "
+        "observations bigint, regions bigint, log_likelihood double, converged boolean",
+    )
+    tests = (test.alias(name) for name, test in normal_test("estimate", "std_error").items())
+    return table.select(*table.columns[:3], *tests, *table.columns[3:])
+
+
 def mixed_effects_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household consumption in the held-out year, predicted from the fixed effects alone, with its errors."""
     panel = hold_out_panel(spark, data_dir)
