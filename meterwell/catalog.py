@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwell.plans.cleaning import run_cleaning
 from meterwell.plans.flow import analysis, cleaning, features, volumes, weather
-from meterwell.plans.forecasts import demand, diagnostics, objects
+from meterwell.plans.forecasts import backtest, demand, diagnostics, objects
 from meterwell.plans.panel import dataset, fits, mixed, scenarios, targets
 from meterwell.plans.readings import (
     allocation,
@@ -20,7 +20,7 @@ from meterwell.plans.readings import (
     yearly,
 )
 from meterwell.plans.regional import boundaries, hotels, indicators, model_table, postcodes, rentals
-from meterwell.plans.supply import baseline, sheets
+from meterwell.plans.supply import baseline, growth, sheets
 from meterwell.sources.store import superseded_folders
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.flow import follow_flow, follow_flow_alerts
@@ -90,27 +90,34 @@ _REPORTS = (
     demand.demand_forecast,
     demand.demand_forecast_exog,
     demand.forecast_yearly_error,
+    backtest.forecast_backtest,
     diagnostics.decompose_stl,
     diagnostics.training_adf_test,
     diagnostics.training_correlogram,
+    diagnostics.correlogram_bands,
     diagnostics.training_rolling_stats,
     diagnostics.training_distribution,
+    diagnostics.training_change_profile,
     diagnostics.sarima_order_search,
     diagnostics.sarimax_coefficients,
     diagnostics.sarimax_term_tests,
     diagnostics.sarimax_fit_summary,
+    diagnostics.station_fit_summary,
     diagnostics.one_step_predictions,
     diagnostics.residual_diagnostics,
     diagnostics.residual_tests,
     diagnostics.residual_distribution,
     objects.expanding_folds,
     objects.forest_grid_search,
+    objects.object_consumption_prediction,
     sheets.supply_sheet_read,
     baseline.baseline_forecast,
     baseline.baseline_residual_distribution,
     baseline.supply_ols_summary,
     baseline.supply_ols_bounds,
     baseline.supply_ols_fit,
+    baseline.supply_ols_inference,
+    growth.supply_population_growth,
     targets.class_targets,
     targets.consumption_per_person,
     targets.per_person_trend,
@@ -119,10 +126,12 @@ _REPORTS = (
     fits.variance_components,
     fits.random_effects_fit,
     fits.random_effects_r_squared,
+    fits.random_effects_inference,
     fits.panel_term_tests,
     fits.panel_holdout_errors,
     fits.panel_holdout_metrics,
     mixed.mixed_effects_fit,
+    mixed.mixed_effects_inference,
     mixed.mixed_effects_holdout,
     scenarios.metered_share_trend,
     scenarios.scenario_features,

@@ -1,5 +1,6 @@
 """Helpers for comparing results and building small inputs."""
 
+import math
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -65,5 +66,13 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def student_two_sided(t: float, freedom: int) -> float:
+    def area(upper):
+        angles = np.linspace(0, upper, 20_001)
+        return np.trapezoid(np.cos(angles) ** (freedom - 1), angles)
+
+    return 1 - area(math.atan(abs(t) / math.sqrt(freedom))) / area(math.pi / 2)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()

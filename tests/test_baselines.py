@@ -6,8 +6,9 @@ from numpy.testing import assert_allclose
 
 from meterwell.operators.regression import ols_fit_summary
 from meterwell.plans.supply.baseline import baseline_forecast
+from meterwell.plans.supply.growth import supply_population_growth
 from meterwell.sources.tables import literal_table
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, student_two_sided, write_tables
 
 # Each sheet's lines as (type, year, demand), made up to be degenerate in different ways.
 AWKWARD_SHEETS = {
@@ -30,14 +31,6 @@ def awkward_sheets(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("sheets"), supply_sheets=lines)
 
 
-def student_two_sided(t: float, freedom: int) -> float:
-    def area(upper):
-        angles = np.linspace(0, upper, 20_001)
-        return np.trapezoid(np.cos(angles) ** (freedom - 1), angles)
-
-    return 1 - area(math.atan(abs(t) / math.sqrt(freedom))) / area(math.pi / 2)
-
-
 def test_baselines_are_fitted_on_train_lines_and_scored_on_the_rest(result, tables):
     lines = result("supply_sheet_read", tables, "region", "line_no").dropna(subset="demand")
     found = result("baseline_forecast", tables, "region", "line_no")
@@ -130,3 +123,33 @@ def test_perfect_fits_have_no_f_test_and_bounds_without_width(result, awkward_sh
     assert_allclose(fits.adjusted_r2, [math.nan, 1])
     assert fits.loc[:, "f_value":].isna().all(axis=None)
     assert terms.ci_lower.equals(terms.estimate) and terms.ci_upper.equals(terms.estimate)
+
+
+@pytest.mark.parametrize("sheets", ["small_tables", "awkward_sheets"])
+def test_inference_puts_each_sheets_test_beside_its_bounds(result, request, sheets):
+    names = ("supply_ols_inference", "supply_ols_bounds")
+    found, terms = (result(name, request.getfixturevalue(sheets), "region", "term") for name in names)
+    fits = result("supply_ols_fit", request.getfixturevalue(sheets), "region").set_index("region").loc[found.region]
+    per_term = ["estimate", "ci_lower", "ci_upper", "n"]
+    assert_allclose(found[per_term], terms[per_term], atol=1e-6)
+    assert_allclose(found[["adjusted_r2", "f_statistic", "f_p_value"]], fits[["adjusted_r2", "f_value", "p_value"]])
+
+
+def test_growth_takes_the_last_line_and_bridges_no_gap(spark, tmp_path):
+    supplied = [(2010, 999), (2010, 200), (2011, 300), (2013, 0), (2014, 50), (2015, 60), (2015, "")]
+    lines = [
+        {"region": "North", "line_no": number, "line_text": f";levering/rekening;{year}{';' * 31}{demand}"}
+        for number, (year, demand) in enumerate(supplied, start=1)
+    ]
+    people = [
+        {"region": "North", "year": year, "scenario": scenario, "population": population}
+        for year, scenario, population in [(2009, 0, "2"), (2010, 0, "4"), (2011, 0, "5"), (2013, 1, "9")]
+    ]
+    found = supply_population_growth(spark, write_tables(tmp_path, supply_sheets=lines, region_indicators=people))
+    assert rows_of(found.drop("region")) == [
+        (2010, 200, 4, None, 1, None),
+        (2011, 300, 5, 0.5, 0.25, 0.25),
+        (2013, 0, None, None, None, None),
+        (2014, 50, None, None, None, None),
+        (2015, None, None, None, None, None),
+    ]

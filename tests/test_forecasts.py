@@ -127,6 +127,61 @@ def test_the_training_changes_are_described_by_their_formulas(result, sample_tab
         assert list(histograms.get_group(station).months) == list(np.histogram(changes, 20)[0])
 
 
+def test_the_bands_cover_raw_and_cleaned_series(result, sample_tables):
+    key = ["station_id", "series", "lag"]
+    found = result("correlogram_bands", sample_tables, *key)
+    plain, partial = (result(name, sample_tables, *key) for name in ("demand_acf", "demand_pacf"))
+    raw = plain[plain.lag > 0].merge(partial, "left", key).drop(columns="series")
+    cleaned = result("training_correlogram", sample_tables, "station_id", "lag")
+    assert_allclose(found.loc[found.series != "training_change", raw.columns], raw, atol=1e-9)
+    assert_allclose(found.loc[found.series == "training_change", cleaned.columns], cleaned, atol=1e-9)
+    assert list(found.acf_significant) == list(found.acf.abs() > found.acf_band)
+    assert list(found.pacf_significant.dropna()) == list((found.pacf.abs() > found.pacf_band)[2 * found.lag < found.n])
+
+
+def test_the_change_profile_stacks_monthly_and_binned_figures(result, sample_tables):
+    profiles = result("training_change_profile", sample_tables, "position").groupby(["station_id", "figure"])
+    months = result("decompose_stl", sample_tables, *STATION_MONTH).groupby("station_id")
+    assert len(profiles) == 10 * len(months)
+    for station, own in months:
+        changes, steps = own.volume.diff().dropna(), np.arange(1, len(own))
+        counts, edges = np.histogram(changes, 20)
+        expected = {
+            "change": changes,
+            "trend": np.polyval(np.polyfit(steps, changes, 1), steps),
+            "rolling_mean": changes.rolling(12, min_periods=1).mean(),
+            "rolling_std": changes.rolling(12, min_periods=1).std(),
+            "bin_low": edges[:-1],
+            "months": counts,
+            "density": counts / len(changes) / np.diff(edges),
+        }
+        for figure, values in expected.items():
+            found = profiles.get_group((station, figure))
+            assert list(found.position) == list(range(1, len(values) + 1))
+            assert list(found.month_end) == ([None] * 20 if len(values) == 20 else list(own.month_end[1:]))
+            assert_allclose(found.value, values, atol=1e-9)
+
+
+def test_the_fit_summary_holds_the_very_models_of_the_other_reports(result, sample_tables):
+    found = result("station_fit_summary", sample_tables, "station_id", "term")
+    with_regressors, searched = (found[found.model == name] for name in ("sarimax", "searched"))
+    coefficients = result("sarimax_term_tests", sample_tables, "station_id", "term")
+    per_term = ["estimate", "std_error", "p_value", "ci_lower", "ci_upper"]
+    assert_allclose(with_regressors[per_term], coefficients[per_term], rtol=1e-4, atol=1e-6)
+
+    months = result("residual_diagnostics", sample_tables, *STATION_MONTH)
+    densities = -np.log(months.residual / months.standardised) - (months.standardised**2 + math.log(2 * math.pi)) / 2
+    stations = with_regressors.groupby("station_id")[["observations", "log_likelihood"]].first()
+    assert_allclose(stations, densities.groupby(months.station_id).agg(["size", "sum"]))
+
+    best = result("sarima_order_search", sample_tables, "station_id").query("is_best")
+    winners = searched.groupby("station_id").agg({"term": "nunique", "log_likelihood": "first", "aic": "first"})
+    assert_allclose(winners, best[["parameters", "log_likelihood", "aic"]])
+    terms = found.groupby(["station_id", "model"]).term.transform("size")
+    assert_allclose(found.aic, 2 * terms - 2 * found.log_likelihood)
+    assert_allclose(found.bic, terms * np.log(found.observations) - 2 * found.log_likelihood)
+
+
 def test_pure_seasonal_differencing_repeats_the_last_year():
     y = simulate(40, ar=0, ma=0)
     model = arima.fit(Order(0, 0, 0, 0, 1, 0), y, no_regressors(40))

@@ -17,7 +17,7 @@ from meterwell.plans.panel.fits import panel_holdout_errors
 from meterwell.plans.panel.mixed import fixed_terms, random_terms
 from meterwell.plans.panel.scenarios import SCENARIOS, Scenario, scenario_forecast
 from meterwell.sources.tables import literal_table
-from tests.support import frame_of, rows_of, run_sql
+from tests.support import frame_of, rows_of, run_sql, student_two_sided
 
 FIXED_TERMS, RANDOM_TERMS = fixed_terms("HB"), random_terms("HB")
 
@@ -52,11 +52,14 @@ def direct_random_effects(panel: pd.DataFrame, terms: list[str]) -> dict:
     theta = 1 - np.sqrt(residual / (panel.region.map(sizes) * entity + residual)) if residual else 0
     transformed = data - means.mul(theta, axis=0)
     beta, errors, _ = regress(transformed)
+    influence = np.linalg.pinv(transformed[terms], rtol=1e-6) * errors
     return {
         "variances": [len(data), len(sizes), residual, entity],
         "degenerate": min(freedom) <= 0,
         "estimate": beta,
-        "std_error": np.linalg.norm(np.linalg.pinv(transformed[terms], rtol=1e-6) * errors, axis=1),
+        "std_error": np.linalg.norm(influence, axis=1),
+        "covariance": influence @ influence.T,
+        "r2": 1 - (errors**2).mean() / transformed.target.var(ddof=0),
     }
 
 
@@ -141,6 +144,38 @@ def test_r_squared_within_between_and_overall(result, sample_tables):
         assert_allclose(found.loc[name], [1 - (part.error**2).mean() / part.target.var(ddof=0) for part in parts])
 
 
+def test_random_effects_inference_equals_a_direct_solution(result, sample_tables):
+    table = result("random_effects_inference", sample_tables, "term").set_index(["customer_class", "term"])
+    shares = result("random_effects_r_squared", sample_tables, "customer_class").set_index("customer_class")
+    for name in CLASS_FEATURES:
+        train, terms = class_rows(result, sample_tables, name, "train").dropna(subset="target"), class_terms(name)
+        found, direct = table.loc[name].loc[terms], direct_random_effects(train, terms)
+        slopes, freedom = direct["estimate"][1:], len(train) - len(terms)
+        assert_allclose(found.f_statistic, slopes @ np.linalg.solve(direct["covariance"][1:, 1:], slopes) / len(slopes))
+        assert_allclose(found[["observations", "r2", *shares]].iloc[0], [len(train), direct["r2"], *shares.loc[name]])
+        p_values = [student_two_sided(t, freedom) for t in direct["estimate"] / direct["std_error"]]
+        assert_allclose(found.p_value, p_values, atol=1e-6)
+        reach = (found.ci_upper - found.ci_lower) / 2 / found.std_error
+        assert_allclose([student_two_sided(t, freedom) for t in reach], 0.05, atol=1e-6)
+
+
+def test_mixed_inference_equals_a_direct_solution(result, sample_tables):
+    fit = result("mixed_effects_fit", sample_tables, "term").set_index("term").estimate
+    covariance = np.array([[fit[":".join(sorted([a, b]))] for a in RANDOM_TERMS] for b in RANDOM_TERMS])
+    train = class_rows(result, sample_tables, "HB", "train").dropna(subset="target")
+    deviance, _, errors = restricted_fit(train, FIXED_TERMS, RANDOM_TERMS, covariance, fit["variance"])
+    found = result("mixed_effects_inference", sample_tables, "term").set_index("term").loc[FIXED_TERMS]
+    assert_allclose(found[["estimate", "std_error"]].T, [fit[FIXED_TERMS], errors], rtol=1e-5)
+    assert_allclose(found.log_likelihood, -(deviance + (len(train) - 22) * math.log(2 * math.pi)) / 2, atol=1e-3)
+    assert (set(found.observations), set(found.regions)) == ({len(train)}, {train.region.nunique()})
+
+
+def test_dependent_terms_have_no_joint_test_and_no_restricted_likelihood(spark):
+    panel, terms = spark.createDataFrame(made_up_panel(30, 3, 0)), ["const", "x", "copy"]
+    assert fit_random_effects(panel, "region", "target", terms).f_statistic() is None
+    assert fit_mixed_effects(panel, "region", "target", terms, ["const"], max_steps=1).log_likelihood is None
+
+
 def test_every_term_gets_a_p_value_and_bounds(result, sample_tables):
     found = result("panel_term_tests", sample_tables, "estimator", "customer_class", "term")
     fit = result("random_effects_fit", sample_tables, "customer_class", "term")
