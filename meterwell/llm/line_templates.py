@@ -6,38 +6,41 @@ Within a leaf, the fields in which the lines agree are constants and the others
 recurs across documents are dropped.
 
 A log parser merges the lines of a leaf one after another. Here a leaf may hold a third of the corpus, so its
-fields are counted instead: every step is an aggregation or a salted join, and the order of rows plays no part.
+fields are counted instead, and the order of rows plays no part. A small leaf is counted in one task, a large one
+by an aggregation and a salted join; both give the same counts.
 """
 
 import re
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from meterwell.llm.documents import document_key, each_value, list_array, pack, portions, unpack, utf8
-from meterwell.operators.joins import join_summary
+from meterwell.operators.joins import join_counted, join_summary
 from meterwell.scratch import checkpoint, shuffles_released
 
 WILDCARD = b"<*>"
 _DIGIT = re.compile(rb"[0-9]")
 
+# A leaf with more fields than this, over all its lines, is counted by many tasks instead of one.
+MAX_GATHERED_FIELDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed.
 
-    Each token is a field, but a line of more than ``max_fields`` tokens is cut into that many fields of near
-    equal length. A template keeps at least ``constant_percent`` of its fields as constants.
+    Each token is a field, however long the line. A template keeps at least ``constant_percent`` of its fields as
+    constants.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 16
     constant_percent: int = 70
 
     def tokens(self, line: bytes) -> list[bytes]:
@@ -51,25 +54,17 @@ class TemplateTree:
     def leaf(self, tokens: list[bytes]) -> int:
         return xxh3_64_intdigest(b" ".join([b"%d" % len(tokens), *tokens[: self.leading_tokens]]))
 
-    def fields(self, tokens: list[bytes]) -> list[bytes]:
-        length, count = len(tokens), self.max_fields
-        if length <= count:
-            return tokens
-        edges = [place * length // count for place in range(count + 1)]
-        return [b" ".join(tokens[start:end]) for start, end in pairwise(edges)]
-
     def parse(self, texts: list[bytes]) -> pa.Array:
         """For each text a list of its lines, each as its ``leaf`` and the hashes of its ``fields``."""
         lines = list(map(self.tokens, b"\n".join(texts).split(b"\n")))
-        fields = list(map(self.fields, lines))
         leaves = np.fromiter(map(self.leaf, lines), np.uint64).view(np.int64)
-        hashes = np.fromiter(map(crc32, chain.from_iterable(fields)), np.uint32).view(np.int32)
-        parsed = pa.StructArray.from_arrays([leaves, list_array(hashes, list(map(len, fields)))], ["leaf", "fields"])
+        hashes = np.fromiter(map(crc32, chain.from_iterable(lines)), np.uint32).view(np.int32)
+        parsed = pa.StructArray.from_arrays([leaves, list_array(hashes, list(map(len, lines)))], ["leaf", "fields"])
         return list_array(parsed, [text.count(b"\n") + 1 for text in texts])
 
     def template(self, line: bytes, constants: list[int]) -> str:
-        fields = enumerate(self.fields(self.tokens(line)))
-        return b" ".join(field if place in constants else WILDCARD for place, field in fields).decode(errors="replace")
+        fields, places = enumerate(self.tokens(line)), set(constants)
+        return b" ".join(field if place in places else WILDCARD for place, field in fields).decode(errors="replace")
 
 
 def drop_recurring_lines(
@@ -87,7 +82,7 @@ def drop_recurring_lines(
     with shuffles_released(docs.sparkSession):
         lines = _lines_in_busy_leaves(docs, tree, min_docs)
         templates = _templates_of_forms(lines, tree, min_docs)
-        parsed = checkpoint(join_summary(lines.drop("leaf", "fields"), templates, ["form"], spread_by="key"))
+        parsed = checkpoint(join_counted(lines.select("key", "line_no", "form"), templates, "form", spread_by="key"))
         recurring = (
             parsed.groupBy("template", "key.text_hash")
             .agg(F.min("key").alias("key"))
@@ -103,7 +98,7 @@ def drop_recurring_lines(
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
-    """One narrow row per line, but none from leaves with too few lines for anything in them to recur."""
+    """One row of hashes per line, but none from leaves with too few lines for anything in them to recur."""
 
     @F.arrow_udf("array<struct<leaf: long, fields: array<int>>>")
     def parsed(texts: pa.Array) -> pa.Array:
@@ -115,8 +110,12 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_docs: int) ->
         .select("key", "line_no", "line.*")
         .where(F.size("fields") > 0)
     )
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_docs)
-    kept = checkpoint(join_summary(lines, busy, ["leaf"], "left_semi", spread_by="key"))
+    busy = (
+        lines.groupBy("leaf")
+        .agg(F.count("*").alias("count"), (F.sum(F.size("fields")) > MAX_GATHERED_FIELDS).alias("in_large_leaf"))
+        .where(F.col("count") >= min_docs)
+    )
+    kept = checkpoint(join_summary(lines, busy.drop("count"), ["leaf"], spread_by="key"))
     return kept.withColumn("form", F.xxhash64("leaf", "fields"))
 
 
@@ -127,23 +126,75 @@ def _templates_of_forms(lines: DataFrame, tree: TemplateTree, min_docs: int) ->
     once per document. The best supported fields are the template's core. Any other field is a variable unless it
     has over half the support of the core's weakest, so a name is generalised even if it is a common one.
     """
-    forms = checkpoint(lines.groupBy("leaf", "form", "fields").agg(F.count_distinct("key.text_hash").alias("docs")))
-    cells = forms.select(
-        "*",
-        F.ceil(F.size("fields") * tree.constant_percent / 100).cast("int").alias("core_size"),
-        F.posexplode("fields").alias("place", "value"),
-    ).select("form", "docs", "core_size", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
+    small = _cells_of_small_leaves(lines.where(~F.col("in_large_leaf")), tree, min_docs)
+    large = _cells_of_large_leaves(lines.where("in_large_leaf"), tree, min_docs)
+    supported = small.unionByName(large).where(F.size("cells") >= F.col("core_size"))
+    # Exploding has this computed once per form. A plain column would be inlined and sorted anew for every cell.
+    weakest = F.explode(F.array(F.element_at(F.sort_array("cells.support", asc=False), F.col("core_size"))))
+    constants = F.filter("cells", lambda cell: 2 * cell["support"] > F.col("weakest"))
+    return (
+        supported.withColumn("weakest", weakest)
+        .withColumn("cells", constants)
+        .select("form", "count", F.xxhash64("cells.cell").alias("template"), F.col("cells.place").alias("constants"))
+    )
+
+
+def _forms(lines: DataFrame) -> DataFrame:
+    """Each distinct token sequence with its numbers of texts and of lines."""
+    return lines.groupBy("leaf", "form", "fields").agg(
+        F.count_distinct("key.text_hash").alias("docs"), F.count("*").alias("count")
+    )
+
+
+def _core_size(tree: TemplateTree) -> Column:
+    return F.ceil(F.size("fields").cast("long") * tree.constant_percent / 100).cast("int").alias("core_size")
+
+
+def _cells_of_large_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
+    """Each form's ``cells`` with a support of at least ``min_docs``, from a shuffle of one row per field."""
+    cells = (
+        checkpoint(_forms(lines).select("*", _core_size(tree)))
+        .select("*", F.posexplode("fields").alias("place", "value"))
+        .select("form", "count", "docs", "core_size", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
+    )
     supports = cells.groupBy("cell").agg(F.sum("docs").alias("support")).where(F.col("support") >= min_docs)
-    supported = (
+    return (
         join_summary(cells, supports, ["cell"], spread_by="form")
-        .groupBy("form", "core_size")
+        .groupBy("form", "count", "core_size")
         .agg(F.sort_array(F.collect_list(F.struct("place", "cell", "support"))).alias("cells"))
-        .where(F.size("cells") >= F.col("core_size"))
     )
-    weakest = F.element_at(F.sort_array("cells.support", asc=False), F.col("core_size"))
-    constants = F.filter("cells", lambda cell: 2 * cell["support"] > weakest)
-    return supported.select("form", constants.alias("cells")).select(
-        "form", F.xxhash64("cells.cell").alias("template"), F.col("cells.place").alias("constants")
+
+
+def _cells_of_small_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
+    """The same from a shuffle of one row per line. Forms with too few such cells for a core are left out."""
+
+    def of_leaf(fields: pa.ListScalar, docs: pa.ListScalar) -> pa.Array:
+        values = fields.values.flatten().to_numpy().reshape(len(docs), -1)
+        width = values.shape[1]
+        _, cells = np.unique((values.astype(np.int64) * width + np.arange(width)).ravel(), return_inverse=True)
+        counted = np.bincount(cells, docs.values.to_numpy().repeat(width))[cells].reshape(values.shape)
+        has_core = 100 * (counted >= min_docs).sum(axis=1) >= width * tree.constant_percent
+        return list_array(counted[has_core].ravel().astype(np.int64), (has_core * width).tolist())
+
+    @F.arrow_udf("array<array<long>>")
+    def supports(fields: pa.Array, docs: pa.Array) -> pa.Array:
+        leaves = list(map(of_leaf, fields, docs))
+        return list_array(pa.concat_arrays(leaves), list(map(len, leaves)))
+
+    def cell(value: Column, place: Column) -> Column:
+        support = F.get("supports", place).alias("support")
+        return F.struct(place.alias("place"), F.xxhash64("leaf", place, value).alias("cell"), support)
+
+    cells = F.filter(F.transform("fields", cell), lambda cell: cell["support"] >= min_docs)
+    return (
+        _forms(lines.repartition("leaf"))
+        .groupBy("leaf", F.size("fields"))
+        .agg(F.collect_list(F.struct("form", "count", "docs", "fields")).alias("forms"))
+        .withColumn("supports", supports("forms.fields", "forms.docs"))
+        .select("leaf", F.inline_outer(F.arrays_zip("forms", "supports")))
+        .where(F.size("supports") > 0)
+        .select("leaf", "forms.*", "supports")
+        .select("form", "count", _core_size(tree), cells.alias("cells"))
     )
 
 
