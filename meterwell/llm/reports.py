@@ -112,17 +112,19 @@ def substring_dedup(spark: SparkSession, data_dir: str, window_words: int = 50)
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Each document's shard and slot, with its size (bytes and a separator) and checksum.
+    """Each document's shard and slot, with the size (bytes and a separator) and checksum of the text found there.
 
     ``law`` says what is balanced: rows. ``grown_shard`` is null, for with one more shard all rows are dealt anew.
     """
-    described = _texts(spark, data_dir).select(
+    return shuffle_into_shards(_texts(spark, data_dir), shards).select(
         "doc_id",
         (F.length(utf8("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_into_shards(described, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.llm.documents import pack, unpack
-from meterwell.operators.ordering import with_position
-from meterwell.scratch import checkpoint, shuffles_released
+from meterwell.operators.joins import join_summary
+from meterwell.scratch import checkpoint
+from meterwell.session import shuffle_partitions
 from meterwell.sources.tables import write_table
 
 # The bound on the matrix, and so on its broadcast.
@@ -55,10 +56,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFra
         F.size(F.filter("cuts", lambda cut: cut <= F.col("row"))).alias("receiver"),
         F.xxhash64(F.lit(seed), F.lit("received"), "row").alias("draw"),
     )
-    # The exchange and the second permutation are one range sort, so a receiver is spread over many tasks.
-    with shuffles_released(spark):
-        placed = with_position(addressed, ["draw"], keys=["receiver"])
-    turn, own_shards = F.col("position") - 1, F.ceil((shards - F.col("receiver")) / receivers)
+    placed = _exchanged(addressed, receivers)
+    turn, own_shards = F.col("turn"), F.ceil((shards - F.col("receiver")) / receivers)
     shard = F.col("receiver") + receivers * (turn % own_shards)
     return unpack(placed, shard=shard.cast("int"), slot=F.floor(turn / own_shards))
 
@@ -103,6 +102,24 @@ def hypergeometric(good: int, bad: int, draws: int, random: np.random.Generator)
     return int(counts[0]) + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
 
 
+def _exchanged(addressed: DataFrame, receivers: int) -> DataFrame:
+    """Sort the rows by ``receiver`` and ``draw``, and add their ``turn``, from 0, at their receiver.
+
+    Blocks are fixed ranges of the draw. They spread a receiver over many tasks and, unlike sampled ranges, are the
+    same in every job, so the sorted rows need not be stored to be numbered.
+    """
+    bits = max((shuffle_partitions(addressed.sparkSession) - 1) // receivers, 1).bit_length()
+    within_receiver = F.shiftright("draw", 64 - bits) + (1 << (bits - 1))
+    rows = addressed.withColumn("block", (F.shiftleft("receiver", bits) + within_receiver).cast("int"))
+    before = F.sum("count").over(Window.partitionBy("receiver").orderBy("block")) - F.col("count")
+    offsets = rows.groupBy("receiver", "block").count().select("block", before.alias("before"))
+    return (
+        join_summary(rows, offsets, ["block"], spread_by="draw")
+        .repartitionById(receivers << bits, "block")
+        .withColumn("turn", F.col("before") + F.row_number().over(Window.partitionBy("block").orderBy("draw")) - 1)
+    )
+
+
 def _cuts_table(spark: SparkSession, cuts: dict[int, list[int]]) -> DataFrame:
     """For each sender, the rows at which it moves on to the next shard. One literal needs no Python worker."""
     rows = json.dumps([{"sender": sender, "cuts": ends} for sender, ends in cuts.items()])

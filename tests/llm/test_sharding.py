@@ -4,8 +4,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterwell.llm import sharding
+from meterwell.llm import reports, sharding
 from meterwell.llm.reports import shard_assignment
 from meterwell.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
 from tests.llm.corpus import bag, read_rows
@@ -25,6 +26,17 @@ def test_every_document_gets_exactly_one_slot(spark, corpus):
     assert not any(node in physical_plan(result) for node in ("Python", "Arrow"))
 
 
+def test_the_digests_describe_the_texts_that_leave_the_shuffle(spark, odd_corpus, monkeypatch):
+    def damaging(docs, shards):
+        # The damage is made up for the test.
+        return shuffle_into_shards(docs, shards).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(reports, "shuffle_into_shards", damaging)
+    texts = [(text or "").encode() + b"!" for (text,) in read_rows(odd_corpus, "documents", "text")]
+    digests = shard_assignment(spark, odd_corpus).select("size", "text_crc32")
+    assert bag(digests) == bag((len(text) + 1, zlib.crc32(text)) for text in texts)
+
+
 def test_the_sampler_follows_the_hypergeometric_law():
     random = np.random.default_rng(0)
     seen = Counter(hypergeometric(7, 5, 6, random) for _ in range(20_000))
