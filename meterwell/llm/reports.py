@@ -22,7 +22,6 @@ from meterwell.llm.simhash import near_duplicate_groups
 from meterwell.llm.substrings import remove_repeated_spans
 from meterwell.llm.tables import read_corpus_table
 from meterwell.llm.toxicity import Lexicon, score_toxicity
-from meterwell.scratch import checkpoint
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -145,14 +144,15 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and at which moments of training."""
     docs = read_corpus_table(spark, data_dir, "documents")
     row = F.monotonically_increasing_id().alias("row")
-    sized = checkpoint(docs.select(row, "doc_id", "source", word_count("text").alias("size")))
+    sized = docs.select(row, "doc_id", "source", "text", word_count("text").alias("size"))
     stream = mix_sources(
-        sized, fan_out_schedule(sized), size=F.col("size"), identity=["doc_id", "size"], keep_unused=True
+        sized, fan_out_schedule(docs), size=F.col("size"), identity=["doc_id", "size"], keep_unused=True
     )
+    words_used = F.when(F.col("position").isNotNull(), word_count("text")).otherwise(0)
     return (
         stream.groupBy("row", "doc_id", "size", "source_size", "target")
         .agg(
-            (F.count("position") * F.col("size")).alias("taken"),
+            F.sum(words_used).alias("taken"),
             F.sort_array(F.collect_list("position")).alias("positions"),
         )
         .drop("row")
