@@ -28,6 +28,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     """Inner or left join to rows of a stored or literal lookup. A derived one belongs in :func:`join_summary`."""
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return join_salted(facts, lookup, key, how, spread_by=spread_by)
+
+
+def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """Inner or left join to a lookup that is too large to broadcast. ``facts`` is read twice."""
     facts, lookup = _salted(facts, lookup, hot_keys(facts, [key]), [key], spread_by)
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
 

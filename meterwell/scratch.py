@@ -3,6 +3,7 @@
 import atexit
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with open ``shuffles_released`` blocks: how many there are, and the setting before the first.
+_open_blocks: dict[SparkSession, tuple[int, str]] = {}
+_open_blocks_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -61,10 +66,18 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each action in the block as soon as that action ends.
 
     A chain of checkpoints never reads them again, yet they would fill the disks until the next garbage collection.
+    The setting belongs to the session, so where blocks overlap it is restored when the last of them ends.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _open_blocks_lock:
+        count, before = _open_blocks.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _open_blocks[spark] = count + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _open_blocks_lock:
+            count, before = _open_blocks.pop(spark)
+            if count > 1:
+                _open_blocks[spark] = count - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)
