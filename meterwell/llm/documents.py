@@ -1,6 +1,7 @@
 """What all operators share: the meaning of a word, the identity of a row, and carrying its other columns along."""
 
 from collections.abc import Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,12 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """The text with A to Z, and no other letter, in lower case. Pure ASCII takes a faster way."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def words(text: Column | str) -> Column:
     """The words of a text; none for null."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)

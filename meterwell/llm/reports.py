@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from meterwell.llm import bpe, neighbours
 from meterwell.llm.curriculum import fan_out_schedule, mix_sources
-from meterwell.llm.documents import utf8, word_count, words
+from meterwell.llm.decontamination import index_benchmark, remove_contaminated_spans, word_total
+from meterwell.llm.documents import ascii_lower, utf8, word_count, words
 from meterwell.llm.lexicon_learning import learn_lexicon
 from meterwell.llm.line_templates import drop_recurring_lines
+from meterwell.llm.manifest import audit, build_manifest
 from meterwell.llm.quality import clean_lines, measure_texts
 from meterwell.llm.secret_scan import BASE_RULES, find_secrets
 from meterwell.llm.sharding import shuffle_into_shards
@@ -22,6 +24,7 @@ from meterwell.llm.simhash import near_duplicate_groups
 from meterwell.llm.substrings import remove_repeated_spans
 from meterwell.llm.tables import read_corpus_table
 from meterwell.llm.toxicity import Lexicon, score_toxicity
+from meterwell.llm.whitening import fit_whitening, identity_error, is_finite_vector, whiten
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -159,5 +162,52 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tamper_drill(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
+    """Show that the corpus's manifest catches the least change, and blames no other row for it.
+
+    The manifest is built from the documents as they are. It is then held against a copy in which a third of the
+    texts, chosen by a checksum of the id, have lost their capitals. ``proof_sha256`` is a digest of the siblings.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    is_chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    tampered = docs.withColumn("text", F.when(is_chosen, ascii_lower("text")).otherwise(F.col("text")))
+    siblings = F.flatten(F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
+    proof_sha256 = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audited = audit(build_manifest(docs, manifest_path), tampered)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str, window_words: int = 10) -> DataFrame:
+    """Each text's words, how many of them were cut as passages of the benchmark, and which items those came from."""
+    index = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"), window_words)
+    return remove_contaminated_spans(_texts(spark, data_dir), index).select(
+        "doc_id",
+        (word_total("text") + F.col("n_hit")).alias("n_words"),
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """One row per finite embedding and leading component, with the figures by which the fit can be checked.
+
+    A vector that gets no coordinates keeps one row, with a null component. ``deviation`` is null beyond a long.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(is_finite_vector())
+    model = fit_whitening(vectors, components)
+    coordinates = whiten(vectors, model).select("vec_id", "deviation", F.posexplode_outer("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(model)).alias("identity_error"),
+    )
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

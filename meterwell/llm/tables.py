@@ -7,6 +7,8 @@ SCHEMAS = {
     # Human judgements, 0 or 1, of some of the documents.
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    # Test items, which must stay out of the training data.
+    "benchmark": "item_id bigint, text string",
 }
 
 
