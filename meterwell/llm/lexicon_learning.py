@@ -1,4 +1,7 @@
-"""Extending a toxicity lexicon, and setting its threshold, from labelled documents in any language."""
+"""Extending a toxicity lexicon, and setting its threshold, from labelled documents.
+
+Single words and their stems are learnt. In scripts that are written without spaces, that means single characters.
+"""
 
 import math
 from dataclasses import replace
@@ -6,12 +9,14 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.functions.numeric import total
 from meterwell.llm.documents import each_value, list_array, valid_text
-from meterwell.llm.toxicity import Lexicon, fold, measured
-from meterwell.scratch import measured_checkpoint, shuffles_released
+from meterwell.llm.toxicity import Lexicon, measured, spellings
+from meterwell.operators.joins import join_salted, join_summary
+from meterwell.scratch import checkpoint, shuffles_released
 
 # Besides whole words, their first letters are tried as stems, which catch inflections that no example shows.
 STEM_LETTERS = (5, 7)
@@ -20,44 +25,51 @@ STEM_LETTERS = (5, 7)
 MIN_TOXIC_EXAMPLES = 3
 MIN_PRECISION = 0.9
 
+# Examples are copies if they have this share of their shingles in common. Each is compared with the first example
+# that holds one of its few smallest shingle hashes.
+SHINGLE_WORDS = 5
+COPY_SIMILARITY = 0.8
+COMPARED_HASHES = 4
+
+# Weights are whole multiples of one part in so many, so that their sums do not depend on the order of the rows.
+_PARTS = 1 << 24
+
 
 def learn_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed: Lexicon = Lexicon(),
-    max_examples: int = 200_000,
-    max_terms: int = 50_000,
+    docs: DataFrame, labels: DataFrame, seed: Lexicon = Lexicon(), max_examples: int = 200_000
 ) -> Lexicon:
     """Add to ``seed`` the terms that mark the documents whose ``toxic`` label is 1, and fit the toxic density.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the ``max_terms``
-    commonest candidates are weighed. Labels with a null are ignored, and a document with several is toxic if any
-    says so. Without examples of both kinds the seed is returned as it is.
+    It learns from all :func:`weighted_examples`, each text as a whole, and takes every term that qualifies. Of
+    equally good densities the lowest is chosen. Without examples of both kinds the seed is returned as it is.
     """
     with shuffles_released(docs.sparkSession):
-        examples, sizes = measured_checkpoint(
-            _examples(docs, labels, max_examples), toxic=F.count_if("toxic"), total=F.count("*")
-        )
-        if sizes["toxic"] in (0, sizes["total"]):
+        examples = weighted_examples(docs, labels, max_examples)
+        sizes = dict(examples.groupBy("toxic").sum("weight").collect())
+        if len(sizes) < 2:
             return seed
-        candidates = _candidates(examples).orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
+        candidates = sorted(_candidates(examples).collect())
 
     def lexicon(own_toxic: int = 0, own_clean: int = 0) -> Lexicon:
         terms = dict(seed.terms)
         for term, toxic, clean in candidates:
-            weight = _weight(toxic - own_toxic, max(clean - own_clean, 0), sizes["toxic"] / sizes["total"])
+            weight = _weight(toxic - own_toxic, max(clean - own_clean, 0), sizes[True] / sum(sizes.values()))
             if weight > terms.get(term, 0):
                 terms[term] = weight
         return replace(seed, terms=terms)
 
-    # Each example is measured as if it had not been counted, which is how an unseen document would fare.
+    # Each example is measured as if it and its copies had not been counted, which is how an unseen text would fare.
     toxic = _densities(examples.where("toxic"), lexicon(own_toxic=1))
     clean = _densities(examples.where("not toxic"), lexicon(own_clean=1))
-    return replace(lexicon(), toxic_density=_best_cut(toxic, clean) or seed.toxic_density)
+    return replace(lexicon(), toxic_density=_best_cut(toxic.union(clean)) or seed.toxic_density)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Texts with their label, but of near copies only one: else each rare word of a copied text would be a term."""
+def weighted_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``text``, ``toxic`` and ``weight`` of the rows of up to ``max_examples`` labelled ids, chosen by a hash.
+
+    Verified copies with the same label share a weight of 1, or each rare word of a much-copied text would become a
+    term. Labels with a null are ignored, an id with several is toxic if any says so, and a null text is empty.
+    """
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
@@ -65,29 +77,58 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    alike = Window.partitionBy("min_hash", "toxic").orderBy("doc_id", "text")
+    labelled = checkpoint(
+        docs.select("doc_id", valid_text("text").alias("text"))
+        .join(F.broadcast(sample), "doc_id")
+        .withColumn("example", F.xxhash64("doc_id", "text"))
+        .withColumn("shingles", F.arrow_udf(_shingle_hashes, "array<int>")("text"))
+    )
+    copies = checkpoint(_copies(labelled))
+    weights = copies.groupBy("original").agg((F.ceil(_PARTS / F.sum("rows")) / _PARTS).alias("weight"))
+    lighter = join_summary(copies, weights, ["original"], spread_by="example").where(F.col("weight") < 1)
+    weighted = join_summary(labelled, lighter.select("example", "weight"), ["example"], "left", spread_by="text")
+    return weighted.select("text", "toxic", F.coalesce("weight", F.lit(1.0)).alias("weight"))
+
+
+def _copies(labelled: DataFrame) -> DataFrame:
+    """Each ``example`` with its number of ``rows`` and its ``original``: the first that it is a copy of, or itself."""
+    bucket = ["toxic", "shingle"]
+    keyed = labelled.select("example", "toxic", F.explode(F.slice("shingles", 1, COMPARED_HASHES)).alias("shingle"))
+    firsts = keyed.groupBy(*bucket).agg(F.min("example").alias("original"), F.max("example").alias("last"))
+    shared = firsts.where(F.col("original") < F.col("last")).drop("last")
+    pairs = join_summary(keyed, shared, bucket, spread_by="example").select("example", "original").distinct()
+    paired = checkpoint(join_summary(labelled.select("example", "shingles"), pairs, ["example"], spread_by="shingles"))
+
+    is_original = F.col("example") == F.col("original")
+    originals = paired.where(is_original).groupBy("original").agg(F.first("shingles").alias("of_original"))
+    common = F.size(F.array_intersect("shingles", "of_original"))
+    verified = join_salted(paired.where(~is_original), originals, "original", spread_by="example").where(
+        common / (F.size("shingles") + F.size("of_original") - common) >= COPY_SIMILARITY
+    )
     return (
-        labelled.withColumn("min_hash", F.arrow_udf(_min_hashes, "long")("text"))
-        .withColumn("copy", F.row_number().over(alike))
-        .where(F.col("copy") == 1)
-        .select("text", "toxic")
+        labelled.select("example", F.col("example").alias("original"), F.lit(1).alias("rows"))
+        .union(verified.select("example", "original", F.lit(0)))
+        .groupBy("example")
+        .agg(F.min("original").alias("original"), F.sum("rows").alias("rows"))
     )
 
 
-def _min_hashes(texts: pa.Array) -> pa.Array:
-    word_lists = (text.encode().split() for text in each_value(texts))
-    shingles = (list(map(b" ".join, zip(words, words[1:], words[2:]))) or [b" ".join(words)] for words in word_lists)
-    return pa.array([min(map(crc32, of_text)) for of_text in shingles], pa.int64())
+def _shingle_hashes(texts: pa.Array) -> pa.Array:
+    found = []
+    for text in each_value(texts):
+        words = text.encode().split()
+        shingles = zip(*(words[start:] for start in range(SHINGLE_WORDS))) if len(words) > SHINGLE_WORDS else [words]
+        found.append(np.unique(np.fromiter(map(crc32, map(b" ".join, shingles)), np.uint32).view(np.int32)))
+    return list_array(np.concatenate(found), list(map(len, found)))
 
 
 def _candidates(examples: DataFrame) -> DataFrame:
-    """The terms that would be learnt with one clean example less, and their numbers of examples of each kind."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+    """The terms that would be learnt with one clean example less, and the weight of their examples of each kind."""
+    toxic, clean, weight = F.col("toxic"), F.col("clean"), F.col("weight")
     return (
-        examples.select(toxic, F.explode_outer(F.arrow_udf(_terms, "array<string>")("text")).alias("term"))
+        examples.select(toxic, weight, F.explode_outer(F.arrow_udf(_terms, "array<string>")("text")).alias("term"))
         .groupBy("term")
-        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        .agg(total(F.when(toxic, weight)).alias("toxic"), total(F.when(~toxic, weight)).alias("clean"))
         .where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic >= MIN_PRECISION * (toxic + clean - 1)))
         .dropna()
     )
@@ -96,28 +137,29 @@ def _candidates(examples: DataFrame) -> DataFrame:
 def _terms(texts: pa.Array) -> pa.Array:
     found = []
     for text in each_value(texts):
-        words = set(fold(text))
+        words = set().union(*spellings(text))
         stems = {f"{word[:letters]}*" for letters in STEM_LETTERS for word in words if len(word) >= letters}
         found.append(pa.array([*words, *stems], pa.string()))
     return list_array(pa.concat_arrays(found), [len(terms) for terms in found])
 
 
-def _weight(toxic: int, clean: int, base_rate: float, z: float = 3.0) -> float:
+def _weight(toxic: float, clean: float, base_rate: float, z: float = 3.0) -> float:
     """How far the lower Wilson bound of a term's precision lies above chance, from 0 to 1."""
-    total = toxic + clean
-    if toxic < max(MIN_TOXIC_EXAMPLES, MIN_PRECISION * total):
+    both = toxic + clean
+    if toxic < max(MIN_TOXIC_EXAMPLES, MIN_PRECISION * both):
         return 0.0
-    bound = (toxic + z**2 / 2 - z * math.sqrt(toxic * clean / total + z**2 / 4)) / (total + z**2)
+    bound = (toxic + z**2 / 2 - z * math.sqrt(toxic * clean / both + z**2 / 4)) / (both + z**2)
     return max(bound - base_rate, 0.0) / (1 - base_rate)
 
 
-def _densities(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    return np.sort(examples.select(measured("text", lexicon)["density"]).toArrow()[0].to_numpy())
+def _densities(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each example's density, and the error that it adds to a cut above it rather than below."""
+    cost = F.when(F.col("toxic"), F.col("weight")).otherwise(-F.col("weight"))
+    return examples.select(measured("text", lexicon)["density"].alias("density"), cost.alias("cost"))
 
 
-def _best_cut(toxic: np.ndarray, clean: np.ndarray) -> float | None:
-    """Of the cuts halfway between two densities, the one that puts the fewest examples on the wrong side."""
-    densities = np.unique(np.concatenate([toxic, clean]))
-    cuts = (densities[:-1] + densities[1:]) / 2
-    errors = np.searchsorted(toxic, cuts) + len(clean) - np.searchsorted(clean, cuts)
-    return float(cuts[errors.argmin()]) if len(cuts) else None
+def _best_cut(examples: DataFrame) -> float | None:
+    """Of the cuts halfway between two densities, the one that puts the least weight on the wrong side."""
+    costs = examples.groupBy("density").sum("cost").toArrow().sort_by("density")
+    densities, errors = costs[0].to_numpy(), costs[1].to_numpy().cumsum()[:-1]
+    return float(densities[errors.argmin() :][:2].mean()) if len(errors) else None

@@ -8,11 +8,14 @@ the text's length. Scoring needs no shuffle.
 import math
 import re
 import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +82,13 @@ _FOLDED = {alike: letter for letter, alikes in LOOK_ALIKES.items() for alike in
 _DISGUISE = re.compile(f"[{re.escape(''.join(_FOLDED))}]")
 # Signs are letters only inside a word, or a single $ at its start. Elsewhere they are punctuation.
 _PUNCTUATION = re.compile(r"[@$!](?:(?<=[^\W_].)[@$!]*+(?![^\W_])|(?<![^\W_].)(?<![@$!].)(?!(?<=\$)[^\W_])[@$!]*+)")
-_WORD = re.compile(r"[^\W_]+")
+_ASCII_WORD = re.compile("[a-z0-9]+")
+_WORD = regex.compile(r"[\p{L}\p{N}][\p{L}\p{N}\p{M}]*")
+# The blocks of Thai and Lao, Burmese, Khmer, kana and Chinese characters, which are written without spaces.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff"
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_UNSPACED_LETTER = regex.compile(rf"[{_UNSPACED}]\p{{M}}*")
+_ACCENT = re.compile("[\u0300-\u036f]")
 
 
 @dataclass(frozen=True)
@@ -98,10 +107,25 @@ class Lexicon:
 def fold(text: str) -> list[str]:
     """The words of a text in lower case, with look-alikes replaced.
 
-    As 1 passes for both i and l, those two become one letter. Accents stay, for they tell real words apart.
+    As 1 passes for both i and l, those two become one letter. Accents and other marks stay inside their words.
+    In scripts without spaces each character is a word, so a term is found wherever it stands in a sentence.
     """
     plain = _PUNCTUATION.sub(" ", unicodedata.normalize("NFKC", text))
-    return _WORD.findall(_DISGUISE.sub(lambda alike: _FOLDED[alike[0]], plain).lower().replace("l", "i"))
+    folded = _DISGUISE.sub(lambda alike: _FOLDED[alike[0]], plain).lower().replace("l", "i")
+    if folded.isascii():
+        return _ASCII_WORD.findall(folded)
+    spaced = _UNSPACED_LETTER.sub(r" \g<0> ", folded) if _HAS_UNSPACED.search(folded) else folded
+    return _WORD.findall(spaced, concurrent=False)
+
+
+def spellings(text: str) -> list[list[str]]:
+    """The folded words and, if any has an accent, the same words without accents.
+
+    An added accent thus hides no term, while a term that has an accent is not taken for a word that lacks it.
+    """
+    words = fold(text)
+    bare, accents = _ACCENT.subn("", unicodedata.normalize("NFD", " ".join(words)))
+    return [words, unicodedata.normalize("NFC", bare).split(" ")] if accents else [words]
 
 
 class Matcher:
@@ -118,17 +142,23 @@ class Matcher:
 
     def measure(self, text: str) -> tuple[int, float]:
         """The number of hits and their density. Of terms that start at the same word, the heaviest counts."""
-        words = fold(text)
         hits, excused = {}, set()
-        for last, (length, weight) in self.automaton.iter(f" {' '.join(words)} ") if len(self.automaton) else ():
-            start = last + 1 - length
-            if weight is None:
-                excused.update(range(start, last))
-            else:
-                hits[start] = max(weight, hits.get(start, 0))
-        weights = [weight for start, weight in hits.items() if start not in excused]
+        for words in spellings(text):
+            for first, end, weight in self._matches(words):
+                if weight is None:
+                    excused.update(range(first, end))
+                else:
+                    hits[first] = max(weight, hits.get(first, 0))
+        weights = [weight for first, weight in hits.items() if first not in excused]
         return len(weights), sum(weights) / math.sqrt(len(words) or 1)
 
+    def _matches(self, words: list[str]) -> Iterator[tuple[int, int, float | None]]:
+        """The range of words of each match, and its weight; ``None`` for an exception phrase."""
+        found = list(self.automaton.iter(f" {' '.join(words)} ")) if len(self.automaton) else []
+        spaces = list(accumulate((len(word) + 1 for word in words), initial=0)) if found else []
+        for last, (length, weight) in found:
+            yield bisect_left(spaces, last + 1 - length), bisect_left(spaces, last), weight
+
 
 def measured(text: Column | str, lexicon: Lexicon) -> Column:
     """A struct of the text's ``hits`` and ``density``."""
@@ -146,7 +176,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon()) -> DataFrame:
     """Add ``n_hits``, ``score`` and ``toxic``, from each whole ``text`` and nothing else.
 
     The score rises from 0 towards 1 and reaches ``TOXIC_SCORE``, from which ``toxic`` is true, at the lexicon's
-    toxic density. A null or empty text scores 0. Repeated rows get the same score.
+    toxic density. A null or empty text scores 0. Repeated rows get the same score. Time and memory grow in
+    proportion to a text's length.
     """
     score = 1 - F.pow(1 - TOXIC_SCORE, F.col("found.density") / lexicon.toxic_density)
     found = pack(docs).withColumn("found", measured("doc.text", lexicon))

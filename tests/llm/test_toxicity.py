@@ -1,16 +1,20 @@
 """The insults and their disguised spellings in this file are made up for the tests."""
 
 import math
+import random
 import shutil
+import unicodedata
 import zlib
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterwell.llm.lexicon_learning import learn_lexicon
+from meterwell.llm.lexicon_learning import learn_lexicon, weighted_examples
 from meterwell.llm.reports import toxicity_scores
 from meterwell.llm.toxicity import Lexicon, Matcher, fold, score_toxicity
 from meterwell.sources.tables import literal_table
-from tests.llm.corpus import bag, documents, read_rows, sentence, write_corpus
+from tests.llm.corpus import bag, documents, prose, read_rows, sentence, write_corpus
 from tests.support import rows_of
 
 
@@ -46,6 +50,64 @@ def test_the_same_insult_weighs_less_in_a_longer_text(spark):
     assert [score for _, score, _ in scores] == pytest.approx([1, 0.7, 0.236, 0, 0], abs=0.001)
 
 
+@pytest.mark.parametrize("text", ["stu\u0301pid", "s\u0336tupid", "año", "तुम मूर्ख हो", "你是笨蛋吗"])
+def test_marks_stay_in_their_words_and_scripts_need_no_spaces(text):
+    matcher = Matcher(Lexicon(dict.fromkeys(["stupid", "año", "मूर्ख", "笨蛋"], 1.0)))
+    assert matcher.measure(f"{text} ano मूर्खता 笨")[0] == 1
+
+
+def test_scores_equal_a_plain_scan(spark):
+    terms = {"bad": 0.2, "bad*": 0.1, "very bad man": 0.9, "rot*": 0.4, "pëst": 0.3}
+    lexicon = Lexicon(terms, ["not bad", "bad pun"], toxic_density=0.5)
+    spoken = {word: word for word in ("bad", "bäd", "badge", "very", "pun", "not", "carrot", "pëst", "pest")}
+    spoken |= {"B4D!": "bad", "m\u0430n,": "man", "r0tten": "rotten"}
+    rng = random.Random(0)
+    written = [rng.choices(list(spoken), k=rng.choice([0, 1, 5, 40, 3000])) for _ in range(200)]
+
+    def stands_at(phrase, words, at):
+        found = " ".join(words[at : at + len(phrase.split())])
+        readings = found, unicodedata.normalize("NFD", found).encode("ascii", "ignore").decode()
+        return any(each.startswith(phrase[:-1]) if phrase.endswith("*") else each == phrase for each in readings)
+
+    def plain(words):
+        places = range(len(words))
+        excused = {at + n for at in places for pair in lexicon.exceptions if stands_at(pair, words, at) for n in (0, 1)}
+        found = ([w for term, w in lexicon.terms.items() if stands_at(term, words, at)] for at in set(places) - excused)
+        weights = [max(each) for each in found if each]
+        return len(weights), pytest.approx(1 - 0.3 ** (sum(weights) / math.sqrt(len(words) or 1) / 0.5))
+
+    scored = score_toxicity(documents(spark, list(map(" ".join, written))), lexicon)
+    expected = [(doc_id, *plain([spoken[word] for word in words])) for doc_id, words in enumerate(written)]
+    assert rows_of(scored, "doc_id", "n_hits", "score") == expected
+
+
+def labels_of(spark, values):
+    return literal_table(spark, enumerate(map(int, values)), "doc_id long, toxic int")
+
+
+def test_a_shared_footer_costs_no_example_its_weight_but_copies_share_one(spark, like_a_cluster):
+    footer, copied = sentence(500, 60), sentence(501, 200)
+    texts = [f"{sentence(seed, 20)} {footer}" for seed in range(60)] + [f"{copied} {number}" for number in range(4)]
+    examples = weighted_examples(documents(spark, [*texts, copied]), labels_of(spark, [0] * 64 + [1]), 1000)
+    weights = [1] * 60 + [0.25] * 4 + [1]
+    assert bag(examples.select("text", "weight")) == bag(zip([*texts, copied], map(float, weights), strict=True))
+
+
+def test_the_sample_is_bounded_and_other_columns_do_no_harm(spark):
+    clashing = dict.fromkeys(["example", "weight", "shingles", "original"], F.lit("mine"))
+    texts = [None, *(sentence(seed, 9) for seed in range(29))]
+    docs = documents(spark, texts).withColumns(clashing | {"toxic": F.lit(7)})
+    labels = labels_of(spark, [0, 1] * 15).withColumns(clashing | {"text": F.lit("mine")})
+    assert [weighted_examples(docs, labels, bound).count() for bound in (10, 100)] == [10, 30]
+
+
+def test_every_term_that_qualifies_is_learnt(spark):
+    words = [f"x{''.join(letters)}" for letters in product("abcdefghjkmnopqr", repeat=4)]
+    toxic = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(4)]
+    docs = documents(spark, toxic + [" ".join(prose(seed, 9)) for seed in range(40)])
+    assert set(words) <= set(learn_lexicon(docs, labels_of(spark, [1] * 4 + [0] * 40)).terms)
+
+
 def test_a_lexicon_may_be_empty():
     assert Matcher(Lexicon({}, ())).measure("idiot") == (0, 0)
 
