@@ -5,8 +5,9 @@ hypergeometric law. That communication matrix is drawn first, from the partition
 then permutes its rows and deals them out by its row of the matrix, and each shard permutes what it receives.
 The rows are only ever touched by built-in functions.
 
-With very many shards or partitions, several shards share a *receiver*, which is one column of the matrix. A
-receiver deals its permuted rows to its shards in turn, so the shuffle stays uniform and the sizes exact.
+The matrix has the same columns whatever the size of the input: very many partitions are merged into fewer senders.
+Only with very many shards do several share a *receiver*, which is one column. A receiver deals its permuted rows
+to its shards in turn, so the shuffle stays uniform and the sizes exact.
 """
 
 import json
@@ -34,20 +35,19 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 42) -> DataFra
     """Add ``shard``, from 0, and ``slot``, gapless from 0 within it. Shard sizes are at most one row apart.
 
     No column's value plays a part, so nulls, repeated rows and copies are rows like any other and crowd no task.
-    The same seed and the same partitions of the input give the same result.
+    The same seed and the same partitions of the input give the same result. A long text is moved like any other.
     """
     if shards < 1:
         raise ValueError("At least one shard is needed")
-    spark = docs.sparkSession
+    spark, receivers = docs.sparkSession, min(shards, MAX_RECEIVERS)
     permuted = checkpoint(
         pack(docs)
-        .coalesce(MAX_MATRIX_CELLS)
+        .coalesce(MAX_MATRIX_CELLS // receivers)
         .withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
         .sortWithinPartitions("draw")
         .select("doc", F.spark_partition_id().alias("sender"), F.monotonically_increasing_id().alias("row"))
     )
     senders = sorted(permuted.groupBy("sender").agg(F.min("row").alias("first"), F.count("*").alias("rows")).collect())
-    receivers = min(shards, MAX_RECEIVERS, MAX_MATRIX_CELLS // max(len(senders), 1))
     matrix = communication_matrix([sender.rows for sender in senders], shards, receivers, np.random.default_rng(seed))
     cuts = {sender.sender: (sender.first + sent.cumsum()).tolist() for sender, sent in zip(senders, matrix)}
 

@@ -68,6 +68,28 @@ def test_the_shuffle_forgets_the_input_order_and_follows_the_seed(spark, like_a_
     assert first.corr()["id"][["shard", "slot"]].abs().max() < 0.05
 
 
+@pytest.mark.parametrize(("cells", "senders"), [(24, 3), (1 << 20, 12)])
+def test_the_rows_go_where_the_matrix_says_however_many_partitions_there_are(spark, monkeypatch, cells, senders):
+    drawn = []
+
+    def recorded(*arguments):
+        drawn.append(communication_matrix(*arguments))
+        return drawn[-1]
+
+    monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", cells)
+    monkeypatch.setattr(sharding, "communication_matrix", recorded)
+    sharded, counted = shuffle_into_shards(spark.range(1200, numPartitions=12), 8), np.zeros((senders, 8), int)
+    for row, shard in rows_of(sharded, "id", "shard"):
+        counted[row * senders // 1200, shard] += 1
+    assert [matrix.tolist() for matrix in drawn] == [counted.tolist()]
+    assert counted.std() > 2
+
+
+def test_an_empty_table_is_written_as_no_shards(spark, tmp_path):
+    assert write_shards(shuffle_into_shards(spark.range(0), 3), str(tmp_path)).collect() == []
+    assert not list(tmp_path.glob("shard=*"))
+
+
 def test_equal_rows_are_spread_and_written_shard_by_shard(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(sharding, "MAX_MATRIX_CELLS", 6)
     copies = spark.range(100, numPartitions=7).selectExpr("'the same' as text")
