@@ -28,7 +28,12 @@ from meterwell.scratch import checkpoint, shuffles_released
 WILDCARD = b"<*>"
 _DIGIT = re.compile(rb"[0-9]")
 
-# A leaf with more fields than this, over all its lines, is counted by many tasks instead of one.
+# Stands for a token that is a variable from the start. It is no part of any template's core.
+_MASK = b""
+_MASK_HASH = crc32(_MASK)
+
+# A leaf with more lines than this, or more fields over all its lines, is counted by many tasks instead of one.
+MAX_GATHERED_LINES = 1 << 8
 MAX_GATHERED_FIELDS = 1 << 18
 
 
@@ -36,20 +41,21 @@ MAX_GATHERED_FIELDS = 1 << 18
 class TemplateTree:
     """How lines are parsed.
 
-    Each token is a field, however long the line. A template keeps at least ``constant_percent`` of its fields as
-    constants.
+    Each token is a field, however long the line. A template keeps at least ``constant_percent`` of the unmasked
+    fields as constants, and fits a line only if those make up at least ``covered_percent`` of its characters.
     """
 
     leading_tokens: int = 2
     constant_percent: int = 70
+    covered_percent: int = 40
 
     def tokens(self, line: bytes) -> list[bytes]:
-        """Tokens with a digit are variables from the start, unless that would leave the line without a letter."""
+        """Tokens with a digit are masked, unless that would leave no letter or too little of the line to fit."""
         words = line.split()
         if not _DIGIT.search(line):
             return words
-        masked = [WILDCARD if _DIGIT.search(word) else word for word in words]
-        return masked if any(map(str.isalpha, b"".join(masked).decode(errors="ignore"))) else words
+        masked = [_MASK if _DIGIT.search(word) else word for word in words]
+        return masked if self._covers(masked, words) and any(map(str.isalpha, _characters(masked))) else words
 
     def leaf(self, tokens: list[bytes]) -> int:
         return xxh3_64_intdigest(b" ".join([b"%d" % len(tokens), *tokens[: self.leading_tokens]]))
@@ -62,9 +68,19 @@ class TemplateTree:
         parsed = pa.StructArray.from_arrays([leaves, list_array(hashes, list(map(len, lines)))], ["leaf", "fields"])
         return list_array(parsed, [text.count(b"\n") + 1 for text in texts])
 
-    def template(self, line: bytes, constants: list[int]) -> str:
-        fields, places = enumerate(self.tokens(line)), set(constants)
-        return b" ".join(field if place in places else WILDCARD for place, field in fields).decode(errors="replace")
+    def template(self, line: bytes, constants: list[int]) -> str | None:
+        """The line with only the tokens in these places left; ``None`` if they are too little of it."""
+        words, places = line.split(), set(constants)
+        if not self._covers([words[place] for place in places], words):
+            return None
+        return b" ".join(word if at in places else WILDCARD for at, word in enumerate(words)).decode(errors="replace")
+
+    def _covers(self, constants: list[bytes], words: list[bytes]) -> bool:
+        return 100 * len(_characters(constants)) >= self.covered_percent * len(_characters(words))
+
+
+def _characters(tokens: list[bytes]) -> str:
+    return b"".join(tokens).decode(errors="replace")
 
 
 def drop_recurring_lines(
@@ -77,7 +93,7 @@ def drop_recurring_lines(
     as one document and are treated alike, so copies stay copies for document deduplication to find.
 
     Adds ``dropped_lines``: the number, from 0, and the template of each removed line. No row is removed. Null
-    texts and lines without a word stay as they are.
+    texts and lines without a word stay as they are. The cost of a text, or of a line, grows with its length.
     """
     with shuffles_released(docs.sparkSession):
         lines = _lines_in_busy_leaves(docs, tree, min_docs)
@@ -110,9 +126,10 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_docs: int) ->
         .select("key", "line_no", "line.*")
         .where(F.size("fields") > 0)
     )
+    is_large = (F.count("*") > MAX_GATHERED_LINES) | (F.sum(F.size("fields")) > MAX_GATHERED_FIELDS)
     busy = (
         lines.groupBy("leaf")
-        .agg(F.count("*").alias("count"), (F.sum(F.size("fields")) > MAX_GATHERED_FIELDS).alias("in_large_leaf"))
+        .agg(F.count("*").alias("count"), is_large.alias("in_large_leaf"))
         .where(F.col("count") >= min_docs)
     )
     kept = checkpoint(join_summary(lines, busy.drop("count"), ["leaf"], spread_by="key"))
@@ -147,7 +164,8 @@ def _forms(lines: DataFrame) -> DataFrame:
 
 
 def _core_size(tree: TemplateTree) -> Column:
-    return F.ceil(F.size("fields").cast("long") * tree.constant_percent / 100).cast("int").alias("core_size")
+    unmasked = F.size(F.array_remove("fields", _MASK_HASH))
+    return F.ceil(unmasked.cast("long") * tree.constant_percent / 100).cast("int").alias("core_size")
 
 
 def _cells_of_large_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
@@ -155,6 +173,7 @@ def _cells_of_large_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int)
     cells = (
         checkpoint(_forms(lines).select("*", _core_size(tree)))
         .select("*", F.posexplode("fields").alias("place", "value"))
+        .where(F.col("value") != _MASK_HASH)
         .select("form", "count", "docs", "core_size", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
     )
     supports = cells.groupBy("cell").agg(F.sum("docs").alias("support")).where(F.col("support") >= min_docs)
@@ -173,7 +192,9 @@ def _cells_of_small_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int)
         width = values.shape[1]
         _, cells = np.unique((values.astype(np.int64) * width + np.arange(width)).ravel(), return_inverse=True)
         counted = np.bincount(cells, docs.values.to_numpy().repeat(width))[cells].reshape(values.shape)
-        has_core = 100 * (counted >= min_docs).sum(axis=1) >= width * tree.constant_percent
+        counted[values == _MASK_HASH] = 0
+        supported, unmasked = (counted >= min_docs).sum(axis=1), (values != _MASK_HASH).sum(axis=1)
+        has_core = (supported > 0) & (100 * supported >= unmasked * tree.constant_percent)
         return list_array(counted[has_core].ravel().astype(np.int64), (has_core * width).tolist())
 
     @F.arrow_udf("array<array<long>>")
@@ -205,7 +226,8 @@ def _without_lines(marked: DataFrame, tree: TemplateTree) -> DataFrame:
         if text is None:
             return None, []
         lines = text.split(b"\n")
-        templates = {line["line_no"]: tree.template(lines[line["line_no"]], line["constants"]) for line in dropped}
+        fitted = ((line["line_no"], tree.template(lines[line["line_no"]], line["constants"])) for line in dropped)
+        templates = {line_no: template for line_no, template in fitted if template}
         kept = (line for line_no, line in enumerate(lines) if line_no not in templates)
         return b"\n".join(kept), sorted(templates.items())
 
