@@ -7,18 +7,21 @@ model then makes the very merges that the ranks prescribe. Nothing is trained an
 
 import base64
 import codecs
+import re
 import struct
-from collections.abc import Iterable, Iterator, Mapping
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from hashlib import sha256
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,6 +31,10 @@ from meterwell.llm.documents import each_value, list_array, pack, portions, unpa
 # Cuts a text into pre-tokens, which no token crosses: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# For each class of characters that the pattern tells apart, one that has long belonged to it; and one of none.
+_CLASS_MEMBERS = {r"\p{L}": "é", r"\p{N}": "½", r"\s": "\N{EM SPACE}"}
+_OTHER_SIGN = "§"
+
 # A task remembers the ids of so many pre-tokens of up to so many bytes, which spares most calls of the model.
 CACHED_PRE_TOKENS = 1 << 18
 MAX_CACHED_BYTES = 64
@@ -110,13 +117,13 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     ``ids_sha256`` is that of the ids as little-endian 32-bit integers. ``decoded_sha256`` is that of the bytes
     which the ids decode to, and so equals the text's own. A null or empty text has no ids. There are no special
     tokens: ``<|endoftext|>`` is ordinary text. Rows are encoded one by one, whatever their id and however repeated.
+    Time and memory grow in step with a text's length.
     """
-    tokens = tokenizer.token_bytes()
+    tokens, stand_ins = tokenizer.token_bytes(), _stand_ins()
 
     @F.arrow_udf("token_ids array<int>, ids_sha256 string, decoded_sha256 string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # By default the interpreter lock is released and taken again for every match.
-        pre_tokens = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
+        pre_tokens = _splitter(tokenizer.pattern, stand_ins)
         packed_ids = PreTokenIds(tokenizer.processor()).__getitem__
         for texts in chain.from_iterable(map(portions, batches)):
             packed = [b"".join(map(packed_ids, pre_tokens(text))) for text in texts]
@@ -142,6 +149,39 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """The code points that ``regex`` and tiktoken put in different classes, each with a member of tiktoken's class.
+
+    The two follow different versions of Unicode, and rank files are meant to be split as tiktoken splits them.
+    """
+    everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes().decode("utf-32-le")
+    single_bytes, left_out, added = {bytes([byte]): byte for byte in range(256)}, {}, {}
+    for pattern, member in _CLASS_MEMBERS.items():
+        matcher = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        theirs = set(matcher.decode(matcher.encode_ordinary(everything)))
+        ours = set("".join(regex.findall(f"{pattern}+", everything)))
+        left_out |= dict.fromkeys(map(ord, ours - theirs), _OTHER_SIGN)
+        added |= dict.fromkeys(map(ord, theirs - ours), member)
+    return left_out | added
+
+
+def _splitter(pattern: str, stand_ins: Mapping[int, str]) -> Callable[[str], list[str]]:
+    """Cuts a text into pre-tokens, at the places where the pattern cuts it once the stand-ins are put in."""
+    # By default the interpreter lock is released and taken again for every match.
+    split = partial(regex.compile(pattern).findall, concurrent=False)
+    firsts, lasts = ([chr(code) for code in sorted(stand_ins) if code + step not in stand_ins] for step in (-1, 1))
+    disputed = re.compile(f"[{''.join(map('{}-{}'.format, firsts, lasts))}]" if stand_ins else "(?!)")
+
+    def pre_tokens(text: str) -> list[str]:
+        if text.isascii() or not disputed.search(text):
+            return split(text)
+        cuts = accumulate(map(len, split(text.translate(stand_ins))), initial=0)
+        return [text[start:end] for start, end in pairwise(cuts)]
+
+    return pre_tokens
+
+
 def _decoded(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids = id_lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

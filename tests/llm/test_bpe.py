@@ -3,7 +3,8 @@ import hashlib
 import os
 import random
 import struct
-import unicodedata
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -34,9 +35,10 @@ def test_digests_equal_those_of_tiktoken(spark, corpus):
 @pytest.mark.parametrize("name", [VOCABULARY_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_every_token_and_every_character_is_encoded_like_tiktoken(spark, name):
     encoding, rng = library_encoding(name), random.Random(0)
-    characters = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
     texts = [token.decode(errors="ignore") for token in encoding.token_byte_values()]
-    texts += ["".join(f"a{character}1 {character} {character}'s" for character in characters)]
+    texts += ["".join(f"a{each}1 {each} {each}'s" for each in run) for run in batched(characters, 512)]
+    rng.shuffle(texts)
     texts += ["".join(rng.choices("aab  \n\t'sl1.=-é", k=60)) for _ in range(500)]
     tokenizer = bpe.Tokenizer.from_rank_file(Path(os.environ["TOKENIZER_DIR"], name))
     for row in bpe.decode(bpe.encode(documents(spark, texts), tokenizer), tokenizer).toArrow().to_pylist():
@@ -61,6 +63,11 @@ def test_unknown_ids_decode_to_null(spark):
     assert rows_of(decoded, "row", "decoded") == list(enumerate([b"ab", b"", None, None, None, None, None]))
 
 
+def test_an_empty_table_decodes_to_an_empty_one(spark):
+    decoded = bpe.decode(literal_table(spark, [], "token_ids array<int>"), corpus_tokenizer())
+    assert (decoded.columns, decoded.collect()) == (["token_ids", "decoded"], [])
+
+
 def test_only_a_bounded_number_of_short_pre_tokens_is_remembered(monkeypatch):
     monkeypatch.setattr(bpe, "CACHED_PRE_TOKENS", 3)
     encoding, known = library_encoding(VOCABULARY_FILE), bpe.PreTokenIds(corpus_tokenizer().processor())
