@@ -23,9 +23,13 @@ from meterwell.scratch import scratch_path
 from meterwell.session import build_session
 from meterwell.sources.tables import write_table
 
-# What the stages pass on; any other column is left behind. An empty input gives an empty result.
+# What the stages pass on; any other column is left behind. An empty input gives an empty result, and every stage
+# takes texts whole, at a cost in proportion to their length.
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# A stored table has no order of its own, so from the mix on each row carries its place in training.
+ORDER_COLUMNS = ["position", "epoch"]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a lexicon learnt from the labelled corpus rejects. Null and empty texts stay, as do repeated rows."""
@@ -34,28 +38,44 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the lines whose template recurs, and recount ``n_chars`` where any went. Every row stays, even if emptied."""
+    """Cut the lines whose template recurs, and recount ``n_chars`` where any went. Every row stays, even if emptied.
+
+    The text with the smallest id keeps them; a null id comes first, and a hash of the text settles ties. Null texts
+    stay null, and repeated rows count once and are cut alike.
+    """
     cleaned = drop_recurring_lines(docs.select(DOCUMENT_COLUMNS))
     n_chars = F.when(F.size("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group, that with the smallest id. Null and empty texts form one group."""
+    """Keep one row of each group, that with the smallest id, and so just one of repeated rows.
+
+    Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=4, max_distance=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per use of a document, in training order. Null is a source of its own; texts without words go."""
-    return mix_sources(docs.select(DOCUMENT_COLUMNS), fan_out_schedule(docs)).select(DOCUMENT_COLUMNS)
+    """One row per use of a document, with its ``position`` in training, from 0 to 1, and the ``epoch`` of that use.
+
+    The training order is by position and, on a tie, by source. Null is a source of its own, texts without words
+    go, and repeated rows are separate documents.
+    """
+    return mix_sources(docs.select(DOCUMENT_COLUMNS), fan_out_schedule(docs)).select(DOCUMENT_COLUMNS + ORDER_COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, none for a null text, and whether they decode to the very bytes of the text."""
-    return bpe.encode(docs.select(DOCUMENT_COLUMNS), corpus_tokenizer()).select(
+    """The token ids of each row, none for a null text, and whether they decode to the very bytes of the text.
+
+    Repeated rows are each encoded. Rows that come from the mix keep their place in it.
+    """
+    order = [name for name in ORDER_COLUMNS if name in docs.columns]
+    return bpe.encode(docs.select(DOCUMENT_COLUMNS + order), corpus_tokenizer()).select(
         "doc_id",
         "lang",
         "source",
+        *order,
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         (F.col("decoded_sha256") == F.sha2(utf8("text"), 256)).alias("round_trip"),
@@ -71,11 +91,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's result as stored."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents`` and return the last one's result as stored, at ``output`` if given."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), scratch_path(spark, name))
+        path = output if output and stage is tokenise else scratch_path(spark, name)
+        docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
 
 
@@ -84,7 +105,7 @@ def main() -> None:
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="folder for the token table")
     arguments = parser.parse_args()
-    write_table(run(build_session(), arguments.data_dir), arguments.output)
+    run(build_session(), arguments.data_dir, arguments.output)
 
 
 if __name__ == "__main__":
