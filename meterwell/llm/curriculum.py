@@ -49,7 +49,8 @@ def mix_sources(
 
     Null is a source like any other. Sources outside the schedule and documents of size 0, such as null texts, are
     not used; with ``keep_unused``, unused documents follow once, with a null position. The order within a source
-    is a hash of the ``identity`` columns, so reruns agree. Repeated rows are separate documents.
+    is a hash of the ``identity`` columns, so reruns agree. Repeated rows are separate documents. Uses that tie in
+    ``position`` are ordered by source, null first. A long text costs only the counting of its words.
     """
     # Blocks are ranges of the hash, so that the largest source is spread over all tasks.
     block_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()

@@ -39,7 +39,7 @@ def words(text: Column | str) -> Column:
 
 
 def word_count(text: Column | str) -> Column:
-    return F.size(words(text)).cast("long")
+    return F.regexp_count(or_empty(text), F.lit(WORD)).cast("long")
 
 
 def pack(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -98,7 +98,8 @@ def clean_lines(docs: DataFrame, rules: LineRules = LineRules(), max_lost_share:
 
     Adds ``failed_rules`` (one name per removed line), ``lost_share`` (of the characters in its lines) and
     ``kept``, which is true if a word is left and at most ``max_lost_share`` was lost. Null and empty texts
-    stay as they are, lose nothing and are not kept. Every row, repeated or not, is judged on its own.
+    stay as they are, lose nothing and are not kept. Every row, repeated or not, is judged on its own, in time
+    and memory that grow with its length.
     """
     lines = F.transform(
         F.split(or_empty("text"), "\n"),
@@ -125,6 +126,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in them; ``n_symbols``; ``n_dup_lines``, the lines with a word
     that equal an earlier line; and ``n_repeat_words``, the words in a run of three that occurs more than once.
+    The runs of a text are sorted in memory, which takes some tens of bytes per word.
     """
     worded_lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD))
     split = pack(docs, words=words("text"), lines=worded_lines)

@@ -59,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest
     ``doc_id`` that a chain of links reaches. Texts without words are linked like any other. A row with a null
-    id carries links, and a group without any id has a null ``component_id``.
+    id carries links, and a group without any id has a null ``component_id``. A text of any length is reduced to
+    its fingerprint where it is read, in time and memory that grow with its words.
     """
     return _members(docs, shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")

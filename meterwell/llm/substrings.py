@@ -36,7 +36,8 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50) -> DataFrame:
     Adds ``removed_spans``, each with the ``start`` and exclusive ``end`` of a cut in words of the input, and
     their total ``n_removed``. What is left keeps its white space. No row is removed. Null texts and those under
     ``k`` words stay as they are. Rows with the same id take nothing from each other, and a row with a null id
-    neither loses words nor causes a loss.
+    neither loses words nor causes a loss. A very long text is held in one task, with arrays in proportion to
+    its words.
     """
     marked = pack(docs, key=document_key()).join(_repeats_by_document(docs, k), "key", "left")
     affected_text = F.when(F.col("spans").isNotNull(), utf8("doc.text"))

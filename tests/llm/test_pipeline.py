@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from meterwell.llm.curriculum import fan_out_schedule, mix_sources
 from meterwell.llm.tables import read_corpus_table
 from meterwell.sources.tables import write_table
 from tests.llm.corpus import bag, sentence, write_corpus
@@ -17,10 +18,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
     docs, results = read_corpus_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES:
-        clashing = docs.withColumns(dict.fromkeys(["toxic", "key", "size", "token_ids"], F.lit("mine")))
+        clashing = docs.withColumns(dict.fromkeys(["toxic", "key", "size", "token_ids", "draw"], F.lit("mine")))
         docs = write_table(stage(spark, clashing, folder), str(tmp_path / name))
         results.append(bag(docs))
-    harmless, trimmed, distinct, mixed, encoded = results
+    harmless, trimmed, distinct, placed, encoded = results
+    mixed = [row[:5] for row in placed]
 
     assert harmless == bag(rows[:15])
     shortened = [texts[0], *bodies[1:], texts[13], bodies[3]]
@@ -31,6 +33,18 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert [(row[0], row[-1]) for row in encoded] == [(row[0], True) for row in mixed]
 
 
+def test_the_token_table_keeps_the_order_of_the_mix(spark, like_a_cluster, tmp_path):
+    rows = [(doc_id, sentence(doc_id, 20 + doc_id**2 % 700), "en", "abc"[doc_id % 3], 0) for doc_id in range(90)]
+    folder, output = write_corpus(tmp_path, documents=rows), tmp_path / "tokens"
+    tokens = corpus_pipeline.run(spark, folder, str(output))
+    assert len({file.stat().st_size for file in output.glob("*.parquet")}) >= 4
+
+    docs, use = read_corpus_table(spark, folder, "documents"), ["doc_id", "epoch", "position"]
+    stream = mix_sources(docs, fan_out_schedule(docs)).select(use).collect()
+    assert tokens.orderBy("position", "source").select(use).collect() == stream
+    assert {row.epoch for row in stream} == {0, 1}
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_odd_and_empty_corpora_run_through(spark, odd_corpus, tmp_path, empty):
     rows = corpus_pipeline.run(spark, write_corpus(tmp_path) if empty else odd_corpus).collect()

@@ -1,7 +1,9 @@
+import re
 from collections import Counter
 
 import pytest
 
+from meterwell.llm import quality
 from meterwell.llm.quality import LineRules, clean_lines
 from meterwell.llm.reports import quality_verdicts
 from tests.llm.corpus import bag, documents, read_rows, sentence, split_words
@@ -26,6 +28,25 @@ def test_counts_equal_a_plain_loop(spark, corpus):
     assert all(row.kept is False for row in result if row.base_failed)
 
 
+def fails(line):
+    menu_items = 1 + sum(word in set("|>»›•·") for word in split_words(f"x{line}"))
+    label = re.sub(r"^\W+|\W+$", "", line).lower() if len(line) < 1000 else None
+    is_navigation = menu_items >= max(3, len(line) / 30) or label in quality.NAVIGATION_LABELS
+    is_notice = len(line) <= 200 and any(phrase in line.lower() for phrase in quality.BOILERPLATE_PHRASES)
+    is_unfinished = split_words(line)[-1][-1] not in quality.TERMINAL_MARKS
+    return is_navigation or is_notice or is_unfinished or sum(map(line.count, "#*$%&|<>")) > 0.1 * len(line)
+
+
+def test_verdicts_equal_a_plain_loop(spark, corpus):
+    expected = []
+    for doc_id, text in read_rows(corpus, "documents", "doc_id", "text"):
+        lines = (text or "").split("\n")
+        removed = [line for line in lines if split_words(line) and fails(line)]
+        kept = not plain_counts(text)[-1] and 10 * sum(map(len, removed)) <= 3 * sum(map(len, lines))
+        expected.append((doc_id, kept, len(removed)))
+    assert bag(quality_verdicts(spark, corpus).select("doc_id", "kept", "n_lines_removed")) == bag(expected)
+
+
 def test_each_rule_removes_its_lines_and_leaves_the_rest(spark):
     lines = {
         "Home | News | About us.": "navigation",
