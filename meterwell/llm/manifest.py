@@ -23,6 +23,10 @@ from meterwell.sources.tables import write_table
 # The trees of the groups are numbered from 0; this is the tree over their subroots.
 TOP_TREE = -1
 
+# Digests are far smaller than the texts that the session's partitions are meant for, and each level is smaller
+# than the last. No task is given fewer rows than about this.
+MIN_ROWS_PER_TASK = 1 << 13
+
 # Each step appends one row with the siblings that it met. Carrying the whole proof along instead would shuffle
 # the first siblings again at every level. Digests travel as 32 bytes and are spelt in hex only to be hashed.
 CLIMB_SQL = """
@@ -32,12 +36,13 @@ WITH RECURSIVE climb AS (
            X'' AS before, X'' AS after, claimed AS folded
     FROM {leaves}
     UNION ALL
-    SELECT below.leaf_no, below.step + 1, node.parent, node.place, CAST(NULL AS BIGINT), CAST(NULL AS BINARY),
+    SELECT /*+ COALESCE({tasks}) */
+           below.leaf_no, below.step + 1, node.parent, node.place, CAST(NULL AS BIGINT), CAST(NULL AS BINARY),
            if(node.is_subroot, node.digest, NULL), if(node.parent IS NULL, node.digest, NULL),
            substr(node.children, 1, 32 * below.place) AS to_the_left,
            substr(node.children, 32 * below.place + 33) AS to_the_right,
            unhex(sha2(lower(hex(to_the_left || below.folded || to_the_right)), 256))
-    FROM climb AS below JOIN {inner_nodes} AS node
+    FROM (SELECT /*+ COALESCE({tasks}) */ * FROM climb) AS below JOIN {inner_nodes} AS node
       ON node.node = below.parent AND node.stripe = below.leaf_no DIV {stripe_leaves}
 )
 SELECT * FROM climb LIMIT ALL
@@ -88,7 +93,8 @@ def build_manifest(docs: DataFrame, path: str | None = None, layout: Layout = La
     """
     spark = docs.sparkSession
     with shuffles_released(spark):
-        numbered = with_position(_digests(docs, layout), ["group", "doc_id", "copy"])
+        digests, rows = _digests(docs, layout)
+        numbered = with_position(digests, ["group", "doc_id", "copy"]).coalesce(_tasks_for(rows))
         leaves = numbered.withColumn("first_leaf", F.col("position") - 1).drop("position", "group_rows")
         extents = leaves.groupBy("group").agg(F.min("first_leaf").alias("offset"), F.count("*").alias("width"))
         groups, sizes = measured_checkpoint(
@@ -100,10 +106,10 @@ def build_manifest(docs: DataFrame, path: str | None = None, layout: Layout = La
             F.col("first_leaf").alias("last_leaf"),
             F.lit(None).cast("binary").alias("children"),
         )
-        in_groups = _stacked([bottom, *_levels_above(bottom, sizes["widest"], layout.fan_out)])
+        in_groups = _stacked([bottom, *_levels_above(bottom, rows, sizes["widest"], layout.fan_out)])
         seat, width = _seat_in_top_tree(), F.lit(sizes["groups"]).cast("long")
         subroots = in_groups.where(F.col("width") == 1).withColumns({"node": seat, "width": width})
-        nodes = _stacked([in_groups, *_levels_above(subroots, sizes["groups"], layout.fan_out)])
+        nodes = _stacked([in_groups, *_levels_above(subroots, sizes["groups"], sizes["groups"], layout.fan_out)])
         linked = _with_parents(nodes, sizes["groups"], layout.fan_out)
         return Manifest(write_table(linked, path or scratch_path(spark, "manifest")), layout)
 
@@ -121,35 +127,40 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     spark, is_leaf = docs.sparkSession, F.isnull("children")
     stored = manifest.nodes.where(is_leaf).withColumn("key", F.struct("doc_id", "copy"))
     with shuffles_released(spark):
-        claims = _digests(docs, manifest.layout).select(F.struct("doc_id", "copy").alias("key"), "digest")
-        matched, sizes = measured_checkpoint(
-            stored.join(claims.withColumnRenamed("digest", "claimed"), "key", "full").select(
-                "key.doc_id", "first_leaf", "digest", "is_subroot", "parent", "place", "claimed"
-            ),
-            leaves=F.count("first_leaf"),
+        digests, rows = _digests(docs, manifest.layout)
+        claims = digests.select(F.struct("doc_id", "copy").alias("key"), F.col("digest").alias("claimed"))
+        leaves = stored.count()
+        matched = checkpoint(
+            stored.join(claims, "key", "full")
+            .select("key.doc_id", "first_leaf", "digest", "is_subroot", "parent", "place", "claimed")
+            .coalesce(_tasks_for(max(rows, leaves)))
         )
     # All leaves meet in the top nodes. Each stripe of leaves gets its own copy of them, so that no join key is hot.
-    stripe_leaves = max(math.ceil(sizes["leaves"] / (8 * shuffle_partitions(spark))), manifest.layout.fan_out)
+    stripe_leaves = max(math.ceil(leaves / (8 * shuffle_partitions(spark))), manifest.layout.fan_out)
     stripes = F.sequence(_div(F.col("first_leaf"), stripe_leaves), _div(F.col("last_leaf"), stripe_leaves))
     steps = spark.sql(
         CLIMB_SQL,
         leaves=matched.where(F.isnotnull("first_leaf")),
         inner_nodes=manifest.nodes.where(~is_leaf).withColumn("stripe", F.explode(stripes)).hint("merge"),
         stripe_leaves=stripe_leaves,
+        tasks=_tasks_for(leaves),
     )
     unknown = matched.where(F.isnull("first_leaf")).select("doc_id")
-    results = _proofs(steps).unionByName(unknown, allowMissingColumns=True)
+    results = _proofs(steps, _tasks_for(leaves)).unionByName(unknown, allowMissingColumns=True)
     return results.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
 
-def _digests(docs: DataFrame, layout: Layout) -> DataFrame:
-    """Each row's id, group and digest, and which ``copy`` of its id it is."""
+def _digests(docs: DataFrame, layout: Layout) -> tuple[DataFrame, int]:
+    """Each row's id, group and digest, and which ``copy`` of its id it is; and the number of rows."""
     row = F.col("doc_id").cast("long"), F.col(layout.group).alias("group"), layout.leaf().alias("digest")
-    numbered = with_running(checkpoint(docs.select(*row)), ["doc_id"], ["group", "digest"], {"copy": count_before()})
-    return checkpoint(numbered.select("doc_id", "group", "digest", F.zeroifnull("copy").alias("copy")))
+    digests, size = measured_checkpoint(docs.select(*row), rows=F.count("*"))
+    tasks = _tasks_for(size["rows"])
+    numbered = with_running(digests.coalesce(tasks), ["doc_id"], ["group", "digest"], {"copy": count_before()})
+    copies = numbered.select("doc_id", "group", "digest", F.zeroifnull("copy").alias("copy"))
+    return checkpoint(copies.coalesce(tasks)), size["rows"]
 
 
-def _levels_above(level: DataFrame, widest: int, fan_out: int) -> list[DataFrame]:
+def _levels_above(level: DataFrame, rows: int, widest: int, fan_out: int) -> list[DataFrame]:
     """The higher levels of all trees at once. A node's ``width`` is the number of nodes in its tree's level."""
     levels, node = [], F.col("node")
     digests = F.sort_array(F.collect_list(F.struct(node["index"], "digest")))["digest"]
@@ -164,9 +175,10 @@ def _levels_above(level: DataFrame, widest: int, fan_out: int) -> list[DataFrame
                 F.max("last_leaf").alias("last_leaf"),
             )
         )
-        level = checkpoint(parents.withColumn("digest", F.unhex(F.sha2(_hex("children"), 256))))
+        hashed = parents.withColumn("digest", F.unhex(F.sha2(_hex("children"), 256)))
+        level, size = measured_checkpoint(hashed.coalesce(_tasks_for(rows)), rows=F.count("*"))
         levels.append(level)
-        widest = -(-widest // fan_out)
+        rows, widest = size["rows"], -(-widest // fan_out)
     return levels
 
 
@@ -179,7 +191,7 @@ def _with_parents(nodes: DataFrame, groups: int, fan_out: int) -> DataFrame:
     return nodes.withColumns({"is_subroot": is_subroot, **links}).drop("width")
 
 
-def _proofs(steps: DataFrame) -> DataFrame:
+def _proofs(steps: DataFrame, tasks: int) -> DataFrame:
     """Gather each leaf's steps, of which there is one per level."""
 
     def listed(digests: Column) -> Column:
@@ -192,6 +204,7 @@ def _proofs(steps: DataFrame) -> DataFrame:
     gathered = (
         steps.withColumn("folded_root", F.when(F.isnull("parent"), F.col("folded")))
         .select("leaf_no", *ends, siblings.alias("siblings"))
+        .coalesce(tasks)
         .repartition("leaf_no")
         .groupBy("leaf_no")
         .agg(*(F.max(name).alias(name) for name in ends), F.sort_array(F.collect_list("siblings")).alias("path"))
@@ -200,6 +213,10 @@ def _proofs(steps: DataFrame) -> DataFrame:
     return gathered.select("doc_id", *(_hex(name).alias(name) for name in ends[1:]), proof.alias("proof"))
 
 
+def _tasks_for(rows: int) -> int:
+    return rows // MIN_ROWS_PER_TASK + 1
+
+
 def _stacked(levels: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), levels)
 
