@@ -20,6 +20,9 @@ from meterwell.sources.files import file_size
 # This many keys or narrow summary rows make a broadcast of some tens of megabytes.
 MAX_BROADCAST_ROWS = 200_000
 
+# This many keys can be spelt out in a filter.
+MAX_LISTED_KEYS = 256
+
 # A key with this few rows is never worth splitting, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 
@@ -92,8 +95,14 @@ class KeyedBatch:
     def narrow(self, table: DataFrame) -> DataFrame:
         """Drop as many rows with other keys as is possible without a shuffle.
 
-        The keys' ranges let Parquet skip most of a sorted table, and few enough keys are broadcast.
+        The keys' ranges let Parquet skip most of a sorted table, and few enough keys are broadcast. A handful are
+        also listed, which spares the other buckets and the row groups whose Bloom filters lack them.
         """
+        if len(self) <= MAX_LISTED_KEYS:
+            listed = self.rows.agg(*(F.collect_set(F.col(key).cast("string")) for key in self.keys)).first()
+            for key, values in zip(self.keys, listed, strict=True):
+                kind = table.schema[key].dataType
+                table = table.where(F.col(key).isin([F.lit(value).cast(kind) for value in values]))
         for key in self.keys:
             low, high = (F.lit(end).cast(table.schema[key].dataType) for end in self.measures[f"range_of_{key}"])
             table = table.where(F.col(key).between(low, high))

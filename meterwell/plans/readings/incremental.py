@@ -16,23 +16,23 @@ from meterwell.plans.readings import yearly
 from meterwell.plans.readings.rules import with_region
 from meterwell.reporting import JobResult, report
 from meterwell.scratch import measured_checkpoint
-from meterwell.session import side_by_side
 from meterwell.sources.store import Change, Store, StoredTable
 
-LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", span="processed_id div 10000000")
+LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", key=("processed_id",), bloom_filters=True)
 YEARLY_SUMS = StoredTable(
     "object_years",
     "object_id string, year int, " + ", ".join(f"{name} {kind}" for name, kind in yearly.MEASURES.items()),
     key=("object_id", "year"),
-    span="year",
-    bucketed_by="object_id",
+    merge=dict.fromkeys(yearly.MEASURES, F.sum),
+    bucketed_by=("object_id",),
 )
 OBJECTS = StoredTable(
     "objects",
     "object_id string, "
     + ", ".join(f"{name} struct<reading_id: bigint, value: {kind}>" for name, kind in yearly.ATTRIBUTES.items()),
     key=("object_id",),
-    bucketed_by="object_id",
+    merge=dict.fromkeys(yearly.ATTRIBUTES, F.min),
+    follows=YEARLY_SUMS,
 )
 
 
@@ -69,12 +69,9 @@ def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run
         null_dates=F.count_if(F.isnull("start_date")) + F.count_if(F.isnull("end_date")),
         unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
     )
-    usable = located.where(yearly.is_usable())
-    side_by_side(
-        usable.sparkSession,
-        lambda: change.merge(YEARLY_SUMS, yearly.yearly_sums(usable), yearly.summed_measures()),
-        lambda: change.merge(OBJECTS, yearly.first_attributes(usable), yearly.earliest_attributes()),
-    )
+    usable, size = located.where(yearly.is_usable()), counts["new_readings"]
+    change.add(YEARLY_SUMS, yearly.yearly_sums(usable), size)
+    change.add(OBJECTS, yearly.first_attributes(usable), size)
     return counts
 
 
@@ -85,14 +82,13 @@ def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> D
     """
     key = ["processed_id"]
     offered = offered.withColumnRenamed("reading_id", "processed_id")
-    new_ids = offered_ids = change.batch(LEDGER, offered.groupBy(*key).count(), key, most_copies=F.max("count"))
+    new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
     if offered_ids and not change.is_blank(LEDGER):
-        # An anti join with the whole ledger would shuffle all of it, however few readings are offered.
-        new_ids = KeyedBatch.of(offered_ids.rows.join(change.read_near(LEDGER, offered_ids), key, "left_anti"), key)
+        new_ids = KeyedBatch.of(change.absent(LEDGER, offered_ids), key)
     if not new_ids:
         return None
 
-    change.write(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)))
+    change.add(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)), len(new_ids))
     fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
     once = fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
     return once.withColumnRenamed("processed_id", "reading_id")

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system; Spark's catalog would look for a relative one in the warehouse."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern; none if there is no such folder."""
     file_system, location = _locate(spark, folder)

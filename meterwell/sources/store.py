@@ -1,78 +1,106 @@
-"""Partitioned Parquet tables that incremental jobs change together or not at all.
+"""Bucketed Parquet tables that incremental jobs change together or not at all.
 
-A change writes new folders beside the old ones, then publishes a numbered manifest that lists the
-folders making up each partition of each table. Readers follow the latest manifest only, so whatever a
-stopped run left behind is never read, and running it again is safe. Nothing is overwritten or removed.
-A store takes one writer at a time; a writer that was overtaken fails when it publishes.
+A change writes its rows as a new layer beside the old ones, then publishes a numbered manifest that lists the
+layers of each table. Readers follow the latest manifest only, so whatever a stopped run left behind is never read,
+and running it again is safe. Nothing is overwritten or removed. A store takes one writer at a time; a writer that
+was overtaken fails when it publishes.
+
+All layers of a table have the same buckets, so the rows of a key meet in one task. They are merged there, when the
+table is read and when its layers are compacted, and stored rows are never shuffled.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import KeyedBatch
+from meterwell.reporting import watch
 from meterwell.session import shuffle_partitions
 from meterwell.sources import files
+from meterwell.sources.buckets import Bucketing
 from meterwell.sources.tables import literal_table
 
-# The number of the write that stored a row; of rows with the same key, the highest is the newest.
-_LAYER = "_layer"
-_PARTITION = "part"
+# A table gets a bucket per task of the session if that leaves each the first number of rows, and always enough
+# to keep them to the second. They are split once the table has grown to call for so many times as many.
+MIN_BUCKET_ROWS = 50_000
+MAX_BUCKET_ROWS = 4_000_000
+SPLIT_FACTOR = 4
+
+# Rises with every write to a table.
+_WRITE = "_write"
+
+
+def latest(column: str) -> Column:
+    """Merges a column by taking the value written last, even if that is null."""
+    return F.max_by(column, _WRITE)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. With a ``key``, a row replaces earlier rows that have the same key.
+    """A table of a store, sorted by its ``key`` and bucketed by that or by the part of it in ``bucketed_by``.
 
-    Rows are partitioned by ``span``, an SQL expression of which a batch has few values, such as the year, and
-    within it by a hash of the column ``bucketed_by``. Both must depend on the key alone.
+    ``merge`` gives every other column the aggregate that makes one row of a key's rows: a sum, a minimum, a maximum
+    or :func:`latest`. Without it, each key may be written only once. A table that ``follows`` another, and is written
+    after it, keeps the same number of buckets, so that the two can be joined in place.
     """
 
     name: str
     schema: str
-    key: tuple[str, ...] = ()
-    span: str = "0"
-    bucketed_by: str | None = None
+    key: tuple[str, ...]
+    merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    bucketed_by: tuple[str, ...] = ()
+    bloom_filters: bool = False
+    follows: "StoredTable | None" = None
+
+    def bucketing(self, count: int) -> Bucketing:
+        return Bucketing(count, self.bucketed_by or self.key, self.key)
+
+
+class Layer(NamedTuple):
+    """A folder of rows with distinct keys."""
+
+    folder: str
+    rows: int
+    buckets: int
 
 
 @dataclass
 class Manifest:
-    """The folders of each table and partition, oldest first, and how far the stream that feeds them has come."""
+    """The layers of each table, oldest first, and how far the stream that feeds them has come."""
 
-    buckets: int
     version: int = 0
-    folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    layers: dict[str, list[Layer]] = field(default_factory=dict)
     writes: dict[str, int] = field(default_factory=dict)
     generation: int = 0
     last_batch: int = -1
 
 
 class Store:
-    """The tables under one root folder.
+    """The tables under one root folder. A table with more than ``max_layers`` has its newest ones compacted."""
 
-    An upsert reads only the partitions of its keys and writes only the changed rows; reading keeps the newest row
-    of each key. A partition that has grown past ``max_folders`` folders is rewritten as one. ``buckets`` is fixed
-    when the store is created, by default in proportion to the session's shuffle partitions.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, max_folders: int = 16, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, max_layers: int = 16):
         self.spark = spark
         self.root = root
-        self.max_folders = max_folders
-        self.buckets = buckets or max(shuffle_partitions(spark) // 50, 1)
+        self.max_layers = max_layers
 
     def manifest(self) -> Manifest:
         """The latest manifest, or an empty one for a store that does not exist yet."""
         version = self._latest_version()
         if not version:
-            return Manifest(self.buckets)
-        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(version))))
+            return Manifest()
+        fields = json.loads(files.read_text(self.spark, self._manifest_path(version)))
+        if "layers" not in fields:
+            raise ValueError(f"{self.root} was written before tables were bucketed; load its data into a new store")
+        layers = {name: [Layer(*layer) for layer in listed] for name, listed in fields.pop("layers").items()}
+        return Manifest(layers=layers, **fields)
 
     def snapshot(self) -> "Snapshot":
         """All tables as last published."""
@@ -115,39 +143,44 @@ class Snapshot:
 
     def is_blank(self, table: StoredTable) -> bool:
         """Whether no row was written to the table since it was created or cleared."""
-        return not self._folders(table)
+        return not self._layers(table)
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self._current(table, self._folders(table))
+        """One row per key. A filter on the key skips the other buckets and row groups."""
+        layers = self._layers(table)
+        return _merged(table, self._scan(table, layers), layers).drop(_WRITE)
 
-    def batch(self, table: StoredTable, rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> KeyedBatch:
-        """Rows with distinct ``keys``, along with the table's partitions in which those keys lie."""
-        return KeyedBatch.of(rows, keys, partitions=F.collect_set(self._partition(table)), **aggregates)
+    def find(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
+        """The stored rows with the batch's keys. If anything is shuffled it is the batch, into the table's buckets."""
+        return _merged(table, batch.matches_in(self._scan_for(table, batch)), self._layers(table)).drop(_WRITE)
 
-    def read_near(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
-        """All stored rows with the batch's keys, and perhaps others from the same partitions."""
-        return batch.narrow(self._current(table, batch.measures["partitions"]))
+    def absent(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
+        """The batch's rows whose key the table lacks, found in the same way."""
+        return batch.rows.join(batch.narrow(self._scan_for(table, batch)), list(batch.keys), "left_anti")
 
-    def _current(self, table: StoredTable, partitions: Iterable[str]) -> DataFrame:
-        """Only partitions with several folders can hold replaced rows, so only they are shuffled."""
-        layered = {name for name in partitions if table.key and len(self._folders(table).get(name, ())) > 1}
-        rows = self._layers(table, set(partitions) - layered)
-        return (rows.union(_newest(self._layers(table, layered), table.key)) if layered else rows).drop(_LAYER)
+    def _scan_for(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
+        """A table that the batch dwarfs is spread out after all, or its few buckets would hold up the whole batch."""
+        layers = self._layers(table)
+        rows = self._scan(table, layers)
+        return rows.repartition(*batch.keys) if self._is_outgrown(layers, len(batch)) else rows
 
-    def _layers(self, table: StoredTable, partitions: Iterable[str]) -> DataFrame:
-        folders = (folder for name in sorted(partitions) for folder in self._folders(table).get(name, ()))
-        return self._scan(table, folders)
+    def _scan(self, table: StoredTable, layers: Sequence[Layer]) -> DataFrame:
+        spark, schema = self.store.spark, f"{table.schema}, {_WRITE} int"
+        if not layers:
+            return literal_table(spark, [], schema)
+        folders = [layer.folder for layer in layers]
+        return table.bucketing(layers[0].buckets).read(spark, schema, f"{self.store.root}/{table.name}", folders)
 
-    def _scan(self, table: StoredTable, folders: Iterable[str]) -> DataFrame:
-        paths = (f"{self.store.root}/{folder}" for folder in folders)
-        return self.store.spark.read.schema(f"{table.schema}, {_LAYER} int").parquet(*paths)
+    def _buckets_for(self, rows: int) -> int:
+        """A power of two, so that each of a table's later buckets is part of one earlier bucket."""
+        wanted = max(rows / MAX_BUCKET_ROWS, min(rows / MIN_BUCKET_ROWS, shuffle_partitions(self.store.spark)), 1)
+        return 2 ** math.ceil(math.log2(wanted))
 
-    def _partition(self, table: StoredTable) -> Column:
-        bucket = F.pmod(F.xxhash64(table.bucketed_by), F.lit(self.manifest.buckets)) if table.bucketed_by else F.lit(0)
-        return F.concat_ws("_", F.expr(table.span), bucket)
+    def _is_outgrown(self, layers: Sequence[Layer], rows: int) -> bool:
+        return bool(layers) and self._buckets_for(rows) >= SPLIT_FACTOR * layers[0].buckets
 
-    def _folders(self, table: StoredTable) -> dict[str, list[str]]:
-        return self.manifest.folders.setdefault(table.name, {})
+    def _layers(self, table: StoredTable) -> list[Layer]:
+        return self.manifest.layers.setdefault(table.name, [])
 
 
 class Change(Snapshot):
@@ -155,29 +188,24 @@ class Change(Snapshot):
 
     modified = False
 
-    def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as stored. In a keyed table they replace the rows with their keys."""
-        folders, added = self._folders(table), self._write_partitions(table, rows)
-        for name, folder in added.items():
-            folders.setdefault(name, []).append(folder)
-        if crowded := [name for name in added if len(folders[name]) > self.store.max_folders]:
-            for name, folder in self._write_partitions(table, self._current(table, crowded)).items():
-                folders[name] = [folder]
-        return self._scan(table, added.values()).drop(_LAYER)
-
-    def merge(self, table: StoredTable, increments: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-        """Fold ``increments``, one per key, into the stored rows with ``aggregates``; return the changed rows."""
-        if self.is_blank(table):
-            return self.write(table, increments)
-        batch = self.batch(table, increments.to(StructType.fromDDL(table.schema)), table.key)
-        stored, top = batch.narrow(self._layers(table, batch.measures["partitions"])), self._next_layer(table)
-        stacked = batch.rows.withColumn(_LAYER, F.lit(top)).unionByName(stored)
-        # Where a key has an increment, its two newest rows are that increment and the stored total.
-        merged = _newest(stacked, table.key, 2).groupBy(*table.key).agg(*aggregates, F.max(_LAYER).alias(_LAYER))
-        return self.write(table, merged.where(F.col(_LAYER) == top))
+    def add(self, table: StoredTable, rows: DataFrame, expected_rows: int) -> None:
+        """Merge rows with distinct keys into the table. Their rough number is needed to size the buckets.
+
+        No stored row is read, unless buckets have to be split or layers compacted.
+        """
+        layers, bucketing = self._layers(table), table.bucketing(self._buckets_after(table, expected_rows))
+        if layers and layers[0].buckets != bucketing.count:
+            self._compact(table, len(layers), bucketing.count)
+        number = self.manifest.writes[table.name] = self.manifest.writes.get(table.name, 0) + 1
+        numbered = rows.to(StructType.fromDDL(table.schema)).withColumn(_WRITE, F.lit(number))
+        added = self._write(table, numbered.repartition(bucketing.count, *bucketing.columns), bucketing, expected_rows)
+        if added.rows:
+            layers.append(added)
+        if len(layers) > self.store.max_layers:
+            self._compact(table, _similar_newest(layers), bucketing.count)
 
     def clear(self, table: StoredTable) -> None:
-        self._folders(table).clear()
+        self._layers(table).clear()
         self.modified = True
 
     def restart_stream(self) -> None:
@@ -196,35 +224,53 @@ class Change(Snapshot):
         self.modified = True
         return True
 
-    def _next_layer(self, table: StoredTable) -> int:
-        return self.manifest.writes.get(table.name, 0) + 1
-
-    def _write_partitions(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
-        """Write one new folder for each partition that the rows touch."""
-        folder = f"{table.name}/{self.manifest.version + 1:010d}-{uuid.uuid4().hex}"
-        path = f"{self.store.root}/{folder}"
-        layer = self.manifest.writes[table.name] = self._next_layer(table)
+    def _buckets_after(self, table: StoredTable, added_rows: int) -> int:
+        if table.follows and (followed := self._layers(table.follows)):
+            return followed[0].buckets
+        layers = self._layers(table)
+        size = added_rows + sum(layer.rows for layer in layers)
+        return layers[0].buckets if layers and not self._is_outgrown(layers, size) else self._buckets_for(size)
+
+    def _compact(self, table: StoredTable, count: int, buckets: int) -> None:
+        """Rewrite the newest layers as one. Each task reads one bucket, and writes it or the parts it splits into."""
+        layers = self._layers(table)
+        rows, size = _grouped(table, self._scan(table, layers[-count:])), sum(layer.rows for layer in layers[-count:])
+        layers[-count:] = [self._write(table, rows, table.bucketing(buckets), size)]
+
+    def _write(self, table: StoredTable, rows: DataFrame, bucketing: Bucketing, expected_rows: int) -> Layer:
+        folder = f"{self.manifest.version + 1:010d}-{uuid.uuid4().hex}"
+        counted, seen = watch(rows, rows=F.lit(True))
+        path = f"{self.store.root}/{table.name}/{folder}"
+        bucketing.write(counted, path, expected_rows if table.bloom_filters else None)
         self.modified = True
-        (
-            rows.to(StructType.fromDDL(table.schema))
-            .withColumns({_LAYER: F.lit(layer), _PARTITION: self._partition(table)})
-            .hint("rebalance", _PARTITION)
-            .sortWithinPartitions(_PARTITION, *table.key)
-            .write.parquet(path, partitionBy=_PARTITION)
-        )
-        written = files.names_in(self.store.spark, path, f"{_PARTITION}=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}
+        return Layer(folder, seen.get["rows"], bucketing.count)
 
 
 def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
     """The folders of a store that no table uses any more, which may be deleted while no job is running."""
-    tables = Store(spark, store_dir).manifest().folders
-    used = {folder for partitions in tables.values() for folders in partitions.values() for folder in folders}
-    writes = (f"{table}/{name}" for table in tables for name in files.names_in(spark, f"{store_dir}/{table}"))
-    present = (f"{write}/{name}" for write in writes for name in files.names_in(spark, f"{store_dir}/{write}", "*=*"))
-    return literal_table(spark, [[f"{store_dir}/{folder}"] for folder in present if folder not in used], "path string")
+    unused = [
+        [f"{store_dir}/{table}/{folder}"]
+        for table, layers in Store(spark, store_dir).manifest().layers.items()
+        for folder in set(files.names_in(spark, f"{store_dir}/{table}")) - {layer.folder for layer in layers}
+    ]
+    return literal_table(spark, sorted(unused), "path string")
+
+
+def _similar_newest(layers: Sequence[Layer]) -> int:
+    """How many layers to compact: two, and each older one that is no larger than those after it together.
+
+    A large layer is thus rewritten only when the table has grown by as much again.
+    """
+    count = 2
+    while count < len(layers) and layers[-count - 1].rows <= sum(layer.rows for layer in layers[-count:]):
+        count += 1
+    return count
+
+
+def _merged(table: StoredTable, rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
+    return _grouped(table, rows) if table.merge and len(layers) > 1 else rows
 
 
-def _newest(rows: DataFrame, key: Sequence[str], count: int = 1) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(_LAYER)))
-    return rows.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+def _grouped(table: StoredTable, rows: DataFrame) -> DataFrame:
+    aggregates = (table.merge.get(name, latest)(name).alias(name) for name in rows.columns if name not in table.key)
+    return rows.groupBy(*table.key).agg(*aggregates).select(rows.columns)

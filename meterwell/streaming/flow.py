@@ -7,32 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwell.functions.calendar import utc_day
+from meterwell.operators.joins import KeyedBatch
 from meterwell.operators.outliers import DEFAULT_FENCES
 from meterwell.plans.flow.cleaning import flag_unusual_days
 from meterwell.plans.flow.volumes import SAMPLES_PER_HOUR, flow_daily_volume, parse_samples
-from meterwell.sources.store import Change, Snapshot, Store, StoredTable
+from meterwell.scratch import measured_checkpoint
+from meterwell.sources.store import Change, Snapshot, Store, StoredTable, latest
 from meterwell.streaming.runner import Inbox, follow
 
-STATION_DAY = ("station_id", "day")
-STATION_SEASON = ("station_id", "day_of_year")
+# With the day first, a batch of recent days skips the row groups of older ones.
+STATION_DAY = ("day", "station_id")
+STATION_SEASON = ("day_of_year", "station_id")
 
 STATION_DAYS = StoredTable(
     "station_days",
     "station_id bigint, day date, samples bigint, volume double, last_sample timestamp_ltz",
     key=STATION_DAY,
-    span="year(day)",
-    bucketed_by="station_id",
+    merge={"samples": F.sum, "volume": F.sum, "last_sample": F.max},
 )
 FENCES = StoredTable(
-    "fences", "station_id bigint, day_of_year int, fence_low double, fence_high double", bucketed_by="station_id"
+    "fences", "station_id bigint, day_of_year int, fence_low double, fence_high double", key=STATION_SEASON
 )
 # A withdrawn alert stays in the table with a null direction.
 ALERTS = StoredTable(
     "alerts",
     "station_id bigint, day date, volume double, fence_low double, fence_high double, direction string",
     key=STATION_DAY,
-    span="year(day)",
-    bucketed_by="station_id",
+    merge=dict.fromkeys(("volume", "fence_low", "fence_high", "direction"), latest),
 )
 
 # Fences are learnt from the days before this one, and alerts are raised from it on.
@@ -50,9 +51,10 @@ def learn_fences(store: Store, days: DataFrame, before: date = FIRST_WATCHED_DAY
     fences = flagged.groupBy("station_id", F.dayofyear("day").alias("day_of_year")).agg(
         F.first("fence_low").alias("fence_low"), F.first("fence_high").alias("fence_high")
     )
+    fences, size = measured_checkpoint(fences, rows=F.count("*"))
     with store.change() as change:
         change.clear(FENCES)
-        change.write(FENCES, fences)
+        change.add(FENCES, fences, size["rows"])
 
 
 def follow_flow_alerts(inbox: Inbox, store: Store, data_dir: str, since: date = FIRST_WATCHED_DAY) -> StreamingQuery:
@@ -67,15 +69,17 @@ def follow_flow_alerts(inbox: Inbox, store: Store, data_dir: str, since: date =
         changed = _merge_days(change, _day_totals(log).where(utc_day("last_sample") >= since))
         volume, low, high = F.col("volume"), F.col("fence_low"), F.col("fence_high")
         direction = F.when(DEFAULT_FENCES.is_outside(volume, low, high), F.when(volume < low, "low").otherwise("high"))
-        days = changed.withColumn("day_of_year", F.dayofyear("day"))
-        fences = change.read_near(FENCES, change.batch(FENCES, days.select(*STATION_SEASON).distinct(), STATION_SEASON))
-        standing = change.read_near(ALERTS, change.batch(ALERTS, changed, STATION_DAY)).where(F.isnotnull("direction"))
+        day_of_year = F.dayofyear("day").alias("day_of_year")
+        seasons = KeyedBatch.of(changed.rows.select("station_id", day_of_year).distinct(), STATION_SEASON)
+        standing = change.find(ALERTS, changed).where(F.isnotnull("direction"))
         judged = (
-            days.join(fences, list(STATION_SEASON), "left")
+            change.find(STATION_DAYS, changed)
+            .select("*", day_of_year)
+            .join(change.find(FENCES, seasons), list(STATION_SEASON), "left")
             .withColumn("direction", direction)
             .join(standing.select(*STATION_DAY, F.lit(True).alias("was_raised")), list(STATION_DAY), "left")
         )
-        change.write(ALERTS, judged.where(F.isnotnull("direction") | F.col("was_raised")))
+        change.add(ALERTS, judged.where(F.isnotnull("direction") | F.col("was_raised")), len(changed))
 
     return follow(inbox, "flow_samples", store, apply)
 
@@ -100,6 +104,7 @@ def _day_totals(log: DataFrame) -> DataFrame:
     return totals.where(F.col("samples") > 0)
 
 
-def _merge_days(change: Change, totals: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("samples", "volume")]
-    return change.merge(STATION_DAYS, totals, [*sums, F.max("last_sample").alias("last_sample")])
+def _merge_days(change: Change, totals: DataFrame) -> KeyedBatch:
+    batch = KeyedBatch.of(totals, STATION_DAY)
+    change.add(STATION_DAYS, batch.rows, len(batch))
+    return batch

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwell.plans.regional.rentals import count_by_listing, count_by_region, placed_listings
-from meterwell.scratch import checkpoint
+from meterwell.scratch import checkpoint, measured_checkpoint
 from meterwell.sources.store import Change, Store, StoredTable
 from meterwell.streaming.runner import Inbox, follow
 
@@ -13,8 +13,7 @@ REVIEW_COUNTS = StoredTable(
     "review_counts",
     "review_date date, region string, reviews bigint",
     key=("review_date", "region"),
-    span="year(review_date)",
-    bucketed_by="region",
+    merge={"reviews": F.sum},
 )
 
 
@@ -23,7 +22,7 @@ def follow_reviews(inbox: Inbox, store: Store, data_dir: str) -> StreamingQuery:
     regions = checkpoint(placed_listings(store.spark, data_dir).select("listing_id", "region"))
 
     def apply(change: Change, reviews: DataFrame) -> None:
-        counts = count_by_region(count_by_listing(reviews), regions)
-        change.merge(REVIEW_COUNTS, counts, [F.sum("reviews").alias("reviews")])
+        counts, size = measured_checkpoint(count_by_region(count_by_listing(reviews), regions), rows=F.count("*"))
+        change.add(REVIEW_COUNTS, counts, size["rows"])
 
     return follow(inbox, "rental_reviews", store, apply)

@@ -33,7 +33,7 @@ def follow(inbox: Inbox, table: str, store: Store, apply: Callable[[Change, Data
     generation = store.manifest().generation
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with Store(batch.sparkSession, store.root, store.max_folders, store.buckets).change() as change:
+        with Store(batch.sparkSession, store.root, store.max_layers).change() as change:
             if change.claim_batch(generation, batch_id):
                 apply(change, batch)
 

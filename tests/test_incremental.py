@@ -1,31 +1,43 @@
 """The store, incremental loads and streams: nothing is lost or doubled, wherever a run stops."""
 
+import random
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from meterwell.definitions import definition
 from meterwell.operators import joins
-from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
+from meterwell.operators.joins import KeyedBatch
+from meterwell.plans.readings.incremental import (
+    LEDGER,
+    load_readings,
+    record_new_readings,
+    reset_ledger,
+    stored_consumption,
+)
 from meterwell.sources import files
+from meterwell.sources import store as stores
+from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store, StoredTable, superseded_folders
 from meterwell.sources.tables import SCHEMAS, literal_table, read_table
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.flow import STATION_DAYS, follow_flow, follow_flow_alerts, learn_fences, standing_alerts
 from meterwell.streaming.reviews import REVIEW_COUNTS, follow_reviews
 from meterwell.streaming.runner import Inbox
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
 
-TOTALS = StoredTable("totals", "name string, amount bigint", key=("name",), span="length(name)", bucketed_by="name")
+TOTALS = StoredTable("totals", "name string, amount bigint", key=("name",), merge={"amount": F.sum})
 MONDAY, TUESDAY = date(2020, 1, 6), date(2020, 1, 7)
 
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"), max_folders=2)
+    return Store(spark, str(tmp_path / "store"), max_layers=2)
 
 
 @pytest.fixture
@@ -74,49 +86,143 @@ def flow_log(spark, *samples):
     return literal_table(spark, [(1, f"{day}T12:00:00Z", flow, None) for day, flow in samples], SCHEMAS["flow_samples"])
 
 
+def add_totals(store: Store, increments: list[tuple]) -> list[stores.Layer]:
+    with store.change() as change:
+        change.add(TOTALS, literal_table(store.spark, increments, TOTALS.schema), len(increments))
+    return store.manifest().layers["totals"]
+
+
+def record(store: Store, ids: list[int]) -> None:
+    with store.change() as change:
+        record_new_readings(change, literal_table(store.spark, zip(ids), "reading_id bigint"), MONDAY)
+
+
+def ledger_batch(spark, ids: list[int]) -> KeyedBatch:
+    return KeyedBatch.of(literal_table(spark, zip(ids), "processed_id bigint"), LEDGER.key)
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The scans of a plan that have a shuffle somewhere above them."""
+    above, shuffled = {}, []
+    for line in plan.splitlines():
+        depth = re.search(r"\w", line).start()
+        above = {level: node for level, node in above.items() if level < depth} | {depth: line}
+        if "Scan" in line and any(re.search(r"\bExchange", node) for node in above.values()):
+            shuffled.append("stored" if "FileScan" in line else "batch")
+    return shuffled
+
+
+@pytest.fixture
+def small_buckets(monkeypatch):
+    monkeypatch.setattr(stores, "MAX_BUCKET_ROWS", 50)
+
+
 def test_merges_survive_compaction(spark, store):
     for increments in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("a", 4), ("c", 1)]):
-        with store.change() as change:
-            change.merge(TOTALS, literal_table(spark, increments, TOTALS.schema), [F.sum("amount").alias("amount")])
+        layers = add_totals(store, increments)
     assert rows_of(store.read(TOTALS)) == [("a", 7), ("b", 1), ("c", 6)]
-    assert (store.manifest().version, len(store.manifest().folders["totals"]["1_0"])) == (4, 2)
+    assert (store.manifest().version, [layer.rows for layer in layers]) == (4, [3, 2])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
-@pytest.mark.usefixtures("like_a_cluster")
-def test_small_batches_neither_read_nor_rewrite_other_partitions(spark, tmp_path):
-    store = Store(spark, str(tmp_path), buckets=4)
-
-    def add_one(*names: str) -> dict[str, list[str]]:
-        increments = literal_table(spark, [(name, 1) for name in names], TOTALS.schema)
-        with store.change() as change:
-            change.merge(TOTALS, increments, [F.sum("amount").alias("amount")])
-        return store.manifest().folders["totals"]
-
-    others = [str(number) for number in range(200)]
-    (touched,) = add_one("ab")
-    before = add_one(*others)
-    elsewhere = [tmp_path / folders[0] for name, folders in before.items() if name != touched]
-    # The other partitions' files are deliberately corrupted, so that any read of them fails.
-    intact = {path: path.read_bytes() for folder in elsewhere for path in folder.glob("*.parquet")}
+@pytest.mark.usefixtures("like_a_cluster", "small_buckets")
+def test_small_batches_neither_read_nor_rewrite_a_large_layer(spark, tmp_path):
+    store, others = Store(spark, str(tmp_path), max_layers=4), [(str(number), 1) for number in range(199)]
+    (large,) = add_totals(store, [*others, ("ab", 1)])
+    # The large layer's files are deliberately corrupted, so that any read of them fails.
+    intact = {path: path.read_bytes() for path in tmp_path.glob("totals/*/*.parquet")}
     for path in intact:
         path.write_bytes(b"unreadable")
     for _ in range(20):
-        after = add_one("ab")
+        layers = add_totals(store, [("ab", 1)])
     for path, content in intact.items():
         path.write_bytes(content)
 
-    assert len(intact) >= 10
-    assert len(after.pop(touched)) == 6
-    assert after == {name: folders for name, folders in before.items() if name != touched}
-    assert dict(rows_of(store.read(TOTALS))) == {"ab": 21, **dict.fromkeys(others, 1)}
-    assert [Path(path).name for (path,) in rows_of(superseded_folders(spark, store.root))] == [f"part={touched}"] * 17
+    assert (len(intact), layers[0], len(layers)) == (4, large, 3)
+    assert dict(rows_of(store.read(TOTALS))) == {"ab": 21, **dict(others)}
+    superseded = {Path(path).name for (path,) in rows_of(superseded_folders(spark, store.root))}
+    assert superseded == {path.name for path in tmp_path.glob("totals/*")} - {layer.folder for layer in layers}
+    assert len(superseded) == 24
+
+
+@pytest.mark.usefixtures("like_a_cluster", "small_buckets")
+def test_buckets_split_as_a_table_grows_and_stored_rows_are_never_shuffled(store, monkeypatch):
+    write, plans = Bucketing.write, []
+
+    def recorded(self, rows, *arguments):
+        plans.append(physical_plan(rows))
+        write(self, rows, *arguments)
+
+    monkeypatch.setattr(Bucketing, "write", recorded)
+    buckets = [add_totals(store, [(str(name), 1) for name in range(size)])[0].buckets for size in (40, 50, 60, 9, 500)]
+    assert buckets == [1, 1, 4, 4, 16]
+    assert sum("FileScan" in plan for plan in plans) == 3
+    assert not any("stored" in shuffled_scans(plan) for plan in [*plans, physical_plan(store.read(TOTALS))])
+    expected = {str(name): sum(name < size for size in (40, 50, 60, 9, 500)) for name in range(500)}
+    assert dict(rows_of(store.read(TOTALS))) == expected
+    for layer in store.manifest().layers["totals"]:
+        assert len(list(Path(store.root, "totals", layer.folder).glob("*.parquet"))) <= 16
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_sparse_ids_fill_one_folder_and_only_the_offered_ones_are_shuffled(spark, store):
+    chance = random.Random(1)
+    ids = [chance.getrandbits(64) - 2**63 for _ in range(101_000)]
+    record(store, ids[:100_000])
+    assert [len(list(folder.glob("*.parquet"))) for folder in Path(store.root, "ledger").iterdir()] == [2]
+
+    unseen = store.snapshot().absent(LEDGER, ledger_batch(spark, ids[50_000:]))
+    assert shuffled_scans(physical_plan(unseen)) == ["batch"]
+    assert rows_of(unseen) == sorted(zip(ids[100_000:]))
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_a_few_ids_are_looked_up_by_bucket_and_bloom_filter(spark, store, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    record(store, list(range(0, 800, 2)))
+    unseen = store.snapshot().absent(LEDGER, ledger_batch(spark, [400, 401]))
+    assert re.search(r"PushedFilters: .*In\(processed_id.*SelectedBucketsCount: [12] out of 8", physical_plan(unseen))
+    assert rows_of(unseen) == [(401,)]
+
+    probe = f"SELECT count_if(bloom_filter_excludes) FROM parquet_bloom_probe('{store.root}/*/*/*.parquet', ?, ?)"
+    assert [duckdb.execute(probe, ["processed_id", wanted]).fetchone() for wanted in (400, 401)] == [(7,), (8,)]
+
+
+@pytest.mark.usefixtures("like_a_cluster", "small_buckets")
+def test_a_tiny_ledger_does_not_squeeze_a_large_export_into_its_bucket(spark, store):
+    record(store, [1])
+    unseen = store.snapshot().absent(LEDGER, ledger_batch(spark, list(range(1000))))
+    assert (unseen.count(), unseen.rdd.getNumPartitions()) == (999, 8)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_object_years_are_merged_and_joined_in_their_buckets(spark, small_tables, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_BUCKET_ROWS", 1000)
+    readings, postcodes = (read_table(spark, small_tables, name) for name in ("meter_readings", "postcode_regions"))
+    for export in (readings.where("reading_id % 8 = 0"), readings):
+        table = load_readings(store, export, postcodes, MONDAY).table
+    assert {layer.buckets for layers in store.manifest().layers.values() for layer in layers} == {8}
+    assert "Exchange" not in physical_plan(table)
+    assert_same_rows(table, run_sql(definition("yearly_object_consumption"), small_tables))
+
+
+def test_a_lost_layer_or_an_unknown_layout_is_an_error(spark, tmp_path):
+    # Both manifests are made up for the test.
+    store = Store(spark, str(tmp_path / "it's a store"))
+    add_totals(store, [("a", 1)])
+    assert rows_of(store.read(TOTALS)) == [("a", 1)]
+    Path(store.root, "manifests/0000000002.json").write_text('{"layers": {"totals": [["lost", 1, 1]]}}')
+    with pytest.raises(FileNotFoundError):
+        store.read(TOTALS)
+    Path(store.root, "manifests/0000000003.json").write_text('{"folders": {}}')
+    with pytest.raises(ValueError, match="new store"):
+        store.read(TOTALS)
 
 
 def test_a_writer_that_was_overtaken_fails(spark, store):
     with pytest.raises(FileExistsError), store.change() as slow:
-        slow.write(TOTALS, literal_table(spark, [("slow", 1)], TOTALS.schema))
-        with store.change() as fast:
-            fast.write(TOTALS, literal_table(spark, [("fast", 1)], TOTALS.schema))
+        slow.add(TOTALS, literal_table(spark, [("slow", 1)], TOTALS.schema), 1)
+        add_totals(store, [("fast", 1)])
     assert rows_of(store.read(TOTALS)) == [("fast", 1)]
 
 
