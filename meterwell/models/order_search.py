@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from meterwell.functions.numeric import add_up
 from meterwell.models import arima
 from meterwell.models.sarima import TERM_COLUMNS, Sarima
-from meterwell.operators.series import Series, difference, summarise_per_series
+from meterwell.operators.differencing import choose_differencing
+from meterwell.operators.series import Series, summarise_per_series
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -32,15 +33,20 @@ def search_orders(
     period: int = 12,
     max_orders: Mapping[str, int] = MAX_ORDERS,
     first_candidates: Sequence[tuple[int, int, int, int]] = FIRST_CANDIDATES,
-    max_d: int = 3,
+    differencing: DataFrame | None = None,
 ) -> DataFrame:
     """One row per series and candidate tried, with its ``aic``; ``is_best`` marks each series' lowest.
 
-    A series' candidates share their differencing, so their likelihoods cover the same values. A
-    candidate whose fit fails or does not settle has a null likelihood and the search goes on without it.
+    A series' candidates share their differencing, so their likelihoods cover the same values. It is chosen by
+    unit-root tests, unless ``differencing`` gives each series its ``d`` and ``seasonal_d``. A candidate whose fit
+    fails or does not settle has a null likelihood and the search goes on without it. ``df`` is read several times.
     """
     keys = list(series.keys)
-    prepared = checkpoint(_with_differencing(df.dropna(subset=[series.value]), series, period, max_d))
+    if differencing is None:
+        differencing = choose_differencing(df, series, period).where("chosen")
+    values = F.sort_array(F.collect_list(F.struct(series.time, series.value)))[series.value]
+    gathered = df.dropna(subset=[series.value]).groupBy(*keys).agg(values.alias("values"))
+    prepared = checkpoint(gathered.join(differencing.select(*keys, "d", "seasonal_d"), keys))
     openers = F.array(*(_candidate(*map(F.lit, orders)) for orders in first_candidates))
     tried = latest = _fit_candidates(prepared.select("*", F.inline(openers)), period)
     while not latest.isEmpty():
@@ -66,22 +72,6 @@ def best_coefficients(df: DataFrame, series: Series, tried: DataFrame, period: i
     return summarise_per_series(values.join(best, list(series.keys)), series, table, TERM_COLUMNS)
 
 
-def _with_differencing(df: DataFrame, series: Series, period: int, max_d: int) -> DataFrame:
-    """One row per series: its ``values``, and the ``d`` and ``seasonal_d`` that leave the least variance."""
-    df = df.withColumns({"_d0_s0": F.col(series.value), "_d0_s1": difference(series, period)})
-    for d in range(1, max_d + 1):
-        df = df.withColumns({f"_d{d}_s{s}": difference(series.of(f"_d{d - 1}_s{s}")) for s in (0, 1)})
-
-    def option(d: int, seasonal_d: int) -> Column:
-        variance = F.coalesce(F.var_samp(f"_d{d}_s{seasonal_d}"), F.lit(float("inf")))
-        return F.struct(variance.alias("variance"), F.lit(d).alias("d"), F.lit(seasonal_d).alias("seasonal_d"))
-
-    chosen = F.least(*(option(d, seasonal_d) for d in range(max_d + 1) for seasonal_d in (0, 1)))
-    values = F.sort_array(F.collect_list(F.struct(series.time, series.value)))[series.value]
-    summary = df.groupBy(*series.keys).agg(values.alias("values"), chosen.alias("chosen"))
-    return summary.select(*series.keys, "values", "chosen.d", "chosen.seasonal_d")
-
-
 def _candidate(*orders: Column) -> Column:
     return F.struct(*(order.alias(name) for name, order in zip(MAX_ORDERS, orders, strict=True)))
 
