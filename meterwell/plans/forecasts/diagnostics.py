@@ -12,6 +12,7 @@ from meterwell.models.sarima import FAILED, TOO_SHORT, bounds
 from meterwell.operators import decomposition
 from meterwell.operators.correlation import correlogram
 from meterwell.operators.diagnostics import white_noise_statistics, with_normal_quantile
+from meterwell.operators.differencing import choose_differencing, ocsb_test
 from meterwell.operators.metrics import information_criteria
 from meterwell.operators.profiling import small_group_distribution
 from meterwell.operators.series import difference, resample_monthly, rolling_stats
@@ -161,9 +162,21 @@ def training_change_profile(
     return monthly.unionByName(binned).select("station_id", "figure", "position", "month_end", "value")
 
 
+def seasonal_unit_root_test(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
+    """Whether each station's monthly changes need a seasonal difference, by the OCSB test."""
+    return ocsb_test(_training_changes(spark, data_dir, training), CHANGES)
+
+
+def differencing_order_choice(
+    spark: SparkSession, data_dir: str, max_d: int = 3, training: Training = Training()
+) -> DataFrame:
+    """The KPSS tests by which the order search chooses how often to difference each station's monthly changes."""
+    return choose_differencing(checkpoint(_training_changes(spark, data_dir, training)), CHANGES, max_d=max_d)
+
+
 def sarima_order_search(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The seasonal ARIMA orders tried for each station's monthly changes, with the best by AIC marked."""
-    return search_orders(_training_changes(spark, data_dir, training), CHANGES)
+    return search_orders(checkpoint(_training_changes(spark, data_dir, training)), CHANGES)
 
 
 def sarimax_coefficients(
@@ -188,6 +201,20 @@ def sarimax_term_tests(
     return coefficients.withColumns(normal_test("estimate", "std_error"))
 
 
+def sarimax_joint_errors(
+    spark: SparkSession, data_dir: str, skipped_path: str | None = None, training: Training = Training()
+) -> DataFrame:
+    """How the errors of each station's terms move together, and whether its residual variance changes over time.
+
+    The month's length is held at its estimate, since the weekday counts add up to it. Stations that are too short,
+    failed or did not settle are listed in ``skipped_path``.
+    """
+    inputs = _regression_inputs(spark, data_dir, training)
+    pairs = checkpoint(REGRESSION_MODEL.joint_errors(inputs, CHANGES, held=["days_in_month"]))
+    set_aside_unfitted(pairs, skipped_path)
+    return pairs.where(F.col("status") != TOO_SHORT).drop("status")
+
+
 def sarimax_fit_summary(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
     """The status, log-likelihood, AIC and BIC of each station's model with regressors."""
     return REGRESSION_MODEL.summary(_regression_inputs(spark, data_dir, training), CHANGES)

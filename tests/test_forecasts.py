@@ -313,15 +313,90 @@ def test_residual_statistics_follow_their_formulas(result, sample_tables):
         assert list(histograms.get_group(station).months) == list(np.histogram(rows.standardised, 10)[0])
 
 
+def test_joint_errors_of_an_autoregression_equal_numeric_derivatives(spark):
+    x = np.random.default_rng(5).normal(size=120)
+    y = 3 * x + simulate(120, ar=0.6, ma=0) * np.linspace(1, 2, 120)
+    rows = zip("a" * 120, range(120), y, x, strict=True)
+    table = literal_table(spark, rows, "key string, step int, value double, x double")
+    fit = arima.fit(Order(1, 0, 0, 0, 0, 0), y, x[:, None])
+
+    def standardised_and_variances(ar, sigma2, effect):
+        errors, variances = y - effect * x, sigma2 / np.append(1 - ar**2, np.ones(119))
+        return (errors - ar * np.append(0, errors[:-1])) / np.sqrt(variances), variances
+
+    def contributions(point):
+        standardised, variances = standardised_and_variances(*point)
+        return -(np.log(2 * np.pi * variances) + standardised**2) / 2
+
+    estimates = np.array([*fit.arma, fit.sigma2, *fit.effects])
+    scores = np.array([contributions(estimates + step) - contributions(estimates - step) for step in 1e-6 * np.eye(3)])
+    information, squares = scores @ scores.T / 4e-12, standardised_and_variances(*estimates)[0] ** 2
+    found = frame_of(Sarima(fit.order, ("x",)).joint_errors(table, SERIES), "term_a", "term_b")
+    assert list(found.term_b[:3]) == ["ar_1", "sigma2", "x"]
+    assert_allclose(found.information, information[np.triu_indices(3)], rtol=1e-6)
+    assert_allclose(found.covariance, np.linalg.inv(information)[np.triu_indices(3)], rtol=1e-6)
+
+    # With 40 and 40 degrees of freedom, the tail of the ratio is that of a binomial count.
+    early = squares[:40].sum() / (squares[:40].sum() + squares[80:].sum())
+    tail = sum(math.comb(39, k) * early**k * (1 - early) ** (39 - k) for k in range(20, 40))
+    assert_allclose(found[["n", "variance_ratio", "variance_p_value"]], [[120, 1 / early - 1, 2 * tail]] * 6)
+    assert 2 * tail < 0.05
+
+
+def test_seasonal_scores_are_the_slopes_of_the_one_step_densities():
+    x = np.random.default_rng(6).normal(size=(80, 1))
+    y, order = simulate(80, ar=0.5, ma=0.3, seasonal_ma=-0.5), Order(2, 0, 1, 1, 1, 1)
+    point = np.array([0.2, 0.5, -0.2, 0.3, 0.4, -0.999, 1.5])
+
+    def model(values):
+        return arima.Fit(order, values[:1], values[1:-1], values[-1], 0.0)
+
+    def densities(values):
+        mean, error = arima.predict(model(values), y, x)
+        return (-np.log(error) - ((y - mean) / error) ** 2 / 2)[12:]
+
+    slopes = [(densities(point + step) - densities(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
+    assert_allclose(arima.scores(model(point), y, x)[1].T, slopes, atol=1e-6)
+
+
+def test_every_station_has_joint_errors_that_invert_its_information(result, sample_tables):
+    residuals = result("residual_diagnostics", sample_tables, *STATION_MONTH).groupby("station_id").standardised
+    pairs = result("sarimax_joint_errors", sample_tables, "station_id", "term_a", "term_b")
+    assert pairs.groupby("station_id").size().to_dict() == dict.fromkeys(residuals.groups, 210)
+    assert set(pairs.term_a) == set(REGRESSION_MODEL.terms) - {"days_in_month"}
+    for station, rows in pairs.groupby("station_id"):
+        upper = np.zeros((2, 20, 20))
+        upper[:, *np.triu_indices(20)] = rows[["information", "covariance"]].T
+        information, covariance = upper + np.triu(upper, 1).mT
+        scale = np.sqrt(np.diag(information))
+        assert_allclose(information @ covariance * scale / scale[:, None], np.eye(20), atol=1e-3)
+        squares = residuals.get_group(station).to_numpy() ** 2
+        third = round(len(squares) / 3)
+        assert set(rows.n) == {len(squares)}
+        assert_allclose(rows.variance_ratio, squares[-third:].sum() / squares[:third].sum())
+
+
+def test_collinear_terms_and_unfit_series_have_no_joint_errors(spark):
+    good = list(simulate(40, ar=0.4, ma=0))
+    table = series_table(spark, good=good, short=good[:3], wild=[*good, math.inf]).selectExpr("*", "step a", "step b")
+    model = Sarima(Order(0, 0, 0, 0, 0, 0), ("a", "b"), min_observations=5)
+    for held in ([], ["b"]):
+        pairs = model.joint_errors(table, SERIES, held).collect()
+        known = {(pair.status, pair.information is not None, pair.covariance is not None) for pair in pairs}
+        assert known == {("failed", False, False), ("fitted", True, bool(held)), ("too_short", False, False)}
+
+
 def test_the_order_search_ends_at_a_local_best(result, sample_tables):
     tried = result("sarima_order_search", sample_tables, "station_id", "aic", *MAX_ORDERS)
     assert set(tried.station_id) == set(result("decompose_stl", sample_tables, "station_id").station_id)
     assert_allclose(tried.aic, 2 * (tried[list(MAX_ORDERS)].sum(axis=1) + 1) - 2 * tried.log_likelihood)
+    tests = result("differencing_order_choice", sample_tables, "station_id")
     for _, rows in tried.groupby("station_id"):
         orders = [tuple(order) for order in rows[list(MAX_ORDERS)].to_numpy()]
         assert list(rows.is_best) == [True] + [False] * (len(rows) - 1)
         assert len(set(orders)) == len(orders)
         assert len(rows[["d", "seasonal_d"]].drop_duplicates()) == 1
+        assert rows.merge(tests, on=["station_id", "d", "seasonal_d"]).chosen.sum() == len(rows)
         assert any(order[:2] == (1, 1) for order in orders)
         for neighbour in orders[0] + np.vstack([np.eye(4, dtype=int), -np.eye(4, dtype=int)]):
             allowed = all(0 <= value <= limit for value, limit in zip(neighbour, MAX_ORDERS.values(), strict=True))
