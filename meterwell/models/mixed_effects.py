@@ -7,26 +7,45 @@ found by Newton's method (Lindstrom and Bates, 1988), which needs some ten steps
 needs hundreds. That matters when every step is a Spark job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics
+from meterwell.models.blocks import RANK_TOLERANCE, EntityBlocks, Statistics, add
+from meterwell.models.information import is_definite, standard_errors
 from meterwell.reporting import log
 
 # Every step tries all these dampings and lengths in a single pass, and keeps the best.
 DAMPINGS = (1e-3, 3e-2, 1.0)
 STEP_LENGTHS = (0.25, 1.0, 2.0, 6.0)
 
+# The information about the variances takes a matrix per entity and parameter, so few entities are held at a time.
+ENTITIES_AT_ONCE = 128
+
+
+class VarianceErrors(NamedTuple):
+    """Two standard errors for each covariance and the residual variance: by the observed and the expected information.
+
+    ``definite`` tells whether the likelihood falls off in every direction. It need not where the covariance of the
+    random terms is nearly singular, and the errors that the observed information then leaves undefined are ``None``.
+    """
+
+    covariance: dict[tuple[str, str], tuple[float | None, float | None]]
+    residual_variance: tuple[float | None, float | None]
+    definite: bool
+
 
 @dataclass(frozen=True)
 class MixedFit:
     """The fixed terms' ``coefficients`` and ``errors``, and the ``covariance`` of each ordered pair of random terms.
 
-    ``log_likelihood`` is the restricted one, which linearly dependent fixed terms leave undefined.
+    ``log_likelihood`` is the restricted one, which linearly dependent fixed terms leave undefined. Calling
+    ``variance_errors`` takes one more pass over the entities.
     """
 
     coefficients: dict[str, float]
@@ -37,6 +56,7 @@ class MixedFit:
     observations: int
     entities: int
     log_likelihood: float | None
+    variance_errors: Callable[[], VarianceErrors]
 
 
 class _Design(NamedTuple):
@@ -58,11 +78,14 @@ class _Design(NamedTuple):
             return None
         return float(np.linalg.slogdet(transform).logabsdet - (deviance + self.freedom * np.log(2 * np.pi * np.e)) / 2)
 
+    def root(self, stack: np.ndarray, factor: np.ndarray) -> np.ndarray:
+        """The Cholesky factor of each entity's covariance, relative to the residual variance."""
+        loadings = stack @ self.random @ factor
+        return np.linalg.cholesky(np.eye(stack.shape[1]) + loadings @ loadings.mT)
+
     def whiten(self, stack: np.ndarray, factor: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Both sets of columns with each entity's correlation taken out, and the summed log determinants."""
-        random = stack @ self.random
-        loadings = random @ factor
-        root = np.linalg.cholesky(np.eye(stack.shape[1]) + loadings @ loadings.mT)
+        random, root = stack @ self.random, self.root(stack, factor)
         inverse = np.linalg.inv(root)
         return inverse @ stack @ self.fixed, inverse @ random, 2 * np.log(np.linalg.diagonal(root)).sum()
 
@@ -128,6 +151,7 @@ def fit_mixed_effects(
         design.rows,
         design.entities,
         design.log_likelihood(point.deviance),
+        partial(_variance_errors, blocks, design, point, random, design.random[random_columns]),
     )
 
 
@@ -195,10 +219,7 @@ def _newton_steps(blocks: EntityBlocks, design: _Design, point: _Point) -> list[
 def _derivatives(blocks: EntityBlocks, design: _Design, point: _Point) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The deviance's gradient and Hessian in the relative covariance, and the random terms' information."""
     size, width = len(point.factor), len(point.to_residual)
-    # Turns whitened columns into orthonormal fixed columns, followed by the standardised residual.
-    normalising = np.zeros((width, width))
-    normalising[:-1, :-1] = np.linalg.inv(point.gram_root).T
-    normalising[:, -1] = point.to_residual / np.sqrt(point.variance)
+    normalising = _normalising(point)
 
     def statistics(stack: np.ndarray) -> Statistics:
         fixed, random, _ = design.whiten(stack, point.factor)
@@ -219,6 +240,59 @@ def _derivatives(blocks: EntityBlocks, design: _Design, point: _Point) -> tuple[
     return information - explained, hessian, information
 
 
+def _variance_errors(
+    blocks: EntityBlocks, design: _Design, point: _Point, random: Sequence[str], to_terms: np.ndarray
+) -> VarianceErrors:
+    """Invert the information in the decorrelated random columns, and carry the result over to the named terms."""
+    size = len(point.factor)
+    units = np.eye(size**2).reshape(size, size, size, size)[np.triu_indices(size)]
+    directions = np.maximum(units, units.mT)
+    observed, expected = _variance_information(blocks, design, point, directions)
+
+    jacobian = np.zeros((len(random) ** 2 + 1, len(directions) + 1))
+    jacobian[:-1, :-1] = (to_terms @ directions @ to_terms.T).reshape(len(directions), -1).T
+    jacobian[-1, -1] = 1
+    *of_pairs, of_residual = zip(*(standard_errors(each, point.variance * jacobian) for each in (observed, expected)))
+    return VarianceErrors(dict(zip(product(random, repeat=2), of_pairs)), of_residual, is_definite(observed))
+
+
+def _variance_information(
+    blocks: EntityBlocks, design: _Design, point: _Point, directions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The restricted likelihood's observed and expected information (Harville, 1977), in units of the variance.
+
+    The parameters move the random terms' covariance in the given directions; the last moves the residual variance.
+    """
+    normalising = _normalising(point)
+
+    def of_entities(stack: np.ndarray) -> Statistics:
+        whitening = np.linalg.inv(design.root(stack, point.factor))
+        random, columns = whitening @ stack @ design.random, whitening @ stack @ design.fixed @ normalising
+        # The column of ones tells an entity's rows from its padding.
+        of_residual = (whitening * stack[:, None, :, 0]) @ whitening.mT
+        slopes = np.concatenate([random @ directions[:, None] @ random.mT, of_residual[None]])
+        moved = slopes @ columns
+        products = (np.tensordot(part, part, 2 * [(1, 2, 3)]) for part in (slopes, moved[..., :-1], moved[..., -1:]))
+        return [*products, np.tensordot(moved, columns, [(1, 2), (0, 1)])]
+
+    def statistics(stack: np.ndarray) -> Statistics:
+        return reduce(add, map(of_entities, np.array_split(stack, len(stack) // ENTITIES_AT_ONCE + 1)))
+
+    whole, on_fixed, on_residual, coupling = blocks.aggregate(statistics)
+    # Entities are coupled through the fixed effects that they share.
+    among_fixed, with_residual = coupling[:, :-1, :-1].reshape(len(coupling), -1), coupling[:, :-1, -1]
+    expected = (whole - 2 * on_fixed + among_fixed @ among_fixed.T) / 2
+    return on_residual - with_residual @ with_residual.T - expected, expected
+
+
+def _normalising(point: _Point) -> np.ndarray:
+    """Turns whitened columns into orthonormal fixed columns, followed by the standardised residual."""
+    normalising = np.zeros((len(point.to_residual), len(point.to_residual)))
+    normalising[:-1, :-1] = np.linalg.inv(point.gram_root).T
+    normalising[:, -1] = point.to_residual / np.sqrt(point.variance)
+    return normalising
+
+
 def _gram(stack: np.ndarray) -> np.ndarray:
     rows = stack.reshape(-1, stack.shape[-1])
     return rows.T @ rows

@@ -56,6 +56,29 @@ def mixed_effects_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*table.columns[:3], *tests, *table.columns[3:])
 
 
+def mixed_effects_covariance_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the household model's variances and covariances are determined.
+
+    ``std_error`` comes from the likelihood's curvature at the estimates, and can be relied on if that is ``definite``.
+    ``expected_std_error`` comes from the curvature that the fitted model leads one to expect. Linearly dependent
+    fixed terms leave no likelihood, and so neither. An unsettled fit gets all figures.
+    """
+    fit = fit_mixed(hold_out_panel(spark, data_dir), HOUSEHOLDS)
+    of_pairs, of_residual, definite = dict.fromkeys(fit.covariance, (None, None)), (None, None), None
+    if fit.log_likelihood is not None:
+        of_pairs, of_residual, definite = fit.variance_errors()
+    rows = [
+        *(("covariance", f"{a}:{b}", value, *of_pairs[a, b]) for (a, b), value in fit.covariance.items() if a <= b),
+        ("residual", "variance", fit.residual_variance, *of_residual),
+    ]
+    return literal_table(
+        spark,
+        [(*row, definite, fit.converged) for row in rows],
+        "kind string, term string, estimate double, std_error double, expected_std_error double, "
+        "definite boolean, converged boolean",
+    )
+
+
 def mixed_effects_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household consumption in the held-out year, predicted from the fixed effects alone, with its errors."""
     panel = hold_out_panel(spark, data_dir)

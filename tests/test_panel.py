@@ -259,6 +259,61 @@ def test_a_mixed_model_recovers_known_parameters(spark):
     assert [*spreads, fit.residual_variance] == pytest.approx([3, 0.5, 0, 1], rel=0.1)
 
 
+def test_variance_errors_of_a_balanced_random_intercept_have_their_closed_form(spark):
+    regions, years, chance = 300, 5, np.random.default_rng(3)
+    target = 3 * chance.normal(size=(regions, 1)) + chance.normal(size=(regions, years))
+    panel = pd.DataFrame({"region": np.arange(regions).repeat(years), "const": 1.0, "target": target.ravel()})
+    errors = fit_mixed_effects(spark.createDataFrame(panel), "region", "target", ["const"], ["const"]).variance_errors()
+
+    within, between = target.var(axis=1, ddof=1).mean(), years * target.mean(axis=1).var(ddof=1)
+    of_within = 2 * within**2 / (regions * (years - 1))
+    assert_allclose(errors.residual_variance, math.sqrt(of_within), rtol=1e-3)
+    of_intercepts = math.sqrt(2 * between**2 / (regions - 1) + of_within) / years
+    assert_allclose(errors.covariance["const", "const"], of_intercepts, rtol=1e-3)
+    assert errors.definite
+
+
+def test_observed_variance_errors_follow_from_the_curvature_of_the_likelihood(spark):
+    panel, terms = made_up_panel(40, 3, 1), ["const", "x"]
+    fit = fit_mixed_effects(spark.createDataFrame(panel), "region", "target", terms, terms)
+    pairs = [("const", "const"), ("const", "x"), ("x", "x")]
+    point, steps = np.array([*map(fit.covariance.get, pairs), fit.residual_variance]), 1e-3 * np.eye(4)
+
+    def deviance(at):
+        return restricted_fit(panel, terms, terms, at[[[0, 1], [1, 2]]], at[3])[0]
+
+    def bend(a, b):
+        return sum(i * j * deviance(point + i * a + j * b) for i in (1, -1) for j in (1, -1)) / 4e-6
+
+    expected = np.sqrt(np.diag(np.linalg.inv([[bend(a, b) / 2 for a in steps] for b in steps])))
+    errors = fit.variance_errors()
+    observed = [error for error, _ in (*map(errors.covariance.get, pairs), errors.residual_variance)]
+    assert_allclose(observed, expected, rtol=1e-3)
+
+
+def test_the_household_covariance_errors_equal_a_direct_solution(result, sample_tables):
+    found = result("mixed_effects_covariance_errors", sample_tables, "kind", "term").set_index("term")
+    fit = result("mixed_effects_fit", sample_tables, "term").set_index("term")
+    assert_allclose(found.estimate, fit.estimate[found.index], rtol=1e-6)
+    train = class_rows(result, sample_tables, "HB", "train").dropna(subset="target")
+    same_region, slopes = train.region.to_numpy()[:, None] == train.region.to_numpy(), []
+    for a, b in found.index[:-1].str.split(":"):
+        slopes.append(same_region * (np.outer(train[a], train[b]) + (a != b) * np.outer(train[b], train[a])))
+    slopes = np.array([*slopes, np.eye(len(train))])
+    contrasts = np.linalg.svd(train[FIXED_TERMS].to_numpy(float))[0][:, len(FIXED_TERMS) :]
+    covariance = np.tensordot(found.estimate, slopes, 1)
+    weights = contrasts @ np.linalg.solve(contrasts.T @ covariance @ contrasts, contrasts.T)
+    moved = slopes @ weights @ train.target.to_numpy()
+    expected = np.einsum("jab,kba->jk", weights @ slopes, weights @ slopes, optimize=True) / 2
+    observed = moved @ weights @ moved.T - expected
+
+    assert len(found) == 67
+    for errors, information in ((found.std_error, observed), (found.expected_std_error, expected)):
+        variances = np.diag(np.linalg.inv(information))
+        assert_allclose(errors**2, np.where(variances > 0, variances, np.nan), rtol=1e-3)
+    assert set(found.definite) == {np.linalg.eigvalsh(observed).min() > 0}
+
+
 def test_a_mixed_model_needs_enough_rows(spark):
     panel = spark.createDataFrame(made_up_panel(3, 1, 1).head(2))
     with pytest.raises(ValueError, match="more rows"):
