@@ -1,14 +1,15 @@
 """GeoJSON features with polygon outlines, in files under a folder ``layer=<name>`` per map layer."""
 
-import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.sources.json_lists import JsonList
+
 _POLYGON = "array<array<array<double>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_FEATURES = JsonList("features", lambda found: found.get("type") == "Feature" or "geometry" in found)
 
 
 def read_feature_lines(spark: SparkSession, path: str, id_member: str = "id") -> DataFrame:
@@ -16,24 +17,19 @@ def read_feature_lines(spark: SparkSession, path: str, id_member: str = "id") ->
 
     Such files split over tasks, and a damaged line costs only its own feature.
     """
-    return _with_id(_read_text(spark, path, whole_files=False).withColumnRenamed("text", "feature_json"), id_member)
+    lines = spark.read.schema("text string, layer string").text(path)
+    text, file = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}")), F.col("_metadata.file_path")
+    return _with_id(lines.select(text.alias("feature_json"), "layer", file.alias("file")), id_member)
 
 
 def read_feature_collections(spark: SparkSession, path: str, id_member: str = "id") -> DataFrame:
-    """Read ``FeatureCollection`` documents, as map services deliver them page by page.
+    """Read ``FeatureCollection`` documents, whether a layer comes in many pages or in one file of any size.
 
     A damaged or cut-off document keeps its complete features, and what else it holds comes back as unreadable ones.
     """
-
-    @F.arrow_udf("array<string>")
-    def salvaged(documents: pa.Array) -> pa.Array:
-        return pa.array([_salvage(document.as_py() or "") for document in documents], pa.list_(pa.string()))
-
-    text = F.col("text")
-    listed = F.when(_is_json_object(text), F.from_json(text, "features array<string>", _STRICT_JSON)["features"])
-    documents = _read_text(spark, path, whole_files=True).withColumn("listed", listed)
-    features = F.coalesce("listed", salvaged(F.when(F.isnull("listed"), F.make_valid_utf8(text))))
-    return _with_id(documents.select("layer", "file", F.explode(features).alias("feature_json")), id_member)
+    layer = F.url_decode(F.nullif(F.regexp_extract("file", r".*/layer=([^/]+)/", 1), F.lit("")))
+    features = _FEATURES.read(spark, path).select(layer.alias("layer"), "file", F.col("text").alias("feature_json"))
+    return _with_id(features, id_member)
 
 
 def parse_features(features: DataFrame, properties: Sequence[str]) -> DataFrame:
@@ -63,36 +59,10 @@ def parse_features(features: DataFrame, properties: Sequence[str]) -> DataFrame:
     ).drop("geometry")
 
 
-def _read_text(spark: SparkSession, path: str, whole_files: bool) -> DataFrame:
-    texts = spark.read.schema("text string, layer string").text(path, wholetext=whole_files)
-    text = F.ltrim("text", F.lit("\N{BYTE ORDER MARK}"))
-    return texts.select(text.alias("text"), "layer", F.col("_metadata.file_path").alias("file"))
-
-
 def _is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull() & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
 
 
-def _salvage(document: str) -> list[str | None]:
-    """The complete features of a damaged collection, followed by the broken text between and after them."""
-    decoder, features, broken = json.JSONDecoder(), [], []
-    done, start = 0, document.find("{")
-    while start >= 0:
-        try:
-            member, end = decoder.raw_decode(document, start)
-        except ValueError:
-            member, end = {}, start + 1
-        if member.get("type") == "Feature":
-            broken.append(document[done:start])
-            features.append(document[start:end])
-            done = end
-        start = document.find("{", end)
-    broken.append(document[done:])
-    # The first piece opens with the collection's own members. A null says that text was lost without a trace.
-    broken[0] = broken[0].partition("[")[2]
-    return features + ([piece.strip(", \t\r\n") for piece in broken if "{" in piece] or [None])
-
-
 def _with_id(features: DataFrame, id_member: str) -> DataFrame:
     feature_id = F.get_json_object("feature_json", f"$.{id_member}").try_cast("bigint")
     return features.select(feature_id.alias("feature_id"), "layer", "file", "feature_json")

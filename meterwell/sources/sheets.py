@@ -2,25 +2,48 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterwell.operators.joins import join_summary
+from meterwell.scratch import checkpoint
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one exported sheet per file as ``sheet``, ``line_no`` and ``line_text``.
 
-    ``sheet`` is the file's name without its extension. A sheet is read as a whole, since only that
-    fixes the order of its lines; different sheets are read in parallel.
+    ``sheet`` is the file's name without its extension or, in a folder ``sheet=<name>``, that name. Characters that
+    a file name cannot hold may be percent-encoded.
+
+    A file of any size is read by splits. Each task numbers its own lines, and only the splits' line counts are put
+    in the order of their offsets, so the lines themselves are not sorted.
     """
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
-    return (
-        spark.read.text(path, wholetext=True)
-        .select(F.regexp_replace(file_name, r"\.[^.]*\z", "").alias("sheet"), F.posexplode(lines))
-        .select("sheet", (F.col("pos") + 1).alias("line_no"), F.col("col").alias("line_text"))
+    lines = checkpoint(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("offset"),
+            F.monotonically_increasing_id().alias("row"),
+            F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        )
     )
+    splits = lines.groupBy("file", "offset").agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("offset")) - F.col("lines") - F.col("first_row")
+    shifts = splits.select("file", "offset", _sheet_name().alias("sheet"), shift.alias("shift"))
+    line_no = (F.col("row") + F.col("shift") + 1).alias("line_no")
+    return join_summary(lines, shifts, ["file", "offset"], spread_by="row").select("sheet", line_no, "line_text")
+
+
+def _sheet_name() -> Column:
+    """A path is encoded once as a URI, and the value in a partition folder's name once more by Spark."""
+
+    def decoded(text: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+    of_folder = F.regexp_extract("file", r"/sheet=([^/]+)/[^/]*\z", 1)
+    of_file = F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?\z", 1)
+    return decoded(decoded(F.when(of_folder != "", decoded(of_folder)).otherwise(of_file)))
 
 
 def pick_cells(lines: DataFrame, text: str, positions: Mapping[str, int], separator: str = ";") -> DataFrame:
