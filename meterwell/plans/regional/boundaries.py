@@ -40,8 +40,8 @@ def describe_boundaries(boundaries: DataFrame) -> DataFrame:
     return boundaries.select("feature_id", "layer", *PROPERTIES, "geometry_type", *sizes)
 
 
-def served_outlines(boundaries: DataFrame, service_regions: DataFrame) -> DataFrame:
-    """The land features of the regions served, with their ``region_name`` and ``projected`` outline.
+def served_features(boundaries: DataFrame, service_regions: DataFrame) -> DataFrame:
+    """The land features of the regions served, with their ``region_name`` and ``outline``.
 
     A municipality is served as a ``whole``, in all its ``districts``, or in a ``single`` named district.
     """
@@ -60,10 +60,16 @@ def served_outlines(boundaries: DataFrame, service_regions: DataFrame) -> DataFr
         "feature_id",
         F.replace(name, F.lit(BOROUGH_PREFIX)).alias("region_name"),
         "housing_stock",
-        project_outline("outline").alias("projected"),
+        "outline",
     )
 
 
+def served_outlines(boundaries: DataFrame, service_regions: DataFrame) -> DataFrame:
+    """The :func:`served_features` with their outline ``projected``."""
+    served = served_features(boundaries, service_regions)
+    return served.withColumn("projected", project_outline("outline")).drop("outline")
+
+
 def with_centroids(outlines: DataFrame) -> DataFrame:
     """Replace the ``projected`` outline by its ``area``, ``centroid_x`` and ``centroid_y``."""
     return outlines.select("*", F.inline(F.array(area_and_centroid("projected")))).drop("projected")
@@ -76,7 +82,7 @@ def run_boundary_ingest(
 
     ``boundaries_dir`` holds the GeoJSON files in the folders ``layer=municipalities`` and ``layer=districts``.
     """
-    readable, counts = _read_usable(spark, boundaries_dir, output_dir, collections)
+    readable, counts = read_boundary_files(spark, boundaries_dir, output_dir, collections)
     return report("boundary ingest", describe_boundaries(write_table(readable, f"{output_dir}/boundaries")), counts)
 
 
@@ -84,13 +90,13 @@ def run_region_catalog(
     spark: SparkSession, data_dir: str, boundaries_dir: str, output_dir: str, collections: bool = False
 ) -> JobResult:
     """Build the map table from boundary files, and store the projected outlines beside it for drawing."""
-    readable, counts = _read_usable(spark, boundaries_dir, output_dir, collections)
+    readable, counts = read_boundary_files(spark, boundaries_dir, output_dir, collections)
     outlines = served_outlines(readable, read_table(spark, data_dir, "service_regions"))
     catalog = with_centroids(write_table(outlines, f"{output_dir}/outlines")).drop("area")
     return report("region catalog", write_table(catalog, f"{output_dir}/catalog"), counts)
 
 
-def _read_usable(
+def read_boundary_files(
     spark: SparkSession, boundaries_dir: str, output_dir: str, collections: bool
 ) -> tuple[DataFrame, dict[str, int]]:
     """Read all layers as one table, from files with a feature per line or from whole collections."""
@@ -101,17 +107,18 @@ def _read_usable(
     return parsed.where("readable").drop("readable", "file", "feature_json"), counts
 
 
-def _boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable features of the boundary table."""
     return parse_boundaries(read_table(spark, data_dir, "boundary_features")).where("readable")
 
 
 def _projected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _boundaries(spark, data_dir).select("feature_id", project_outline("outline").alias("projected"))
+    return stored_boundaries(spark, data_dir).select("feature_id", project_outline("outline").alias("projected"))
 
 
 def boundary_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties and sizes of all readable boundary features."""
-    return describe_boundaries(_boundaries(spark, data_dir))
+    return describe_boundaries(stored_boundaries(spark, data_dir))
 
 
 def boundary_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,5 +139,5 @@ def boundary_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map table of the regions served: name, housing stock and label point."""
-    outlines = served_outlines(_boundaries(spark, data_dir), read_table(spark, data_dir, "service_regions"))
+    outlines = served_outlines(stored_boundaries(spark, data_dir), read_table(spark, data_dir, "service_regions"))
     return with_centroids(outlines).drop("area")

@@ -20,12 +20,17 @@ def neighbourhood_regions(service_regions: DataFrame) -> DataFrame:
     return listed.groupBy("neighbourhood").agg(F.min("region").alias("region"))
 
 
+def with_named_region(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """Add the ``region`` of each listing's neighbourhood; null if it has none."""
+    named = neighbourhoods.dropna(subset=["neighbourhood"])
+    return join_summary(listings, named, ["neighbourhood"], "left", spread_by="listing_id")
+
+
 def place_listings(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Each listing with either its ``region`` or the ``reason`` why its reviews cannot be counted."""
     has_position = F.forall(F.array("latitude", "longitude"), lambda degrees: degrees.isNotNull() & ~F.isnan(degrees))
     reason = F.when(F.isnull("region"), "no_region").when(~has_position, "no_position")
-    named = neighbourhoods.dropna(subset=["neighbourhood"])
-    return join_summary(listings, named, ["neighbourhood"], "left", spread_by="listing_id").select(
+    return with_named_region(listings, neighbourhoods).select(
         "listing_id", "neighbourhood", F.when(has_position, F.col("region")).alias("region"), reason.alias("reason")
     )
 
