@@ -70,7 +70,7 @@ def scenario_region_forecast(
 
 def metered_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each class's supply that is metered, with its trend continued from the last known share."""
-    return _supply_and_share(class_volumes(spark, data_dir), supply_sheet_read(spark, data_dir)).select(
+    return supply_and_share(class_volumes(spark, data_dir), supply_sheet_read(spark, data_dir)).select(
         *_CLASS_YEAR, "metered", "supplied", "share", "slope"
     )
 
@@ -93,7 +93,7 @@ def scenario_forecast(
         F.try_divide(str(number), F.col("share") if scenario.gross_up else F.lit(1)).alias(f"scenario_{number}")
         for number, scenario in scenarios.items()
     )
-    outlook = _supply_and_share(volumes, supply_sheet_read(spark, data_dir)).join(metered, _CLASS_YEAR, "left")
+    outlook = supply_and_share(volumes, supply_sheet_read(spark, data_dir)).join(metered, _CLASS_YEAR, "left")
     return _with_totals(outlook.select(*_CLASS_YEAR, "actual", "prior_forecast", *forecasts))
 
 
@@ -117,7 +117,7 @@ def _forecast_regions(
     return for_each_class(with_history).select("scenario", "customer_class", "region", "year", predicted)
 
 
-def _supply_and_share(volumes: DataFrame, sheet_lines: DataFrame) -> DataFrame:
+def supply_and_share(volumes: DataFrame, sheet_lines: DataFrame) -> DataFrame:
     """One row per class and year, from the first year of the share's trend to the end of the outlook."""
     year, (first_year, last_known) = F.col("year"), SHARE_YEARS
     years = volumes.sparkSession.range(first_year, OUTLOOK_YEARS[1] + 1, numPartitions=1)
