@@ -86,6 +86,16 @@ def ols_inference(
     return terms.select(*keys, "term", "estimate", "ci_lower", "ci_upper", "n", *overall)
 
 
+def fitted_cells(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:
+    """The parallel lines of :func:`ols_with_category`: one row per group that can be fitted and category value.
+
+    A line has the group's ``slope`` and runs through ``mean_x`` and ``mean_y`` of the value's ``rows``. The group's
+    residual ``variance`` is 0 for a perfect fit.
+    """
+    cells = _cells(df, keys, y, x, category)
+    return join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
+
+
 def _overall_test(statistic: str, p_value: str) -> list[Column]:
     """``adjusted_r2``, and the F test against a constant alone under the given names."""
     n, freedom, r2 = F.col("n"), F.col("freedom"), F.col("r2")
@@ -99,9 +109,7 @@ def _overall_test(statistic: str, p_value: str) -> list[Column]:
 
 
 def _fitted_terms(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:
-    cells = _cells(df, keys, y, x, category)
-    fitted = join_summary(cells, _common_slope(cells, keys, category), keys, spread_by=category)
-    return fitted.select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
+    return fitted_cells(df, keys, y, x, category).select(*keys, F.inline(_terms(x, category)), "n", "r2", "freedom")
 
 
 def _cells(df: DataFrame, keys: list[str], y: str, x: str, category: str) -> DataFrame:

@@ -9,8 +9,10 @@ from meterwell.operators.joins import join_summary
 from meterwell.operators.metrics import accuracy
 from meterwell.operators.profiling import distribution
 from meterwell.operators.regression import ols_fit_summary, ols_inference, ols_with_category, straight_line
+from meterwell.operators.residual_tests import ols_residual_tests
 from meterwell.operators.splits import split_random
 from meterwell.plans.supply.sheets import supply_sheet_read
+from meterwell.scratch import checkpoint
 
 TEST_SHARE = Fraction(1, 5)
 
@@ -75,3 +77,9 @@ def supply_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_ols_inference(spark: SparkSession, data_dir: str, confidence: float = 0.95) -> DataFrame:
     """Each sheet's regression in one table: bounds per term, with the sheet's adjusted R squared and F test."""
     return ols_inference(_typed_lines(spark, data_dir), ["region"], "demand", "year", "type", confidence)
+
+
+def supply_ols_residual_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sheet's regression can be trusted: normality and order of its residuals, and collinearity."""
+    lines = checkpoint(_typed_lines(spark, data_dir).select("region", "line_no", "demand", "year", "type"))
+    return ols_residual_tests(lines, ["region"], "demand", "year", "type", order="line_no")

@@ -29,17 +29,24 @@ def supply_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def class_supply(lines: DataFrame) -> DataFrame:
-    """``actual`` supply and the ``prior_forecast`` per customer class and year, over all regions.
+def read_supply_lines(spark: SparkSession, sheets_path: str) -> DataFrame:
+    """The :func:`supply_lines` of a folder of exported sheets, each named after its region."""
+    return supply_lines(read_sheet_files(spark, sheets_path).withColumnRenamed("sheet", "region"))
+
 
-    Where a sheet has several lines of a kind for a year, the last one holds.
-    """
+def last_class_lines(lines: DataFrame) -> DataFrame:
+    """The ``volume`` per region, kind, year and ``customer_class``. Of several such lines, the last one holds."""
     latest = lines.groupBy("region", "kind", "year").agg(
         F.max_by("households", "line_no").alias("HB"), F.max_by("businesses", "line_no").alias("ZB")
     )
+    return latest.unpivot(["region", "kind", "year"], ["HB", "ZB"], "customer_class", "volume")
+
+
+def class_supply(lines: DataFrame) -> DataFrame:
+    """``actual`` supply and the ``prior_forecast`` per customer class and year, over all regions."""
     volume = F.col("volume").cast("double")
     return (
-        latest.unpivot(["kind", "year"], ["HB", "ZB"], "customer_class", "volume")
+        last_class_lines(lines)
         .groupBy("customer_class", "year")
         .agg(
             F.sum(F.when(F.col("kind") == "actual", volume)).alias("actual"),
@@ -50,7 +57,7 @@ def class_supply(lines: DataFrame) -> DataFrame:
 
 def run_sheet_ingest(spark: SparkSession, sheets_path: str, output_path: str) -> JobResult:
     """Store the data lines of a folder of exported sheets, each file named after its region, as a table."""
-    lines = supply_lines(read_sheet_files(spark, sheets_path).withColumnRenamed("sheet", "region"))
+    lines = read_supply_lines(spark, sheets_path)
     watched, seen = watch(lines, lines=F.lit(True), without_demand=F.isnull("demand"))
     return report("sheet ingest", write_table(watched, output_path), seen.get)
 

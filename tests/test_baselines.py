@@ -1,14 +1,17 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from meterwell.definitions import definition
 from meterwell.operators.regression import ols_fit_summary
+from meterwell.operators.residual_tests import ols_residual_tests
 from meterwell.plans.supply.baseline import baseline_forecast
 from meterwell.plans.supply.growth import supply_population_growth
 from meterwell.sources.tables import literal_table
-from tests.support import rows_of, student_two_sided, write_tables
+from tests.support import frame_of, rows_of, run_sql, student_two_sided, write_tables
 
 # Each sheet's lines as (type, year, demand), made up to be degenerate in different ways.
 AWKWARD_SHEETS = {
@@ -135,6 +138,77 @@ def test_inference_puts_each_sheets_test_beside_its_bounds(result, request, shee
     assert_allclose(found[["adjusted_r2", "f_statistic", "f_p_value"]], fits[["adjusted_r2", "f_value", "p_value"]])
 
 
+def direct_residual_tests(sheet: pd.DataFrame) -> list:
+    """The figures of one sheet in line order, but for the omnibus test, from its whole design matrix."""
+    indicators = [sheet.line_type == kind for kind in sorted(set(sheet.line_type))[1:]]
+    design, n = np.column_stack([np.ones(len(sheet)), sheet.year, *indicators]), len(sheet)
+    e = (sheet.demand - design @ np.linalg.lstsq(design, sheet.demand)[0]).to_numpy()
+    skewness, kurtosis = (((e / e.std()) ** power).mean() for power in (3, 4))
+    jarque_bera = n / 6 * (skewness**2 + (kurtosis - 3) ** 2 / 4)
+    durbin_watson = (np.diff(e) ** 2).sum() / (e @ e)
+    return [n, durbin_watson, skewness, kurtosis, jarque_bera, math.exp(-jarque_bera / 2), np.linalg.cond(design)]
+
+
+def plain_omnibus(n: int, skewness: float, kurtosis: float) -> float:
+    y = skewness * math.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w = math.sqrt(math.sqrt(2 * beta - 2) - 1)
+    alpha = math.sqrt(2 / (w * w - 1))
+    of_skewness = math.log(y / alpha + math.hypot(y / alpha, 1)) / math.sqrt(math.log(w))
+    x = (kurtosis - 3 + 6 / (n + 1)) * (n + 1) * math.sqrt((n + 3) * (n + 5) / (24 * n * (n - 2) * (n - 3)))
+    beta = 216 * (n * n - 5 * n + 2) ** 2 * (n + 3) * (n + 5) / (((n + 7) * (n + 9)) ** 2 * n * (n - 2) * (n - 3))
+    a = 6 + (16 + 8 * math.sqrt(beta + 4)) / beta
+    of_kurtosis = (1 - 2 / (9 * a) - math.cbrt((1 - 2 / a) / (1 + x * math.sqrt(2 / (a - 4))))) * math.sqrt(4.5 * a)
+    return of_skewness**2 + of_kurtosis**2
+
+
+def test_residual_tests_equal_a_direct_solution_per_sheet(result, tables):
+    sheets = result("supply_sheet_read", tables, "region", "line_no").dropna(subset="demand").groupby("region")
+    found = result("supply_ols_residual_tests", tables, "region").set_index("region")
+    assert set(found.index) == set(result("supply_ols_summary", tables, "region").region)
+    expected = [direct_residual_tests(sheets.get_group(region)) for region in found.index]
+    assert_allclose(found.drop(columns=["omnibus", "omnibus_p_value"]), expected, rtol=1e-7, atol=1e-7)
+    omnibus = np.array([plain_omnibus(n, *rest[1:3]) if n >= 8 else np.nan for n, *rest in expected])
+    assert_allclose([found.omnibus, found.omnibus_p_value], [omnibus, np.exp(-omnibus / 2)], atol=1e-6)
+
+
+def test_the_omnibus_test_rejects_a_twentieth_of_normal_samples(spark):
+    noise = np.random.default_rng(0).normal(size=100_000)
+    lines = pd.DataFrame({"sheet": np.arange(100_000) // 50, "x": np.arange(100_000), "kind": "a", "y": noise})
+    table = spark.createDataFrame(lines).selectExpr("*", "x AS line")
+    found = frame_of(ols_residual_tests(table, ["sheet"], "y", "x", "kind", "line"), "sheet")
+    assert (found.omnibus_p_value < 0.05).mean() == pytest.approx(0.05, abs=0.02)
+    assert [found.omnibus.mean(), found.durbin_watson.mean()] == pytest.approx([2, 2], abs=0.12)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_hot_sheet_with_hundreds_of_line_types_is_tested_exactly(spark):
+    chance = np.random.default_rng(1)
+    columns = {"line_type": chance.zipf(1.3, 2000).astype(str), "year": chance.integers(1990, 2030, 2000)}
+    sheet = pd.DataFrame(columns | {"demand": chance.exponential(size=2000), "region": "hot"}).reset_index()
+    tested = ols_residual_tests(spark.createDataFrame(sheet), ["region"], "demand", "year", "line_type", "index")
+    assert sheet.line_type.nunique() > 300
+    (found,) = rows_of(tested.drop("region", "omnibus", "omnibus_p_value"))
+    assert_allclose(found, direct_residual_tests(sheet), atol=1e-7)
+
+
+def test_perfect_fits_have_only_a_condition_number(result, awkward_sheets):
+    found = result("supply_ols_residual_tests", awkward_sheets, "region").dropna(axis=1, how="all")
+    assert (list(found.columns), list(found.region)) == (["region", "n", "condition_number"], ["constant", "perfect"])
+
+
+def test_earlier_forecasts_are_scored_beside_the_model_in_its_test_year(result, tables):
+    key = ["customer_class", "region", "year"]
+    model = result("panel_holdout_errors", tables, "region").assign(year=2018)[[*key, "rel_error"]]
+    expected = run_sql(definition("prior_forecast_errors"), tables).to_pandas().sort_values(key)
+    expected = expected.merge(model.rename(columns={"rel_error": "model_rel_error"}), "left", key)
+    found = result("prior_forecast_accuracy", tables, *key)
+    pd.testing.assert_frame_equal(found.drop(columns="model_closer"), expected, check_dtype=False)
+    compared = expected[["rel_error", "model_rel_error"]].dropna().abs()
+    assert found.model_closer.dropna().to_dict() == (compared.model_rel_error < compared.rel_error).to_dict()
+    assert len(compared)
+
+
 def test_growth_takes_the_last_line_and_bridges_no_gap(spark, tmp_path):
     supplied = [(2010, 999), (2010, 200), (2011, 300), (2013, 0), (2014, 50), (2015, 60), (2015, "")]
     lines = [
