@@ -1,13 +1,14 @@
 """The shape of the physical plans, which decides how the jobs behave on large inputs."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
 
 from meterwell.catalog import REPORTS
 from meterwell.operators.joins import KeyedBatch
-from meterwell.scratch import checkpoint, shared_folder
+from meterwell.scratch import checkpoint, shared_folder, shuffles_released
 from meterwell.sources.tables import write_table
 from tests.support import physical_plan, rows_of
 
@@ -35,6 +36,7 @@ def scanned_columns(plan: str, table: str) -> list[set[str]]:
         ("approx_object_counts", 1),
         ("yearly_object_consumption", 2),
         ("daily_region_demand", 2),
+        ("estimated_reading_settlement", 3),
         ("segment_yearly_consumption", 2),
         # One shuffle sums the samples per day and one gathers each station's days; the rest reuses that.
         ("flow_calendar_features", 2),
@@ -87,6 +89,19 @@ def test_checkpoints_go_to_the_configured_shared_folder(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_overlapping_blocks_restore_the_cleanup_setting_only_at_the_end(spark):
+    def setting():
+        return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+    before, first, second = setting(), ExitStack(), ExitStack()
+    for stack in (first, second):
+        stack.enter_context(shuffles_released(spark))
+    first.close()
+    assert (before, setting()) == ("false", "true")
+    second.close()
+    assert setting() == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
