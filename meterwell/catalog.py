@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwell.plans.cleaning import run_cleaning
 from meterwell.plans.flow import analysis, cleaning, features, volumes, weather
 from meterwell.plans.forecasts import backtest, demand, diagnostics, objects
-from meterwell.plans.panel import dataset, fits, mixed, scenarios, targets
+from meterwell.plans.panel import dataset, fits, mixed, scenarios, targets, trends
 from meterwell.plans.readings import (
     allocation,
+    anonymisation,
     audits,
     daily,
     incremental,
@@ -17,10 +18,11 @@ from meterwell.plans.readings import (
     profiles,
     register,
     segments,
+    settlement,
     yearly,
 )
-from meterwell.plans.regional import boundaries, hotels, indicators, model_table, postcodes, rentals
-from meterwell.plans.supply import baseline, growth, sheets
+from meterwell.plans.regional import boundaries, hotels, indicators, model_table, placement, postcodes, rentals
+from meterwell.plans.supply import accuracy, baseline, growth, sheets
 from meterwell.sources.store import superseded_folders
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.flow import follow_flow, follow_flow_alerts
@@ -34,6 +36,8 @@ _REPORTS = (
     allocation.monthly_reading_allocation,
     allocation.conserving_allocation,
     allocation.allocation_reconciliation,
+    settlement.estimated_reading_settlement,
+    anonymisation.readings_anonymisation,
     daily.daily_postcode_consumption,
     daily.daily_region_demand,
     daily.interval_endpoints,
@@ -65,6 +69,7 @@ _REPORTS = (
     boundaries.boundary_reproject,
     boundaries.boundary_centroids,
     boundaries.region_catalog,
+    placement.listing_map_placement,
     volumes.typed_flow_samples,
     volumes.flow_daily_volume,
     volumes.flow_monthly_volume,
@@ -98,9 +103,12 @@ _REPORTS = (
     diagnostics.training_rolling_stats,
     diagnostics.training_distribution,
     diagnostics.training_change_profile,
+    diagnostics.seasonal_unit_root_test,
+    diagnostics.differencing_order_choice,
     diagnostics.sarima_order_search,
     diagnostics.sarimax_coefficients,
     diagnostics.sarimax_term_tests,
+    diagnostics.sarimax_joint_errors,
     diagnostics.sarimax_fit_summary,
     diagnostics.station_fit_summary,
     diagnostics.one_step_predictions,
@@ -117,11 +125,14 @@ _REPORTS = (
     baseline.supply_ols_bounds,
     baseline.supply_ols_fit,
     baseline.supply_ols_inference,
+    baseline.supply_ols_residual_tests,
+    accuracy.prior_forecast_accuracy,
     growth.supply_population_growth,
     targets.class_targets,
     targets.consumption_per_person,
     targets.per_person_trend,
     targets.region_consumption_trend,
+    trends.trend_confidence_bands,
     dataset.panel_dataset,
     fits.variance_components,
     fits.random_effects_fit,
@@ -132,6 +143,7 @@ _REPORTS = (
     fits.panel_holdout_metrics,
     mixed.mixed_effects_fit,
     mixed.mixed_effects_inference,
+    mixed.mixed_effects_covariance_errors,
     mixed.mixed_effects_holdout,
     scenarios.metered_share_trend,
     scenarios.scenario_features,
@@ -161,6 +173,8 @@ JOBS: dict[str, Callable] = {
     "reviews": rentals.run_daily_reviews,
     "indicators": indicators.run_regional_features,
     "region-catalog": boundaries.run_region_catalog,
+    "place-listings": placement.run_listing_placement,
+    "score-forecasts": accuracy.run_forecast_scoring,
     "weather": weather.run_weather_monthly,
     "forecast": demand.run_demand_forecast,
 }
