@@ -117,6 +117,7 @@ _REPORTS = (
     diagnostics.residual_distribution,
     objects.expanding_folds,
     objects.forest_grid_search,
+    objects.forest_feature_search,
     objects.object_consumption_prediction,
     sheets.supply_sheet_read,
     baseline.baseline_forecast,
