@@ -1,16 +1,16 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (Gao and Long, "RaBitQ", 2024).
 
 A vector's offset from the corpus mean is rotated at random and only the signs are kept. With three scalars
-per vector, those bits give an unbiased estimate of any inner product and a bound on its error. A vector is
-scored exactly only if its estimate plus that bound reaches the k-th best exact score found so far.
+per vector, those bits give an unbiased estimate of any inner product and a bound on its error. A query is rotated
+alike and rounded to a few bits.
 
-The index is cut into blocks and the queries into batches, both by a hash of the id. Each task searches one
-block for one batch and passes on k rows per query, so copies of a vector crowd no task. The index is shuffled
-once per batch, so batches are as large as blocks unless that would leave tasks idle.
+Only these codes meet in the tiles of index blocks and query batches, both dealt by a hash of the id. A first look
+at the tiles gives each query a bar: the k-th largest lower bound over the whole index. A second picks the entries
+whose upper bound reaches it. Those alone are scored exactly, for which the vectors are shuffled a single time.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwell.llm.documents import list_array
+from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
-MIN_CODE_BITS = 128
+# Short vectors get several bits per component, for each doubling cuts the entries to rerank by more than half.
+MIN_CODE_BITS = 512
 QUERY_BITS = 4
 
 _TILE = ("dimensions", "block", "batch")
-_INDEX_SCHEMA = "vec_id long, embedding {}, code binary, scale double, shift double, error double"
+_INDEX_SCHEMA = "code binary, scale double, shift double, error double"
+_QUERY_SCHEMA = "planes binary, low double, step double, radius double"
+_CHOSEN_SCHEMA = "query_id long, shard int, vec_ids array<long>"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -36,19 +41,23 @@ class Space:
     centre: np.ndarray
     seed: int
 
+    @property
+    def bits(self) -> int:
+        return max(MIN_CODE_BITS, 64 * math.ceil(len(self.centre) / 64))
+
     def rotation(self) -> np.ndarray:
         """Orthonormal rows that take a vector to a whole number of 64-bit words, keeping all inner products."""
-        bits = max(MIN_CODE_BITS, 64 * math.ceil(len(self.centre) / 64))
-        gaussian = np.random.default_rng(self.seed).standard_normal((bits, len(self.centre)))
+        gaussian = np.random.default_rng(self.seed).standard_normal((self.bits, len(self.centre)))
         basis, triangle = np.linalg.qr(gaussian)
         return (basis * np.sign(np.diag(triangle))).T
 
 
 @dataclass(frozen=True)
 class CodeIndex:
-    """Every usable vector with its code and scalars, and the spaces by vector length."""
+    """The code and scalars of every usable vector, those vectors themselves, and the spaces by vector length."""
 
     codes: DataFrame
+    vectors: DataFrame
     spaces: Mapping[int, Space]
 
 
@@ -67,15 +76,7 @@ def build_index(vectors: DataFrame, seed: int = 42) -> CodeIndex:
         .agg(F.max("rows"), F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"])
     )
     spaces = {dimensions: Space(rows, np.array(mean), seed) for dimensions, rows, mean in means.collect()}
-
-    def encode(batches):
-        rotations = {dimensions: space.rotation() for dimensions, space in spaces.items()}
-        for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for dimensions in np.unique(lengths):
-                yield _encoded(batch.filter(lengths == dimensions), spaces[dimensions].centre, rotations[dimensions])
-
-    return CodeIndex(usable.mapInArrow(encode, _INDEX_SCHEMA.format(dict(usable.dtypes)["embedding"])), spaces)
+    return CodeIndex(_coded(usable, spaces, _entry_codes, _INDEX_SCHEMA), usable, spaces)
 
 
 def search(
@@ -84,7 +85,7 @@ def search(
     k: int = 20,
     confidence: float = 2.5,
     block_values: int = 1 << 21,
-    batch_queries: int = 2048,
+    batch_queries: int = 1024,
 ) -> DataFrame:
     """The ``k`` nearest entries of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
@@ -93,23 +94,46 @@ def search(
     smaller ``vec_id``. ``confidence`` is the error bound in standard deviations: at 2.5, even a neighbour that
     only just belongs to the nearest is missed less than once in a hundred times.
 
-    A block and a batch each hold up to about ``block_values`` components. No batch is cut smaller than about
-    ``batch_queries`` only to occupy more tasks, and the result does not depend on the batches.
+    A block of codes, a batch of queries and a shard of vectors each take up to about ``block_values`` 32-bit values.
+    No batch is cut smaller than about ``batch_queries`` only to occupy more tasks, and the result depends on neither.
     """
-    asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = checkpoint(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     spaces, tasks = index.spaces, shuffle_partitions(queries.sparkSession)
-    blocks = {dimensions: math.ceil(space.rows * dimensions / block_values) for dimensions, space in spaces.items()}
-    batches = {}
-    for dimensions, rows in asked.groupBy(F.size("embedding")).count().collect():
-        to_occupy_tasks = min(tasks / blocks.get(dimensions, 1), rows / batch_queries)
-        batches[dimensions] = math.ceil(max(rows * dimensions / block_values, to_occupy_tasks))
-
-    def search_tile(tile: tuple, entries: pa.Table, batch: pa.Table) -> pa.Table:
-        return _search_block(entries, batch, spaces[tile[0].as_py()], k, confidence)
-
-    entries = _tiled(index.codes, own=("block", blocks), other=("batch", batches))
-    asked = _tiled(asked, own=("batch", batches), other=("block", blocks))
-    found = entries.groupBy(*_TILE).cogroup(asked.groupBy(*_TILE)).applyInArrow(search_tile, _FOUND_SCHEMA)
+    asked_rows = dict(asked.groupBy(F.size("embedding")).count().collect())
+    shards, blocks, batches = {}, {}, {}
+    for dimensions in asked_rows.keys() & spaces.keys():
+        space, rows = spaces[dimensions], asked_rows[dimensions]
+        codes_per_block = 32 * block_values / space.bits
+        shards[dimensions] = math.ceil(space.rows * dimensions / block_values)
+        blocks[dimensions] = math.ceil(space.rows / codes_per_block)
+        to_occupy_tasks = min(tasks / blocks[dimensions], rows / batch_queries)
+        batches[dimensions] = math.ceil(max(rows * QUERY_BITS / codes_per_block, to_occupy_tasks))
+    entries = _tiled(index.codes.withColumn("shard", _dealt(shards)), own=("block", blocks), other=("batch", batches))
+
+    def over_tiles(coded: DataFrame, look: Callable, schema: str) -> DataFrame:
+        # The work is bound by CPU, not bytes, so a fixed count keeps adaptive execution from merging the tasks.
+        sides = entries, _tiled(coded, own=("batch", batches), other=("block", blocks))
+        of_entries, of_queries = (side.repartition(2 * tasks, *_TILE).groupBy(*_TILE) for side in sides)
+        tiles = of_entries.cogroup(of_queries)
+        return tiles.applyInArrow(lambda block, batch: look(block, batch, k, confidence), schema)
+
+    coded = checkpoint(_coded(asked.where(F.size("embedding").isin(*batches)), spaces, _query_codes, _QUERY_SCHEMA))
+    lower_bounds = _best(over_tiles(coded, _lower_bounds, _FOUND_SCHEMA), k)
+    bars = lower_bounds.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("bar"))
+    chosen = over_tiles(coded.join(bars, "vec_id"), _reaching_the_bar, _CHOSEN_SCHEMA)
+
+    of_vectors, of_chosen = (
+        side.groupBy("dimensions", "shard")
+        for side in (
+            _with_length(index.vectors).withColumn("shard", _dealt(shards)).where(F.isnotnull("shard")),
+            chosen.join(_with_length(asked).withColumnRenamed("vec_id", "query_id"), "query_id"),
+        )
+    )
+    found = of_vectors.cogroup(of_chosen).applyInArrow(lambda shard, lists: _rerank(shard, lists, k), _FOUND_SCHEMA)
+    return _best(found, k)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -121,80 +145,142 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return identified.where(finite & nonzero)
 
 
-def _tiled(rows: DataFrame, own: tuple[str, Mapping[int, int]], other: tuple[str, Mapping[int, int]]) -> DataFrame:
-    """Deal each row to one part of its own side, and copy it for every part of the other side."""
+def _with_length(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("dimensions", F.size("embedding"))
 
-    def parts(by_length: Mapping[int, int]) -> Column:
-        counts = F.create_map(*(F.lit(number) for entry in by_length.items() for number in entry))
-        return F.try_element_at(counts.cast("map<int, int>"), F.size("embedding"))
 
-    return rows.select(
-        "*",
-        F.size("embedding").alias("dimensions"),
-        F.pmod(F.hash("vec_id"), parts(own[1])).alias(own[0]),
-        F.explode(F.sequence(F.lit(0), parts(other[1]) - 1)).alias(other[0]),
-    )
+def _parts(by_length: Mapping[int, int]) -> Column:
+    counts = F.create_map(*(F.lit(number) for entry in by_length.items() for number in entry))
+    return F.try_element_at(counts.cast("map<int, int>"), "dimensions")
+
+
+def _dealt(parts: Mapping[int, int]) -> Column:
+    return F.pmod(F.hash("vec_id"), _parts(parts))
+
+
+def _tiled(rows: DataFrame, own: tuple[str, Mapping[int, int]], other: tuple[str, Mapping[int, int]]) -> DataFrame:
+    """Deal each row to one part of its own side, and copy it for every part of the other side."""
+    copies = F.explode(F.sequence(F.lit(0), _parts(other[1]) - 1))
+    return rows.select("*", _dealt(own[1]).alias(own[0]), copies.alias(other[0]))
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
-def _encoded(rows: pa.RecordBatch, centre: np.ndarray, rotation: np.ndarray) -> pa.RecordBatch:
-    """Add what estimates ``<vector - centre, query>`` as ``scale * <signs, rotated (query - centre)> + shift``.
+def _coded(vectors: DataFrame, spaces: Mapping[int, Space], encode: Callable, schema: str) -> DataFrame:
+    """Replace each vector by its length, a ``digest`` that its copies share, and the columns of ``encode``."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rotations = {dimensions: space.rotation() for dimensions, space in spaces.items()}
+        for batch in batches:
+            lengths = batch["dimensions"].to_numpy()
+            for dimensions in np.unique(lengths):
+                rows, centre = batch.filter(lengths == dimensions), spaces[dimensions].centre
+                offsets = _matrix(rows["embedding"], dimensions) - centre
+                kept = {name: rows[name] for name in ("vec_id", "dimensions", "digest")}
+                yield pa.record_batch(kept | encode(offsets @ rotations[dimensions], offsets @ centre))
+
+    identified = _with_length(vectors).withColumn("digest", F.xxhash64("embedding"))
+    return identified.mapInArrow(encoded, f"vec_id long, dimensions int, digest long, {schema}")
+
+
+def _entry_codes(rotated: np.ndarray, along_centre: np.ndarray) -> dict:
+    """What estimates ``<vector - centre, query>`` as ``scale * <signs, rotated (query - centre)> + shift``.
 
     ``error`` times the query's distance from the centre is the standard deviation of that estimate.
     """
-    offsets = _matrix(rows["embedding"], len(centre)) - centre
-    rotated = offsets @ rotation
     bits = rotated.shape[1]
     squares, absolutes = (rotated**2).sum(axis=1), np.abs(rotated).sum(axis=1)
-    scale = np.divide(squares, absolutes, out=np.zeros(len(rows)), where=absolutes > 0)
-    columns = {
+    scale = np.divide(squares, absolutes, out=np.zeros(len(rotated)), where=absolutes > 0)
+    return {
         "code": pa.array(map(bytes, np.packbits(rotated > 0, axis=1)), pa.binary()),
         "scale": scale,
-        "shift": offsets @ centre,
+        "shift": along_centre,
         "error": np.sqrt(np.maximum(bits * scale**2 - squares, 0) / (bits - 1)),
     }
-    return pa.record_batch({"vec_id": rows["vec_id"], "embedding": rows["embedding"], **columns})
-
-
-def _sign_products(codes: np.ndarray, ones: np.ndarray, rotated_query: np.ndarray) -> np.ndarray:
-    """The inner product of a query with every code's signs, by counting bits against the query's bit planes."""
-    low, step = rotated_query.min(), np.ptp(rotated_query) / (2**QUERY_BITS - 1)
-    levels = np.rint((rotated_query - low) / (step or 1)).astype(np.uint8)
-    matched = np.zeros(codes.shape[1], np.int32)
-    for bit in range(QUERY_BITS):
-        plane = np.packbits(levels >> bit & 1).view(np.uint64)
-        matched += np.bitwise_count(codes & plane[:, None]).sum(axis=0, dtype=np.int32) << bit
-    return 2 * (step * matched + low * ones) - (step * levels.sum() + low * len(levels))
-
-
-def _search_block(entries: pa.Table, queries: pa.Table, space: Space, k: int, confidence: float) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(entries) and len(queries):
-        centre, rotation = space.centre, space.rotation()
-        ids, scale, shift, error = (entries[name].to_numpy() for name in ("vec_id", "scale", "shift", "error"))
-        vectors, asked = (_matrix(side["embedding"].combine_chunks(), len(centre)) for side in (entries, queries))
-        codes = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint64).reshape(len(ids), -1).T.copy()
-        ones = np.bitwise_count(codes).sum(axis=0, dtype=np.int32)
-
-        for query_id, query in zip(queries["vec_id"].to_numpy(), asked, strict=True):
-            estimate = scale * _sign_products(codes, ones, (query - centre) @ rotation) + shift + centre @ query
-            upper = estimate + confidence * np.linalg.norm(query - centre) * error
-            rows, scores = _rerank(vectors, query, estimate, upper, np.flatnonzero(ids != query_id), k)
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
-
-
-def _rerank(
-    vectors: np.ndarray, query: np.ndarray, estimate: np.ndarray, upper: np.ndarray, rows: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Those of ``rows`` that may be among the ``k`` nearest, with their exact scores."""
-    if len(rows) > 4 * k:
-        promising = rows[np.argpartition(estimate[rows], -4 * k)[-4 * k :]]
-        bar = np.sort(vectors[promising] @ query)[-k]
+
+
+def _query_codes(rotated: np.ndarray, _: np.ndarray) -> dict:
+    """Each rotated offset as ``low`` plus ``step`` times a small whole number, stored one bit plane after another."""
+    low, step = rotated.min(axis=1), np.ptp(rotated, axis=1) / (2**QUERY_BITS - 1)
+    levels = np.rint((rotated - low[:, None]) / np.where(step > 0, step, 1)[:, None]).astype(np.uint8)
+    planes = np.hstack([np.packbits(levels >> bit & 1, axis=1) for bit in range(QUERY_BITS)])
+    radius = np.linalg.norm(rotated, axis=1)
+    return {"planes": pa.array(map(bytes, planes), pa.binary()), "low": low, "step": step, "radius": radius}
+
+
+def _bounds(block: pa.Table, batch: pa.Table, errors: float) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each query with its estimates for all entries, moved by so many standard errors; its own entry gets none.
+
+    The estimates leave out the query's product with the centre, which is the same for all entries. A product with a
+    code's signs is found by counting bits against the query's planes.
+    """
+    if not len(block):
+        return
+    ids, scale, shift, error = (block[name].to_numpy() for name in ("vec_id", "scale", "shift", "error"))
+    codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint64).reshape(len(ids), -1).T.copy()
+    balance = 2 * np.bitwise_count(codes).sum(axis=0, dtype=np.int32) - 64 * len(codes)
+    for query in batch.to_pylist():
+        matched = np.zeros(len(ids), np.int32)
+        for plane in np.frombuffer(query["planes"], np.uint64).reshape(QUERY_BITS, -1)[::-1]:
+            shared = np.zeros(len(ids), np.int32)
+            for words, word in zip(codes, plane, strict=True):
+                shared += np.bitwise_count(words & word)
+            matched = 2 * (matched + shared) - int(np.bitwise_count(plane).sum())
+        bounds = scale * (query["step"] * matched + query["low"] * balance) + shift + errors * query["radius"] * error
+        yield query, np.where(ids == query["vec_id"], -np.inf, bounds)
+
+
+def _lower_bounds(block: pa.Table, batch: pa.Table, k: int, confidence: float) -> pa.Table:
+    """For each query, the ``k`` entries with the largest lower bound, and that bound as their score."""
+    ids, found = block["vec_id"].to_numpy(), []
+    for query, bounds in _bounds(block, batch, -confidence):
+        best = np.argpartition(bounds, -min(k, len(ids)))[-k:]
+        best = best[bounds[best] > -np.inf]
+        found.append((query["vec_id"], ids[best], bounds[best]))
+    return _found_table(found)
+
+
+def _reaching_the_bar(block: pa.Table, batch: pa.Table, k: int, confidence: float) -> pa.Table:
+    """For each query and shard, the ids whose upper bound reaches the query's bar."""
+    block = _without_spare_copies(block, k + 1).sort_by([("shard", "ascending"), ("vec_id", "ascending")])
+    ids, shards = block["vec_id"].to_numpy(), block["shard"].to_numpy()
+    lists = [(ids[:0], shards[:0], ids[:0], ids[:0])]
+    for query, bounds in _bounds(block, batch, confidence):
         # The slack keeps rounding from deciding between vectors that tie with the k-th.
-        rows = np.union1d(promising, rows[upper[rows] >= bar - 1e-12 * abs(bar)])
-    return rows, (vectors[rows] * query).sum(axis=1)
+        chosen = np.flatnonzero(bounds >= query["bar"] - 1e-12 * abs(query["bar"]))
+        present, counts = np.unique(shards[chosen], return_counts=True)
+        lists.append((np.full(len(present), query["vec_id"]), present, ids[chosen], counts))
+    query_ids, present, chosen_ids, counts = map(np.concatenate, zip(*lists, strict=True))
+    return pa.table({"query_id": query_ids, "shard": present, "vec_ids": list_array(chosen_ids, counts)})
+
+
+def _without_spare_copies(block: pa.Table, kept: int) -> pa.Table:
+    """Copies of a vector tie, so only those with its few smallest ids can be among anything's nearest."""
+    block = block.sort_by([("digest", "ascending"), ("vec_id", "ascending")])
+    digests, ids = block["digest"].to_numpy(), block["vec_id"].to_numpy()
+    ids_so_far = np.cumsum(ids != np.roll(ids, 1))
+    return block.filter(ids_so_far - ids_so_far[np.searchsorted(digests, digests)] < kept)
+
+
+def _rerank(shard: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """Score each query's chosen entries of this shard exactly, and keep its ``k`` best."""
+    if not len(lists):
+        return _found_table([])
+    shard, dimensions, found = shard.sort_by("vec_id"), lists["dimensions"][0].as_py(), []
+    ids = shard["vec_id"].to_numpy()
+    vectors, asked = (_matrix(side["embedding"].combine_chunks(), dimensions) for side in (shard, lists))
+    for query_id, query, listed in zip(lists["query_id"].to_numpy(), asked, lists["vec_ids"], strict=True):
+        starts, ends = (np.searchsorted(ids, np.unique(listed.values.to_numpy()), side) for side in ("left", "right"))
+        rows = np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange((ends - starts).sum())
+        scores = (vectors[rows] * query).sum(axis=1)
+        best = np.argsort(-scores, kind="stable")[:k]
+        found.append((query_id, ids[rows[best]], scores[best]))
+    return _found_table(found)
+
+
+def _found_table(found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    rows = [(np.full(len(ids), query_id), ids, scores) for query_id, ids, scores in found]
+    columns = zip((np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)), *rows, strict=True)
+    return pa.table(list(map(np.concatenate, columns)), ["query_id", "vec_id", "score"])

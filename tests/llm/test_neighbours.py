@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -7,7 +8,7 @@ from meterwell.llm import neighbours
 from meterwell.llm.reports import nearest_neighbours
 from meterwell.sources.tables import literal_table
 from tests.llm.corpus import read_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 SCHEMA = "vec_id long, embedding array<float>"
 
@@ -35,7 +36,7 @@ def test_recall_over_many_blocks_with_uneven_lengths_and_an_offset(spark, like_a
     rows = list(enumerate((rng.normal(size=(3000, 150)) * rng.lognormal(0, 0.3, (3000, 1)) + 1).tolist()))
     vectors = literal_table(spark, rows, SCHEMA)
     index, queries = neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0")
-    found = neighbours.search(index, queries, k=5, block_values=150_000, batch_queries=40)
+    found = neighbours.search(index, queries, k=5, block_values=15_000, batch_queries=40)
     assert recall(rows_of(found), rows, 5) >= 0.99
 
 
@@ -73,3 +74,10 @@ def test_the_result_does_not_depend_on_the_batches(spark, configure):
         found.append(rows_of(neighbours.search(index, vectors, k=3, block_values=10_000, batch_queries=10)))
     assert len(found[0]) == 1800
     assert found[0] == found[1]
+
+
+def test_only_codes_are_copied_to_the_tiles(spark, sample_tables, like_a_cluster):
+    plan = physical_plan(nearest_neighbours(spark, sample_tables))
+    copied = re.findall(r"Generate explode\(sequence.*", plan)
+    assert ["code#" in line for line in copied].count(True) == ["planes#" in line for line in copied].count(True) == 2
+    assert not any("embedding" in line for line in copied)
