@@ -38,8 +38,9 @@ def search_orders(
     """One row per series and candidate tried, with its ``aic``; ``is_best`` marks each series' lowest.
 
     A series' candidates share their differencing, so their likelihoods cover the same values. It is chosen by
-    unit-root tests, unless ``differencing`` gives each series its ``d`` and ``seasonal_d``. A candidate whose fit
-    fails or does not settle has a null likelihood and the search goes on without it. ``df`` is read several times.
+    unit-root tests, unless ``differencing`` gives each series its ``d`` and ``seasonal_d``. A series that is not
+    differenced at all keeps its level, so its candidates also estimate an intercept. A candidate whose fit fails or
+    does not settle has a null likelihood and the search goes on without it. ``df`` is read several times.
     """
     keys = list(series.keys)
     if differencing is None:
@@ -65,13 +66,18 @@ def best_coefficients(df: DataFrame, series: Series, tried: DataFrame, period: i
 
     def table(rows: pd.DataFrame) -> list[tuple]:
         order = arima.Order(*(int(rows[name].iloc[0]) for name in _ORDER_COLUMNS), period)
-        return Sarima(order).term_rows(rows, series.value)
+        model = Sarima(order, ("intercept",) * _intercepts(order))
+        return model.term_rows(rows.assign(intercept=1.0), series.value)
 
     best = tried.where("is_best").select(*series.keys, *_ORDER_COLUMNS)
     values = df.select(*series.keys, series.time, series.value).dropna(subset=[series.value])
     return summarise_per_series(values.join(best, list(series.keys)), series, table, TERM_COLUMNS)
 
 
+def _intercepts(order: arima.Order) -> int:
+    return int(order.d + order.seasonal_d == 0)
+
+
 def _candidate(*orders: Column) -> Column:
     return F.struct(*(order.alias(name) for name, order in zip(MAX_ORDERS, orders, strict=True)))
 
@@ -101,15 +107,16 @@ def _fit_candidates(candidates: DataFrame, period: int) -> DataFrame:
     @F.pandas_udf("double")
     def log_likelihood(values: pd.Series, orders: pd.DataFrame) -> pd.Series:
         fits = (
-            arima.fit(arima.Order(*order, period), y, np.empty((len(y), 0)))
+            arima.fit(arima.Order(*order, period), y, np.ones((len(y), _intercepts(order))))
             for y, order in zip(values, orders.itertuples(index=False), strict=True)
         )
         return pd.Series([fit.log_likelihood if fit and fit.settled else np.nan for fit in fits], dtype=float)
 
+    intercepts = (F.col("d") + F.col("seasonal_d") == 0).cast("int")
     return checkpoint(
         candidates.repartition(shuffle_partitions(candidates.sparkSession))
         .withColumn("log_likelihood", log_likelihood("values", F.struct(*_ORDER_COLUMNS)))
-        .withColumn("parameters", add_up(map(F.col, MAX_ORDERS)) + 1)
+        .withColumn("parameters", add_up(map(F.col, MAX_ORDERS)) + intercepts + 1)
         .withColumn("aic", 2 * F.col("parameters") - 2 * F.col("log_likelihood"))
         .drop("values")
     )

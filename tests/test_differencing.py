@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from meterwell.models.order_search import search_orders
+from meterwell.models.order_search import best_coefficients, search_orders
 from meterwell.operators.differencing import choose_differencing, kpss_test, ocsb_test
 from meterwell.operators.series import Series
 from meterwell.sources.tables import literal_table
@@ -109,3 +109,12 @@ def test_the_order_search_takes_the_tested_differencing_or_a_given_one(spark, gi
     limits = dict.fromkeys(("p", "q", "seasonal_p", "seasonal_q"), 0)
     tried = search_orders(walk, SERIES, max_orders=limits, first_candidates=[(0, 0, 0, 0)], differencing=differencing)
     assert rows_of(tried, "d", "seasonal_d") == [given or (1, 0)]
+
+
+def test_a_series_that_is_not_differenced_gets_an_intercept(spark):
+    noise = 50 + np.random.default_rng(3).normal(size=150)
+    table, limits = series_table(spark, {"noise": noise}), dict.fromkeys(("p", "q", "seasonal_p", "seasonal_q"), 0)
+    tried = search_orders(table, SERIES, max_orders=limits, first_candidates=[(0, 0, 0, 0)])
+    assert rows_of(tried, "d", "seasonal_d", "parameters") == [(0, 0, 2)]
+    terms = dict(rows_of(best_coefficients(table, SERIES, tried), "term", "estimate"))
+    assert terms == pytest.approx({"intercept": noise.mean(), "sigma2": noise.var()})

@@ -389,7 +389,8 @@ def test_collinear_terms_and_unfit_series_have_no_joint_errors(spark):
 def test_the_order_search_ends_at_a_local_best(result, sample_tables):
     tried = result("sarima_order_search", sample_tables, "station_id", "aic", *MAX_ORDERS)
     assert set(tried.station_id) == set(result("decompose_stl", sample_tables, "station_id").station_id)
-    assert_allclose(tried.aic, 2 * (tried[list(MAX_ORDERS)].sum(axis=1) + 1) - 2 * tried.log_likelihood)
+    intercepts = tried.d + tried.seasonal_d == 0
+    assert_allclose(tried.aic, 2 * (tried[list(MAX_ORDERS)].sum(axis=1) + intercepts + 1) - 2 * tried.log_likelihood)
     tests = result("differencing_order_choice", sample_tables, "station_id")
     for _, rows in tried.groupby("station_id"):
         orders = [tuple(order) for order in rows[list(MAX_ORDERS)].to_numpy()]
