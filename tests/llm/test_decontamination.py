@@ -2,8 +2,10 @@ import hashlib
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 
+from meterwell.definitions import definition
 from meterwell.llm import decontamination
 from meterwell.llm.decontamination import (
     drop_contaminated_documents,
@@ -14,7 +16,7 @@ from meterwell.llm.decontamination import (
 from meterwell.llm.reports import benchmark_overlap
 from meterwell.sources.tables import literal_table
 from tests.llm.corpus import bag, documents, read_rows, sentence
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def words_of(text):
@@ -48,6 +50,14 @@ def test_equals_a_plain_scan(spark, corpus):
     assert bag(benchmark_overlap(spark, corpus)) == bag(expected)
 
 
+def test_equals_its_sql_definition(spark, corpus):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{corpus}/{table}.parquet").create_view(table)
+        expected = connection.sql(definition("benchmark_overlap")).to_arrow_table()
+    assert_same_rows(benchmark_overlap(spark, corpus), expected)
+
+
 def test_a_benchmark_too_large_for_one_broadcast_gives_the_same(spark, odd_corpus, like_a_cluster, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_SET_HASHES", 10)
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", 0)
