@@ -6,8 +6,8 @@ Within a leaf, the fields in which the lines agree are constants and the others
 recurs across documents are dropped.
 
 A log parser merges the lines of a leaf one after another. Here a leaf may hold a third of the corpus, so its
-fields are counted instead, and the order of rows plays no part. A small leaf is counted in one task, a large one
-by an aggregation and a salted join; both give the same counts.
+fields are counted instead, and the order of rows plays no part. A large leaf is cut into slices that are counted
+apart, and only their distinct fields are shuffled to be added up; the counts are the same however it is cut.
 """
 
 import re
@@ -32,7 +32,7 @@ _DIGIT = re.compile(rb"[0-9]")
 _MASK = b""
 _MASK_HASH = crc32(_MASK)
 
-# A leaf with more lines than this, or more fields over all its lines, is counted by many tasks instead of one.
+# A leaf with more lines than this, or more fields over all its lines, is cut into slices of about this size.
 MAX_GATHERED_LINES = 1 << 8
 MAX_GATHERED_FIELDS = 1 << 18
 
@@ -126,10 +126,10 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree, min_docs: int) ->
         .select("key", "line_no", "line.*")
         .where(F.size("fields") > 0)
     )
-    is_large = (F.count("*") > MAX_GATHERED_LINES) | (F.sum(F.size("fields")) > MAX_GATHERED_FIELDS)
+    fullness = F.greatest(F.count("*") / MAX_GATHERED_LINES, F.sum(F.size("fields")) / (MAX_GATHERED_FIELDS + 1))
     busy = (
         lines.groupBy("leaf")
-        .agg(F.count("*").alias("count"), is_large.alias("in_large_leaf"))
+        .agg(F.count("*").alias("count"), F.ceil(fullness).alias("slices"))
         .where(F.col("count") >= min_docs)
     )
     kept = checkpoint(join_summary(lines, busy.drop("count"), ["leaf"], spread_by="key"))
@@ -143,9 +143,7 @@ def _templates_of_forms(lines: DataFrame, tree: TemplateTree, min_docs: int) ->
     once per document. The best supported fields are the template's core. Any other field is a variable unless it
     has over half the support of the core's weakest, so a name is generalised even if it is a common one.
     """
-    small = _cells_of_small_leaves(lines.where(~F.col("in_large_leaf")), tree, min_docs)
-    large = _cells_of_large_leaves(lines.where("in_large_leaf"), tree, min_docs)
-    supported = small.unionByName(large).where(F.size("cells") >= F.col("core_size"))
+    supported = _supported_cells(_with_leaf_totals(_slices(lines), min_docs), tree, min_docs)
     # Exploding has this computed once per form. A plain column would be inlined and sorted anew for every cell.
     weakest = F.explode(F.array(F.element_at(F.sort_array("cells.support", asc=False), F.col("core_size"))))
     constants = F.filter("cells", lambda cell: 2 * cell["support"] > F.col("weakest"))
@@ -156,69 +154,81 @@ def _templates_of_forms(lines: DataFrame, tree: TemplateTree, min_docs: int) ->
     )
 
 
-def _forms(lines: DataFrame) -> DataFrame:
-    """Each distinct token sequence with its numbers of texts and of lines."""
-    return lines.groupBy("leaf", "form", "fields").agg(
-        F.count_distinct("key.text_hash").alias("docs"), F.count("*").alias("count")
+def _slices(lines: DataFrame) -> DataFrame:
+    """One row per slice with its ``forms``: distinct token sequences, with their numbers of texts and lines."""
+    return checkpoint(
+        lines.groupBy("leaf", "slices", "form", "fields")
+        .agg(F.count_distinct("key.text_hash").alias("docs"), F.count("*").alias("count"))
+        .groupBy("leaf", "slices", F.size("fields").alias("width"), F.pmod("form", "slices").alias("slice"))
+        .agg(F.collect_list(F.struct("form", "count", "docs", "fields")).alias("forms"))
     )
 
 
-def _core_size(tree: TemplateTree) -> Column:
-    unmasked = F.size(F.array_remove("fields", _MASK_HASH))
-    return F.ceil(unmasked.cast("long") * tree.constant_percent / 100).cast("int").alias("core_size")
+def _with_leaf_totals(slices: DataFrame, min_docs: int) -> DataFrame:
+    """Give each slice of a leaf that was cut the ``totals``, over the whole leaf, of its cells that can recur."""
 
+    @F.arrow_udf("array<struct<cell: long, support: long>>")
+    def tallies(fields: pa.Array, docs: pa.Array) -> pa.Array:
+        counted = [_tally(_cells(*of_slice), of_slice[1]) for of_slice in zip(fields, docs, strict=True)]
+        columns = [np.concatenate(column) for column in zip(*counted, strict=True)]
+        return list_array(pa.StructArray.from_arrays(columns, ["cell", "support"]), [len(each) for each, _ in counted])
 
-def _cells_of_large_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
-    """Each form's ``cells`` with a support of at least ``min_docs``, from a shuffle of one row per field."""
-    cells = (
-        checkpoint(_forms(lines).select("*", _core_size(tree)))
-        .select("*", F.posexplode("fields").alias("place", "value"))
-        .where(F.col("value") != _MASK_HASH)
-        .select("form", "count", "docs", "core_size", "place", F.xxhash64("leaf", "place", "value").alias("cell"))
-    )
-    supports = cells.groupBy("cell").agg(F.sum("docs").alias("support")).where(F.col("support") >= min_docs)
-    return (
-        join_summary(cells, supports, ["cell"], spread_by="form")
-        .groupBy("form", "count", "core_size")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "cell", "support"))).alias("cells"))
+    whole, cut = slices.where(F.col("slices") == 1), slices.where(F.col("slices") > 1)
+    parts = checkpoint(cut.select("leaf", "slice", F.inline_outer(tallies("forms.fields", "forms.docs"))))
+    totals = parts.groupBy("leaf", "cell").agg(F.sum("support").alias("support")).where(F.col("support") >= min_docs)
+    of_slices = (
+        join_summary(parts.drop("support"), totals, ["leaf", "cell"], spread_by="slice")
+        .groupBy("leaf", "slice")
+        .agg(F.sort_array(F.collect_list(F.struct("cell", "support"))).alias("totals"))
     )
+    return whole.unionByName(cut.join(of_slices, ["leaf", "slice"]), allowMissingColumns=True)
 
 
-def _cells_of_small_leaves(lines: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
-    """The same from a shuffle of one row per line. Forms with too few such cells for a core are left out."""
+def _supported_cells(slices: DataFrame, tree: TemplateTree, min_docs: int) -> DataFrame:
+    """Each form's ``cells`` with a support of at least ``min_docs``, if there are enough of them for a core."""
 
-    def of_leaf(fields: pa.ListScalar, docs: pa.ListScalar) -> pa.Array:
-        values = fields.values.flatten().to_numpy().reshape(len(docs), -1)
-        width = values.shape[1]
-        _, cells = np.unique((values.astype(np.int64) * width + np.arange(width)).ravel(), return_inverse=True)
-        counted = np.bincount(cells, docs.values.to_numpy().repeat(width))[cells].reshape(values.shape)
-        counted[values == _MASK_HASH] = 0
-        supported, unmasked = (counted >= min_docs).sum(axis=1), (values != _MASK_HASH).sum(axis=1)
-        has_core = (supported > 0) & (100 * supported >= unmasked * tree.constant_percent)
-        return list_array(counted[has_core].ravel().astype(np.int64), (has_core * width).tolist())
+    def of_slice(fields: pa.ListScalar, docs: pa.ListScalar, totals: pa.ListScalar) -> pa.Array:
+        cells = _cells(fields, docs)
+        known, sums = (each.to_numpy() for each in totals.values.flatten()) if totals.is_valid else _tally(cells, docs)
+        places, is_unmasked = np.searchsorted(known, cells) % len(known), cells // cells.shape[1] != _MASK_HASH
+        counted = sums[places] * (known[places] == cells) * is_unmasked
+        supported = (counted >= min_docs).sum(axis=1)
+        has_core = (supported > 0) & (100 * supported >= is_unmasked.sum(axis=1) * tree.constant_percent)
+        return list_array(counted[has_core].ravel(), (has_core * cells.shape[1]).tolist())
 
     @F.arrow_udf("array<array<long>>")
-    def supports(fields: pa.Array, docs: pa.Array) -> pa.Array:
-        leaves = list(map(of_leaf, fields, docs))
-        return list_array(pa.concat_arrays(leaves), list(map(len, leaves)))
+    def supports(fields: pa.Array, docs: pa.Array, totals: pa.Array) -> pa.Array:
+        counted = list(map(of_slice, fields, docs, totals))
+        return list_array(pa.concat_arrays(counted), list(map(len, counted)))
 
     def cell(value: Column, place: Column) -> Column:
         support = F.get("supports", place).alias("support")
         return F.struct(place.alias("place"), F.xxhash64("leaf", place, value).alias("cell"), support)
 
     cells = F.filter(F.transform("fields", cell), lambda cell: cell["support"] >= min_docs)
+    unmasked = F.size(F.array_remove("fields", _MASK_HASH)).cast("long")
+    core_size = F.ceil(unmasked * tree.constant_percent / 100).cast("int")
     return (
-        _forms(lines.repartition("leaf"))
-        .groupBy("leaf", F.size("fields"))
-        .agg(F.collect_list(F.struct("form", "count", "docs", "fields")).alias("forms"))
-        .withColumn("supports", supports("forms.fields", "forms.docs"))
+        slices.withColumn("supports", supports("forms.fields", "forms.docs", "totals"))
         .select("leaf", F.inline_outer(F.arrays_zip("forms", "supports")))
         .where(F.size("supports") > 0)
         .select("leaf", "forms.*", "supports")
-        .select("form", "count", _core_size(tree), cells.alias("cells"))
+        .select("form", "count", core_size.alias("core_size"), cells.alias("cells"))
     )
 
 
+def _cells(fields: pa.ListScalar, docs: pa.ListScalar) -> np.ndarray:
+    """A row per form of a slice, with each field's value and place as one number."""
+    values = fields.values.flatten().to_numpy().astype(np.int64).reshape(len(docs), -1)
+    return values * values.shape[1] + np.arange(values.shape[1])
+
+
+def _tally(cells: np.ndarray, docs: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """A slice's distinct cells in order, and their support within it."""
+    distinct, places = np.unique(cells.ravel(), return_inverse=True)
+    return distinct, np.bincount(places, docs.values.to_numpy().repeat(cells.shape[1])).astype(np.int64)
+
+
 def _without_lines(marked: DataFrame, tree: TemplateTree) -> DataFrame:
     dropped_type = pa.list_(pa.struct({"line_no": pa.int32(), "template": pa.string()}))
 
