@@ -102,17 +102,24 @@ def random_effects_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_term_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normal p-values and 95% bounds for the terms of both random-effects models and the household mixed model."""
+    """The terms of both random-effects models and the household mixed model in one table, each with its test.
+
+    As in the models' own reports, the former get Student p-values and 95% bounds, and the latter normal ones.
+    """
     panel = hold_out_panel(spark, data_dir)
-    mixed = fit_mixed(panel, HOUSEHOLDS)
-    fits = [("random_effects", name, fit, fit.robust_errors()) for name, fit in fit_classes(panel).items()]
-    rows = [
-        (estimator, name, term, estimate, errors[term])
-        for estimator, name, fit, errors in [*fits, ("mixed_effects", HOUSEHOLDS, mixed, mixed.errors)]
-        for term, estimate in fit.coefficients.items()
-    ]
-    schema = "estimator string, customer_class string, term string, estimate double, std_error double"
-    return literal_table(spark, rows, schema).withColumns(normal_test("estimate", "std_error"))
+    schema = "estimator string, customer_class string, term string, estimate double, std_error double, freedom bigint"
+
+    def terms(estimator: str, name: str, fit: RandomEffectsFit | MixedFit, errors: dict, freedom: int) -> DataFrame:
+        rows = [(estimator, name, term, value, errors[term], freedom) for term, value in fit.coefficients.items()]
+        return literal_table(spark, rows, schema).withColumns(normal_test("estimate", "std_error"))
+
+    mixed, freedom = fit_mixed(panel, HOUSEHOLDS), F.when(F.col("freedom") > 0, F.col("freedom"))
+    table = terms("mixed_effects", HOUSEHOLDS, mixed, mixed.errors, 0)
+    for name, fit in fit_classes(panel).items():
+        of_class = terms("random_effects", name, fit, fit.robust_errors(), fit.variances.observations - fit.rank)
+        tested = with_student_bounds(of_class, freedom).withColumn("p_value", student_two_sided(F.col("z"), freedom))
+        table = table.unionByName(tested)
+    return table.drop("freedom")
 
 
 def panel_holdout_errors(spark: SparkSession, data_dir: str, estimator: str = DEFAULT_ESTIMATOR) -> DataFrame:

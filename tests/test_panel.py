@@ -181,6 +181,10 @@ def test_every_term_gets_a_p_value_and_bounds(result, sample_tables):
     fit = result("random_effects_fit", sample_tables, "customer_class", "term")
     assert list(found.term[found.estimator == "mixed_effects"]) == sorted(FIXED_TERMS)
     assert_allclose(found.z[found.estimator == "random_effects"], fit.t_value)
+    tests = result("random_effects_inference", sample_tables, "customer_class", "term")
+    figures = ["p_value", "ci_lower", "ci_upper"]
+    assert_allclose(found[found.estimator == "random_effects"][figures], tests[figures], rtol=1e-6, atol=1e-12)
+    found = found[found.estimator == "mixed_effects"]
     assert_allclose(found.p_value, [math.erfc(abs(z) / math.sqrt(2)) for z in found.z], atol=1e-12)
     assert_allclose(found.estimate - found.ci_lower, 1.959964 * found.std_error)
     assert_allclose(found.ci_upper - found.estimate, 1.959964 * found.std_error)
