@@ -10,6 +10,9 @@ from meterwell.scratch import checkpoint
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# What Spark writes in a partition folder's name for an empty value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """Read one exported sheet per file as ``sheet``, ``line_no`` and ``line_text``.
@@ -43,7 +46,8 @@ def _sheet_name() -> Column:
 
     of_folder = F.regexp_extract("file", r"/sheet=([^/]+)/[^/]*\z", 1)
     of_file = F.regexp_extract("file", r"([^/]+?)(\.[^./]*)?\z", 1)
-    return decoded(decoded(F.when(of_folder != "", decoded(of_folder)).otherwise(of_file)))
+    name = F.when(of_folder == _EMPTY_PARTITION, "").when(of_folder != "", decoded(of_folder)).otherwise(of_file)
+    return decoded(decoded(name))
 
 
 def pick_cells(lines: DataFrame, text: str, positions: Mapping[str, int], separator: str = ";") -> DataFrame:
