@@ -16,7 +16,8 @@ from meterwell.plans.readings import yearly
 from meterwell.plans.readings.rules import with_region
 from meterwell.reporting import JobResult, report
 from meterwell.scratch import measured_checkpoint
-from meterwell.sources.store import Change, Store, StoredTable
+from meterwell.session import side_by_side
+from meterwell.sources.store import Change, Snapshot, Store, StoredTable
 
 LEDGER = StoredTable("ledger", "processed_id bigint, date_processed date", key=("processed_id",), bloom_filters=True)
 YEARLY_SUMS = StoredTable(
@@ -32,7 +33,6 @@ OBJECTS = StoredTable(
     + ", ".join(f"{name} struct<reading_id: bigint, value: {kind}>" for name, kind in yearly.ATTRIBUTES.items()),
     key=("object_id",),
     merge=dict.fromkeys(yearly.ATTRIBUTES, F.min),
-    follows=YEARLY_SUMS,
 )
 
 
@@ -59,36 +59,52 @@ def reset_ledger(spark: SparkSession, store_dir: str) -> None:
 
 def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run_date: date) -> dict[str, int]:
     """Add the unseen readings to the ledger and the sums, and count them and what was dropped from them."""
-    fresh = record_new_readings(change, offered, run_date)
-    if fresh is None:
+    new_ids, fresh = unseen_readings(change, offered)
+    if not new_ids:
         return {"new_readings": 0, "null_dates": 0, "unmapped_readings": 0}
-
-    located, counts = measured_checkpoint(
-        with_region(fresh, postcodes, "left"),
-        new_readings=F.count("*"),
-        null_dates=F.count_if(F.isnull("start_date")) + F.count_if(F.isnull("end_date")),
-        unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
+    counts, _ = side_by_side(
+        offered.sparkSession, lambda: _add_to_sums(change, fresh, postcodes), lambda: _enter(change, new_ids, run_date)
     )
-    usable, size = located.where(yearly.is_usable()), counts["new_readings"]
-    change.add(YEARLY_SUMS, yearly.yearly_sums(usable), size)
-    change.add(OBJECTS, yearly.first_attributes(usable), size)
     return counts
 
 
-def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> DataFrame | None:
-    """Enter the unseen ids in the ledger and return their readings, each once; ``None`` if all are known.
+def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> None:
+    """Enter the unseen ids in the ledger, and do nothing else."""
+    new_ids, _ = unseen_readings(change, offered)
+    if new_ids:
+        _enter(change, new_ids, run_date)
+
+
+def unseen_readings(snapshot: Snapshot, offered: DataFrame) -> tuple[KeyedBatch, DataFrame]:
+    """The offered ids that the ledger lacks, and their readings, each once.
 
     Exports mostly repeat what was loaded before, so only the id column is compared with the ledger.
     """
     key = ["processed_id"]
     offered = offered.withColumnRenamed("reading_id", "processed_id")
     new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
-    if offered_ids and not change.is_blank(LEDGER):
-        new_ids = KeyedBatch.of(change.absent(LEDGER, offered_ids), key)
+    if offered_ids and not snapshot.is_blank(LEDGER):
+        new_ids = KeyedBatch.of(snapshot.absent(LEDGER, offered_ids), key)
     if not new_ids:
-        return None
+        fresh = offered.limit(0)
+    else:
+        fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
+        fresh = fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
+    return new_ids, fresh.withColumnRenamed("processed_id", "reading_id")
+
 
+def _enter(change: Change, new_ids: KeyedBatch, run_date: date) -> None:
     change.add(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)), len(new_ids))
-    fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
-    once = fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
-    return once.withColumnRenamed("processed_id", "reading_id")
+
+
+def _add_to_sums(change: Change, fresh: DataFrame, postcodes: DataFrame) -> dict[str, int]:
+    located, counts = measured_checkpoint(
+        with_region(fresh, postcodes, "left"),
+        new_readings=F.count("*"),
+        null_dates=F.count_if(F.isnull("start_date")) + F.count_if(F.isnull("end_date")),
+        unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
+    )
+    usable = located.where(yearly.is_usable())
+    halves = [(YEARLY_SUMS, yearly.yearly_sums(usable)), (OBJECTS, yearly.first_attributes(usable))]
+    change.add_together(halves, counts["new_readings"])
+    return counts

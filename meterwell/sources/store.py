@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import KeyedBatch
 from meterwell.reporting import watch
-from meterwell.session import shuffle_partitions
+from meterwell.session import shuffle_partitions, side_by_side
 from meterwell.sources import files
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.tables import literal_table
@@ -34,6 +35,9 @@ MIN_BUCKET_ROWS = 50_000
 MAX_BUCKET_ROWS = 4_000_000
 SPLIT_FACTOR = 4
 
+# The largest power of two that Spark accepts by default.
+MAX_BUCKETS = 1 << 16
+
 # Rises with every write to a table.
 _WRITE = "_write"
 
@@ -48,8 +52,7 @@ class StoredTable:
     """A table of a store, sorted by its ``key`` and bucketed by that or by the part of it in ``bucketed_by``.
 
     ``merge`` gives every other column the aggregate that makes one row of a key's rows: a sum, a minimum, a maximum
-    or :func:`latest`. Without it, each key may be written only once. A table that ``follows`` another, and is written
-    after it, keeps the same number of buckets, so that the two can be joined in place.
+    or :func:`latest`. Without it, each key may be written only once.
     """
 
     name: str
@@ -58,7 +61,6 @@ class StoredTable:
     merge: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     bucketed_by: tuple[str, ...] = ()
     bloom_filters: bool = False
-    follows: "StoredTable | None" = None
 
     def bucketing(self, count: int) -> Bucketing:
         return Bucketing(count, self.bucketed_by or self.key, self.key)
@@ -174,7 +176,7 @@ class Snapshot:
     def _buckets_for(self, rows: int) -> int:
         """A power of two, so that each of a table's later buckets is part of one earlier bucket."""
         wanted = max(rows / MAX_BUCKET_ROWS, min(rows / MIN_BUCKET_ROWS, shuffle_partitions(self.store.spark)), 1)
-        return 2 ** math.ceil(math.log2(wanted))
+        return min(2 ** math.ceil(math.log2(wanted)), MAX_BUCKETS)
 
     def _is_outgrown(self, layers: Sequence[Layer], rows: int) -> bool:
         return bool(layers) and self._buckets_for(rows) >= SPLIT_FACTOR * layers[0].buckets
@@ -193,16 +195,12 @@ class Change(Snapshot):
 
         No stored row is read, unless buckets have to be split or layers compacted.
         """
-        layers, bucketing = self._layers(table), table.bucketing(self._buckets_after(table, expected_rows))
-        if layers and layers[0].buckets != bucketing.count:
-            self._compact(table, len(layers), bucketing.count)
-        number = self.manifest.writes[table.name] = self.manifest.writes.get(table.name, 0) + 1
-        numbered = rows.to(StructType.fromDDL(table.schema)).withColumn(_WRITE, F.lit(number))
-        added = self._write(table, numbered.repartition(bucketing.count, *bucketing.columns), bucketing, expected_rows)
-        if added.rows:
-            layers.append(added)
-        if len(layers) > self.store.max_layers:
-            self._compact(table, _similar_newest(layers), bucketing.count)
+        self._add(table, rows, expected_rows, self._buckets_after(table, expected_rows))
+
+    def add_together(self, additions: Sequence[tuple[StoredTable, DataFrame]], expected_rows: int) -> None:
+        """:meth:`add` to several tables at once. They get the same number of buckets, and so can be joined in place."""
+        buckets = max(self._buckets_after(table, expected_rows) for table, _ in additions)
+        side_by_side(self.store.spark, *(partial(self._add, *each, expected_rows, buckets) for each in additions))
 
     def clear(self, table: StoredTable) -> None:
         self._layers(table).clear()
@@ -224,9 +222,19 @@ class Change(Snapshot):
         self.modified = True
         return True
 
+    def _add(self, table: StoredTable, rows: DataFrame, expected_rows: int, buckets: int) -> None:
+        layers, bucketing = self._layers(table), table.bucketing(buckets)
+        if layers and layers[0].buckets != buckets:
+            self._compact(table, len(layers), buckets)
+        number = self.manifest.writes[table.name] = self.manifest.writes.get(table.name, 0) + 1
+        numbered = rows.to(StructType.fromDDL(table.schema)).withColumn(_WRITE, F.lit(number))
+        added = self._write(table, numbered.repartition(buckets, *bucketing.columns), bucketing, expected_rows)
+        if added.rows:
+            layers.append(added)
+        if len(layers) > self.store.max_layers:
+            self._compact(table, _similar_newest(layers), buckets)
+
     def _buckets_after(self, table: StoredTable, added_rows: int) -> int:
-        if table.follows and (followed := self._layers(table.follows)):
-            return followed[0].buckets
         layers = self._layers(table)
         size = added_rows + sum(layer.rows for layer in layers)
         return layers[0].buckets if layers and not self._is_outgrown(layers, size) else self._buckets_for(size)

@@ -242,6 +242,12 @@ def test_loads_take_each_id_once(store, load, monkeypatch, max_broadcast_rows):
     assert sorted(Path(store.root).rglob("*")) == before
 
 
+def test_a_load_of_nothing_usable_only_fills_the_ledger(spark, store):
+    unusable = literal_table(spark, [(1, *[None] * 9)], SCHEMAS["meter_readings"])
+    job = load_readings(store, unusable, literal_table(spark, [], "postcode bigint, region string"), MONDAY)
+    assert (job.table.count(), rows_of(store.read(LEDGER))) == (0, [(1, MONDAY)])
+
+
 def test_a_stopped_load_leaves_no_trace_and_can_be_repeated(store, load, stop_at_publishing):
     stop_at_publishing(after=False)
     with pytest.raises(InterruptedError):
