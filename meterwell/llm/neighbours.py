@@ -10,6 +10,7 @@ whose upper bound reaches it. Those alone are scored exactly, for which the vect
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwell.llm.documents import list_array
+from meterwell.llm.documents import each_value
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -29,7 +30,7 @@ QUERY_BITS = 4
 _TILE = ("dimensions", "block", "batch")
 _INDEX_SCHEMA = "code binary, scale double, shift double, error double"
 _QUERY_SCHEMA = "planes binary, low double, step double, radius double"
-_CHOSEN_SCHEMA = "query_id long, shard int, vec_ids array<long>"
+_CHOSEN_SCHEMA = "query_id long, shard int, vec_ids binary"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -224,7 +225,7 @@ def _bounds(block: pa.Table, batch: pa.Table, errors: float) -> Iterator[tuple[d
     for query in batch.to_pylist():
         matched = np.zeros(len(ids), np.int32)
         for plane in np.frombuffer(query["planes"], np.uint64).reshape(QUERY_BITS, -1)[::-1]:
-            shared = np.zeros(len(ids), np.int32)
+            shared = np.zeros(len(ids), np.min_scalar_type(64 * len(codes)))
             for words, word in zip(codes, plane, strict=True):
                 shared += np.bitwise_count(words & word)
             matched = 2 * (matched + shared) - int(np.bitwise_count(plane).sum())
@@ -244,16 +245,25 @@ def _lower_bounds(block: pa.Table, batch: pa.Table, k: int, confidence: float) -
 
 def _reaching_the_bar(block: pa.Table, batch: pa.Table, k: int, confidence: float) -> pa.Table:
     """For each query and shard, the ids whose upper bound reaches the query's bar."""
-    block = _without_spare_copies(block, k + 1).sort_by([("shard", "ascending"), ("vec_id", "ascending")])
+    block = _without_spare_copies(block, k + 1).sort_by("shard")
     ids, shards = block["vec_id"].to_numpy(), block["shard"].to_numpy()
-    lists = [(ids[:0], shards[:0], ids[:0], ids[:0])]
+    lists = []
     for query, bounds in _bounds(block, batch, confidence):
         # The slack keeps rounding from deciding between vectors that tie with the k-th.
         chosen = np.flatnonzero(bounds >= query["bar"] - 1e-12 * abs(query["bar"]))
-        present, counts = np.unique(shards[chosen], return_counts=True)
-        lists.append((np.full(len(present), query["vec_id"]), present, ids[chosen], counts))
-    query_ids, present, chosen_ids, counts = map(np.concatenate, zip(*lists, strict=True))
-    return pa.table({"query_id": query_ids, "shard": present, "vec_ids": list_array(chosen_ids, counts)})
+        present, starts = np.unique(shards[chosen], return_index=True)
+        for shard, of_shard in zip(present, np.split(ids[chosen], starts)[1:], strict=True):
+            lists.append({"query_id": query["vec_id"], "shard": shard, "vec_ids": _packed(of_shard)})
+    return pa.Table.from_pylist(lists, pa.schema({"query_id": pa.int64(), "shard": pa.int32(), "vec_ids": pa.binary()}))
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    """Distinct ids in order. Their gaps are mostly small, and so compress to a byte or two."""
+    return zlib.compress(np.diff(np.unique(ids), prepend=0).tobytes(), 1)
+
+
+def _unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(ids), np.int64).cumsum()
 
 
 def _without_spare_copies(block: pa.Table, kept: int) -> pa.Table:
@@ -271,8 +281,9 @@ def _rerank(shard: pa.Table, lists: pa.Table, k: int) -> pa.Table:
     shard, dimensions, found = shard.sort_by("vec_id"), lists["dimensions"][0].as_py(), []
     ids = shard["vec_id"].to_numpy()
     vectors, asked = (_matrix(side["embedding"].combine_chunks(), dimensions) for side in (shard, lists))
-    for query_id, query, listed in zip(lists["query_id"].to_numpy(), asked, lists["vec_ids"], strict=True):
-        starts, ends = (np.searchsorted(ids, np.unique(listed.values.to_numpy()), side) for side in ("left", "right"))
+    chosen = map(_unpacked, each_value(lists["vec_ids"]))
+    for query_id, query, listed in zip(lists["query_id"].to_numpy(), asked, chosen, strict=True):
+        starts, ends = (np.searchsorted(ids, listed, side) for side in ("left", "right"))
         rows = np.repeat(ends - np.cumsum(ends - starts), ends - starts) + np.arange((ends - starts).sum())
         scores = (vectors[rows] * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]

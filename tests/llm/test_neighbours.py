@@ -81,3 +81,10 @@ def test_only_codes_are_copied_to_the_tiles(spark, sample_tables, like_a_cluster
     copied = re.findall(r"Generate explode\(sequence.*", plan)
     assert ["code#" in line for line in copied].count(True) == ["planes#" in line for line in copied].count(True) == 2
     assert not any("embedding" in line for line in copied)
+
+
+def test_the_most_extreme_ids_are_found(spark):
+    ids = [-(2**63), -1, 2**63 - 1]
+    vectors = literal_table(spark, [(vec_id, [1.0, 2.0]) for vec_id in [0, *ids]], SCHEMA)
+    found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 0"))
+    assert rows_of(found, "rank", "vec_id") == list(enumerate(ids, start=1))
