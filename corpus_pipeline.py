@@ -21,6 +21,7 @@ from meterwell.llm.tables import read_corpus_table
 from meterwell.llm.toxicity import score_toxicity
 from meterwell.scratch import scratch_path
 from meterwell.session import build_session
+from meterwell.sources.files import check_unused
 from meterwell.sources.tables import write_table
 
 # What the stages pass on; any other column is left behind. An empty input gives an empty result, and every stage
@@ -92,7 +93,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents`` and return the last one's result as stored, at ``output`` if given."""
+    """Apply all stages to ``documents`` and return the last one's result as stored, at a new ``output`` if given."""
+    if output:
+        check_unused(spark, output)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = output if output and stage is tokenise else scratch_path(spark, name)
@@ -103,7 +106,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="folder for the token table")
+    parser.add_argument("output", help="new folder for the token table")
     arguments = parser.parse_args()
     run(build_session(), arguments.data_dir, arguments.output)
 

@@ -7,6 +7,7 @@ from meterwell.operators.joins import join_summary
 from meterwell.reporting import report, watch
 from meterwell.scratch import scratch_path
 from meterwell.sources.delimited import write_result_csv
+from meterwell.sources.files import check_unused
 from meterwell.sources.tables import read_table
 
 HIDDEN_POSTCODE = 0
@@ -31,10 +32,12 @@ def readings_anonymisation(
     """All readings with rare postcodes hidden. The copy to share is written as CSV to ``export_path``.
 
     That copy lacks ``masked``, and its rows are dealt and sorted by id, so their place in the files does not tell
-    which of them had a postcode in common. Without a path it goes to the shared folder.
+    which of them had a postcode in common. The path must not exist yet; without one, the shared folder is used.
     """
+    export_path = export_path or scratch_path(spark, "export")
+    check_unused(spark, export_path)
     hidden = hide_rare_postcodes(read_table(spark, data_dir, "meter_readings"), min_objects)
     watched, seen = watch(hidden, readings=F.lit(True), masked=F.col("masked"))
     export = watched.drop("masked").repartition("reading_id").sortWithinPartitions("reading_id")
-    report("anonymised export", write_result_csv(export, export_path or scratch_path(spark, "export")), seen.get)
+    report("anonymised export", write_result_csv(export, export_path), seen.get)
     return hidden

@@ -8,6 +8,7 @@ from meterwell.plans.regional.boundaries import read_boundary_files, served_feat
 from meterwell.plans.regional.rentals import neighbourhood_regions, with_named_region
 from meterwell.plans.scope import FIRST_DAY
 from meterwell.reporting import JobResult, report, watch
+from meterwell.sources.files import check_unused
 from meterwell.sources.tables import read_table, write_table
 
 STATUSES = ("agree", "differ", "map_only", "name_only", "neither")
@@ -45,7 +46,11 @@ def place_on_map(spark: SparkSession, data_dir: str, boundaries: DataFrame) -> D
 
 
 def run_listing_placement(spark: SparkSession, data_dir: str, boundaries_dir: str, output_dir: str) -> JobResult:
-    """Place the rental listings on a map that comes as one GeoJSON feature collection per layer, of any size."""
+    """Place the rental listings on a map that comes as one GeoJSON feature collection per layer, of any size.
+
+    ``output_dir`` must not exist yet.
+    """
+    check_unused(spark, output_dir)
     boundaries, counts = read_boundary_files(spark, boundaries_dir, output_dir, collections=True)
     statuses = {status: F.col("status") == status for status in STATUSES}
     placed, seen = watch(place_on_map(spark, data_dir, boundaries), **statuses)

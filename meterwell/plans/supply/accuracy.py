@@ -7,6 +7,7 @@ from meterwell.plans.panel.fits import panel_holdout_errors
 from meterwell.plans.panel.targets import HISTORY_YEARS
 from meterwell.plans.supply.sheets import last_class_lines, read_supply_lines, supply_sheet_read
 from meterwell.reporting import JobResult, report, watch
+from meterwell.sources.files import check_unused
 from meterwell.sources.tables import write_table
 
 # The year that the panel model is tested on.
@@ -39,7 +40,11 @@ def score_prior_forecasts(lines: DataFrame, model_errors: DataFrame) -> DataFram
 
 
 def run_forecast_scoring(spark: SparkSession, data_dir: str, sheets_path: str, output_path: str) -> JobResult:
-    """Score the earlier forecasts in a folder of exported sheets, each named after its region."""
+    """Score the earlier forecasts in a folder of exported sheets, each named after its region.
+
+    ``output_path`` must not exist yet.
+    """
+    check_unused(spark, output_path)
     scores = score_prior_forecasts(read_supply_lines(spark, sheets_path), panel_holdout_errors(spark, data_dir))
     closer = F.col("model_closer")
     watched, seen = watch(scores, scored=F.isnotnull("rel_error"), compared=closer.isNotNull(), model_closer=closer)

@@ -43,6 +43,12 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def check_unused(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` exists, for results that must never replace anything."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+
+
 def check_replaceable(spark: SparkSession, path: str) -> None:
     """Fail if ``path`` holds anything but Spark's output, so that a mistyped output path wipes nothing else."""
     file_system, location = _locate(spark, path)

@@ -2,15 +2,18 @@
 
 import json
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterwell.plans.regional.placement import run_listing_placement
+from meterwell.plans.supply.accuracy import run_forecast_scoring
 from meterwell.sources import json_lists
 from meterwell.sources.geojson import read_feature_collections
 from meterwell.sources.sheets import read_sheet_files
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, write_tables
 
 # Property values, made up to look like the structure around them.
 MISLEADING = [
@@ -104,3 +107,46 @@ def test_sheets_are_named_after_their_files_or_folders(spark, tmp_path):
         (tmp_path / name).write_text("line")
     names = rows_of(read_sheet_files(spark, str(tmp_path)), "sheet")
     assert names == [("North/South",), ("St. Anne 100%",), ("a=b + c",)]
+
+
+def test_listings_are_placed_on_a_map_that_is_read_by_splits(spark, tmp_path, split_into):
+    def town(number, name, west, water="NEE"):
+        outline = {"type": "Polygon", "coordinates": [[[west, 0], [west + 1, 0], [west + 1, 1], [west, 1], [west, 0]]]}
+        properties = {"gemeentenaam": name, "water": water}
+        return {"type": "Feature", "id": number, "properties": properties, "geometry": outline}
+
+    towns = [town(9, "West", 0), town(3, "West", 0), town(4, "East", 1), town(5, "East", 2, "JA"), town(6, "Far", 3)]
+    places = [("Quay", 0.5), ("Quay", 1.5), ("quay", 1.5), ("Quay", 2.5), (None, 3.5)]
+    listings = [
+        {"listing_id": number, "neighbourhood": name, "longitude": x, "latitude": 0.5}
+        for number, (name, x) in enumerate(places)
+    ]
+    regions = [{"region": name, "municipality": name, "coverage": "whole"} for name in ("West", "East")]
+    regions[0]["neighbourhoods"] = ["Quay"]
+    reviews = [{"listing_id": 1, "review_date": date(year, 1, 1)} for year in (2009, 2010, 2010)]
+    tables = write_tables(tmp_path / "in", rental_listings=listings, rental_reviews=reviews, service_regions=regions)
+
+    split_into(300)
+    (tmp_path / "map").mkdir()
+    folder = write_layer(tmp_path / "map", json.dumps({"features": towns}))
+    job = run_listing_placement(spark, tables, folder, str(tmp_path / "out"))
+    assert rows_of(job.table) == [
+        (0, 2, 3, "West", "West", "agree", 0),
+        (1, 1, 4, "East", "West", "differ", 2),
+        (2, 1, 4, "East", None, "map_only", 0),
+        (3, 0, None, None, "West", "name_only", 0),
+        (4, 0, None, None, None, "neither", 0),
+    ]
+    assert list(job.counts.values()) == [0, 1, 1, 1, 1, 1]
+
+
+def test_the_last_line_of_a_long_sheet_holds_when_forecasts_are_scored(spark, small_tables, tmp_path, split_into):
+    split_into(50_000)
+    drafts = [f";prognose;2017;{draft};1" for draft in range(20_000)]
+    (tmp_path / "New.csv").write_text("\n".join([";levering/rekening;2017;25000;0", *drafts, ";prognose;2018;5;5"]))
+    job = run_forecast_scoring(spark, small_tables, str(tmp_path / "New.csv"), str(tmp_path / "out"))
+    share = pytest.approx(5001 / 25_000)
+    assert rows_of(job.table) == [
+        ("HB", "New", 2017, 25_000, 19_999, 5001, share, share, None, None),
+        ("ZB", "New", 2017, 0, 1, -1, None, None, None, None),
+    ]
