@@ -18,6 +18,7 @@ from meterwell.operators.joins import join_summary
 from meterwell.operators.ordering import count_before, with_position, with_running
 from meterwell.scratch import checkpoint, measured_checkpoint, scratch_path, shuffles_released
 from meterwell.session import shuffle_partitions
+from meterwell.sources.files import check_unused
 from meterwell.sources.tables import write_table
 
 # The trees of the groups are numbered from 0; this is the tree over their subroots.
@@ -85,13 +86,14 @@ class Manifest:
 
 
 def build_manifest(docs: DataFrame, path: str | None = None, layout: Layout = Layout()) -> Manifest:
-    """Build the trees level by level and store them at ``path``, by default in the shared folder.
+    """Build the trees level by level and store them at a new ``path``, by default in the shared folder.
 
     Groups are ordered bytewise and their leaves by ``doc_id``, null first in both; the digest settles ties, and
     repeated rows are leaves of their own. The last run of a level is hashed even if it has one node, but the only
     node of a level is its tree's top. A null differs from an empty text. A text of any length costs one pass.
     """
-    spark = docs.sparkSession
+    spark, path = docs.sparkSession, path or scratch_path(docs.sparkSession, "manifest")
+    check_unused(spark, path)
     with shuffles_released(spark):
         digests, rows = _digests(docs, layout)
         numbered = with_position(digests, ["group", "doc_id", "copy"]).coalesce(_tasks_for(rows))
@@ -111,7 +113,7 @@ def build_manifest(docs: DataFrame, path: str | None = None, layout: Layout = La
         subroots = in_groups.where(F.col("width") == 1).withColumns({"node": seat, "width": width})
         nodes = _stacked([in_groups, *_levels_above(subroots, sizes["groups"], sizes["groups"], layout.fan_out)])
         linked = _with_parents(nodes, sizes["groups"], layout.fan_out)
-        return Manifest(write_table(linked, path or scratch_path(spark, "manifest")), layout)
+        return Manifest(write_table(linked, path), layout)
 
 
 def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ def fit_whitening(vectors: DataFrame, components: int, grid: int = 256) -> White
     Vectors that are equal on the grid count once, so copies do not pull the fit their way. Null and empty vectors,
     those with a null or non-finite entry, and those of another length than the commonest (the shorter on a tie)
     take no part. Entries beyond the range of a long count as its ends. Directions without any variance cannot be
-    whitened, so a fit may have fewer components than were asked for, and none for an empty table.
+    whitened, so a fit may have fewer components than were asked for, and none for an empty table. Directions that tie
+    in variance get an orthonormal basis that is the same in every run.
     """
     spark = vectors.sparkSession
     usable = vectors.where(is_finite_vector() & (F.size("embedding") > 0))

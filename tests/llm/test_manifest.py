@@ -87,10 +87,13 @@ def test_deep_trees_with_a_hot_group_and_a_hot_id(spark, like_a_cluster, configu
 
 def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, tmp_path):
     rows = [(doc_id, "web", "ab"[doc_id % 2], 4, "Text") for doc_id in range(20)]
-    built = build_manifest(table(spark, rows), str(tmp_path))
+    path = str(tmp_path / "manifest")
+    built = build_manifest(table(spark, rows), path)
+    with pytest.raises(FileExistsError):
+        build_manifest(table(spark, rows[1:]), path)
     changed = [(0, "web", "a", 4, "text"), (1, "web", "a", 4, "Text"), (2, "web", "a", None, "Text")]
     later = table(spark, [*changed, *rows[4:], rows[4], (99, "web", "a", 4, "Text")])
-    audited = audit(Manifest(spark.read.parquet(str(tmp_path))), later).collect()
+    audited = audit(Manifest(spark.read.parquet(path)), later).collect()
     faults = [(row.doc_id, bool(row.leaf), bool(row.folded_root)) for row in audited if not row.verified]
     lost_and_added = [(3, True, False), (4, False, False), (99, False, False)]
     assert sorted(faults) == [(doc_id, True, True) for doc_id in range(3)] + lost_and_added
