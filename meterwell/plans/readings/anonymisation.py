@@ -37,7 +37,7 @@ def readings_anonymisation(
     export_path = export_path or scratch_path(spark, "export")
     check_unused(spark, export_path)
     hidden = hide_rare_postcodes(read_table(spark, data_dir, "meter_readings"), min_objects)
-    watched, seen = watch(hidden, readings=F.lit(True), masked=F.col("masked"))
-    export = watched.drop("masked").repartition("reading_id").sortWithinPartitions("reading_id")
-    report("anonymised export", write_result_csv(export, export_path), seen.get)
+    by_id = hidden.repartition("reading_id").sortWithinPartitions("reading_id")
+    watched, seen = watch(by_id, readings=F.lit(True), masked=F.col("masked"))
+    report("anonymised export", write_result_csv(watched.drop("masked"), export_path), seen.get)
     return hidden

@@ -85,7 +85,7 @@ class JsonList:
         """The text before the first sure object, all from that to the last, and the text after it.
 
         A run of objects whose list opens or closes in the chunk may lie inside an object that the chunk cuts through,
-        so it is not sure. The run that a file opens with always is.
+        so it is not sure. The run that opens the document's own list always is.
         """
         runs, first = [], self._list_start(text) if opens else 0
         for start, end in self._spans(text, first) if first is not None else ():
@@ -93,11 +93,13 @@ class JsonList:
                 runs[-1].append((start, end))
             else:
                 runs.append([(start, end)])
-        sure = [
-            number
-            for number, run in enumerate(runs)
-            if (opens and not number) or (_before(text, run[0][0]) != "[" and not _LIST_END.match(text, run[-1][1]))
-        ]
+
+        def is_sure(start: int, end: int) -> bool:
+            if _before(text, start) == "[":
+                return opens and not text[first:start].strip()
+            return not _LIST_END.match(text, end)
+
+        sure = [number for number, run in enumerate(runs) if is_sure(run[0][0], run[-1][1])]
         if not sure:
             return text, [], ""
         spans = list(chain.from_iterable(runs[sure[0] : sure[-1] + 1]))

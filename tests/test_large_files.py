@@ -56,6 +56,13 @@ def test_a_collection_is_the_same_however_it_is_split(spark, tmp_path, split_int
     assert [(*row[:2], json.loads(row[2])) for row in found] == [(each["id"], "land use", each) for each in features]
 
 
+def test_a_list_inside_a_long_first_feature_is_not_taken_for_the_collection(spark, tmp_path, split_into):
+    split_into(1000)
+    first = {"type": "Feature", "parts": MISLEADING[-1], "note": "long " * 500, "geometry": {}}
+    found = read_feature_collections(spark, write_layer(tmp_path, json.dumps({"features": [first]})))
+    assert rows_of(found, "feature_json") == [(json.dumps(first),)]
+
+
 def test_one_file_is_shared_evenly_by_many_tasks(spark, tmp_path, split_into):
     split_into(50_000)
     text = json.dumps({"features": [feature(679 * number + 4) for number in range(5000)]})
