@@ -14,6 +14,7 @@ from meterwell.models.arima import Order
 from meterwell.models.order_search import MAX_ORDERS, search_orders
 from meterwell.models.sarima import Sarima
 from meterwell.operators.series import Series
+from meterwell.plans.flow.features import monthly_features
 from meterwell.plans.forecasts.demand import REGRESSION_MODEL, predict_with_regressors, rebuild_levels
 from meterwell.sources.tables import literal_table
 from tests.support import frame_of, rows_of
@@ -162,7 +163,7 @@ def test_the_change_profile_stacks_monthly_and_binned_figures(result, sample_tab
             assert_allclose(found.value, values, atol=1e-9)
 
 
-def test_the_fit_summary_holds_the_very_models_of_the_other_reports(result, sample_tables):
+def test_the_fit_summary_holds_the_very_models_of_the_other_reports(spark, result, sample_tables):
     found = result("station_fit_summary", sample_tables, "station_id", "term")
     with_regressors, searched = (found[found.model == name] for name in ("sarimax", "searched"))
     coefficients = result("sarimax_term_tests", sample_tables, "station_id", "term")
@@ -170,7 +171,10 @@ def test_the_fit_summary_holds_the_very_models_of_the_other_reports(result, samp
     assert_allclose(with_regressors[per_term], coefficients[per_term], rtol=1e-4, atol=1e-6)
 
     months = result("residual_diagnostics", sample_tables, *STATION_MONTH)
-    densities = -np.log(months.residual / months.standardised) - (months.standardised**2 + math.log(2 * math.pi)) / 2
+    predictions = frame_of(predict_with_regressors(monthly_features(spark, sample_tables)), *STATION_MONTH)
+    errors = months.merge(predictions, "left", list(STATION_MONTH)).y_hat_se
+    assert_allclose(months.standardised * errors, months.residual, atol=1e-9)
+    densities = -np.log(errors) - (months.standardised**2 + math.log(2 * math.pi)) / 2
     stations = with_regressors.groupby("station_id")[["observations", "log_likelihood"]].first()
     assert_allclose(stations, densities.groupby(months.station_id).agg(["size", "sum"]))
 
