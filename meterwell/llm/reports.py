@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterwell.llm import bpe, neighbours
 from meterwell.llm.curriculum import fan_out_schedule, mix_sources
 from meterwell.llm.decontamination import index_benchmark, remove_contaminated_spans, word_total
-from meterwell.llm.documents import ascii_lower, utf8, word_count, words
+from meterwell.llm.documents import utf8, word_count, words
 from meterwell.llm.lexicon_learning import learn_lexicon
 from meterwell.llm.line_templates import drop_recurring_lines
 from meterwell.llm.manifest import audit, build_manifest
@@ -162,18 +162,14 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tamper_drill(spark: SparkSession, data_dir: str, manifest_path: str | None = None) -> DataFrame:
-    """Show that the corpus's manifest catches the least change, and blames no other row for it.
+def manifest_audit(docs: DataFrame, copy: DataFrame, manifest_path: str | None = None) -> DataFrame:
+    """Build the manifest of ``docs``, and tell for each row of a ``copy`` whether the manifest vouches for it.
 
-    The manifest is built from the documents as they are. It is then held against a copy in which a third of the
-    texts, chosen by a checksum of the id, have lost their capitals. ``proof_sha256`` is a digest of the siblings.
+    The least change fails its own row and no other. ``proof_sha256`` is a digest of the row's siblings.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
-    is_chosen = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
-    tampered = docs.withColumn("text", F.when(is_chosen, ascii_lower("text")).otherwise(F.col("text")))
     siblings = F.flatten(F.transform("proof", lambda step: F.concat(step["before"], step["after"])))
     proof_sha256 = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
-    audited = audit(build_manifest(docs, manifest_path), tampered)
+    audited = audit(build_manifest(docs, manifest_path), copy)
     return audited.select("doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified")
 
 

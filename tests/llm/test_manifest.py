@@ -1,17 +1,17 @@
 """The changes to documents in this file are made up for the tests."""
 
 import hashlib
-import zlib
 from itertools import batched, groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from meterwell.llm.documents import ascii_lower
 from meterwell.llm.manifest import Layout, Manifest, audit, build_manifest
-from meterwell.llm.reports import tamper_drill
-from meterwell.llm.tables import SCHEMAS
+from meterwell.llm.reports import manifest_audit
+from meterwell.llm.tables import SCHEMAS, read_corpus_table
 from meterwell.sources.tables import literal_table
-from tests.llm.corpus import bag, read_rows
+from tests.llm.corpus import bag, read_rows, write_corpus
 from tests.support import physical_plan, rows_of
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -56,16 +56,18 @@ def table(spark, rows):
     return literal_table(spark, reordered, SCHEMAS["documents"])
 
 
-def test_the_drill_equals_a_plain_loop(spark, corpus):
+def test_the_report_equals_a_plain_loop(spark, corpus):
     expected = []
     for row, subroot, root, proof in plain_proofs(read_rows(corpus, "documents", *FIELDS)):
         doc_id, text = row[0], row[-1]
-        if doc_id is not None and text and zlib.crc32(str(doc_id).encode()) % 3 == 0:
+        if doc_id is not None and text and doc_id % 2 == 0:
             text = text.encode().lower().decode()
         folded = fold(leaf_of((*row[:-1], text)), proof)
         siblings = [digest for before, after in proof for digest in before + after]
         expected.append((doc_id, leaf_of(row), subroot, root, sha(*siblings), folded, folded == root))
-    assert bag(tamper_drill(spark, corpus)) == bag(expected)
+    docs = read_corpus_table(spark, corpus, "documents")
+    changed = docs.withColumn("text", F.when(docs.doc_id % 2 == 0, ascii_lower("text")).otherwise(docs.text))
+    assert bag(manifest_audit(docs, changed)) == bag(expected)
 
 
 def test_a_lone_row_is_its_own_root(spark):
@@ -111,6 +113,11 @@ def test_an_empty_corpus_has_no_root_and_vouches_for_nothing(spark):
     assert rows_of(audit(manifest, table(spark, [(1, None, None, None, "")])), "doc_id", "verified") == [(1, False)]
 
 
+def test_the_report_of_an_empty_corpus_is_empty(spark, tmp_path):
+    docs = read_corpus_table(spark, write_corpus(tmp_path), "documents")
+    assert manifest_audit(docs, docs).collect() == []
+
+
 def test_a_tree_must_branch():
     with pytest.raises(ValueError):
         Layout(fan_out=1)
