@@ -15,6 +15,7 @@ from meterwell.plans.readings import (
     daily,
     incremental,
     ingest,
+    lateness,
     profiles,
     register,
     segments,
@@ -38,6 +39,8 @@ _REPORTS = (
     allocation.allocation_reconciliation,
     settlement.estimated_reading_settlement,
     anonymisation.readings_anonymisation,
+    lateness.consumption_restatements,
+    lateness.unreported_consumption,
     daily.daily_postcode_consumption,
     daily.daily_region_demand,
     daily.interval_endpoints,
@@ -45,6 +48,7 @@ _REPORTS = (
     segments.cluster_year_crosstab,
     audits.overlap_audit,
     audits.overlap_reading_trace,
+    audits.reading_gaps,
     audits.covered_days_frequency,
     audits.object_reading_history,
     audits.unmapped_postcodes,

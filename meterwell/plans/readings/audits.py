@@ -1,10 +1,10 @@
-"""Audits that point at doubtful readings: overlaps, gaps in the lookup and extreme volumes."""
+"""Audits that point at doubtful readings: overlaps, gaps in time and in the lookup, and extreme volumes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import finite, is_finite, total
-from meterwell.operators.intervals import has_dates
+from meterwell.operators.intervals import daily_rate, has_dates
 from meterwell.operators.joins import join_lookup, join_summary
 from meterwell.operators.ordering import count_before, last_known_before, max_before, with_position, with_running
 from meterwell.plans.readings.yearly import yearly_object_consumption
@@ -44,6 +44,31 @@ def overlap_reading_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*readings.columns, overlap_days.alias("overlap_days"))
 
 
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches between an object's readings that none of them covers, and whose use no total includes.
+
+    A reading covers its period, whatever its volume, if it ends after it starts. ``missed_volume`` takes the daily
+    rate of the reading that ends the gap: the shortest of several, then the first. It is null if there is no rate.
+    """
+    periods = (
+        read_table(spark, data_dir, "meter_readings")
+        .where(F.isnotnull("object_id") & (F.col("end_date") > F.col("start_date")))
+        .select("reading_id", "object_id", "start_date", "end_date", daily_rate().alias("rate"))
+    )
+    traced = with_running(
+        periods, ["object_id"], ["start_date", "end_date", "reading_id"], {"gap_start": max_before("end_date")}
+    )
+    days = F.datediff("start_date", "gap_start")
+    return traced.where(days > 0).select(
+        "object_id",
+        "gap_start",
+        F.col("start_date").alias("gap_end"),
+        days.alias("days"),
+        F.col("reading_id").alias("next_reading_id"),
+        (days * F.col("rate")).alias("missed_volume"),
+    )
+
+
 def covered_days_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each number of covered days occurs among the object-years, numbered from the rarest."""
     frequency = yearly_object_consumption(spark, data_dir).groupBy("days").agg(F.count("*").alias("object_years"))

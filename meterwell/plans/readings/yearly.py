@@ -42,7 +42,7 @@ def earliest_attributes() -> list[Column]:
 
 def yearly_sums(usable: DataFrame) -> DataFrame:
     """Cut the readings at each New Year and sum the pieces' rates, days and volumes per object and year."""
-    return _yearly_pieces(usable).groupBy("object_id", "year").agg(*summed_measures())
+    return yearly_pieces(usable).groupBy("object_id", "year").agg(*summed_measures())
 
 
 def first_attributes(usable: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def first_attributes(usable: DataFrame) -> DataFrame:
     return _with_sightings(usable).groupBy("object_id").agg(*earliest_attributes())
 
 
-def _yearly_pieces(usable: DataFrame, keep_empty: bool = False) -> DataFrame:
+def yearly_pieces(usable: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per reading and ``year`` from 2010, with that piece's rate, days and volume."""
     pieces = allocate(usable, Grain.YEAR, DayCount.PERIOD_END, FIRST_DAY, keep_empty)
     return pieces.withColumns({"year": F.year("piece_start"), "consumption_per_day": daily_rate()})
 
@@ -75,7 +76,7 @@ def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     One pass gives both halves. Readings without a piece share a null year, which only passes on their attributes,
     and the window over an object sees no more than one row per year.
     """
-    pieces = _yearly_pieces(with_region(readings, postcodes).where(is_usable()), keep_empty=True)
+    pieces = yearly_pieces(with_region(readings, postcodes).where(is_usable()), keep_empty=True)
     years = _with_sightings(pieces).groupBy("object_id", "year").agg(*summed_measures(), *earliest_attributes())
     earliest = {name: F.min(name).over(Window.partitionBy("object_id")).value for name in ATTRIBUTES}
     return years.withColumns(earliest).where(F.isnotnull("year"))
