@@ -96,7 +96,8 @@ def search(
     only just belongs to the nearest is missed less than once in a hundred times.
 
     A block of codes, a batch of queries and a shard of vectors each take up to about ``block_values`` 32-bit values.
-    No batch is cut smaller than about ``batch_queries`` only to occupy more tasks, and the result depends on neither.
+    Tiles are cut smaller to occupy more tasks, but to no less work than ``batch_queries`` have with an uncut block.
+    The result depends on neither.
     """
     asked = checkpoint(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     spaces, tasks = index.spaces, shuffle_partitions(queries.sparkSession)
@@ -106,9 +107,8 @@ def search(
         space, rows = spaces[dimensions], asked_rows[dimensions]
         codes_per_block = 32 * block_values / space.bits
         shards[dimensions] = math.ceil(space.rows * dimensions / block_values)
-        blocks[dimensions] = math.ceil(space.rows / codes_per_block)
-        to_occupy_tasks = min(tasks / blocks[dimensions], rows / batch_queries)
-        batches[dimensions] = math.ceil(max(rows * QUERY_BITS / codes_per_block, to_occupy_tasks))
+        tiles = min(tasks, math.ceil(space.rows / codes_per_block) * rows / batch_queries)
+        blocks[dimensions], batches[dimensions] = tile_counts(space.rows, rows * QUERY_BITS, codes_per_block, tiles)
     entries = _tiled(index.codes.withColumn("shard", _dealt(shards)), own=("block", blocks), other=("batch", batches))
 
     def over_tiles(coded: DataFrame, look: Callable, schema: str) -> DataFrame:
@@ -134,6 +134,20 @@ def search(
     return _best(found, k)
 
 
+def tile_counts(entry_codes: int, query_codes: int, codes_per_part: float, tiles: float) -> tuple[int, int]:
+    """The numbers of blocks and batches that keep each within its size and give at least so many tiles.
+
+    Every part of one side costs a copy of the other, so each further cut goes to the side with the larger parts.
+    """
+    blocks, batches = math.ceil(entry_codes / codes_per_part), math.ceil(query_codes / codes_per_part)
+    while blocks * batches < tiles:
+        if entry_codes / blocks >= query_codes / batches:
+            blocks += 1
+        else:
+            batches += 1
+    return blocks, batches
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -76,6 +76,13 @@ def test_the_result_does_not_depend_on_the_batches(spark, configure):
     assert found[0] == found[1]
 
 
+def test_the_larger_side_is_cut_so_that_the_smaller_is_copied():
+    assert neighbours.tile_counts(1000, 100, codes_per_part=5000, tiles=8) == (8, 1)
+    assert neighbours.tile_counts(100, 1000, codes_per_part=5000, tiles=8) == (1, 8)
+    assert neighbours.tile_counts(1000, 1000, codes_per_part=5000, tiles=9) == (3, 3)
+    assert neighbours.tile_counts(1000, 100, codes_per_part=30, tiles=8) == (34, 4)
+
+
 def test_only_codes_are_copied_to_the_tiles(spark, sample_tables, like_a_cluster):
     plan = physical_plan(nearest_neighbours(spark, sample_tables))
     copied = re.findall(r"Generate explode\(sequence.*", plan)
