@@ -13,6 +13,7 @@ from meterwell.plans.readings import (
     anonymisation,
     audits,
     daily,
+    drift,
     incremental,
     ingest,
     lateness,
@@ -163,6 +164,7 @@ STORE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {"supersede
 
 JOBS: dict[str, Callable] = {
     "clean": run_cleaning,
+    "check-store": drift.run_drift_check,
     "reset-ledger": incremental.reset_ledger,
     "build-postcodes": postcodes.run_postcode_lookup,
     "import-postcodes": postcodes.run_postcode_import,

@@ -152,6 +152,10 @@ class Snapshot:
         layers = self._layers(table)
         return _merged(table, self._scan(table, layers), layers).drop(_WRITE)
 
+    def read_beside(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
+        """:meth:`read`, in enough tasks for a join to the batch."""
+        return _merged(table, self._scan_for(table, batch), self._layers(table)).drop(_WRITE)
+
     def find(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
         """The stored rows with the batch's keys. If anything is shuffled it is the batch, into the table's buckets."""
         return _merged(table, batch.matches_in(self._scan_for(table, batch)), self._layers(table)).drop(_WRITE)

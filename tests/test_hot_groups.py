@@ -89,7 +89,7 @@ def test_running_aggregates_equal_a_loop(table, rows, monkeypatch, min_hot_rows)
     assert rows_of(found, "id", *columns, "is_last") == [(n, *expected[n], n in last_rows) for n in range(len(rows))]
 
 
-@pytest.mark.parametrize("name", ["object_reading_history", "overlap_reading_trace", "overlap_audit"])
+@pytest.mark.parametrize("name", ["object_reading_history", "overlap_reading_trace", "overlap_audit", "reading_gaps"])
 def test_reports_hold_when_one_object_has_most_readings(spark, small_tables, tmp_path, name):
     readings, postcodes = (
         pq.read_table(f"{small_tables}/{table}.parquet").to_pylist() for table in ("meter_readings", "postcode_regions")

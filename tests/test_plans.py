@@ -38,6 +38,7 @@ def scanned_columns(plan: str, table: str) -> list[set[str]]:
         ("daily_region_demand", 2),
         ("estimated_reading_settlement", 3),
         ("segment_yearly_consumption", 2),
+        ("consumption_restatements", 2),
         # One shuffle sums the samples per day and one gathers each station's days; the rest reuses that.
         ("flow_calendar_features", 2),
         ("flow_gap_fill", 2),
