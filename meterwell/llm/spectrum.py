@@ -23,8 +23,8 @@ from meterwell.session import shuffle_partitions
 ROOT_BITS = 128
 ITERATIONS = 4
 
-# The product of two residues must fit a signed 64-bit integer.
-_PRIME_LIMIT = 1 << 31
+# Residues are multiplied and summed as doubles, which hold every integer up to here exactly.
+_EXACT_LIMIT = 1 << 53
 
 
 def leading_eigenpairs(spark: SparkSession, matrix: np.ndarray, count: int) -> tuple[list[Fraction], np.ndarray]:
@@ -35,7 +35,7 @@ def leading_eigenpairs(spark: SparkSession, matrix: np.ndarray, count: int) -> t
     """
     shared = spark.sparkContext.broadcast(matrix)
     # No coefficient exceeds the determinant of the matrix plus the identity, which Hadamard's inequality bounds.
-    primes = primes_beyond(2 * math.prod(1 + entry for entry in matrix.diagonal()))
+    primes = primes_beyond(2 * math.prod(1 + entry for entry in matrix.diagonal()), len(matrix))
     polynomial = chinese_remainder(_in_tasks(spark, lambda p: polynomial_modulo(shared.value, p), primes), primes)
     while polynomial[-1] == 0:
         polynomial.pop()
@@ -46,15 +46,23 @@ def leading_eigenpairs(spark: SparkSession, matrix: np.ndarray, count: int) -> t
     return roots, np.concatenate([np.empty((0, len(matrix))), *spaces])
 
 
-def primes_beyond(bound: int) -> list[int]:
-    """The largest primes of 31 bits, as many as it takes for their product to exceed ``bound``."""
-    divisors = np.arange(3, math.isqrt(_PRIME_LIMIT) + 1, 2)
-    candidates = (odd for odd in range(_PRIME_LIMIT - 1, 0, -2) if (odd % divisors).all())
+def primes_beyond(bound: int, size: int) -> list[int]:
+    """The largest primes that suit a matrix of this size, as many as it takes for their product to exceed ``bound``."""
+    limit = _largest_modulus(size)
+    divisors = np.arange(2, math.isqrt(limit) + 1)
     primes, product = [], 1
-    while product <= bound:
-        primes.append(next(candidates))
-        product *= primes[-1]
-    return primes
+    for candidate in range(limit, 1, -1):
+        if (candidate % divisors).all():
+            primes.append(candidate)
+            product *= candidate
+            if product > bound:
+                return primes
+    raise ValueError(f"There are too few primes below {limit} for coefficients of {bound.bit_length()} bits")
+
+
+def _largest_modulus(size: int) -> int:
+    """Up to this modulus, a row of residues times a column of them is exact, in whatever order it is summed."""
+    return math.isqrt(_EXACT_LIMIT // (size + 1))
 
 
 def polynomial_modulo(matrix: np.ndarray, prime: int) -> list[int]:
@@ -62,31 +70,52 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> list[int]:
 
     In Hessenberg form, the polynomial of each leading block follows from those of the smaller blocks.
     """
-    reduced, size = _hessenberg(matrix, prime), len(matrix)
-    blocks = np.zeros((size + 1, size + 1), np.int64)
+    size = len(matrix)
+    if prime > _largest_modulus(size):
+        raise ValueError(f"Sums of {size} products modulo {prime} would be rounded")
+    reduced = _hessenberg(matrix, prime)
+    blocks = np.zeros((size + 1, size + 1))
     blocks[0, 0] = 1
     subdiagonal_products = np.ones(size, np.int64)
     for last in range(size):
         subdiagonal_products[:last] = subdiagonal_products[:last] * reduced[last, last - 1] % prime
-        weights = subdiagonal_products[: last + 1] * reduced[: last + 1, last] % prime
-        blocks[last + 1] = (np.roll(blocks[last], 1) - (weights[:, None] * blocks[: last + 1] % prime).sum(0)) % prime
-    return blocks[size, ::-1].tolist()
+        weights = _residues(subdiagonal_products[: last + 1] * reduced[: last + 1, last], prime)
+        blocks[last + 1] = _residues(np.roll(blocks[last], 1) - weights @ blocks[: last + 1], prime)
+    return blocks[size, ::-1].astype(np.int64).tolist()
 
 
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """A similar matrix with zeros under its subdiagonal: every step on the rows is undone on the columns."""
-    reduced = (matrix % prime).astype(np.int64)
-    for row in range(1, len(matrix) - 1):
-        pivot = row + reduced[row:, row - 1].argmax()
-        if reduced[pivot, row - 1]:
-            reduced[[row, pivot]] = reduced[[pivot, row]]
-            reduced[:, [row, pivot]] = reduced[:, [pivot, row]]
-            factors = reduced[row + 1 :, row - 1] * pow(int(reduced[row, row - 1]), -1, prime) % prime
-            reduced[row + 1 :] = (reduced[row + 1 :] - np.outer(factors, reduced[row])) % prime
-            reduced[:, row] = (reduced[:, row] + (reduced[:, row + 1 :] * factors % prime).sum(1)) % prime
+    """A similar matrix with zeros under its subdiagonal, built a column at a time.
+
+    A column holds the coordinates of one basis vector's image. What the basis so far leaves of that image is scaled
+    to 1 at a new pivot and joins the basis; if nothing is left, a unit vector does. The basis is triangular at its
+    pivots, and ``to_basis`` is the inverse of that triangle. So every step multiplies a matrix by a vector, and only
+    vectors need reducing by the prime.
+    """
+    size, entries = len(matrix), (matrix % prime).astype(float)
+    reduced, basis, to_basis = np.zeros((size, size), np.int64), np.zeros((size, size)), np.eye(size)
+    pivots, left = np.arange(size), np.zeros(size)
+    for new in range(size):
+        chosen = new + left[pivots[new:]].argmax()
+        pivots[[new, chosen]] = pivots[[chosen, new]]
+        pivot, known = pivots[new], slice(new + 1)
+        if left[pivot]:
+            reduced[new, new - 1] = left[pivot]
+            basis[new] = _residues(left * pow(int(left[pivot]), -1, prime), prime)
+        else:
+            basis[new, pivot] = 1
+        to_basis[new, :new] = _residues(-basis[:new, pivot] @ to_basis[:new, :new], prime)
+        image = _residues(entries @ basis[new], prime)
+        reduced[known, new] = coordinates = _residues(to_basis[known, known] @ image[pivots[known]], prime)
+        left = _residues(image - coordinates @ basis[known], prime)
     return reduced
 
 
+def _residues(integers: np.ndarray, prime: int) -> np.ndarray:
+    """The remainders as doubles; taking them of longs is many times faster."""
+    return (integers.astype(np.int64) % prime).astype(float)
+
+
 def chinese_remainder(residues: Sequence[Sequence[int]], primes: Sequence[int]) -> list[int]:
     """The integers nearest to 0 that leave these residues, given as one list per prime."""
     values, modulus = np.zeros(len(residues[0]), object), 1

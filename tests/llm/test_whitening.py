@@ -50,11 +50,35 @@ def test_the_report_equals_a_direct_solution(spark, sample_tables):
 @given(arrays(np.int64, (7, 7), elements=st.sampled_from([0, 1, -3, 2**40])), st.integers(1, 7))
 def test_residues_give_the_exact_polynomial(entries, size):
     matrix = entries[:size, :size].astype(object)
-    primes = [2, 3, *spectrum.primes_beyond(2**330)]
+    primes = [2, 3, *spectrum.primes_beyond(2**330, size)]
     residues = [spectrum.polynomial_modulo(matrix, prime) for prime in primes]
     assert spectrum.chinese_remainder(residues, primes) == plain_polynomial(matrix)
 
 
+def test_the_largest_residues_of_a_wide_matrix_are_not_rounded():
+    """The matrix is similar to a triangular one, so its polynomial follows from that one's diagonal."""
+    size, chance = 300, np.random.default_rng(1)
+    (prime,) = spectrum.primes_beyond(1, size)
+    matrix = np.triu(prime - chance.integers(1, 50, (size, size)))
+    expected = np.ones(1, object)
+    for root in matrix.diagonal().tolist():
+        expected = (np.append(expected, 0) - root * np.insert(expected, 0, 0)) % prime
+    for one, other in (chance.choice(size, 2, replace=False) for _ in range(3000)):
+        matrix[one] = (matrix[one] + matrix[other]) % prime
+        matrix[:, other] = (matrix[:, other] - matrix[:, one]) % prime
+    assert spectrum.polynomial_modulo(matrix.astype(object), prime) == expected.tolist()
+    with pytest.raises(ValueError, match="rounded"):
+        spectrum.polynomial_modulo(matrix.astype(object), 2**31 - 1)
+
+
+def test_fewer_vectors_than_dimensions_give_a_direct_solution(spark):
+    x = np.random.default_rng(2).integers(-300, 300, (40, 128))
+    model = fit_whitening(vectors_of(spark, (x / 256).tolist()), components=3)
+    values, directions = (part[..., :-4:-1] for part in np.linalg.eigh(np.cov(x.T, bias=True)))
+    np.testing.assert_allclose(model.variances, values, rtol=1e-12)
+    np.testing.assert_allclose(np.abs(model.components @ directions), np.eye(3), atol=1e-10)
+
+
 @pytest.mark.parametrize("roots", [[5], [8, 8, 8, 4, 1, 1], [10**30 + 1, 10**30, 3], [2**64, 2**63, 2, 1]])
 def test_repeated_close_and_tiny_roots_are_isolated(roots):
     polynomial = plain_polynomial(np.diag(np.array(roots, object)))
