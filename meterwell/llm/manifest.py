@@ -3,7 +3,8 @@
 Each row is a leaf. The leaves of a group, by default a language, form a tree whose top is the group's *subroot*,
 and the subroots form one more tree whose top is the root. A parent's digest is the SHA-256 of its children's
 digests, written in hex one after another. All levels are stored as rows that point to their parent, and an audit
-is a recursive query that climbs those links from every leaf. Texts are hashed where they are read and never shuffled.
+is a recursive query that climbs those links from every leaf. Texts are hashed where they are read, and shuffled only
+to be handed their proofs, with which anyone who knows the root can verify them without the manifest.
 """
 
 import math
@@ -14,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwell.llm.documents import pack, unpack
 from meterwell.operators.joins import join_summary
 from meterwell.operators.ordering import count_before, with_position, with_running
 from meterwell.scratch import checkpoint, measured_checkpoint, scratch_path, shuffles_released
@@ -137,19 +139,62 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
             .select("key.doc_id", "first_leaf", "digest", "is_subroot", "parent", "place", "claimed")
             .coalesce(_tasks_for(max(rows, leaves)))
         )
+    climbed = _climb(manifest, matched.where(F.isnotnull("first_leaf")), leaves, _tasks_for(leaves))
+    results = climbed.unionByName(matched.where(F.isnull("first_leaf")).select("doc_id"), allowMissingColumns=True)
+    return results.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+
+
+def prove(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Add to each row its ``proof``, as :func:`audit` gives it; null if the manifest does not hold the row as it is.
+
+    Only these rows are climbed from, so ``docs`` may be one shard or a few rows of the corpus. Repeated rows all get
+    the proof of their first leaf. Other columns pass through. ``docs`` is read twice.
+    """
+    leaf, stored = manifest.layout.leaf(), manifest.nodes.where(F.isnull("children"))
+    seat = F.struct("first_leaf", "doc_id", "is_subroot", "parent", "place")
+    seats = (
+        stored.join(docs.select(leaf.alias("digest")).distinct(), "digest", "left_semi")
+        .groupBy("digest")
+        .agg(F.min(seat).alias("seat"))
+        .select("seat.*", "digest", F.col("digest").alias("claimed"))
+    )
+    starts, size = measured_checkpoint(seats, rows=F.count("*"))
+    proofs = _climb(manifest, starts, stored.count(), _tasks_for(size["rows"])).select("leaf", "proof")
+    return unpack(pack(docs, leaf=_hex(leaf)).join(proofs, "leaf", "left"), proof=F.col("proof"))
+
+
+def verify(docs: DataFrame, root: str | None, layout: Layout = Layout()) -> DataFrame:
+    """Add ``verified``: whether a row and its ``proof`` fold to a published ``root``. Nothing is shuffled.
+
+    A null proof or root verifies nothing. Neither does a proof with anything but digests as siblings, for those
+    could spell out a true row around a forged row's digest that its text happens to hold.
+    """
+
+    def is_well_formed(step: Column) -> Column:
+        return F.forall(F.concat(step["before"], step["after"]), lambda sibling: sibling.rlike(r"\A[0-9a-f]{64}\z"))
+
+    def parent(digest: Column, step: Column) -> Column:
+        return F.sha2(F.concat_ws("", step["before"], digest, step["after"]), 256)
+
+    folded = F.aggregate("proof", _hex(layout.leaf()), parent)
+    is_verified = F.forall("proof", is_well_formed) & (folded == F.lit(root))
+    return docs.withColumn("verified", F.coalesce(is_verified, F.lit(False)))
+
+
+def _climb(manifest: Manifest, starts: DataFrame, leaves: int, tasks: int) -> DataFrame:
+    """Climb from some of the manifest's ``leaves``, folding the digest that is ``claimed`` for each."""
     # All leaves meet in the top nodes. Each stripe of leaves gets its own copy of them, so that no join key is hot.
+    spark = starts.sparkSession
     stripe_leaves = max(math.ceil(leaves / (8 * shuffle_partitions(spark))), manifest.layout.fan_out)
     stripes = F.sequence(_div(F.col("first_leaf"), stripe_leaves), _div(F.col("last_leaf"), stripe_leaves))
     steps = spark.sql(
         CLIMB_SQL,
-        leaves=matched.where(F.isnotnull("first_leaf")),
-        inner_nodes=manifest.nodes.where(~is_leaf).withColumn("stripe", F.explode(stripes)).hint("merge"),
+        leaves=starts,
+        inner_nodes=manifest.nodes.where(~F.isnull("children")).withColumn("stripe", F.explode(stripes)).hint("merge"),
         stripe_leaves=stripe_leaves,
-        tasks=_tasks_for(leaves),
+        tasks=tasks,
     )
-    unknown = matched.where(F.isnull("first_leaf")).select("doc_id")
-    results = _proofs(steps, _tasks_for(leaves)).unionByName(unknown, allowMissingColumns=True)
-    return results.withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
+    return _proofs(steps, tasks)
 
 
 def _digests(docs: DataFrame, layout: Layout) -> tuple[DataFrame, int]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwell.llm.documents import ascii_lower
-from meterwell.llm.manifest import Layout, Manifest, audit, build_manifest
+from meterwell.llm.manifest import Layout, Manifest, audit, build_manifest, prove, verify
 from meterwell.llm.reports import manifest_audit
 from meterwell.llm.tables import SCHEMAS, read_corpus_table
 from meterwell.sources.tables import literal_table
@@ -107,6 +107,35 @@ def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, tmp_path):
     assert rows_of(links.groupBy(listed.alias("listed")).count()) == [(True, built.nodes.count() - 1)]
 
 
+def test_a_shard_gets_the_proofs_of_a_plain_loop_and_is_verified_without_the_manifest(spark, odd_corpus, tmp_path):
+    docs, first_proofs = read_corpus_table(spark, odd_corpus, "documents"), {}
+    for row, _, _, proof in plain_proofs(read_rows(odd_corpus, "documents", *FIELDS)):
+        first_proofs.setdefault(row, proof)
+    manifest, stranger = build_manifest(docs), table(spark, [(8, "web", "en", 3, "One")])
+    shard = docs.where("doc_id IS NULL OR doc_id != 2").union(stranger).withColumn("leaf", F.lit("mine"))
+    prove(manifest, shard).write.parquet(str(tmp_path / "shard"))
+
+    received = spark.read.parquet(str(tmp_path / "shard"))
+    checked = verify(received, manifest.root())
+    assert "Exchange" not in physical_plan(checked)
+    assert bag(checked.select(shard.columns)) == bag(shard)
+    for row in checked.collect():
+        expected = first_proofs.get(tuple(row[name] for name in FIELDS))
+        assert (row.proof and [*map(tuple, row.proof)], row.verified) == (expected, expected is not None)
+    assert verify(received.withColumn("source", F.lit("new")), manifest.root()).where("verified").isEmpty()
+    assert all(verify(received, root).where("verified").isEmpty() for root in (sha("another"), None))
+    assert prove(manifest, table(spark, [])).collect() == []
+
+
+def test_a_digest_inside_a_true_text_vouches_for_nothing(spark):
+    forged = (2, None, None, None, "Forged")
+    true = (1, None, None, None, leaf_of(forged))
+    assert fold(leaf_of(forged), [(["1:1---64:"], [])]) == leaf_of(true)
+    proof = F.expr("array(named_struct('before', array('1:1---64:'), 'after', CAST(array() AS array<string>)))")
+    offered = table(spark, [true, forged]).withColumn("proof", F.slice(proof, 1, F.expr("int(doc_id) - 1")))
+    assert rows_of(verify(offered, leaf_of(true)), "doc_id", "verified") == [(1, True), (2, False)]
+
+
 def test_an_empty_corpus_has_no_root_and_vouches_for_nothing(spark):
     manifest = build_manifest(table(spark, []))
     assert manifest.root() is None
