@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwell.plans.cleaning import run_cleaning
 from meterwell.plans.flow import analysis, cleaning, features, volumes, weather
-from meterwell.plans.forecasts import backtest, demand, diagnostics, objects
+from meterwell.plans.forecasts import automatic, backtest, demand, diagnostics, objects
 from meterwell.plans.panel import dataset, fits, mixed, scenarios, targets, trends
 from meterwell.plans.readings import (
     allocation,
@@ -18,6 +18,7 @@ from meterwell.plans.readings import (
     ingest,
     lateness,
     profiles,
+    region_totals,
     register,
     segments,
     settlement,
@@ -100,6 +101,7 @@ _REPORTS = (
     demand.demand_forecast,
     demand.demand_forecast_exog,
     demand.forecast_yearly_error,
+    automatic.demand_forecast_searched,
     backtest.forecast_backtest,
     diagnostics.decompose_stl,
     diagnostics.training_adf_test,
@@ -165,6 +167,8 @@ STORE_REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {"supersede
 JOBS: dict[str, Callable] = {
     "clean": run_cleaning,
     "check-store": drift.run_drift_check,
+    "repair-store": drift.run_store_repair,
+    "region-totals": region_totals.run_region_totals,
     "reset-ledger": incremental.reset_ledger,
     "build-postcodes": postcodes.run_postcode_lookup,
     "import-postcodes": postcodes.run_postcode_import,

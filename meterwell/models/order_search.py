@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import add_up
 from meterwell.models import arima
-from meterwell.models.sarima import TERM_COLUMNS, Sarima
+from meterwell.models.sarima import PREDICTION_COLUMNS, TERM_COLUMNS, Sarima
 from meterwell.operators.differencing import choose_differencing
-from meterwell.operators.series import Series, summarise_per_series
+from meterwell.operators.series import Series, add_per_series, summarise_per_series
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -24,7 +24,7 @@ from meterwell.session import shuffle_partitions
 MAX_ORDERS = {"p": 12, "q": 6, "seasonal_p": 2, "seasonal_q": 2}
 FIRST_CANDIDATES = ((1, 1, 0, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1))
 
-_ORDER_COLUMNS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
+ORDER_COLUMNS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
 
 
 def search_orders(
@@ -55,7 +55,7 @@ def search_orders(
         tried = tried.unionByName(latest)
     # The limits on the orders bound the number of rows per series.
     is_best = F.coalesce(_ranking() == F.min(_ranking()).over(series.whole), F.lit(False))
-    return tried.select(*keys, *_ORDER_COLUMNS, "parameters", "log_likelihood", "aic", is_best.alias("is_best"))
+    return tried.select(*keys, *ORDER_COLUMNS, "parameters", "log_likelihood", "aic", is_best.alias("is_best"))
 
 
 def best_coefficients(df: DataFrame, series: Series, tried: DataFrame, period: int = 12) -> DataFrame:
@@ -65,15 +65,35 @@ def best_coefficients(df: DataFrame, series: Series, tried: DataFrame, period: i
     """
 
     def table(rows: pd.DataFrame) -> list[tuple]:
-        order = arima.Order(*(int(rows[name].iloc[0]) for name in _ORDER_COLUMNS), period)
+        order = _order_of(rows, period)
         model = Sarima(order, ("intercept",) * _intercepts(order))
         return model.term_rows(rows.assign(intercept=1.0), series.value)
 
-    best = tried.where("is_best").select(*series.keys, *_ORDER_COLUMNS)
+    best = tried.where("is_best").select(*series.keys, *ORDER_COLUMNS)
     values = df.select(*series.keys, series.time, series.value).dropna(subset=[series.value])
     return summarise_per_series(values.join(best, list(series.keys)), series, table, TERM_COLUMNS)
 
 
+def best_level_predictions(df: DataFrame, levels: Series, tried: DataFrame, period: int = 12) -> DataFrame:
+    """Add to each series the best order that was ``tried`` on its changes, and that model's predictions of the level.
+
+    One more difference turns a model of the changes into the same model of the level, with a drift for its intercept.
+    So ``y_hat_se`` includes the error that builds up over the horizon. Series without a best order are left out.
+    """
+
+    def predictions(rows: pd.DataFrame) -> dict:
+        order = _order_of(rows, period)
+        model = Sarima(order._replace(d=order.d + 1), ("drift",) * _intercepts(order))
+        return model.predictions(rows.assign(drift=np.arange(len(rows))), levels.value)
+
+    best = tried.where("is_best").select(*levels.keys, *ORDER_COLUMNS)
+    return add_per_series(df.join(best, list(levels.keys)), levels, predictions, PREDICTION_COLUMNS)
+
+
+def _order_of(rows: pd.DataFrame, period: int) -> arima.Order:
+    return arima.Order(*(int(rows[name].iloc[0]) for name in ORDER_COLUMNS), period)
+
+
 def _intercepts(order: arima.Order) -> int:
     return int(order.d + order.seasonal_d == 0)
 
@@ -115,7 +135,7 @@ def _fit_candidates(candidates: DataFrame, period: int) -> DataFrame:
     intercepts = (F.col("d") + F.col("seasonal_d") == 0).cast("int")
     return checkpoint(
         candidates.repartition(shuffle_partitions(candidates.sparkSession))
-        .withColumn("log_likelihood", log_likelihood("values", F.struct(*_ORDER_COLUMNS)))
+        .withColumn("log_likelihood", log_likelihood("values", F.struct(*ORDER_COLUMNS)))
         .withColumn("parameters", add_up(map(F.col, MAX_ORDERS)) + intercepts + 1)
         .withColumn("aic", 2 * F.col("parameters") - 2 * F.col("log_likelihood"))
         .drop("values")

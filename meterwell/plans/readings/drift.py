@@ -1,52 +1,71 @@
-"""Where an incrementally loaded object-year table has drifted from its source.
+"""Where an incrementally loaded object-year table has drifted from its source, and putting it right.
 
 A load never looks at a reading twice, so it misses corrections under a known id, withdrawn readings and changes to
-the postcode lookup. Holding the store against a full export shows whether a reload is worth its cost.
+the postcode lookup. Holding the store against a full export shows whether a repair is worth its cost.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.joins import KeyedBatch
-from meterwell.plans.readings.incremental import OBJECTS, YEARLY_SUMS, unseen_readings
+from meterwell.plans.readings.incremental import (
+    OBJECTS,
+    YEARLY_SUMS,
+    consumption_in,
+    replace_readings,
+    stored_consumption,
+    unseen_readings,
+)
 from meterwell.plans.readings.yearly import ATTRIBUTES, MEASURES, object_years, with_attributes
 from meterwell.reporting import JobResult, count_where, report
 from meterwell.sources.delimited import COMMA, Dialect, read_readings_export
 from meterwell.sources.files import check_unused
 from meterwell.sources.lookups import POSTCODE_LOOKUP
-from meterwell.sources.store import Manifest, Snapshot, Store
+from meterwell.sources.store import Store
 from meterwell.sources.tables import write_table
 
 MISSING, SURPLUS, CHANGED = "missing", "surplus", "changed"
 COMPARED = MEASURES | ATTRIBUTES
+TOLERANCE = 1e-6
 
 
-def find_drift(store: Store, readings: DataFrame, postcodes: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def find_drift(store: Store, readings: DataFrame, postcodes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The object-years that a reload from these readings would alter, with their consumption as stored and after it.
 
     ``status`` tells whether a row is ``missing`` from the store, ``surplus`` in it or ``changed``; for the last,
     ``changed_columns`` names what differs. Sums depend on their order, so they count as equal within a relative or
     absolute ``tolerance``. The store is only read, and the recomputed rows are brought to its buckets.
     """
-    _, each_once = unseen_readings(Snapshot(store, Manifest()), readings)
+    _, each_once = unseen_readings(store.snapshot(0), readings)
     reloaded = KeyedBatch.of(_years_by_object(object_years(each_once, postcodes), "reloaded"), ["object_id"])
     published = store.snapshot()
     stored = with_attributes(*(published.read_beside(table, reloaded) for table in (YEARLY_SUMS, OBJECTS)))
+    return _differences(_years_by_object(stored, "stored"), reloaded.rows, tolerance)
 
-    years = F.array_union(*(F.coalesce(F.map_keys(side), F.array()) for side in ("stored", "reloaded")))
-    old, new = F.col("old"), F.col("new")
-    names = (F.when(_differ(old[name], new[name], kind, tolerance), name) for name, kind in COMPARED.items())
-    status = F.when(old.isNull(), MISSING).when(new.isNull(), SURPLUS).when(F.col("changed_columns") != "", CHANGED)
-    return (
-        _years_by_object(stored, "stored")
-        .join(reloaded.rows, "object_id", "full")
-        .withColumn("year", F.explode(years))
-        .withColumns({"old": F.try_element_at("stored", "year"), "new": F.try_element_at("reloaded", "year")})
-        .withColumn("changed_columns", F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *names)))
-        .withColumns({"status": status, "stored_consumption": old["consumption"], "consumption": new["consumption"]})
-        .select("object_id", "year", "status", "changed_columns", "stored_consumption", "consumption")
-        .where(F.isnotnull("status"))
-    )
+
+def repair_store(
+    store: Store, readings: DataFrame, postcodes: DataFrame, run_date: date, log_path: str, max_lost_share: float = 0.01
+) -> JobResult:
+    """Make the store agree with a full export, and list at a new ``log_path`` what that alters, as :func:`find_drift`.
+
+    The new table is written, compared with the old one and only then published, so readers see either whole. If more
+    than ``max_lost_share`` of the stored object-years would go, the export or the lookup is taken to be incomplete:
+    the log is kept, the store stays as it was and a ``ValueError`` is raised.
+
+    The ledger keeps its ids, so a withdrawn reading does not come back with an old delivery. The export must therefore
+    be at least as recent as the last load.
+    """
+    check_unused(store.spark, log_path)
+    with store.change() as change:
+        stored = consumption_in(store.snapshot(change.manifest.version))
+        replace_readings(change, readings, postcodes, run_date)
+        reloaded = _years_by_object(consumption_in(change), "reloaded")
+        counts = _count_statuses(write_table(_differences(_years_by_object(stored, "stored"), reloaded), log_path))
+        if counts[SURPLUS] and counts[SURPLUS] > max_lost_share * (rows := stored.count()):
+            raise ValueError(f"The repair would drop {counts[SURPLUS]} of {rows} object-years; see {log_path}")
+    return report("store repair", stored_consumption(store), counts)
 
 
 def run_drift_check(
@@ -57,11 +76,34 @@ def run_drift_check(
     ``store_dir`` is that of the recurring run, whose present postcode lookup is used. ``output_path`` must be new.
     """
     check_unused(spark, output_path)
+    drift = write_table(find_drift(*_inputs(spark, export_path, store_dir, dialect)), output_path)
+    return report("drift check", drift, _count_statuses(drift))
+
+
+def run_store_repair(
+    spark: SparkSession,
+    export_path: str,
+    store_dir: str,
+    log_path: str,
+    run_date: date | None = None,
+    max_lost_share: float = 0.01,
+    dialect: Dialect = COMMA,
+) -> JobResult:
+    """Take corrections, withdrawals and a changed postcode lookup into a store, from a full readings export.
+
+    ``store_dir`` is that of the recurring run. The altered object-years are listed at ``log_path``, which must be new.
+    Nothing is published if more than ``max_lost_share`` of the stored object-years would go.
+    """
+    inputs = _inputs(spark, export_path, store_dir, dialect)
+    return repair_store(*inputs, run_date or date.today(), log_path, max_lost_share)
+
+
+def _inputs(
+    spark: SparkSession, export_path: str, store_dir: str, dialect: Dialect
+) -> tuple[Store, DataFrame, DataFrame]:
     readings = read_readings_export(spark, export_path, dialect)
     postcodes = POSTCODE_LOOKUP.load(spark, f"{store_dir}/lookups/postcodes")
-    drift = write_table(find_drift(Store(spark, f"{store_dir}/consumption"), readings, postcodes), output_path)
-    counts = count_where(drift, **{status: F.col("status") == status for status in (MISSING, SURPLUS, CHANGED)})
-    return report("drift check", drift, counts)
+    return Store(spark, f"{store_dir}/consumption"), readings, postcodes
 
 
 def _years_by_object(table: DataFrame, name: str) -> DataFrame:
@@ -71,7 +113,27 @@ def _years_by_object(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _differences(stored: DataFrame, reloaded: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    years = F.array_union(*(F.coalesce(F.map_keys(side), F.array()) for side in ("stored", "reloaded")))
+    old, new = F.col("old"), F.col("new")
+    names = (F.when(_differ(old[name], new[name], kind, tolerance), name) for name, kind in COMPARED.items())
+    status = F.when(old.isNull(), MISSING).when(new.isNull(), SURPLUS).when(F.col("changed_columns") != "", CHANGED)
+    return (
+        stored.join(reloaded, "object_id", "full")
+        .withColumn("year", F.explode(years))
+        .withColumns({"old": F.try_element_at("stored", "year"), "new": F.try_element_at("reloaded", "year")})
+        .withColumn("changed_columns", F.when(old.isNotNull() & new.isNotNull(), F.concat_ws(",", *names)))
+        .withColumns({"status": status, "stored_consumption": old["consumption"], "consumption": new["consumption"]})
+        .select("object_id", "year", "status", "changed_columns", "stored_consumption", "consumption")
+        .where(F.isnotnull("status"))
+    )
+
+
 def _differ(old: Column, new: Column, kind: str, tolerance: float) -> Column:
     if kind == "double":
         return F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new), F.lit(1.0))
     return ~old.eqNullSafe(new)
+
+
+def _count_statuses(drift: DataFrame) -> dict[str, int]:
+    return count_where(drift, **{status: F.col("status") == status for status in (MISSING, SURPLUS, CHANGED)})

@@ -45,8 +45,14 @@ def load_readings(store: Store, offered: DataFrame, postcodes: DataFrame, run_da
 
 def stored_consumption(store: Store) -> DataFrame:
     """The object-year table as last published."""
-    published = store.snapshot()
-    return yearly.with_attributes(published.read(YEARLY_SUMS), published.read(OBJECTS))
+    return consumption_in(store.snapshot())
+
+
+def consumption_in(snapshot: Snapshot, objects: KeyedBatch | None = None) -> DataFrame:
+    """The object-year table of a snapshot, or the part of it that belongs to some objects."""
+    tables = YEARLY_SUMS, OBJECTS
+    halves = (snapshot.read(table) if objects is None else snapshot.find(table, objects) for table in tables)
+    return yearly.with_attributes(*halves)
 
 
 def reset_ledger(spark: SparkSession, store_dir: str) -> None:
@@ -68,6 +74,17 @@ def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run
     return counts
 
 
+def replace_readings(change: Change, export: DataFrame, postcodes: DataFrame, run_date: date) -> None:
+    """Compute the sums anew from a full export. The ledger keeps its ids and dates, and gains the unseen ids."""
+    for table in (YEARLY_SUMS, OBJECTS):
+        change.clear(table)
+    ids, each_once = unseen_readings(change.store.snapshot(0), export)
+    if ids:
+        _add_to_sums(change, each_once, postcodes)
+        if new_ids := KeyedBatch.of(change.absent(LEDGER, ids), LEDGER.key):
+            _enter(change, new_ids, run_date)
+
+
 def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> None:
     """Enter the unseen ids in the ledger, and do nothing else."""
     new_ids, _ = unseen_readings(change, offered)

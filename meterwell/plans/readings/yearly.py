@@ -104,14 +104,19 @@ def is_anonymised() -> Column:
     return F.col("region") == ANONYMISED_REGION
 
 
-def region_year_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects and their consumption per region and year, without the anonymised ones."""
-    located = yearly_object_consumption(spark, data_dir).where(~is_anonymised())
+def region_years(table: DataFrame) -> DataFrame:
+    """Total an object-year table per region and year, leaving out the anonymised objects."""
+    located = table.where(~is_anonymised())
     return located.groupBy("region", "year").agg(
         F.count("*").alias("objects"), F.sum("consumption").alias("consumption")
     )
 
 
+def region_year_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects and their consumption per region and year, without the anonymised ones."""
+    return region_years(yearly_object_consumption(spark, data_dir))
+
+
 def anonymised_mean_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yearly use of anonymised objects beside that of the rest, to show what leaving them out costs."""
 

@@ -93,9 +93,9 @@ class Store:
         self.root = root
         self.max_layers = max_layers
 
-    def manifest(self) -> Manifest:
-        """The latest manifest, or an empty one for a store that does not exist yet."""
-        version = self._latest_version()
+    def manifest(self, version: int | None = None) -> Manifest:
+        """A manifest, by default the latest. Version 0 is that of a store that does not exist yet."""
+        version = self._latest_version() if version is None else version
         if not version:
             return Manifest()
         fields = json.loads(files.read_text(self.spark, self._manifest_path(version)))
@@ -104,9 +104,9 @@ class Store:
         layers = {name: [Layer(*layer) for layer in listed] for name, listed in fields.pop("layers").items()}
         return Manifest(layers=layers, **fields)
 
-    def snapshot(self) -> "Snapshot":
-        """All tables as last published."""
-        return Snapshot(self, self.manifest())
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """All tables as last published, or as of an earlier version for as long as its folders are kept."""
+        return Snapshot(self, self.manifest(version))
 
     def read(self, table: StoredTable) -> DataFrame:
         """The table as last published; empty, with its schema, if it never was."""
@@ -164,6 +164,12 @@ class Snapshot:
         """The batch's rows whose key the table lacks, found in the same way."""
         return batch.rows.join(batch.narrow(self._scan_for(table, batch)), list(batch.keys), "left_anti")
 
+    def written_since(self, table: StoredTable, earlier: "Snapshot") -> DataFrame | None:
+        """The keys in the layers that ``earlier`` lacked, with repeats; ``None`` if no layer of then is left."""
+        layers = self._layers(table)
+        added = [layer for layer in layers if layer not in earlier._layers(table)]
+        return self._scan(table, added).select(*table.key) if len(added) < len(layers) else None
+
     def _scan_for(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
         """A table that the batch dwarfs is spread out after all, or its few buckets would hold up the whole batch."""
         layers = self._layers(table)

@@ -5,16 +5,17 @@ from datetime import date
 import pytest
 
 from meterwell.cli import main
-from meterwell.plans.readings.drift import find_drift
-from meterwell.plans.readings.incremental import load_readings
+from meterwell.plans.readings.drift import find_drift, repair_store
+from meterwell.plans.readings.incremental import LEDGER, load_readings, stored_consumption
+from meterwell.plans.readings.yearly import object_years
 from meterwell.sources import store as stores
 from meterwell.sources.lookups import POSTCODE_LOOKUP
 from meterwell.sources.store import Store
 from meterwell.sources.tables import SCHEMAS, literal_table, read_table
-from tests.support import physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from tests.test_incremental import shuffled_scans
 
-MONDAY = date(2020, 1, 6)
+MONDAY, FRIDAY = date(2020, 1, 6), date(2020, 1, 10)
 
 
 @pytest.fixture
@@ -70,3 +71,44 @@ def test_the_command_finds_everything_missing_from_a_new_store(spark, tmp_path,
     assert rows_of(spark.read.parquet(output)) == [("a", 2015, "missing", None, None, 10.0)]
     with pytest.raises(FileExistsError):
         main(["check-store", export, str(tmp_path), output])
+
+
+def test_a_repair_alters_what_the_check_found_in_one_version(spark, store, tmp_path):
+    same, moved, withdrawn = (1, "a", 2015, 10.0, 0), (2, "moved", 2015, 10.0, 1), (4, "gone", 2016, 30.0, 0)
+    loaded = readings(spark, same, moved, (3, "a", 2016, 1e18, 0), withdrawn)
+    load_readings(store, loaded, lookup(spark, "North", "East"), MONDAY)
+    export = readings(spark, same, same, moved, (3, "a", 2016, 2.5, 0), (5, "a", 2017, 40.0, 0))
+    postcodes, log_path = lookup(spark, "North", "West"), str(tmp_path / "log")
+    foreseen = rows_of(find_drift(store, export, postcodes))
+
+    repair = repair_store(store, export, postcodes, FRIDAY, log_path, max_lost_share=0.25)
+    assert repair.counts == {"missing": 1, "surplus": 1, "changed": 2}
+    assert rows_of(spark.read.parquet(log_path)) == foreseen
+    assert_same_rows(repair.table, object_years(export.distinct(), postcodes))
+    assert rows_of(store.read(LEDGER)) == [(1, MONDAY), (2, MONDAY), (3, MONDAY), (4, MONDAY), (5, FRIDAY)]
+    assert store.manifest().version == 2
+
+    later = load_readings(store, readings(spark, withdrawn, (6, "a", 2016, 5.0, 0)), postcodes, FRIDAY).table
+    assert rows_of(later.where("year = 2016"), "object_id", "consumption") == [("a", 7.5)]
+
+
+@pytest.mark.parametrize("delivered", [0, 2])
+def test_a_cut_off_export_is_refused_and_leaves_the_store_alone(spark, store, tmp_path, delivered):
+    given, postcodes = [(number, str(number), 2015, 10.0, 0) for number in range(4)], lookup(spark, "North")
+    before, log_path = rows_of(load_readings(store, readings(spark, *given), postcodes, MONDAY).table), tmp_path / "log"
+    with pytest.raises(ValueError, match=f"drop {4 - delivered} of 4"):
+        repair_store(store, readings(spark, *given[:delivered]), postcodes, FRIDAY, str(log_path), max_lost_share=0.25)
+    assert (store.manifest().version, rows_of(stored_consumption(store))) == (1, before)
+    assert rows_of(spark.read.parquet(str(log_path)), "status") == [("surplus",)] * (4 - delivered)
+
+
+def test_the_repair_command_fills_a_new_store(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("meterwell.cli.build_session", lambda: spark)
+    export, log_path = str(tmp_path / "export"), str(tmp_path / "log")
+    readings(spark, (1, "a", 2015, 10.0, 0)).selectExpr("0 AS row_number", "*").write.csv(export, header=True)
+    POSTCODE_LOOKUP.save(lookup(spark, "North"), str(tmp_path / "lookups" / "postcodes"))
+    main(["repair-store", export, str(tmp_path), log_path, "--run-date", FRIDAY.isoformat()])
+    assert rows_of(stored_consumption(store), "object_id", "consumption", "region") == [("a", 10.0, "North")]
+    assert rows_of(store.read(LEDGER)) == [(1, FRIDAY)]
+    with pytest.raises(FileExistsError):
+        main(["repair-store", export, str(tmp_path), log_path])
