@@ -7,12 +7,15 @@ alike and rounded to a few bits.
 Only these codes meet in the tiles of index blocks and query batches, both dealt by a hash of the id. A first look
 at the tiles gives each query a bar: the k-th largest lower bound over the whole index. A second picks the entries
 whose upper bound reaches it. Those alone are scored exactly, for which the vectors are shuffled a single time.
+A task then holds one shard of vectors, while the queries that chose from it stream past.
 """
 
 import math
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,12 @@ from meterwell.session import shuffle_partitions
 MIN_CODE_BITS = 512
 QUERY_BITS = 4
 
+# A tile's task holds a byte or two for each pair of query and entry that it picks, and near copies are all picked.
+MAX_TILE_PAIRS = 1 << 27
+
+_LISTS_AT_ONCE = 2048
 _TILE = ("dimensions", "block", "batch")
+_SHARD = ("dimensions", "shard")
 _INDEX_SCHEMA = "code binary, scale double, shift double, error double"
 _QUERY_SCHEMA = "planes binary, low double, step double, radius double"
 _CHOSEN_SCHEMA = "query_id long, shard int, vec_ids binary"
@@ -97,7 +105,7 @@ def search(
 
     A block of codes, a batch of queries and a shard of vectors each take up to about ``block_values`` 32-bit values.
     Tiles are cut smaller to occupy more tasks, but to no less work than ``batch_queries`` have with an uncut block.
-    The result depends on neither.
+    No tile has more than about ``MAX_TILE_PAIRS``. The result depends on none of these.
     """
     asked = checkpoint(_usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     spaces, tasks = index.spaces, shuffle_partitions(queries.sparkSession)
@@ -106,9 +114,11 @@ def search(
     for dimensions in asked_rows.keys() & spaces.keys():
         space, rows = spaces[dimensions], asked_rows[dimensions]
         codes_per_block = 32 * block_values / space.bits
-        shards[dimensions] = math.ceil(space.rows * dimensions / block_values)
         tiles = min(tasks, math.ceil(space.rows / codes_per_block) * rows / batch_queries)
+        tiles = max(tiles, space.rows * rows / MAX_TILE_PAIRS)
         blocks[dimensions], batches[dimensions] = tile_counts(space.rows, rows * QUERY_BITS, codes_per_block, tiles)
+        # With a multiple of the blocks, every shard lies within one block and so gets a query at most once.
+        shards[dimensions] = blocks[dimensions] * math.ceil(space.rows * dimensions / block_values / blocks[dimensions])
     entries = _tiled(index.codes.withColumn("shard", _dealt(shards)), own=("block", blocks), other=("batch", batches))
 
     def over_tiles(coded: DataFrame, look: Callable, schema: str) -> DataFrame:
@@ -123,15 +133,11 @@ def search(
     bars = lower_bounds.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("bar"))
     chosen = over_tiles(coded.join(bars, "vec_id"), _reaching_the_bar, _CHOSEN_SCHEMA)
 
-    of_vectors, of_chosen = (
-        side.groupBy("dimensions", "shard")
-        for side in (
-            _with_length(index.vectors).withColumn("shard", _dealt(shards)).where(F.isnotnull("shard")),
-            chosen.join(_with_length(asked).withColumnRenamed("vec_id", "query_id"), "query_id"),
-        )
-    )
-    found = of_vectors.cogroup(of_chosen).applyInArrow(lambda shard, lists: _rerank(shard, lists, k), _FOUND_SCHEMA)
-    return _best(found, k)
+    vectors = _with_length(index.vectors).withColumn("shard", _dealt(shards)).where(F.isnotnull("shard"))
+    lists = chosen.join(_with_length(asked).withColumnRenamed("vec_id", "query_id"), "query_id")
+    both = vectors.unionByName(lists, allowMissingColumns=True).repartition(max([tasks, *shards.values()]), *_SHARD)
+    vectors_first = both.withColumn("is_list", F.isnotnull("query_id")).sortWithinPartitions(*_SHARD, "is_list")
+    return _best(vectors_first.mapInArrow(lambda rows: _rerank_shards(rows, k), _FOUND_SCHEMA), k)
 
 
 def tile_counts(entry_codes: int, query_codes: int, codes_per_part: float, tiles: float) -> tuple[int, int]:
@@ -288,13 +294,31 @@ def _without_spare_copies(block: pa.Table, kept: int) -> pa.Table:
     return block.filter(ids_so_far - ids_so_far[np.searchsorted(digests, digests)] < kept)
 
 
-def _rerank(shard: pa.Table, lists: pa.Table, k: int) -> pa.Table:
-    """Score each query's chosen entries of this shard exactly, and keep its ``k`` best."""
-    if not len(lists):
-        return _found_table([])
-    shard, dimensions, found = shard.sort_by("vec_id"), lists["dimensions"][0].as_py(), []
-    ids = shard["vec_id"].to_numpy()
-    vectors, asked = (_matrix(side["embedding"].combine_chunks(), dimensions) for side in (shard, lists))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches wherever the length, the shard or the kind of row changes, and name each part by these."""
+    for batch in filter(len, batches):
+        keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in (*_SHARD, "is_list")])
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tuple(keys[start]), batch.slice(start, end - start)
+
+
+def _rerank_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Hold each shard's vectors in turn, and score the lists that follow them a few at a time."""
+    for (dimensions, _, is_list), runs in groupby(_runs(batches), itemgetter(0)):
+        parts = map(itemgetter(1), runs)
+        if not is_list:
+            shard = pa.Table.from_batches(parts).sort_by("vec_id")
+            ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"].combine_chunks(), dimensions)
+            continue
+        for lists in parts:
+            for start in range(0, len(lists), _LISTS_AT_ONCE):
+                yield from _rerank(ids, vectors, lists.slice(start, _LISTS_AT_ONCE), k).to_batches()
+
+
+def _rerank(ids: np.ndarray, vectors: np.ndarray, lists: pa.RecordBatch, k: int) -> pa.Table:
+    """Score each query's chosen entries of a shard exactly, and keep its ``k`` best. The ids are in order."""
+    asked, found = _matrix(lists["embedding"], vectors.shape[1]), []
     chosen = map(_unpacked, each_value(lists["vec_ids"]))
     for query_id, query, listed in zip(lists["query_id"].to_numpy(), asked, chosen, strict=True):
         starts, ends = (np.searchsorted(ids, listed, side) for side in ("left", "right"))

@@ -2,6 +2,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meterwell.llm import neighbours
@@ -95,3 +96,26 @@ def test_the_most_extreme_ids_are_found(spark):
     vectors = literal_table(spark, [(vec_id, [1.0, 2.0]) for vec_id in [0, *ids]], SCHEMA)
     found = neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id = 0"))
     assert rows_of(found, "rank", "vec_id") == list(enumerate(ids, start=1))
+
+
+def test_a_shard_answers_its_first_queries_before_it_reads_the_others():
+    def rows(vec_ids, query_id):
+        shared = {"dimensions": 2, "shard": 0, "query_id": query_id, "is_list": query_id is not None}
+        listed = neighbours._packed(np.array([1, 2]))
+        return pa.RecordBatch.from_pylist(
+            [shared | {"vec_id": vec_id, "embedding": [float(vec_id), 1.0], "vec_ids": listed} for vec_id in vec_ids]
+        )
+
+    arriving = iter([rows([3, 2], None), rows([1], None), *(rows([5], query_id) for query_id in range(100))])
+    first = next(neighbours._rerank_shards(arriving, k=1))
+    assert first.to_pylist() == [{"query_id": 0, "vec_id": 2, "score": 11.0}]
+    assert len(list(arriving)) == 99
+
+
+def test_the_bound_on_a_tile_changes_no_result(spark, configure, monkeypatch):
+    vectors = literal_table(spark, enumerate(np.random.default_rng(3).normal(size=(200, 16)).tolist()), SCHEMA)
+    index = neighbours.build_index(vectors)
+    expected = rows_of(neighbours.search(index, vectors, k=3))
+    monkeypatch.setattr(neighbours, "MAX_TILE_PAIRS", 2000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "37"})
+    assert rows_of(neighbours.search(index, vectors, k=3)) == expected
