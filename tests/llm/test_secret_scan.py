@@ -32,7 +32,7 @@ PATTERNS = st.recursive(
 
 def backtracking_spans(text):
     spans = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(BACKTRACKING_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -96,3 +96,9 @@ def test_published_formats_are_found_without_their_context(spark):
     text = " ñ ".join(map("".join, secrets.values())) + " ghp_short https://example.com/a@b"
     found = find_secrets(documents(spark, [text])).first().secrets
     assert [(kind, text[start:end]) for kind, start, end in found] == [(kind, s) for kind, (_, s) in secrets.items()]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    texts = ["é Token = 'ZZZZZZZZ'", "password = ZZZZZZZ", "secret:" + "f" * 32]
+    found = Scanner(BASE_RULES).scan([text.encode() for text in texts])
+    assert found == [[("assign", 2, 19)], [], [("assign", 0, 39), ("hex", 7, 39)]]
