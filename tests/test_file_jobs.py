@@ -1,5 +1,6 @@
 """Jobs on raw files. All file contents are made up for the tests, the damaged ones included."""
 
+import gzip
 import json
 import math
 from calendar import monthrange
@@ -225,6 +226,16 @@ def test_few_intervals_still_give_all_shards_and_a_shard_splits_over_tasks(spark
     assert run_daily_rates(spark, data_dir, output, shards=1).table.rdd.getNumPartitions() > 1
 
 
+def test_the_monthly_summary_keeps_every_daily_row_in_little_space(spark, data_dir, output):
+    months = REPORTS["daily_postcode_consumption"](spark, data_dir, output)
+    stored = [shard.read_bytes() for shard in Path(output).glob("*.csv.gz")]
+    texts = list(map(gzip.decompress, stored))
+    assert {text.partition(b"\n")[0] for text in texts} == {b"day,object_type,postcode,avg_day"}
+    assert sum(text.count(b"\n") - 1 for text in texts) == sum(row.day_rows for row in months.collect()) == 377
+    assert len(list(Path(output).glob("part-*"))) == 50
+    assert 4 * sum(map(len, stored)) < sum(map(len, texts))
+
+
 def test_reversed_readings_are_set_aside(spark, data_dir, output):
     assert rows_of(conserving_allocation(spark, data_dir, output), "year", "consumption") == [(2018, 184), (2019, 181)]
     assert rows_of(spark.read.parquet(output), "reading_id") == [(2,)]
