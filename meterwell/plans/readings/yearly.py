@@ -1,7 +1,7 @@
 """Consumption per object and calendar year.
 
 The table has two halves: sums per object and year, and attributes per object. Both are aggregates
-that Spark combines before the shuffle, so an object with very many readings is no burden, and both can
+that are taken in parts first, so an object with very many readings is no burden, and both can
 be merged with the same aggregates of later readings, which is what incremental loads do.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import total
 from meterwell.operators.intervals import DayCount, Grain, allocate, daily_rate, has_dates
+from meterwell.operators.partitioning import PART, in_parts, tasks_for_files
 from meterwell.plans.readings.rules import with_region
 from meterwell.plans.scope import ANONYMISED_REGION, FIRST_DAY
 from meterwell.reporting import JobResult, report, watch
@@ -40,6 +41,14 @@ def earliest_attributes() -> list[Column]:
     return [F.min(name).alias(name) for name in ATTRIBUTES]
 
 
+def first_sightings() -> list[Column]:
+    """The first known ``value`` of every attribute, paired with the ``reading_id`` that gave it."""
+    return [
+        F.min(F.when(F.isnotnull(name), F.struct("reading_id", F.col(name).alias("value")))).alias(name)
+        for name in ATTRIBUTES
+    ]
+
+
 def yearly_sums(usable: DataFrame) -> DataFrame:
     """Cut the readings at each New Year and sum the pieces' rates, days and volumes per object and year."""
     return yearly_pieces(usable).groupBy("object_id", "year").agg(*summed_measures())
@@ -76,14 +85,26 @@ def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     One pass gives both halves. Readings without a piece share a null year, which only passes on their attributes,
     and the window over an object sees no more than one row per year.
     """
-    pieces = yearly_pieces(with_region(readings, postcodes).where(is_usable()), keep_empty=True)
-    years = _with_sightings(pieces).groupBy("object_id", "year").agg(*summed_measures(), *earliest_attributes())
+    tasks, usable = tasks_for_files(readings), with_region(readings, postcodes).where(is_usable())
+    years = (
+        yearly_pieces(in_parts(usable, ["object_id"], tasks), keep_empty=True)
+        .groupBy("object_id", PART, "year")
+        .agg(*summed_measures(), *first_sightings())
+        .repartition(tasks, "object_id")
+        .groupBy("object_id", "year")
+        .agg(*summed_measures(), *earliest_attributes())
+    )
     earliest = {name: F.min(name).over(Window.partitionBy("object_id")).value for name in ATTRIBUTES}
     return years.withColumns(earliest).where(F.isnotnull("year"))
 
 
 def run_yearly_consumption(
-    spark: SparkSession, export_path: str, lookup_path: str, output_path: str, dialect: Dialect = COMMA
+    spark: SparkSession,
+    export_path: str,
+    lookup_path: str,
+    output_path: str,
+    dialect: Dialect = COMMA,
+    compression: str = "none",
 ) -> JobResult:
     """Turn a full readings export into the object-year table, written as CSV."""
     readings, dropped = watch(
@@ -91,7 +112,7 @@ def run_yearly_consumption(
         null_start_dates=F.isnull("start_date"),
         null_end_dates=F.isnull("end_date"),
     )
-    stored = write_result_csv(object_years(readings, POSTCODE_LOOKUP.load(spark, lookup_path)), output_path)
+    stored = write_result_csv(object_years(readings, POSTCODE_LOOKUP.load(spark, lookup_path)), output_path, compression)
     return report("yearly consumption", stored, dropped.get)
 
 
