@@ -44,3 +44,12 @@ def in_parts(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     An aggregate by both combines as much as one before the shuffle would, and spreads a hot key as widely.
     """
     return df.withColumn(PART, F.spark_partition_id()).repartition(tasks, *keys, PART)
+
+
+def has_crowded_key(df: DataFrame, key: str, rows: int) -> bool:
+    """Whether one value of the key may fill more than a task with some of so many rows. It only chooses a plan."""
+    if rows <= ROWS_PER_TASK:
+        return False
+    share = min(1000 / ROWS_PER_TASK, 1.0)
+    sizes = df.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    return not sizes.where(F.col("count") > share * ROWS_PER_TASK).isEmpty()

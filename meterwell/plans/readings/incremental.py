@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwell.operators.intervals import has_dates
+from meterwell.functions.numeric import total
 from meterwell.operators.joins import KeyedBatch
+from meterwell.operators.partitioning import has_crowded_key, tasks_for_rows
 from meterwell.plans.readings import yearly
-from meterwell.plans.readings.rules import with_region
 from meterwell.reporting import JobResult, report
 from meterwell.scratch import measured_checkpoint
 from meterwell.session import side_by_side
@@ -68,8 +68,11 @@ def merge_readings(change: Change, offered: DataFrame, postcodes: DataFrame, run
     new_ids, fresh = unseen_readings(change, offered)
     if not new_ids:
         return {"new_readings": 0, "null_dates": 0, "unmapped_readings": 0}
+    crowded = has_crowded_key(offered, "object_id", len(new_ids))
     counts, _ = side_by_side(
-        offered.sparkSession, lambda: _add_to_sums(change, fresh, postcodes), lambda: _enter(change, new_ids, run_date)
+        offered.sparkSession,
+        lambda: _add_to_sums(change, fresh, postcodes, len(new_ids), crowded),
+        lambda: _enter(change, new_ids, run_date),
     )
     return counts
 
@@ -80,7 +83,7 @@ def replace_readings(change: Change, export: DataFrame, postcodes: DataFrame, ru
         change.clear(table)
     ids, each_once = unseen_readings(change.store.snapshot(0), export)
     if ids:
-        _add_to_sums(change, each_once, postcodes)
+        _add_to_sums(change, each_once, postcodes, len(ids), has_crowded_key(export, "object_id", len(ids)))
         if new_ids := KeyedBatch.of(change.absent(LEDGER, ids), LEDGER.key):
             _enter(change, new_ids, run_date)
 
@@ -99,14 +102,17 @@ def unseen_readings(snapshot: Snapshot, offered: DataFrame) -> tuple[KeyedBatch,
     """
     key = ["processed_id"]
     offered = offered.withColumnRenamed("reading_id", "processed_id")
-    new_ids = offered_ids = KeyedBatch.of(offered.groupBy(*key).count(), key, most_copies=F.max("count"))
+    offered_ids = KeyedBatch.of(offered.select(*key), key)
     if offered_ids and not snapshot.is_blank(LEDGER):
-        new_ids = KeyedBatch.of(snapshot.absent(LEDGER, offered_ids), key)
+        unseen = snapshot.absent(LEDGER, offered_ids)
+    else:
+        unseen = offered_ids.rows.repartition(tasks_for_rows(offered.sparkSession, len(offered_ids)), *key)
+    new_ids = KeyedBatch.of(unseen.groupBy(*key).count(), key, readings=F.sum("count"))
     if not new_ids:
         fresh = offered.limit(0)
     else:
-        fresh = offered if len(new_ids) == len(offered_ids) else new_ids.matches_in(offered)
-        fresh = fresh.dropDuplicates(key) if offered_ids.measures["most_copies"] > 1 else fresh
+        fresh = offered if new_ids.measures["readings"] == len(offered_ids) else new_ids.sift(offered)
+        fresh = fresh.dropDuplicates(key) if new_ids.measures["readings"] > len(new_ids) else fresh
     return new_ids, fresh.withColumnRenamed("processed_id", "reading_id")
 
 
@@ -114,14 +120,13 @@ def _enter(change: Change, new_ids: KeyedBatch, run_date: date) -> None:
     change.add(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)), len(new_ids))
 
 
-def _add_to_sums(change: Change, fresh: DataFrame, postcodes: DataFrame) -> dict[str, int]:
-    located, counts = measured_checkpoint(
-        with_region(fresh, postcodes, "left"),
-        new_readings=F.count("*"),
-        null_dates=F.count_if(F.isnull("start_date")) + F.count_if(F.isnull("end_date")),
-        unmapped_readings=F.count_if(has_dates() & F.isnull("region")),
+def _add_to_sums(change: Change, fresh: DataFrame, postcodes: DataFrame, size: int, crowded: bool) -> dict[str, int]:
+    """Bring the readings to their objects' buckets, from where both tables are written without another shuffle."""
+    buckets = change.shared_buckets([YEARLY_SUMS, OBJECTS], size)
+    summaries, counts = measured_checkpoint(
+        yearly.object_summaries(fresh, postcodes, buckets, crowded), **{name: total(name) for name in yearly.COUNTS}
     )
-    usable = located.where(yearly.is_usable())
-    halves = [(YEARLY_SUMS, yearly.yearly_sums(usable)), (OBJECTS, yearly.first_attributes(usable))]
-    change.add_together(halves, counts["new_readings"])
+    usable = summaries.where("usable")
+    halves = [(YEARLY_SUMS, usable.select("object_id", F.inline("years"))), (OBJECTS, usable)]
+    change.add_together(halves, size, dealt_to=buckets)
     return counts

@@ -26,6 +26,7 @@ ATTRIBUTES = {
     "object_type": "string",
     "region": "string",
 }
+COUNTS = ("new_readings", "null_dates", "unmapped_readings")
 
 
 def is_usable() -> Column:
@@ -49,29 +50,12 @@ def first_sightings() -> list[Column]:
     ]
 
 
-def yearly_sums(usable: DataFrame) -> DataFrame:
-    """Cut the readings at each New Year and sum the pieces' rates, days and volumes per object and year."""
-    return yearly_pieces(usable).groupBy("object_id", "year").agg(*summed_measures())
-
-
-def first_attributes(usable: DataFrame) -> DataFrame:
-    """Each object's first known ``value`` of every attribute, paired with the ``reading_id`` that gave it."""
-    return _with_sightings(usable).groupBy("object_id").agg(*earliest_attributes())
-
-
 def yearly_pieces(usable: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per reading and ``year`` from 2010, with that piece's rate, days and volume."""
     pieces = allocate(usable, Grain.YEAR, DayCount.PERIOD_END, FIRST_DAY, keep_empty)
     return pieces.withColumns({"year": F.year("piece_start"), "consumption_per_day": daily_rate()})
 
 
-def _with_sightings(usable: DataFrame) -> DataFrame:
-    sightings = {
-        name: F.when(F.col(name).isNotNull(), F.struct("reading_id", F.col(name).alias("value"))) for name in ATTRIBUTES
-    }
-    return usable.withColumns(sightings)
-
-
 def with_attributes(sums: DataFrame, attributes: DataFrame) -> DataFrame:
     """Put the two halves of the table together."""
     # Every object has attributes; Spark drops a left join, unlike an inner one, when none is asked for.
@@ -98,6 +82,37 @@ def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     return years.withColumns(earliest).where(F.isnotnull("year"))
 
 
+def object_summaries(readings: DataFrame, postcodes: DataFrame, tasks: int, crowded: bool) -> DataFrame:
+    """Both halves as one row per object, dealt to ``tasks`` by its id: its ``years`` and its first sightings.
+
+    The readings are shuffled once, unless an object is ``crowded`` with more than a task should take. Each row also
+    has the ``COUNTS`` of its readings. Rows that are not ``usable`` hold nothing of meaning but those.
+    """
+    usable, year, keys = F.col("usable"), F.col("year"), ("object_id", "usable")
+    marked = with_region(readings, postcodes, "left").withColumns(
+        {
+            "usable": is_usable(),
+            "null_dates": F.isnull("start_date").cast("int") + F.isnull("end_date").cast("int"),
+            "unmapped_readings": (has_dates() & F.isnull("region")).cast("int"),
+        }
+    )
+    # An unusable reading travels along as a single piece, under one of many names, only to be counted.
+    name = F.pmod(F.hash("reading_id"), F.lit(16 * tasks)).cast("string")
+    stand_ins = {"object_id": name, "start_date": F.lit(FIRST_DAY), "end_date": F.lit(FIRST_DAY)}
+    rows = marked.withColumns({key: F.when(usable, F.col(key)).otherwise(value) for key, value in stand_ins.items()})
+    is_last_piece = year.isNull() | (year == F.year("end_date"))
+    counts = [F.sum(count).alias(count) for count in COUNTS]
+    years = (
+        yearly_pieces(rows if crowded else rows.repartition(tasks, "object_id"), keep_empty=True)
+        .withColumn("new_readings", is_last_piece.cast("int"))
+        .groupBy(*keys, year)
+        .agg(*summed_measures(), *first_sightings(), *counts)
+    )
+    listed = F.collect_list(F.when(year.isNotNull(), F.struct(year, *MEASURES))).alias("years")
+    dealt = years.repartition(tasks, "object_id") if crowded else years
+    return dealt.groupBy(*keys).agg(listed, *earliest_attributes(), *counts)
+
+
 def run_yearly_consumption(
     spark: SparkSession,
     export_path: str,

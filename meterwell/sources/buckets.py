@@ -31,6 +31,7 @@ class Bucketing:
         Given the expected number of distinct values, the bucket columns get Parquet Bloom filters.
         """
         writer = rows.write.format("parquet").bucketBy(self.count, *self.columns).sortBy(*self.order)
+        writer = writer.option("compression", "zstd")
         if bloom_filter_values:
             per_file = bloom_filter_values // self.count + 1000
             writer = writer.option("parquet.bloom.filter.max.bytes", _BLOOM_FILTER_BYTES_PER_VALUE * per_file)

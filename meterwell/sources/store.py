@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterwell.operators.joins import KeyedBatch
+from meterwell.operators.partitioning import ROWS_PER_TASK
 from meterwell.reporting import watch
 from meterwell.session import shuffle_partitions, side_by_side
 from meterwell.sources import files
@@ -32,7 +33,7 @@ from meterwell.sources.tables import literal_table
 # A table gets a bucket per task of the session if that leaves each the first number of rows, and always enough
 # to keep them to the second. They are split once the table has grown to call for so many times as many.
 MIN_BUCKET_ROWS = 50_000
-MAX_BUCKET_ROWS = 4_000_000
+MAX_BUCKET_ROWS = ROWS_PER_TASK
 SPLIT_FACTOR = 4
 
 # The largest power of two that Spark accepts by default.
@@ -207,10 +208,20 @@ class Change(Snapshot):
         """
         self._add(table, rows, expected_rows, self._buckets_after(table, expected_rows))
 
-    def add_together(self, additions: Sequence[tuple[StoredTable, DataFrame]], expected_rows: int) -> None:
-        """:meth:`add` to several tables at once. They get the same number of buckets, and so can be joined in place."""
-        buckets = max(self._buckets_after(table, expected_rows) for table, _ in additions)
-        side_by_side(self.store.spark, *(partial(self._add, *each, expected_rows, buckets) for each in additions))
+    def shared_buckets(self, tables: Sequence[StoredTable], expected_rows: int) -> int:
+        """The number of buckets that :meth:`add_together` will give these tables."""
+        return max(self._buckets_after(table, expected_rows) for table in tables)
+
+    def add_together(
+        self, additions: Sequence[tuple[StoredTable, DataFrame]], expected_rows: int, dealt_to: int | None = None
+    ) -> None:
+        """:meth:`add` to several tables at once. They get the same number of buckets, and so can be joined in place.
+
+        Rows that were ``dealt_to`` as many partitions by their bucket columns are not shuffled again.
+        """
+        buckets = self.shared_buckets([table for table, _ in additions], expected_rows)
+        writes = (partial(self._add, *each, expected_rows, buckets, dealt_to == buckets) for each in additions)
+        side_by_side(self.store.spark, *writes)
 
     def clear(self, table: StoredTable) -> None:
         self._layers(table).clear()
@@ -232,13 +243,14 @@ class Change(Snapshot):
         self.modified = True
         return True
 
-    def _add(self, table: StoredTable, rows: DataFrame, expected_rows: int, buckets: int) -> None:
+    def _add(self, table: StoredTable, rows: DataFrame, expected_rows: int, buckets: int, dealt: bool = False) -> None:
         layers, bucketing = self._layers(table), table.bucketing(buckets)
         if layers and layers[0].buckets != buckets:
             self._compact(table, len(layers), buckets)
         number = self.manifest.writes[table.name] = self.manifest.writes.get(table.name, 0) + 1
         numbered = rows.to(StructType.fromDDL(table.schema)).withColumn(_WRITE, F.lit(number))
-        added = self._write(table, numbered.repartition(buckets, *bucketing.columns), bucketing, expected_rows)
+        placed = numbered if dealt else numbered.repartition(buckets, *bucketing.columns)
+        added = self._write(table, placed, bucketing, expected_rows)
         if added.rows:
             layers.append(added)
         if len(layers) > self.store.max_layers:

@@ -8,6 +8,11 @@ import pytest
 from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
 from meterwell.operators import partitioning
+from meterwell.operators.joins import KeyedBatch
+from meterwell.plans.readings.incremental import load_readings
+from meterwell.sources.buckets import Bucketing
+from meterwell.sources.store import Store
+from meterwell.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
 
 
@@ -44,3 +49,35 @@ def test_object_years_get_tasks_by_the_size_of_the_readings(spark, data_dir, sma
     found = REPORTS["yearly_object_consumption"](spark, data_dir)
     assert min(task_counts(found)) >= 3000 / 200
     assert_same_rows(found, run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def inputs(spark, data_dir) -> list:
+    return [read_table(spark, data_dir, name) for name in ("meter_readings", "postcode_regions")]
+
+
+def test_few_rows_with_other_keys_reach_the_shuffle(spark, like_a_cluster):
+    table = spark.range(20_000).selectExpr("id", "xxhash64(id) AS key")
+    wanted = table.where("id % 10 = 0")
+    batch = KeyedBatch.of(wanted.select("key"), ["key"])
+    likely = batch.likely_in(table)
+    assert task_counts(likely) == []
+    assert 2000 <= likely.count() < 3000
+    assert_same_rows(batch.sift(table).select(table.columns), wanted)
+
+
+@pytest.mark.parametrize("rows_per_task", [500, 1500])
+def test_a_load_writes_its_sums_from_the_buckets(spark, data_dir, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", rows_per_task)
+    (readings, postcodes), write, shuffles = inputs(spark, data_dir), Bucketing.write, []
+    assert partitioning.has_crowded_key(readings, "object_id", 3000) == (rows_per_task < 1000)
+
+    def recorded(self, rows, *arguments):
+        if "object_id" in self.columns:
+            shuffles.append(physical_plan(rows).count("Exchange"))
+        write(self, rows, *arguments)
+
+    monkeypatch.setattr(Bucketing, "write", recorded)
+    job = load_readings(Store(spark, str(tmp_path)), readings, postcodes, date(2020, 1, 6))
+    assert shuffles == [0, 0]
+    assert job.counts == {"new_readings": 3000, "null_dates": 0, "unmapped_readings": 0}
+    assert_same_rows(job.table, run_sql(definition("yearly_object_consumption"), data_dir))
