@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.operators.joins import KeyedBatch
+from meterwell.operators.partitioning import has_crowded_key, tasks_for_rows
 from meterwell.plans.readings.incremental import (
     OBJECTS,
     YEARLY_SUMS,
@@ -18,7 +19,7 @@ from meterwell.plans.readings.incremental import (
     stored_consumption,
     unseen_readings,
 )
-from meterwell.plans.readings.yearly import ATTRIBUTES, MEASURES, object_years, with_attributes
+from meterwell.plans.readings.yearly import ATTRIBUTES, MEASURES, object_summaries, with_attributes
 from meterwell.reporting import JobResult, count_where, report
 from meterwell.sources.delimited import COMMA, Dialect, read_readings_export
 from meterwell.sources.files import check_unused
@@ -38,11 +39,19 @@ def find_drift(store: Store, readings: DataFrame, postcodes: DataFrame, toleranc
     ``changed_columns`` names what differs. Sums depend on their order, so they count as equal within a relative or
     absolute ``tolerance``. The store is only read, and the recomputed rows are brought to its buckets.
     """
-    _, each_once = unseen_readings(store.snapshot(0), readings)
-    reloaded = KeyedBatch.of(_years_by_object(object_years(each_once, postcodes), "reloaded"), ["object_id"])
+    ids, each_once = unseen_readings(store.snapshot(0), readings)
+    tasks, crowded = tasks_for_rows(store.spark, len(ids)), has_crowded_key(readings, "object_id", len(ids))
+    summaries = object_summaries(each_once, postcodes, tasks, crowded).where(F.col("usable") & (F.size("years") > 0))
+    values = (F.col(name).value.alias(name) for name in ATTRIBUTES)
+    reloaded = KeyedBatch.of(summaries.select("object_id", "years", *values), ["object_id"])
     published = store.snapshot()
     stored = with_attributes(*(published.read_beside(table, reloaded) for table in (YEARLY_SUMS, OBJECTS)))
-    return _differences(_years_by_object(stored, "stored"), reloaded.rows, tolerance)
+
+    def entry(sums: Column) -> Column:
+        return F.struct(sums["year"], F.struct(*(sums[name].alias(name) for name in MEASURES), *ATTRIBUTES))
+
+    by_year = reloaded.rows.select("object_id", F.map_from_entries(F.transform("years", entry)).alias("reloaded"))
+    return _differences(_years_by_object(stored, "stored"), by_year, tolerance)
 
 
 def repair_store(

@@ -9,6 +9,7 @@ from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
 from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
+from meterwell.plans.readings.drift import find_drift
 from meterwell.plans.readings.incremental import load_readings
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store
@@ -81,3 +82,16 @@ def test_a_load_writes_its_sums_from_the_buckets(spark, data_dir, tmp_path, monk
     assert shuffles == [0, 0]
     assert job.counts == {"new_readings": 3000, "null_dates": 0, "unmapped_readings": 0}
     assert_same_rows(job.table, run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def test_a_drift_check_shuffles_the_readings_once(spark, data_dir, tmp_path, monkeypatch):
+    of, shuffles = KeyedBatch.of, []
+
+    def recorded(df, keys, **aggregates):
+        if "object_id" in keys:
+            shuffles.append(len(task_counts(df)))
+        return of(df, keys, **aggregates)
+
+    monkeypatch.setattr(KeyedBatch, "of", recorded)
+    assert find_drift(Store(spark, str(tmp_path)), *inputs(spark, data_dir)).count() == 401 * 6
+    assert shuffles == [1]
