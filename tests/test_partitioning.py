@@ -11,6 +11,7 @@ from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.plans.readings.drift import find_drift
 from meterwell.plans.readings.incremental import load_readings
+from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
@@ -95,3 +96,11 @@ def test_a_drift_check_shuffles_the_readings_once(spark, data_dir, tmp_path, mon
     monkeypatch.setattr(KeyedBatch, "of", recorded)
     assert find_drift(Store(spark, str(tmp_path)), *inputs(spark, data_dir)).count() == 401 * 6
     assert shuffles == [1]
+
+
+def test_files_that_cannot_be_split_are_kept_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_UNSPLIT_ROWS", 100)
+    rows = spark.range(0, 450, 1, 1).selectExpr("id", "'two\\nlines' AS text")
+    written = delimited.write_result_csv(rows, str(tmp_path / "result"))
+    assert len(written.inputFiles()) == 5
+    assert_same_rows(written, rows)
