@@ -104,3 +104,9 @@ def test_files_that_cannot_be_split_are_kept_short(spark, tmp_path, monkeypatch)
     written = delimited.write_result_csv(rows, str(tmp_path / "result"))
     assert len(written.inputFiles()) == 5
     assert_same_rows(written, rows)
+
+
+def test_daily_demand_gets_tasks_by_the_size_of_the_readings(spark, data_dir, small_tasks):
+    found = REPORTS["daily_region_demand"](spark, data_dir)
+    assert min(task_counts(found)) >= 3000 / 200
+    assert_same_rows(found, run_sql(definition("daily_region_demand"), data_dir))
