@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import is_finite
+from meterwell.operators import partitioning
 from meterwell.sources.tables import read_table
 
 ESTIMATED, MEASURED = "Y", "N"
@@ -21,9 +22,16 @@ def settle_estimates(readings: DataFrame) -> DataFrame:
     start. A chain of several readings is settled if its last one was measured; any other keeps its volumes.
     """
     start, end, volume = F.col("start_date"), F.col("end_date"), F.col("volume")
+    kept = readings.where(F.isnotnull("object_id") & is_finite(volume) & (end > start))
+    tasks = partitioning.tasks_for_files(readings)
+    # An object's readings travel together, which compresses well. Only those that would fill a task are dealt by day.
+    crowded = kept.groupBy("object_id").agg(F.count("*").alias("_readings"))
+    crowded = crowded.where(F.col("_readings") > partitioning.ROWS_PER_TASK)
     periods = (
-        readings.where(F.isnotnull("object_id") & is_finite(volume) & (end > start))
-        .groupBy("object_id", start, end)
+        kept.join(F.broadcast(crowded), "object_id", "left")
+        .withColumn("part", F.when(F.isnotnull("_readings"), start))
+        .repartition(tasks, "object_id", "part")
+        .groupBy("object_id", "part", start, end)
         .agg(
             F.min("reading_id").alias("reading_id"),
             F.min_by(volume, "reading_id").alias("volume"),
@@ -33,7 +41,7 @@ def settle_estimates(readings: DataFrame) -> DataFrame:
     )
     # Of an object's periods with the same start, only the shortest can continue a chain and only the longest can be
     # continued. The others stand alone, so even the busiest object brings at most two rows a day to its task.
-    same_start = Window.partitionBy("object_id", start)
+    same_start = Window.partitionBy("object_id", "part", start)
     stands_alone = (F.min(end).over(same_start) < end) & (end < F.max(end).over(same_start))
     in_order = Window.partitionBy("object_id", "alone").orderBy(start, end)
     continues = F.lag(F.when(F.col("is_estimate"), end)).over(in_order).eqNullSafe(start)
@@ -43,6 +51,7 @@ def settle_estimates(readings: DataFrame) -> DataFrame:
     shared = F.sum(volume).over(chain) * (days / F.sum(days).over(chain))
     return (
         periods.withColumn("alone", F.when(stands_alone, F.col("reading_id")))
+        .repartition(tasks, "object_id", "alone")
         .withColumn("opens", F.when(~continues, F.col("reading_id")))
         .withColumn("chain_id", F.last("opens", ignorenulls=True).over(so_far))
         .withColumn("settled", (F.count("*").over(chain) > 1) & F.max_by("is_measured", start).over(chain))

@@ -110,3 +110,9 @@ def test_daily_demand_gets_tasks_by_the_size_of_the_readings(spark, data_dir, sm
     found = REPORTS["daily_region_demand"](spark, data_dir)
     assert min(task_counts(found)) >= 3000 / 200
     assert_same_rows(found, run_sql(definition("daily_region_demand"), data_dir))
+
+
+def test_settlement_gets_tasks_by_size_and_spreads_a_crowded_object(spark, data_dir, small_tasks):
+    found = REPORTS["estimated_reading_settlement"](spark, data_dir)
+    assert min(task_counts(found)[:2]) >= 3000 / 200
+    assert_same_rows(found, run_sql(definition("estimated_reading_settlement"), data_dir))
