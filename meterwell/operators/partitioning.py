@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from posixpath import splitext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwell.session import shuffle_partitions
@@ -28,14 +28,24 @@ def tasks_for_rows(spark: SparkSession, rows: float) -> int:
     return cores * max(math.ceil(rows / ROWS_PER_TASK / cores), 1)
 
 
-def tasks_for_files(df: DataFrame) -> int:
-    """:func:`tasks_for_rows` by the size of the files that ``df`` reads; without files, the session's setting."""
-    spark = df.sparkSession
-    rows = sum(
-        file_size(spark, path) / _BYTES_PER_ROW.get(splitext(path)[1], _BYTES_PER_COLUMNAR_ROW)
+def guess_rows(df: DataFrame) -> float:
+    """Roughly how many rows the files that ``df`` reads hold, going by their size."""
+    return sum(
+        file_size(df.sparkSession, path) / _BYTES_PER_ROW.get(splitext(path)[1], _BYTES_PER_COLUMNAR_ROW)
         for path in df.inputFiles()
     )
-    return tasks_for_rows(spark, rows) if rows else shuffle_partitions(spark)
+
+
+def tasks_for_files(df: DataFrame) -> int:
+    """:func:`tasks_for_rows` by the files that ``df`` reads; without files, the session's setting."""
+    rows = guess_rows(df)
+    return tasks_for_rows(df.sparkSession, rows) if rows else shuffle_partitions(df.sparkSession)
+
+
+def in_sorted_ranges(df: DataFrame, order: Sequence[Column | str], rows: float) -> DataFrame:
+    """Sort about so many rows across tasks. If one task could take them all, their number is left to Spark."""
+    tasks = [tasks_for_rows(df.sparkSession, rows)] if rows > ROWS_PER_TASK else []
+    return df.repartitionByRange(*tasks, *order).sortWithinPartitions(*order)
 
 
 def in_parts(df: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.operators import partitioning
 from meterwell.operators.joins import join_summary
 from meterwell.reporting import report, watch
 from meterwell.scratch import scratch_path
@@ -27,17 +28,24 @@ def hide_rare_postcodes(readings: DataFrame, min_objects: int) -> DataFrame:
 
 
 def readings_anonymisation(
-    spark: SparkSession, data_dir: str, export_path: str | None = None, min_objects: int = 60
+    spark: SparkSession,
+    data_dir: str,
+    export_path: str | None = None,
+    min_objects: int = 60,
+    compression: str | None = None,
 ) -> DataFrame:
     """All readings with rare postcodes hidden. The copy to share is written as CSV to ``export_path``.
 
     That copy lacks ``masked``, and its rows are dealt and sorted by id, so their place in the files does not tell
     which of them had a postcode in common. The path must not exist yet; without one, the shared folder is used.
+    Unless a ``compression`` is named, a copy of more than some hundred thousand rows gets gzip and a smaller one none.
     """
     export_path = export_path or scratch_path(spark, "export")
     check_unused(spark, export_path)
-    hidden = hide_rare_postcodes(read_table(spark, data_dir, "meter_readings"), min_objects)
-    by_id = hidden.repartition("reading_id").sortWithinPartitions("reading_id")
+    readings = read_table(spark, data_dir, "meter_readings")
+    hidden, rows = hide_rare_postcodes(readings, min_objects), partitioning.guess_rows(readings)
+    compression = compression or ("gzip" if rows > partitioning.ROWS_PER_TASK else "none")
+    by_id = partitioning.in_sorted_ranges(hidden, ["reading_id"], rows)
     watched, seen = watch(by_id, readings=F.lit(True), masked=F.col("masked"))
-    report("anonymised export", write_result_csv(watched.drop("masked"), export_path), seen.get)
+    report("anonymised export", write_result_csv(watched.drop("masked"), export_path, compression), seen.get)
     return hidden

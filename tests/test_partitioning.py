@@ -116,3 +116,11 @@ def test_settlement_gets_tasks_by_size_and_spreads_a_crowded_object(spark, data_
     found = REPORTS["estimated_reading_settlement"](spark, data_dir)
     assert min(task_counts(found)[:2]) >= 3000 / 200
     assert_same_rows(found, run_sql(definition("estimated_reading_settlement"), data_dir))
+
+
+def test_a_large_shared_export_is_compressed_and_whole(spark, data_dir, tmp_path, small_tasks):
+    path = str(tmp_path / "export")
+    expected = REPORTS["readings_anonymisation"](spark, data_dir, path).drop("masked")
+    export = delimited.read_delimited(spark, path, expected.schema)
+    assert {name.rpartition(".")[2] for name in export.inputFiles()} == {"gz"}
+    assert_same_rows(export, expected)
