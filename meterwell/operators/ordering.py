@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import ColumnOrName
 from meterwell.operators.joins import hot_keys, join_null_safe, join_summary
+from meterwell.operators.partitioning import in_sorted_ranges
 from meterwell.scratch import checkpoint
 from meterwell.session import shuffle_partitions
 
@@ -20,13 +21,13 @@ BLOCK = "_block"
 _ROW = "_row"
 
 
-def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def sorted_blocks(df: DataFrame, order: Sequence[ColumnOrName], expected_rows: float = 0) -> DataFrame:
     """Sort ``df`` into numbered blocks, in which ``_row`` rises by one from row to row.
 
     Spark samples the block boundaries anew in every job, so the result is checkpointed: all later
     passes, and any retried task, then see the same blocks.
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = in_sorted_ranges(df, order, expected_rows)
     return checkpoint(ordered.withColumns({BLOCK: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()}))
 
 
@@ -35,12 +36,15 @@ def earlier_blocks(keys: Sequence[str]) -> WindowSpec:
     return _rows_before(Window.partitionBy(*keys).orderBy(BLOCK))
 
 
-def with_position(df: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
+def with_position(
+    df: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = (), expected_rows: float = 0
+) -> DataFrame:
     """Add ``position``, counted from 1 within each group, and ``group_rows``, the size of that group.
 
-    Without ``keys`` the whole table is one group. ``order`` should leave no ties.
+    Without ``keys`` the whole table is one group. ``order`` should leave no ties. With ``expected_rows``, the
+    number of blocks follows the rows instead of the session's setting.
     """
-    blocks = sorted_blocks(df.withColumn("_table", F.lit(0)), [*keys, *order])
+    blocks = sorted_blocks(df.withColumn("_table", F.lit(0)), [*keys, *order], expected_rows)
     group = ["_table", *keys]
     offsets = (
         blocks.groupBy(*group, BLOCK)

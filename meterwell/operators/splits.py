@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import ColumnOrName, as_column
 from meterwell.operators.ordering import with_position
+from meterwell.operators.partitioning import guess_rows
 
 
 def split_by_time(time: ColumnOrName, ranges: Mapping[str, tuple]) -> Column:
@@ -24,7 +25,7 @@ def split_ordered(
     """
     train_rows = _whole_times(F.col("group_rows") * train_share.numerator, F.lit(train_share.denominator))
     return (
-        with_position(df, order, keys)
+        with_position(df, order, keys, guess_rows(df))
         .withColumn("train_rows", train_rows)
         .withColumn("split", F.when(F.col("position") <= F.col("train_rows"), "train").otherwise("test"))
         .drop("group_rows")

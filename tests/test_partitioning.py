@@ -124,3 +124,9 @@ def test_a_large_shared_export_is_compressed_and_whole(spark, data_dir, tmp_path
     export = delimited.read_delimited(spark, path, expected.schema)
     assert {name.rpartition(".")[2] for name in export.inputFiles()} == {"gz"}
     assert_same_rows(export, expected)
+
+
+def test_folds_are_numbered_in_more_blocks_as_the_readings_grow(spark, data_dir, small_tasks):
+    found = REPORTS["expanding_folds"](spark, data_dir)
+    assert found.rdd.getNumPartitions() >= 3000 / 200
+    assert [row.position for row in found.orderBy("year", "object_id").collect()] == list(range(1, 401 * 6 + 1))
