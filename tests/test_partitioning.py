@@ -11,6 +11,7 @@ from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.plans.readings.drift import find_drift
 from meterwell.plans.readings.incremental import load_readings
+from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store
@@ -130,3 +131,24 @@ def test_folds_are_numbered_in_more_blocks_as_the_readings_grow(spark, data_dir,
     found = REPORTS["expanding_folds"](spark, data_dir)
     assert found.rdd.getNumPartitions() >= 3000 / 200
     assert [row.position for row in found.orderBy("year", "object_id").collect()] == list(range(1, 401 * 6 + 1))
+
+
+@pytest.fixture
+def store(spark, tmp_path, monkeypatch):
+    """A store that fails if sums or attributes are shuffled once more on their way into it."""
+    write = Bucketing.write
+
+    def checked(self, rows, *arguments):
+        assert "object_id" not in self.columns or "Exchange" not in physical_plan(rows)
+        write(self, rows, *arguments)
+
+    monkeypatch.setattr(Bucketing, "write", checked)
+    return Store(spark, str(tmp_path / "store"))
+
+
+def test_totals_follow_loads_that_write_from_the_buckets(spark, data_dir, tmp_path, store):
+    (readings, postcodes), totals = inputs(spark, data_dir), Store(spark, str(tmp_path / "totals"))
+    for export in (readings.where("reading_id % 2 = 0"), readings):
+        load_readings(store, export, postcodes, date(2020, 1, 6))
+        found = refresh_region_totals(totals, store).table
+    assert_same_rows(found, run_sql(definition("region_year_consumption"), data_dir))
