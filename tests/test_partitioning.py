@@ -10,7 +10,7 @@ from meterwell.definitions import definition
 from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.plans.readings.drift import find_drift
-from meterwell.plans.readings.incremental import load_readings
+from meterwell.plans.readings.incremental import load_readings, reset_ledger
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
@@ -152,3 +152,10 @@ def test_totals_follow_loads_that_write_from_the_buckets(spark, data_dir, tmp_pa
         load_readings(store, export, postcodes, date(2020, 1, 6))
         found = refresh_region_totals(totals, store).table
     assert_same_rows(found, run_sql(definition("region_year_consumption"), data_dir))
+
+
+def test_a_reload_writes_from_the_buckets(spark, data_dir, store):
+    load_readings(store, *inputs(spark, data_dir), date(2020, 1, 6))
+    reset_ledger(spark, store.root)
+    found = load_readings(store, *inputs(spark, data_dir), date(2020, 1, 7)).table
+    assert_same_rows(found, run_sql(definition("yearly_object_consumption"), data_dir))
