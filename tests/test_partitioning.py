@@ -9,7 +9,7 @@ from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
 from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
-from meterwell.plans.readings.drift import find_drift
+from meterwell.plans.readings.drift import find_drift, repair_store
 from meterwell.plans.readings.incremental import load_readings, reset_ledger
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
@@ -159,3 +159,8 @@ def test_a_reload_writes_from_the_buckets(spark, data_dir, store):
     reset_ledger(spark, store.root)
     found = load_readings(store, *inputs(spark, data_dir), date(2020, 1, 7)).table
     assert_same_rows(found, run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def test_a_repair_writes_from_the_buckets(spark, data_dir, tmp_path, store):
+    found = repair_store(store, *inputs(spark, data_dir), date(2020, 1, 6), str(tmp_path / "log")).table
+    assert_same_rows(found, run_sql(definition("yearly_object_consumption"), data_dir))
