@@ -10,12 +10,14 @@ from meterwell.definitions import definition
 from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.plans.readings.drift import find_drift, repair_store
-from meterwell.plans.readings.incremental import load_readings, reset_ledger
+from meterwell.plans.readings.incremental import load_readings, reset_ledger, stored_consumption
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
+from meterwell.streaming.consumption import follow_readings
+from meterwell.streaming.runner import Inbox
 from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
 
 
@@ -164,3 +166,17 @@ def test_a_reload_writes_from_the_buckets(spark, data_dir, store):
 def test_a_repair_writes_from_the_buckets(spark, data_dir, tmp_path, store):
     found = repair_store(store, *inputs(spark, data_dir), date(2020, 1, 6), str(tmp_path / "log")).table
     assert_same_rows(found, run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def test_a_stream_writes_from_the_buckets(spark, data_dir, tmp_path, store):
+    inbox = Inbox(str(tmp_path / "inbox"))
+    read_table(spark, data_dir, "meter_readings").write.parquet(inbox.path)
+    follow_readings(inbox, store, data_dir).awaitTermination()
+    assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def test_covered_days_are_summed_only_in_tasks_sized_by_the_readings(spark, data_dir, small_tasks):
+    days = REPORTS["yearly_object_consumption"](spark, data_dir).select("days")
+    assert "Aggregate" not in physical_plan(days).rpartition("Exchange hashpartitioning")[2]
+    found = REPORTS["covered_days_frequency"](spark, data_dir)
+    assert_same_rows(found, run_sql(definition("covered_days_frequency"), data_dir))
