@@ -4,11 +4,13 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
 from meterwell.operators import partitioning
 from meterwell.operators.joins import KeyedBatch
+from meterwell.operators.ordering import with_position
 from meterwell.plans.readings.drift import find_drift, repair_store
 from meterwell.plans.readings.incremental import load_readings, reset_ledger, stored_consumption
 from meterwell.plans.readings.region_totals import refresh_region_totals
@@ -180,3 +182,15 @@ def test_covered_days_are_summed_only_in_tasks_sized_by_the_readings(spark, data
     assert "Aggregate" not in physical_plan(days).rpartition("Exchange hashpartitioning")[2]
     found = REPORTS["covered_days_frequency"](spark, data_dir)
     assert_same_rows(found, run_sql(definition("covered_days_frequency"), data_dir))
+
+
+def test_many_rows_are_computed_once_to_be_numbered(spark, small_tasks):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def negated(number):
+        computed.add(1)
+        return -number
+
+    numbered = with_position(spark.range(1000).select(negated("id").alias("key")), ["key"], expected_rows=1000)
+    assert numbered.where("position = key + 1000").count() == computed.value == 1000
