@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meterwell.catalog import REPORTS
 from meterwell.definitions import definition
-from meterwell.operators import partitioning
+from meterwell.operators import joins, partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.operators.ordering import with_position
 from meterwell.plans.readings.drift import find_drift, repair_store
@@ -20,7 +20,7 @@ from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.runner import Inbox
-from tests.support import assert_same_rows, physical_plan, run_sql, write_tables
+from tests.support import assert_same_rows, physical_plan, run_sql, shuffled_by, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +194,15 @@ def test_many_rows_are_computed_once_to_be_numbered(spark, small_tasks):
 
     numbered = with_position(spark.range(1000).select(negated("id").alias("key")), ["key"], expected_rows=1000)
     assert numbered.where("position = key + 1000").count() == computed.value == 1000
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 2000])
+def test_sifting_leaves_most_of_the_wanted_rows_where_they_are(spark, like_a_cluster, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    text = F.concat(*(F.sha2(F.concat(F.col("id").cast("string"), F.lit(part)), 512) for part in "abcd"))
+    table = spark.range(20_000).select(F.expr("xxhash64(id div 2) AS key"), text.alias("text"))
+    wanted = table.where("key % 2 = 0")
+    batch, found = KeyedBatch.of(wanted.select("key"), ["key"]), []
+    _, size = shuffled_by(spark, lambda: found.append(batch.sift(table).toArrow()))
+    assert_same_rows(*found, wanted)
+    assert 0 < size < found[0].nbytes / 3
