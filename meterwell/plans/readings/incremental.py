@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import total
 from meterwell.operators.joins import KeyedBatch
-from meterwell.operators.partitioning import has_crowded_key, tasks_for_rows
+from meterwell.operators.partitioning import has_crowded_key
 from meterwell.plans.readings import yearly
 from meterwell.reporting import JobResult, report
 from meterwell.scratch import measured_checkpoint
@@ -84,7 +84,7 @@ def replace_readings(change: Change, export: DataFrame, postcodes: DataFrame, ru
     ids, each_once = unseen_readings(change.store.snapshot(0), export)
     if ids:
         _add_to_sums(change, each_once, postcodes, len(ids), has_crowded_key(export, "object_id", len(ids)))
-        if new_ids := KeyedBatch.of(change.absent(LEDGER, ids), LEDGER.key):
+        if new_ids := KeyedBatch.of(_unseen_ids(change, ids), LEDGER.key):
             _enter(change, new_ids, run_date)
 
 
@@ -103,11 +103,7 @@ def unseen_readings(snapshot: Snapshot, offered: DataFrame) -> tuple[KeyedBatch,
     key = ["processed_id"]
     offered = offered.withColumnRenamed("reading_id", "processed_id")
     offered_ids = KeyedBatch.of(offered.select(*key), key)
-    if offered_ids and not snapshot.is_blank(LEDGER):
-        unseen = snapshot.absent(LEDGER, offered_ids)
-    else:
-        unseen = offered_ids.rows.repartition(tasks_for_rows(offered.sparkSession, len(offered_ids)), *key)
-    new_ids = KeyedBatch.of(unseen.groupBy(*key).count(), key, readings=F.sum("count"))
+    new_ids = KeyedBatch.of(_unseen_ids(snapshot, offered_ids).groupBy(*key).count(), key, readings=F.sum("count"))
     if not new_ids:
         fresh = offered.limit(0)
     else:
@@ -116,8 +112,16 @@ def unseen_readings(snapshot: Snapshot, offered: DataFrame) -> tuple[KeyedBatch,
     return new_ids, fresh.withColumnRenamed("processed_id", "reading_id")
 
 
+def _unseen_ids(snapshot: Snapshot, ids: KeyedBatch) -> DataFrame:
+    """The ids that the ledger lacks, dealt to its buckets. Spark skips the shuffle if the lookup left them there."""
+    unseen = snapshot.absent(LEDGER, ids) if ids and not snapshot.is_blank(LEDGER) else ids.rows
+    return unseen.repartition(snapshot.buckets_beside(LEDGER, len(ids)), *LEDGER.key)
+
+
 def _enter(change: Change, new_ids: KeyedBatch, run_date: date) -> None:
-    change.add(LEDGER, new_ids.rows.withColumn("date_processed", F.lit(run_date)), len(new_ids))
+    """Write ids from the buckets that they were dealt to, unless the ledger now calls for another number of them."""
+    entries = new_ids.rows.withColumn("date_processed", F.lit(run_date))
+    change.add_together([(LEDGER, entries)], len(new_ids), dealt_to=entries.rdd.getNumPartitions())
 
 
 def _add_to_sums(change: Change, fresh: DataFrame, postcodes: DataFrame, size: int, crowded: bool) -> dict[str, int]:

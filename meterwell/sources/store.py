@@ -171,6 +171,11 @@ class Snapshot:
         added = [layer for layer in layers if layer not in earlier._layers(table)]
         return self._scan(table, added).select(*table.key) if len(added) < len(layers) else None
 
+    def buckets_beside(self, table: StoredTable, rows: int) -> int:
+        """The number of buckets in which so many rows meet the table: its own, unless it is blank or they dwarf it."""
+        layers = self._layers(table)
+        return layers[0].buckets if layers and not self._is_outgrown(layers, rows) else self._buckets_for(rows)
+
     def _scan_for(self, table: StoredTable, batch: KeyedBatch) -> DataFrame:
         """A table that the batch dwarfs is spread out after all, or its few buckets would hold up the whole batch."""
         layers = self._layers(table)
@@ -257,9 +262,7 @@ class Change(Snapshot):
             self._compact(table, _similar_newest(layers), buckets)
 
     def _buckets_after(self, table: StoredTable, added_rows: int) -> int:
-        layers = self._layers(table)
-        size = added_rows + sum(layer.rows for layer in layers)
-        return layers[0].buckets if layers and not self._is_outgrown(layers, size) else self._buckets_for(size)
+        return self.buckets_beside(table, added_rows + sum(layer.rows for layer in self._layers(table)))
 
     def _compact(self, table: StoredTable, count: int, buckets: int) -> None:
         """Rewrite the newest layers as one. Each task reads one bucket, and writes it or the parts it splits into."""

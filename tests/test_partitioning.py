@@ -12,7 +12,7 @@ from meterwell.operators import joins, partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.operators.ordering import with_position
 from meterwell.plans.readings.drift import find_drift, repair_store
-from meterwell.plans.readings.incremental import load_readings, reset_ledger, stored_consumption
+from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
@@ -20,7 +20,7 @@ from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
 from meterwell.streaming.consumption import follow_readings
 from meterwell.streaming.runner import Inbox
-from tests.support import assert_same_rows, physical_plan, run_sql, shuffled_by, write_tables
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, shuffled_by, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -206,3 +206,11 @@ def test_sifting_leaves_most_of_the_wanted_rows_where_they_are(spark, like_a_clu
     _, size = shuffled_by(spark, lambda: found.append(batch.sift(table).toArrow()))
     assert_same_rows(*found, wanted)
     assert 0 < size < found[0].nbytes / 3
+
+
+def test_a_reload_shuffles_each_id_and_each_reading_once(spark, data_dir, store):
+    load_readings(store, *inputs(spark, data_dir), date(2020, 1, 6))
+    reset_ledger(spark, store.root)
+    rows, _ = shuffled_by(spark, lambda: load_readings(store, *inputs(spark, data_dir), date(2020, 1, 7)))
+    assert rows == 2 * 3000
+    assert rows_of(store.read(LEDGER)) == [(number, date(2020, 1, 7)) for number in range(3000)]
