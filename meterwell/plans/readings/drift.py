@@ -71,7 +71,8 @@ def repair_store(
         stored = consumption_in(store.snapshot(change.manifest.version))
         replace_readings(change, readings, postcodes, run_date)
         reloaded = _years_by_object(consumption_in(change), "reloaded")
-        counts = _count_statuses(write_table(_differences(_years_by_object(stored, "stored"), reloaded), log_path))
+        altered = _differences(_years_by_object(stored, "stored"), reloaded)
+        counts = _count_statuses(write_table(altered, log_path, compression="zstd"))
         if counts[SURPLUS] and counts[SURPLUS] > max_lost_share * (rows := stored.count()):
             raise ValueError(f"The repair would drop {counts[SURPLUS]} of {rows} object-years; see {log_path}")
     return report("store repair", stored_consumption(store), counts)

@@ -81,11 +81,18 @@ def replace_readings(change: Change, export: DataFrame, postcodes: DataFrame, ru
     """Compute the sums anew from a full export. The ledger keeps its ids and dates, and gains the unseen ids."""
     for table in (YEARLY_SUMS, OBJECTS):
         change.clear(table)
-    ids, each_once = unseen_readings(change.store.snapshot(0), export)
-    if ids:
-        _add_to_sums(change, each_once, postcodes, len(ids), has_crowded_key(export, "object_id", len(ids)))
-        if new_ids := KeyedBatch.of(_unseen_ids(change, ids), LEDGER.key):
-            _enter(change, new_ids, run_date)
+    key = ["processed_id"]
+    offered_ids = KeyedBatch.of(export.select(F.col("reading_id").alias(*key)), key)
+    if not offered_ids:
+        return
+    # One shuffle, into the ledger's buckets, shows both the repeated ids and the unseen ones.
+    distinct = offered_ids.rows.repartition(change.buckets_beside(LEDGER, len(offered_ids)), *key).distinct()
+    known = change.read_beside(LEDGER, offered_ids).select(*key, F.lit(True).alias("known"))
+    ids = KeyedBatch.of(distinct.join(known, key, "left"), key)
+    each_once = export.dropDuplicates(["reading_id"]) if len(offered_ids) > len(ids) else export
+    _add_to_sums(change, each_once, postcodes, len(ids), has_crowded_key(export, "object_id", len(ids)))
+    if new_ids := KeyedBatch.of(ids.rows.where(F.isnull("known")).select(*key), key):
+        _enter(change, new_ids, run_date)
 
 
 def record_new_readings(change: Change, offered: DataFrame, run_date: date) -> None:

@@ -214,3 +214,11 @@ def test_a_reload_shuffles_each_id_and_each_reading_once(spark, data_dir, store)
     rows, _ = shuffled_by(spark, lambda: load_readings(store, *inputs(spark, data_dir), date(2020, 1, 7)))
     assert rows == 2 * 3000
     assert rows_of(store.read(LEDGER)) == [(number, date(2020, 1, 7)) for number in range(3000)]
+
+
+def test_a_repair_shuffles_each_id_and_each_reading_once(spark, data_dir, tmp_path, store):
+    (readings, postcodes), first, second = inputs(spark, data_dir), date(2020, 1, 6), date(2020, 1, 7)
+    load_readings(store, readings.where("reading_id < 1000"), postcodes, first)
+    rows, _ = shuffled_by(spark, lambda: repair_store(store, readings, postcodes, second, str(tmp_path / "log")))
+    assert 2 * 3000 <= rows < 3 * 3000
+    assert rows_of(store.read(LEDGER)) == [(number, first if number < 1000 else second) for number in range(3000)]
