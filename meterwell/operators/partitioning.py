@@ -6,11 +6,13 @@ that such a task sorts millions of them, and spills.
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from posixpath import splitext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwell.scratch import setting_held
 from meterwell.session import shuffle_partitions
 from meterwell.sources.files import file_size
 
@@ -46,6 +48,11 @@ def tasks_for_files(df: DataFrame) -> int:
     return tasks_for_rows(df.sparkSession, rows) if rows else shuffle_partitions(df.sparkSession)
 
 
+def scans_sized_for(df: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, Spark reads the files of ``df`` in :func:`tasks_for_files`, as far as they can be split."""
+    return setting_held(df.sparkSession, "spark.sql.files.minPartitionNum", str(tasks_for_files(df)))
+
+
 def in_sorted_ranges(df: DataFrame, order: Sequence[Column | str], rows: float) -> DataFrame:
     """Sort about so many rows across tasks. If one task could take them all, their number is left to Spark."""
     tasks = [] if fits_one_task(rows) else [tasks_for_rows(df.sparkSession, rows)]

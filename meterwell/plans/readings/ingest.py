@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from meterwell.functions.numeric import finite
 from meterwell.operators.intervals import daily_rate, has_dates, period_days
+from meterwell.operators.partitioning import scans_sized_for
 from meterwell.plans.scope import OBJECT_TYPES
 from meterwell.reporting import JobResult, report, watch
 from meterwell.sources.delimited import COMMA, Dialect, read_readings_export
@@ -30,11 +31,13 @@ def run_readings_ingest(spark: SparkSession, export_path: str, output_path: str,
     """Store an export as Parquet, with a folder per status.
 
     ``status=ok`` is the table of usable readings and the other folders hold what was set aside, so
-    the export is parsed only once.
+    the export is parsed only once. Each task sorts its rows by status, so their number follows the export.
     """
     classified = classify_readings(read_readings_export(spark, export_path, dialect))
     watched, seen = watch(classified, **{status: F.col("status") == status for status in STATUSES})
-    return report("readings ingest", write_table(watched, output_path, partition_by="status"), seen.get)
+    with scans_sized_for(classified):
+        stored = write_table(watched, output_path, partition_by="status")
+    return report("readings ingest", stored, seen.get)
 
 
 def classified_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from meterwell.operators.joins import KeyedBatch
 from meterwell.operators.ordering import with_position
 from meterwell.plans.readings.drift import find_drift, repair_store
 from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
+from meterwell.plans.readings.ingest import classified_readings, run_readings_ingest
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
 from meterwell.sources.buckets import Bucketing
@@ -222,3 +223,16 @@ def test_a_repair_shuffles_each_id_and_each_reading_once(spark, data_dir, tmp_pa
     rows, _ = shuffled_by(spark, lambda: repair_store(store, readings, postcodes, second, str(tmp_path / "log")))
     assert 2 * 3000 <= rows < 3 * 3000
     assert rows_of(store.read(LEDGER)) == [(number, first if number < 1000 else second) for number in range(3000)]
+
+
+def test_an_export_is_ingested_in_tasks_by_its_size(spark, data_dir, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr(delimited, "MAX_UNSPLIT_ROWS", 50)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50)
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    readings = read_table(spark, data_dir, "meter_readings").drop("exported_on")
+    export, dialect = str(tmp_path / "export"), delimited.COMMA.with_line_breaks()
+    delimited.write_delimited(readings.select(F.lit(0).alias("index"), "*"), export, dialect)
+    found = run_readings_ingest(spark, export, str(tmp_path / "table"), dialect).table
+    assert len(found.inputFiles()) >= 3000 / 50 / 2
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    assert_same_rows(found, classified_readings(spark, data_dir))
