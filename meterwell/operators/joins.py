@@ -34,16 +34,25 @@ MAX_FILTER_BYTES = 64 << 20
 _FILTER_WORDS = 16
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str, tasks: int = 0
+) -> DataFrame:
     """Inner or left join to rows of a stored or literal lookup. A derived one belongs in :func:`join_summary`."""
     if _fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
-    return join_salted(facts, lookup, key, how, spread_by=spread_by)
+    return join_salted(facts, lookup, key, how, spread_by=spread_by, tasks=tasks)
+
 
+def join_salted(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str, tasks: int = 0
+) -> DataFrame:
+    """Inner or left join to a lookup that is too large to broadcast. ``facts`` is read twice.
 
-def join_salted(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """Inner or left join to a lookup that is too large to broadcast. ``facts`` is read twice."""
-    facts, lookup = _salted(facts, lookup, hot_keys(facts, [key]), [key], spread_by)
+    The join sorts the facts in so many ``tasks``, or in the session's shuffle partitions if those are more.
+    """
+    facts, lookup = _salted(facts, lookup, hot_keys(facts, [key], tasks), [key], spread_by)
+    if tasks > shuffle_partitions(facts.sparkSession):
+        facts, lookup = (side.repartition(tasks, key, "_salt") for side in (facts, lookup))
     return facts.join(lookup, [key, "_salt"], how).drop("_salt")
 
 
@@ -168,15 +177,15 @@ class KeyedBatch:
         return len(self) <= MAX_BROADCAST_ROWS
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], tasks: int = 0) -> DataFrame:
     """The keys with more than one task's share of the rows, with the number of such ``_shares`` they hold.
 
-    There are always fewer of them than shuffle partitions, which makes them safe to broadcast.
+    There are always fewer of them than shuffle partitions, or ``tasks`` if more, which makes them safe to broadcast.
     """
     whole = Observation()
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).observe(whole, F.sum("_rows").alias("rows"))
     candidates = checkpoint(sizes.where(F.col("_rows") > MIN_HOT_ROWS))
-    return _with_shares(candidates, keys, "_rows", whole.get["rows"])
+    return _with_shares(candidates, keys, "_rows", whole.get["rows"], tasks)
 
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
@@ -191,8 +200,8 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     return bool(paths) and all(size <= limit for size in accumulate(file_size(spark, path) for path in paths))
 
 
-def _with_shares(sizes: DataFrame, keys: Sequence[str], size: str, total: int) -> DataFrame:
-    shares = F.col(size) * shuffle_partitions(sizes.sparkSession) / total
+def _with_shares(sizes: DataFrame, keys: Sequence[str], size: str, total: int, tasks: int = 0) -> DataFrame:
+    shares = F.col(size) * max(shuffle_partitions(sizes.sparkSession), tasks) / total
     return sizes.select(*keys, F.ceil(shares).alias("_shares")).where(F.col("_shares") > 1)
 
 

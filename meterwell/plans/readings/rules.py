@@ -24,7 +24,10 @@ def in_scope(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_region(readings: DataFrame, postcodes: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each reading's ``region``. An inner join drops the readings that have none."""
+def with_region(readings: DataFrame, postcodes: DataFrame, how: str = "inner", tasks: int = 0) -> DataFrame:
+    """Add each reading's ``region``. An inner join drops the readings that have none.
+
+    If the postcodes are too many to broadcast, the join takes at least so many ``tasks``.
+    """
     mapped = postcodes.where(F.col("region").isNotNull()).select("postcode", "region")
-    return join_lookup(readings, mapped, "postcode", how, spread_by="reading_id")
+    return join_lookup(readings, mapped, "postcode", how, spread_by="reading_id", tasks=tasks)

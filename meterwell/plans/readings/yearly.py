@@ -89,7 +89,7 @@ def object_summaries(readings: DataFrame, postcodes: DataFrame, tasks: int, crow
     has the ``COUNTS`` of its readings. Rows that are not ``usable`` hold nothing of meaning but those.
     """
     usable, year, keys = F.col("usable"), F.col("year"), ("object_id", "usable")
-    marked = with_region(readings, postcodes, "left").withColumns(
+    marked = with_region(readings, postcodes, "left", tasks).withColumns(
         {
             "usable": is_usable(),
             "null_dates": F.isnull("start_date").cast("int") + F.isnull("end_date").cast("int"),

@@ -11,11 +11,13 @@ from meterwell.definitions import definition
 from meterwell.operators import joins, partitioning
 from meterwell.operators.joins import KeyedBatch
 from meterwell.operators.ordering import with_position
+from meterwell.plans.readings import yearly
 from meterwell.plans.readings.drift import find_drift, repair_store
 from meterwell.plans.readings.incremental import LEDGER, load_readings, reset_ledger, stored_consumption
 from meterwell.plans.readings.ingest import classified_readings, run_readings_ingest
 from meterwell.plans.readings.region_totals import refresh_region_totals
 from meterwell.sources import delimited
+from meterwell.sources import store as stores
 from meterwell.sources.buckets import Bucketing
 from meterwell.sources.store import Store
 from meterwell.sources.tables import read_table
@@ -236,3 +238,21 @@ def test_an_export_is_ingested_in_tasks_by_its_size(spark, data_dir, tmp_path, m
     assert len(found.inputFiles()) >= 3000 / 50 / 2
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
     assert_same_rows(found, classified_readings(spark, data_dir))
+
+
+def test_a_stream_joins_a_large_lookup_in_a_task_per_bucket(
+    spark, data_dir, tmp_path, store, like_a_cluster, monkeypatch
+):
+    with_region, counts, inbox = yearly.with_region, [], Inbox(str(tmp_path / "inbox"))
+
+    def recorded(*arguments):
+        joined = with_region(*arguments)
+        counts.extend(task_counts(joined))
+        return joined
+
+    monkeypatch.setattr(yearly, "with_region", recorded)
+    monkeypatch.setattr(stores, "MAX_BUCKET_ROWS", 200)
+    read_table(spark, data_dir, "meter_readings").write.parquet(inbox.path)
+    follow_readings(inbox, store, data_dir).awaitTermination()
+    assert counts == [16, 16]
+    assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), data_dir))
