@@ -69,7 +69,8 @@ def object_years(readings: DataFrame, postcodes: DataFrame) -> DataFrame:
     One pass gives both halves. Readings without a piece share a null year, which only passes on their attributes,
     and the window over an object sees no more than one row per year.
     """
-    tasks, usable = tasks_for_files(readings), with_region(readings, postcodes).where(is_usable())
+    tasks = tasks_for_files(readings)
+    usable = with_region(readings, postcodes, tasks=tasks).where(is_usable())
     years = (
         yearly_pieces(in_parts(usable, ["object_id"], tasks), keep_empty=True)
         .groupBy("object_id", PART, "year")

@@ -256,3 +256,11 @@ def test_a_stream_joins_a_large_lookup_in_a_task_per_bucket(
     follow_readings(inbox, store, data_dir).awaitTermination()
     assert counts == [16, 16]
     assert_same_rows(stored_consumption(store), run_sql(definition("yearly_object_consumption"), data_dir))
+
+
+def test_a_large_lookup_is_joined_in_tasks_sized_by_the_readings(spark, data_dir, small_tasks, like_a_cluster):
+    days = REPORTS["yearly_object_consumption"](spark, data_dir).select("days")
+    assert "SortMergeJoin" in physical_plan(days)
+    assert min(task_counts(days)) >= 3000 / 200
+    found = REPORTS["covered_days_frequency"](spark, data_dir)
+    assert_same_rows(found, run_sql(definition("covered_days_frequency"), data_dir))
